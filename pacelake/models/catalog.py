@@ -5,6 +5,7 @@ from datetime import date
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pacelake.models import gold, metrics, silver, zones
 from pacelake.periods import CALENDAR, STORED_AS_OF, Period
@@ -33,6 +34,11 @@ def table_of(name: str) -> str:
     return f"{LAYER_OF[name]}.{name}"
 
 
+def view_of(name: str) -> str:
+    """The SQL view's name for a source table or model, such as `gold_dim_gear`."""
+    return f"{LAYER_OF[name]}_{name}"
+
+
 class Models:
     """Every model as a DataFrame. Each is a lazy plan over the source tables until it is stored."""
 
@@ -57,9 +63,9 @@ class Models:
         return cls(warehouse.spark, lambda name: warehouse.read(table_of(name)), as_of, calendar)
 
     @classmethod
-    def stored_in(cls, warehouse: Warehouse, as_of: date) -> "Models":
+    def stored_in(cls, warehouse: Warehouse, as_of: date, calendar: Period = CALENDAR) -> "Models":
         """The models as a warehouse holds them. Those that it doesn't hold are computed on the fly."""
-        models = cls.over_bronze(warehouse, as_of)
+        models = cls.over_bronze(warehouse, as_of, calendar)
         for name in (*LAYERS["gold"], *LAYERS["metrics"]):
             if table_of(name) in warehouse:
                 models._use(name, warehouse.read(table_of(name)))
@@ -76,10 +82,16 @@ class Models:
         return stored
 
     def publish_view(self, name: str) -> DataFrame:
-        """Make a model available to this session's SQL, under a name like `silver_stg_splits`."""
-        view = f"{LAYER_OF[name]}_{name}"
-        self[name].createOrReplaceTempView(view)
-        return self.spark.table(view)
+        """Make a model available to this session's SQL."""
+        self[name].createOrReplaceTempView(view_of(name))
+        return self.spark.table(view_of(name))
+
+    def sql(self, statement: str, /, **parameters: object) -> DataFrame:
+        """Run SQL over the models' views. A `:name` marker takes a parameter, which may also be a list."""
+        for name in LAYER_OF:
+            if view_of(name) in statement.lower():
+                self.publish_view(name)
+        return self.spark.sql(statement, args={name: F.lit(value) for name, value in parameters.items()})
 
     def _use(self, name: str, stored: DataFrame) -> None:
         setattr(self, name, stored)

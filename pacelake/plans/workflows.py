@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.models.catalog import Models
+from pacelake.periods import CALENDAR, Period
 from pacelake.plans.build import build_models
 from pacelake.plans.ingest import NEWEST_PER_SYNC, LoadOptions, backfill, sync_newest
 from pacelake.quality.gate import VALIDATION, Verdict, run_gate
@@ -24,10 +25,16 @@ class RunResult(NamedTuple):
     verdict: Verdict
 
 
-def run_setup(warehouse: Warehouse, inputs: InputFolder, as_of: date, options: LoadOptions = LoadOptions()) -> RunResult:
+def run_setup(
+    warehouse: Warehouse,
+    inputs: InputFolder,
+    as_of: date,
+    options: LoadOptions = LoadOptions(),
+    calendar: Period = CALENDAR,
+) -> RunResult:
     """The first run of a warehouse, which loads every delivery."""
     backfill(warehouse, inputs, options)
-    return _build_and_validate(warehouse, inputs, as_of)
+    return _build_and_validate(warehouse, inputs, as_of, calendar)
 
 
 def run_nightly(
@@ -36,10 +43,11 @@ def run_nightly(
     as_of: date,
     count: int = NEWEST_PER_SYNC,
     options: LoadOptions = LoadOptions(),
+    calendar: Period = CALENDAR,
 ) -> RunResult:
     """The scheduled run, which loads each athlete's newest activities."""
     sync_newest(warehouse, inputs, count, options)
-    return _build_and_validate(warehouse, inputs, as_of)
+    return _build_and_validate(warehouse, inputs, as_of, calendar)
 
 
 def athlete_digest(models: Models) -> DataFrame:
@@ -56,8 +64,8 @@ def athlete_digest(models: Models) -> DataFrame:
     )
 
 
-def _build_and_validate(warehouse: Warehouse, inputs: InputFolder, as_of: date) -> RunResult:
-    models = build_models(warehouse, as_of, inputs.read("hr_zones") if "hr_zones" in inputs else None)
+def _build_and_validate(warehouse: Warehouse, inputs: InputFolder, as_of: date, calendar: Period) -> RunResult:
+    models = build_models(warehouse, as_of, inputs.read("hr_zones") if "hr_zones" in inputs else None, calendar)
     verdict = run_gate(models)
     warehouse.replace(VALIDATION, verdict.report(warehouse.spark).withColumn("as_of", F.lit(as_of)))
     warehouse.commit()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pacelake.models.catalog import Models
 from pacelake.quality.expectations import Suite, suite_definitions, suite_name
 from pacelake.session import run_together, small_frame
+from pacelake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -76,11 +77,16 @@ def run_suite(table: DataFrame, suite: Suite) -> list[Outcome]:
     return [Outcome(suite.name, each.kind, each.column, *counted) for each, counted in results]
 
 
-def failing_activities(models: Models, suites_folder: Traversable | None = None) -> DataFrame:
-    """The activities behind the gate's unexpected counts: one row per activity and broken rule."""
+def write_failing_activities(
+    warehouse: Warehouse, models: Models, suites_folder: Traversable | None = None
+) -> DataFrame:
+    """Write the activities behind the gate's unexpected counts: one row per activity and broken rule."""
     suites = [Suite.read(definition) for definition in suite_definitions(suites_folder)]
     rows = [suite.failing_rows(models[suite.table], ["activity_id", "athlete_id"]) for suite in suites]
-    return reduce(DataFrame.unionByName, rows).select("activity_id", "rule", "athlete_id", "suite", "observed")
+    failing = reduce(DataFrame.unionByName, rows).select("activity_id", "rule", "athlete_id", "suite", "observed")
+    written = warehouse.replace(FAILED_ROWS, failing)
+    warehouse.commit()
+    return written
 
 
 def _attempt_suite(models: Models, definition: Traversable) -> list[Outcome]:

@@ -20,10 +20,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the activities behind each failed expectation to a table, so that they can be repaired."""
-    warehouse = Warehouse.scratch(spark, "failed-rows")
-    rows = warehouse.replace(gate.FAILED_ROWS, gate.failing_activities(Models.over_folder(spark, data_dir)))
-    warehouse.commit()
-    return rows
+    return gate.write_failing_activities(Warehouse.scratch(spark, "failed-rows"), Models.over_folder(spark, data_dir))
 
 
 def run_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

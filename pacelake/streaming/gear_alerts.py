@@ -1,5 +1,6 @@
 """A stream that raises an alert when gear nears and reaches the end of its life."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,25 +23,26 @@ _KEPT_KM = GEAR_LIFE_KM * REPLACE_PERCENT / 100 + 1
 
 
 def keep_gear_alerts(
-    warehouse: Warehouse, raw_activities: DataFrame, raw_gear: DataFrame, interval: str | None = None
+    warehouse: Warehouse, raw_activities: DataFrame, read_gear: Callable[[], DataFrame], interval: str | None = None
 ) -> StreamingQuery:
     """Keep one row per gear and mark, naming the run that reached it in order of ingestion.
 
-    A late run can only move a mark earlier, so just the runs up to the last mark are remembered.
+    A late run can only move a mark earlier, so just the runs up to the last mark are remembered. The gear
+    table is read anew for each batch, so that a running stream learns of new shoes.
     """
     runs = stg_activities(raw_activities).select("gear_id", *_RUN_ORDER, "distance_km")
     totalled = runs.withColumn("total_km", F.col("distance_km"))
-    tables = {EARLY_RUNS: totalled.schema, GEAR_ALERTS: _alerts(totalled, raw_gear).schema}
-    return start_stream(warehouse, "gear_alerts", runs, partial(_apply_batch, raw_gear), tables, interval)
+    tables = {EARLY_RUNS: totalled.schema, GEAR_ALERTS: _alerts(totalled, read_gear()).schema}
+    return start_stream(warehouse, "gear_alerts", runs, partial(_apply_batch, read_gear), tables, interval)
 
 
-def _apply_batch(raw_gear: DataFrame, warehouse: Warehouse, arrived: DataFrame) -> None:
+def _apply_batch(read_gear: Callable[[], DataFrame], warehouse: Warehouse, arrived: DataFrame) -> None:
     gear = arrived.select("gear_id").distinct()
     seen = warehouse.lookup(EARLY_RUNS, gear).drop("total_km").unionByName(arrived)
     runs = first_rows(seen, ["gear_id", "activity_id"], ["ingested_at"])
     totalled = with_running_total(runs, "total_km", F.col("distance_km"), ["gear_id"], _RUN_ORDER)
     warehouse.replace_groups(EARLY_RUNS, gear, totalled.where(F.col("total_km") - F.col("distance_km") < _KEPT_KM))
-    warehouse.replace_groups(GEAR_ALERTS, gear, _alerts(warehouse.lookup(EARLY_RUNS, gear), raw_gear))
+    warehouse.replace_groups(GEAR_ALERTS, gear, _alerts(warehouse.lookup(EARLY_RUNS, gear), read_gear()))
 
 
 def _alerts(totalled: DataFrame, raw_gear: DataFrame) -> DataFrame:

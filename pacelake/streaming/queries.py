@@ -49,7 +49,7 @@ def stream_zone_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gear_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs at which gear reached 70 and 100 percent of its life, over the stream of activities."""
     warehouse, inputs = Warehouse.scratch(spark, "gear-alerts"), InputFolder(spark, data_dir)
-    keep_gear_alerts(warehouse, inputs.stream("raw_activities"), inputs.read("raw_gear")).awaitTermination()
+    keep_gear_alerts(warehouse, inputs.stream("raw_activities"), lambda: inputs.read("raw_gear")).awaitTermination()
     return warehouse.reopen().read(GEAR_ALERTS)
 
 

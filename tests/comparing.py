@@ -1,9 +1,7 @@
 """Comparing query results with each other, with plain SQL and with rows worked out in a test."""
 
-import inspect
 import math
 from datetime import UTC, datetime
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -12,14 +10,6 @@ from pyspark.sql import DataFrame
 from pacelake import plain_sql
 from pacelake.schemas import TABLES
 
-PACKAGES = ("sources", "models", "dashboard", "quality", "analytics", "plans", "streaming", "ml")
-QUERIES = {
-    name: function
-    for module in (import_module(f"pacelake.{package}.queries") for package in PACKAGES)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def records(result):
     """A DataFrame's rows as dictionaries, with instants in UTC."""

@@ -3,7 +3,8 @@
 import pytest
 
 from pacelake import plain_sql
-from tests.comparing import QUERIES, assert_same_rows, by_sql
+from pacelake.ready_made import QUERIES
+from tests.comparing import assert_same_rows, by_sql
 
 STATED = sorted(filter(plain_sql.has_statement, QUERIES))
 
