@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.measures import denoise, is_plausible_pace
-from pacelake.ml.training import predict, publish
+from pacelake.ml.training import publish
 from pacelake.session import cached
 from pacelake.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def learn_segments(warehouse: Warehouse, runs: DataFrame, segments: int = SEGMEN
     axes = [F.log("run_count"), *(denoise(F.col(name)) for name in _MEANS)]
     with cached(profiles.withColumns(dict(zip(_AXES, axes, strict=True)))) as points:
         model = _fit_clusters(points, segments)
-        assigned = predict(model, points, "segment", "int")
+        assigned = model.transform(points) if model else points.withColumn("segment", F.lit(0))
         centre = [F.count("*").alias("athletes"), *(F.avg(axis).alias(axis) for axis in _AXES)]
         warehouse.replace(SEGMENT_CENTRES, assigned.groupBy("segment").agg(*centre))
         output = assigned.select(*profiles.columns, "segment")
@@ -37,7 +37,8 @@ def learn_segments(warehouse: Warehouse, runs: DataFrame, segments: int = SEGMEN
 
 
 def _fit_clusters(points: DataFrame, segments: int) -> PipelineModel | None:
-    if points.isEmpty():
+    """None if all athletes are alike, which k-means cannot be fitted to."""
+    if len(points.select(*_AXES).distinct().take(2)) < 2:
         return None
     stages = [
         VectorAssembler(inputCols=_AXES, outputCol="point"),

@@ -10,9 +10,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pacelake.models.catalog import Models
+from pacelake.models.zones import DEFAULT_ZONES
 from pacelake.periods import STORED_AS_OF
+from pacelake.ready_made import QUERIES
 from pacelake.schemas import TABLES, as_struct, ddl
 from pacelake.sources.tables import InputFolder
+from tests.comparing import assert_same_rows, by_sql
 
 
 class Folder(InputFolder):
@@ -32,9 +35,21 @@ class Folder(InputFolder):
         pq.write_table(pa.Table.from_pylist(list(rows), schema), files / f"{uuid.uuid4().hex}.parquet")
         return self
 
+    def add_zones(self):
+        return self.add("hr_zones", *(zone._asdict() for zone in DEFAULT_ZONES))
+
     def models(self, as_of=STORED_AS_OF):
         return Models.over_folder(self.spark, self.path, as_of)
 
+    def query(self, name):
+        return QUERIES[name](self.spark, self.path)
+
+    def checked(self, name):
+        """A query's result, after comparing it with that of its plain SQL statement."""
+        result = self.query(name)
+        assert_same_rows(result, by_sql(self.path, name))
+        return result
+
 
 def at(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

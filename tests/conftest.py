@@ -1,4 +1,6 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -34,6 +36,11 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -43,3 +50,26 @@ def warehouse(spark, tmp_path):
 def folder(spark, tmp_path):
     """An input folder whose tables are all empty until a test adds rows."""
     return Folder.empty(spark, tmp_path / "input")
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Expect a block to be stopped, once some commits have succeeded, just before or after the next one."""
+    commit = Warehouse.commit
+
+    @contextmanager
+    def stopping(successes, after_it=False):
+        calls = count()
+
+        def commit_or_stop(self):
+            is_due = next(calls) >= successes
+            if after_it or not is_due:
+                commit(self)
+            if is_due:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Warehouse, "commit", commit_or_stop)
+            yield
+
+    return stopping
