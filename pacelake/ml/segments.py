@@ -37,12 +37,13 @@ def learn_segments(warehouse: Warehouse, runs: DataFrame, segments: int = SEGMEN
 
 
 def _fit_clusters(points: DataFrame, segments: int) -> PipelineModel | None:
-    """None if all athletes are alike, which k-means cannot be fitted to."""
-    if len(points.select(*_AXES).distinct().take(2)) < 2:
+    """K-means needs at least as many distinct points as clusters, and two clusters; None if all are alike."""
+    clusters = points.select(*_AXES).distinct().limit(segments).count()
+    if clusters < 2:
         return None
     stages = [
         VectorAssembler(inputCols=_AXES, outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", seed=1, maxIter=50, tol=0.01),
+        KMeans(k=clusters, predictionCol="segment", seed=1, maxIter=50, tol=0.01),
     ]
     return Pipeline(stages=stages).fit(points)
