@@ -7,6 +7,7 @@ from pacelake.analytics.tracks import gps_fixes
 from pacelake.functions.arrays import evaluated_once
 from pacelake.functions.geo import is_on_globe, map_cell
 from pacelake.operators.components import connected_components
+from pacelake.operators.groups import join_per_key
 from pacelake.session import materialize
 
 START_CELLS_PER_DEGREE = 1000
@@ -33,7 +34,7 @@ def start_places(raw_activities: DataFrame) -> DataFrame:
     )
     cell_y = F.round(F.min("node") / _ROW).cast("long")
     return (
-        visits.join(places, "node")
+        join_per_key(visits, places, ["node"])
         .groupBy("place")
         .agg(
             cell_y.cast("int").alias("cell_y"),

@@ -49,7 +49,7 @@ OPTIONS = {
     "--input": {"required": True, "help": "the folder that holds the input as <table>.parquet"},
     "--output": {"required": True, "help": "where to write"},
     "--as-of": {"type": date.fromisoformat, "dest": "day", "help": "the last day to cover (default: today, UTC)"},
-    "--calendar": {"type": date.fromisoformat, "nargs": 2, "dest": "bounds", "help": "first and last calendar day"},
+    "--calendar": {"type": Period.parse, "default": CALENDAR, "help": "the calendar's days (default: %(default)s)"},
     "--newest": {"type": int, "default": ingest.NEWEST_PER_SYNC, "help": "activities to sync per athlete"},
     "--positions": {"action": "store_true", "help": "also load positions and speeds from sensor responses"},
     "--strict": {"action": "store_true", "help": "refuse a batch in which a key comes twice"},
@@ -93,17 +93,14 @@ class Call(argparse.Namespace):
     def as_of(self) -> date:
         return self.day or datetime.now(UTC).date()
 
-    def calendar(self) -> Period:
-        return Period(*self.bounds) if self.bounds else CALENDAR
-
     def load_options(self) -> ingest.LoadOptions:
         return ingest.LoadOptions(self.positions, self.strict)
 
     def built_models(self) -> Models:
-        return Models.stored_in(self.warehouse(), self.as_of(), self.calendar())
+        return Models.stored_in(self.warehouse(), self.as_of())
 
     def fresh_models(self) -> Models:
-        return Models.over_bronze(self.warehouse(), self.as_of(), self.calendar())
+        return Models.over_bronze(self.warehouse(), self.as_of(), self.calendar)
 
     def files(self, file_format: str) -> DataFrame:
         if self.unpacked:
@@ -129,7 +126,7 @@ def command(*options: str) -> Callable[[Command], Command]:
 def setup(call: Call) -> gate.Verdict:
     """Load all deliveries, build all models and validate."""
     return workflows.run_setup(
-        call.warehouse(), call.inputs(), call.as_of(), call.load_options(), call.calendar()
+        call.warehouse(), call.inputs(), call.as_of(), call.load_options(), call.calendar
     ).verdict
 
 
@@ -137,7 +134,7 @@ def setup(call: Call) -> gate.Verdict:
 def nightly(call: Call) -> gate.Verdict:
     """Load the newest activities, rebuild all models and validate."""
     return workflows.run_nightly(
-        call.warehouse(), call.inputs(), call.as_of(), call.newest, call.load_options(), call.calendar()
+        call.warehouse(), call.inputs(), call.as_of(), call.newest, call.load_options(), call.calendar
     ).verdict
 
 
@@ -191,7 +188,7 @@ def load_records(call: Call) -> None:
 @command("--warehouse", *_DAYS)
 def build(call: Call) -> None:
     """Rebuild all models from the bronze tables."""
-    build_models(call.warehouse(), call.as_of(), calendar=call.calendar())
+    build_models(call.warehouse(), call.as_of(), calendar=call.calendar)
 
 
 @command("--warehouse", *_DAYS)
@@ -201,7 +198,7 @@ def refresh_load(call: Call) -> None:
     refresh_training_load(call.warehouse(), models.run_facts, models.logged_days)
 
 
-@command("--warehouse", *_DAYS, "--suites", "--failed-rows")
+@command("--warehouse", "--as-of", "--suites", "--failed-rows")
 def validate(call: Call) -> gate.Verdict:
     """Run the expectation suites."""
     models = call.built_models()
@@ -212,7 +209,7 @@ def validate(call: Call) -> gate.Verdict:
     return verdict
 
 
-@command("--warehouse", "--output", *_DAYS, "--range", "--sports", "--workout-types")
+@command("--warehouse", "--output", "--as-of", "--range", "--sports", "--workout-types")
 def publish(call: Call) -> None:
     """Write the data of all dashboard pages."""
     selection = Selection(call.built_models(), presets(call.as_of()).get(call.range), call.sports, call.workout_types)
@@ -270,7 +267,13 @@ def compact(call: Call) -> None:
     warehouse.commit()
 
 
-@command("statement", "--warehouse", *_DAYS, "--param", "--rows")
+@command("table", "--warehouse", "--output")
+def stale_files(call: Call) -> None:
+    """List the files that a table no longer uses, as CSV in a new folder. Nothing is deleted."""
+    call.warehouse().stale_files(call.table).write.csv(call.output, header=True)
+
+
+@command("statement", "--warehouse", "--as-of", "--param", "--rows")
 def sql(call: Call) -> None:
     """Print the result of a SQL statement over the warehouse."""
     parameters = dict(pair.split("=", 1) for pair in call.param)

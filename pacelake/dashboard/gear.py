@@ -8,6 +8,7 @@ from pacelake.functions.dates import during, monday_of
 from pacelake.functions.labels import GEAR_LIFE_KM, first_label, wear_band
 from pacelake.functions.measures import denoise
 from pacelake.functions.text import fixed_text
+from pacelake.operators.groups import join_per_key
 
 
 def gear_wear(selection: Selection) -> DataFrame:
@@ -55,8 +56,7 @@ def gear_weekly_usage(selection: Selection) -> DataFrame:
     previous = F.when(position > 0, F.zeroifnull(km_by_week[F.get("weeks", position - 1)]))
     drops_out = (distance == 0) & (previous > 0)
     return (
-        usage.join(retired.distinct(), gear, "left")
-        .join(running_weeks, "athlete_id")
+        join_per_key(usage.join(retired.distinct(), gear, "left"), running_weeks, ["athlete_id"])
         .withColumn("weeks", F.filter("weeks", lambda week: week >= F.col("first_week")))
         .select("*", F.posexplode_outer("weeks").alias("position", "week_start"))
         .select(

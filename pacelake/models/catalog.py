@@ -63,9 +63,10 @@ class Models:
         return cls(warehouse.spark, lambda name: warehouse.read(table_of(name)), as_of, calendar)
 
     @classmethod
-    def stored_in(cls, warehouse: Warehouse, as_of: date, calendar: Period = CALENDAR) -> "Models":
+    def stored_in(cls, warehouse: Warehouse, as_of: date) -> "Models":
         """The models as a warehouse holds them. Those that it doesn't hold are computed on the fly."""
-        models = cls.over_bronze(warehouse, as_of, calendar)
+        built_days = warehouse.notes(table_of("fct_daily_training_log")).get("days")
+        models = cls.over_bronze(warehouse, as_of, Period.parse(built_days) if built_days else CALENDAR)
         for name in (*LAYERS["gold"], *LAYERS["metrics"]):
             if table_of(name) in warehouse:
                 models._use(name, warehouse.read(table_of(name)))
@@ -78,6 +79,7 @@ class Models:
     def store(self, name: str, warehouse: Warehouse) -> DataFrame:
         """Replace a model's table in full. Models that are first used afterwards read the written table."""
         stored = warehouse.replace(table_of(name), self[name])
+        warehouse.annotate(table_of(name), days=str(self.logged_days))
         self._use(name, stored)
         return stored
 

@@ -21,6 +21,17 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on a few keys to an aggregate over those keys.
+
+    Adaptive execution splits a hot partition only if both sides of a join come straight from a shuffle, which
+    an aggregate on the join keys doesn't. One more join key gives it that shuffle. Spark still broadcasts it
+    instead if its measured size allows.
+    """
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, per_key))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], spread: Column, **aggregates: Column) -> DataFrame:
     """Attach aggregates of its group to each row, as an unordered window would. Keys must not be null.
 

@@ -1,33 +1,20 @@
 """Histograms with bins of a fixed width."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.session import materialize
 
-def histogram(rows: DataFrame, column: str, width: int) -> DataFrame:
-    """Count a column's values in bins `[bin_start, bin_end)`, with the empty bins between occupied ones.
 
-    Rows are counted map-side. The window only sees one row per occupied bin, a number that is set by the range
-    of the values and not by how many there are.
-    """
-    start = F.col("occupied_start")
-    counts = (
-        rows.select((F.floor(F.col(column) / width) * width).try_cast("int").alias("occupied_start"))
-        .where(start.isNotNull())
-        .groupBy(start)
-        .count()
-    )
-    in_order = Window.orderBy(start)
-    last_before_next = F.coalesce(F.lead(start).over(in_order) - width, start)
-    all_rows = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    row_count = F.when(F.col("bin_start") == start, F.col("count")).otherwise(0)
-    return (
-        counts.withColumns({"last_start": last_before_next, "all_rows": all_rows})
-        .withColumn("bin_start", F.explode(F.sequence(start, "last_start", F.lit(width))))
-        .select(
-            "bin_start",
-            (F.col("bin_start") + width).alias("bin_end"),
-            row_count.alias("row_count"),
-            (row_count / F.col("all_rows")).alias("share"),
-        )
+def histogram(rows: DataFrame, column: str, width: int) -> DataFrame:
+    """Count a column's values in bins `[bin_start, bin_end)`, with the empty bins between occupied ones."""
+    counts = materialize(rows.dropna(subset=column).groupBy(F.floor(F.col(column) / width).alias("id")).count())
+    lowest, highest, total = counts.agg(F.min("id"), F.max("id"), F.sum("count")).first()
+    bins = rows.sparkSession.range(lowest, highest + 1) if total else rows.sparkSession.range(0)
+    start, count = F.col("id") * width, F.zeroifnull("count")
+    return bins.join(counts, "id", "left").select(
+        start.cast("int").alias("bin_start"),
+        (start + width).cast("int").alias("bin_end"),
+        count.alias("row_count"),
+        (count / F.lit(total)).alias("share"),
     )

@@ -16,6 +16,15 @@ class Period:
     def ending(cls, end: date, days: int, name: str = "custom") -> "Period":
         return cls(end - timedelta(days=days - 1), end, name)
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read an ISO 8601 interval like `2027-01-01/2027-05-19`."""
+        start, end = text.split("/")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
+    def __str__(self) -> str:
+        return f"{self.start}/{self.end}"
+
     @property
     def length(self) -> int:
         return max((self.end - self.start).days + 1, 0)

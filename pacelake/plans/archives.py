@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.labels import first_label
 from pacelake.models.catalog import table_of
-from pacelake.operators.groups import first_rows
+from pacelake.operators.groups import first_rows, join_per_key
 from pacelake.plans import bronze
 from pacelake.schemas import BRONZE_KEYS, TABLES
 from pacelake.session import cached, run_together
@@ -129,7 +129,7 @@ def _as_bronze_activities(listed: DataFrame, raw_gear: DataFrame, now: datetime
         "map_polyline": F.lit(None).cast("string"),
         "ingested_at": F.lit(now or datetime.now(UTC)),
     }
-    with_gear = last_listed.join(gear_ids, ["athlete_id", "gear_name"], "left")
+    with_gear = join_per_key(last_listed, gear_ids, ["athlete_id", "gear_name"], "left")
     return with_gear.withColumns(converted).select(*TABLES["raw_activities"])
 
 
@@ -138,7 +138,7 @@ def _track_outcomes(files: DataFrame, points: DataFrame, listed: DataFrame) -> D
     file_key = ["source", "file_id"]
     links = listed.groupBy("athlete_id", "file_name").agg(F.min("activity_id").alias("activity_id"))
     starts = points.groupBy(*file_key).agg(F.min("recorded_at").alias("started_at"))
-    described = files.join(links, ["athlete_id", "file_name"], "left").join(starts, file_key, "left")
+    described = join_per_key(files, links, ["athlete_id", "file_name"], "left").join(starts, file_key, "left")
     preference = [F.desc("uploaded_at"), (F.col("source") == "fit").desc(), F.desc("file_id")]
     winners = first_rows(described.dropna(subset=["activity_id", "started_at"]), ["activity_id"], preference)
     outcomes = [

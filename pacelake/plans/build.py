@@ -14,13 +14,19 @@ from pacelake.schemas import TABLES, ddl
 from pacelake.session import run_together, small_frame
 from pacelake.warehouse import Warehouse
 
-# The tables in the order of building. Those of one wave read only earlier waves and are written side by side.
-WAVES = (
-    ("dim_date", "dim_gear", "fct_activities"),
-    ("fct_daily_training_log", "hr_zone_distribution"),
-    ("fct_weekly_summary", "fct_monthly_volume", "training_load"),
-    ("pace_trend",),
-)
+# Each table, with the tables under it that read it and so have to wait for it.
+BUILD_ORDER = {
+    "dim_date": {},
+    "dim_gear": {},
+    "fct_activities": {
+        "hr_zone_distribution": {},
+        "fct_daily_training_log": {
+            "fct_weekly_summary": {"pace_trend": {}},
+            "fct_monthly_volume": {},
+            "training_load": {},
+        },
+    },
+}
 
 # For each model, the column whose sum can be reconciled with other models, if it has one.
 CONTROL_COLUMNS = {
@@ -56,8 +62,7 @@ def build_models(
     models = Models.over_bronze(warehouse, as_of, calendar)
     for name in LAYERS["silver"]:
         models.publish_view(name)
-    for wave in WAVES:
-        run_together(warehouse.spark, [partial(models.store, name, warehouse) for name in wave])
+    _store_all(models, warehouse, BUILD_ORDER)
     if not models.fct_activities.where(F.col("distance_km") < 0).isEmpty():
         raise BuildTestError("fct_activities has a negative distance")
     warehouse.commit()
@@ -78,6 +83,14 @@ def build_summary(models: Models) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
+def _store_all(models: Models, warehouse: Warehouse, tables: dict[str, dict]) -> None:
+    def store_with_readers(name: str) -> None:
+        models.store(name, warehouse)
+        _store_all(models, warehouse, tables[name])
+
+    run_together(warehouse.spark, [partial(store_with_readers, name) for name in tables])
+
+
 def _load_zones(warehouse: Warehouse, hr_zones: DataFrame | None) -> None:
     table = table_of("hr_zones")
     if hr_zones is not None:

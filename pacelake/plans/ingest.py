@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.models.catalog import table_of
+from pacelake.operators.groups import join_per_key
 from pacelake.plans import bronze
 from pacelake.quality.delivery_audits import duplicate_keys
 from pacelake.session import cached, run_together
@@ -75,7 +76,7 @@ def sync_newest(
             chosen = Feeds(
                 accepted(feeds.activity).join(picked, "activity_id", "semi"),
                 accepted(feeds.stream).join(picked, "activity_id", "semi"),
-                accepted(feeds.gear).join(picked, "gear_id", "semi"),
+                join_per_key(accepted(feeds.gear), picked.select("gear_id").distinct(), ["gear_id"], "semi"),
             )
             _load(warehouse, feeds, chosen, options)
     warehouse.commit()

@@ -1,6 +1,6 @@
 """The job that brings the training-load table up to date without rebuilding it."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,31 +22,31 @@ _KEYS = ["athlete_id", "date_day"]
 def refresh_training_load(warehouse: Warehouse, runs: DataFrame, days: Period) -> DataFrame:
     """Extend the table to the end of `days`, and redo the six weeks after each day whose runs have changed.
 
-    `runs` are all run facts known so far. The table's notes remember its last day and the latest ingestion
-    seen, and are committed together with its rows. Returns the rows written, each with its `action`. A table
-    without such notes is started afresh.
+    `runs` are all run facts known so far. The table's notes remember its days and the latest ingestion seen,
+    and are committed together with its rows. Returns the rows written, each with its `action`.
     """
-    notes = warehouse.notes(TRAINING_LOAD)
-    if notes.get("first_day") != days.start.isoformat() or notes["last_day"] > days.end.isoformat():
-        warehouse.reset(TRAINING_LOAD, _SCHEMA)
-        notes = {"last_day": (days.start - timedelta(days=1)).isoformat(), "ingested_micros": None}
-    stored_days = days.until(date.fromisoformat(notes["last_day"]))
-    ingested = F.unix_micros("ingested_at")
-    has_arrived = F.coalesce(ingested > F.lit(notes["ingested_micros"]), F.lit(True))
+    stored_days = _usable_days(warehouse, days)
+    ingested, processed = F.unix_micros("ingested_at"), warehouse.notes(TRAINING_LOAD).get("ingested_micros")
+    has_arrived = ingested > F.lit(processed)
 
     run_days = _compare_days(runs, has_arrived, days, warehouse.read(TRAINING_LOAD), stored_days)
     touched = warehouse.replace(LAST_REFRESH, _touched_rows(run_days, days, stored_days))
     warehouse.upsert(TRAINING_LOAD, touched.drop("action"), ["date_day", "athlete_id"])
-    warehouse.annotate(
-        TRAINING_LOAD,
-        first_day=days.start.isoformat(),
-        last_day=days.end.isoformat(),
-        ingested_micros=runs.agg(F.max(ingested)).first()[0],
-    )
+    warehouse.annotate(TRAINING_LOAD, days=str(days), ingested_micros=runs.agg(F.max(ingested)).first()[0])
     warehouse.commit()
     return touched
 
 
+def _usable_days(warehouse: Warehouse, days: Period) -> Period:
+    """The days that are stored. A table that is missing, or whose days don't begin `days`, is started afresh."""
+    if noted := warehouse.notes(TRAINING_LOAD).get("days"):
+        stored_days = Period.parse(noted)
+        if stored_days.start == days.start and stored_days.end <= days.end:
+            return stored_days
+    warehouse.reset(TRAINING_LOAD, _SCHEMA)
+    return days.until(days.start - timedelta(days=1))
+
+
 def _compare_days(runs: DataFrame, has_arrived: Column, days: Period, stored: DataFrame, stored_days: Period) -> DataFrame:
     """Each athlete's running days, marked where a run has arrived or an edit has taken distance away.
 

@@ -116,7 +116,7 @@ def fit_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, inputs = _open(spark, data_dir, "load-records", "raw_streams")
     records = inputs.read("fit_records")
     archives.load_device_records(warehouse, records)
-    recorded = records.dropna(subset="recorded_at").select("activity_id").distinct()
+    recorded = records.dropna(subset="recorded_at").select("activity_id")
     return warehouse.lookup(table_of("raw_streams"), recorded).drop("ingested_at")
 
 

@@ -25,6 +25,7 @@ SESSION_SETTINGS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams accept late rows for ever, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -69,6 +70,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached for the actions inside the block. Lost blocks are recomputed from lineage."""
+    if frame.is_cached:
+        yield frame
+        return
     try:
         yield frame.persist()
     finally:

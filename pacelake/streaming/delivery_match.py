@@ -39,7 +39,7 @@ def keep_delivery_pairs(
 
 def _apply_batch(warehouse: Warehouse, arrived: DataFrame) -> None:
     warehouse.insert_missing(ARRIVALS, arrived.distinct(), ["slot", "is_sensor", "delivery_id"])
-    neighbours = warehouse.lookup(ARRIVALS, arrived.select(*_SLOT).distinct())
+    neighbours = warehouse.lookup(ARRIVALS, arrived.select(*_SLOT))
     warehouse.upsert(DELIVERY_PAIRS, _pairs(neighbours), DELIVERY_ORDER)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacelake import filesystem
+from pacelake.operators.groups import join_per_key
 from pacelake.schemas import as_struct
 from pacelake.session import cached, small_frame, work_folder
 
@@ -23,6 +24,8 @@ Combine = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 # Up to this size, rewriting a table is cheaper than searching it for the files that a merge touches.
 SMALL_TABLE_BYTES = 1 << 30
+# A small table that many inserts have split into this many parts is compacted before the next one.
+MAX_SMALL_TABLE_PARTS = 100
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -66,12 +69,19 @@ class Warehouse:
         stored = self.read(table)
         if not self._is_small(table):
             stored = stored.where(_in_range_of(keys))
-        return stored.join(keys, keys.columns, "semi")
+        return join_per_key(stored, keys.distinct(), keys.columns, "semi").select(*stored.columns)
 
     def files(self, table: str) -> list[str]:
-        """The files that make up a table now. Others in its folder belong to earlier or stopped runs."""
+        """The files that make up a table now."""
         return _input_files(self.read(table))
 
+    def stale_files(self, table: str) -> DataFrame:
+        """The data files in a table's folder that it doesn't use, for a retention policy to remove when old."""
+        found = self.spark.read.load(self._folder_of(table), "binaryFile", recursiveFileLookup=True)
+        in_use = small_frame(self.spark, [(basename(path),) for path in self.files(table)], "name string")
+        stale = found.join(in_use, F.substring_index("path", "/", -1) == F.col("name"), "anti")
+        return stale.select("path", F.col("length").alias("bytes"), F.col("modificationTime").alias("written_at"))
+
     def notes(self, table: str) -> dict:
         """What was recorded about a table's rows, such as how far its input has been processed."""
         return self._tables.get(table, {}).get("notes", {})
@@ -102,7 +112,9 @@ class Warehouse:
         return self.read(table)
 
     def insert_missing(self, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Add the rows whose keys aren't stored yet, and return them. No stored file is rewritten."""
+        """Add the rows whose keys aren't stored yet in files of their own, and return them."""
+        if len(self._entry(table)["paths"]) >= MAX_SMALL_TABLE_PARTS and self._is_small(table):
+            self.compact(table, keys)
         folder = self._write(table, rows.join(self.read(table), keys, "anti").to(self._schema(table)))
         self._update(table, paths=[*self._entry(table)["paths"], folder])
         return self._scan(table, [folder])
@@ -140,7 +152,7 @@ class Warehouse:
 
     def new_folder(self, table: str) -> str:
         """An unused path beside a table's other files."""
-        return f"{self.location}/{table.replace('.', '/')}/{uuid.uuid4().hex}"
+        return f"{self._folder_of(table)}/{uuid.uuid4().hex}"
 
     def commit(self) -> None:
         """Publish all changes at once. Jobs may commit in turn as long as they write different tables."""
@@ -160,6 +172,9 @@ class Warehouse:
         path = filesystem.last_match(self.spark, f"{self.location}/_commits/*.json")
         return json.loads(filesystem.read_text(self.spark, path)) if path else {"version": 0, "tables": {}}
 
+    def _folder_of(self, table: str) -> str:
+        return f"{self.location}/{table.replace('.', '/')}"
+
     def _entry(self, table: str) -> dict:
         if table not in self._tables:
             raise LookupError(f"No table {table} in {self.location}")
@@ -191,7 +206,7 @@ class Warehouse:
 
     def _file_names_holding(self, table: str, keys: DataFrame) -> set[str]:
         stored = self.read(table).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
-        matched = stored.where(_in_range_of(keys)).join(keys, keys.columns, "semi")
+        matched = stored.where(_in_range_of(keys)).join(keys.distinct(), keys.columns, "semi")
         return {unquote(row[0]) for row in matched.select("_file").distinct().collect()}
 
 

@@ -14,7 +14,7 @@ def call(warehouse):
 
 def test_from_setup_to_dashboard(folder, warehouse, call, capsys):
     folder.add("activity_payloads", delivery(1, run_body(1, name="Tempo")), delivery(2, run_body(2)))
-    assert call("setup", "--input", folder.path, *AS_OF, "--calendar", "2027-05-01", "2027-12-31") == 0
+    assert call("setup", "--input", folder.path, *AS_OF, "--calendar", "2027-05-01/2027-12-31") == 0
     assert warehouse.reopen().read("metrics.training_load").count() == 19
     assert call("publish", "--output", warehouse.location, *AS_OF, "--workout-types", "Tempo") == 0
     assert values(warehouse.reopen().read("explorer.activity_list"), "activity_id") == [1]

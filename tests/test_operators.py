@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pacelake.operators.components import connected_components
-from pacelake.operators.groups import first_rows, with_group_values, with_running_total
+from pacelake.operators.groups import first_rows, join_per_key, with_group_values, with_running_total
 from pacelake.operators.histogram import histogram
 from pacelake.operators.merge import patch_newer, patch_rows, to_patches, versions_schema
 from pacelake.operators.series import fill_days
@@ -32,6 +32,18 @@ def test_first_rows_are_limited_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in top._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(50_000, numPartitions=8).withColumn("key", F.greatest(F.lit(49_900), "id"))
+    joined = join_per_key(rows, rows.groupBy("key").count(), ["key"], how)
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_group_values_equal_a_plain_window(skewed):
     attached = with_group_values(skewed, ["key"], F.col("place"), most=F.max("amount"), size=F.count("*"))
     group = Window.partitionBy("key")

@@ -79,9 +79,11 @@ def test_inserting_twice_adds_nothing_and_compaction_keeps_all_rows(spark, wareh
     warehouse.replace(TABLE, numbers(spark, 0, 4, "old", files=4))
     assert values(warehouse.insert_missing(TABLE, numbers(spark, 3, 6, "new"), ["id"]), "id") == [4, 5]
     assert warehouse.insert_missing(TABLE, numbers(spark, 3, 6, "new"), ["id"]).isEmpty()
+    files_before = warehouse.files(TABLE)
     warehouse.compact(TABLE, ["id"])
     assert len(warehouse.files(TABLE)) == 1
     assert values(warehouse.read(TABLE), "label") == ["new"] * 2 + ["old"] * 4
+    assert warehouse.stale_files(TABLE).count() == len(files_before)
 
 
 def test_scratch_data_goes_to_the_configured_folder(spark):
