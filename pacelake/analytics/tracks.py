@@ -86,9 +86,8 @@ def _step(start: list[Column], end: list[Column]) -> dict[str, Column]:
 
 def _decode_number(text: Column) -> Column:
     """Five bits per character, lowest first, with the sign in the lowest bit of all."""
-    padded = F.rpad(text, _LONGEST_NUMBER, "?")
-    zigzag = sum(
-        F.shiftleft((F.ascii(padded.substr(place + 1, 1)).cast("long") - ord("?")) % 32, 5 * place)
-        for place in range(_LONGEST_NUMBER)
-    )
+    # The characters become the bytes of one long, which is much cheaper to take apart than a string.
+    packed = F.conv(F.hex(F.reverse(text)), 16, 10).cast("long")
+    codes = [F.shiftright(packed, 8 * place) % 256 for place in range(_LONGEST_NUMBER)]
+    zigzag = sum(F.greatest(code - ord("?"), F.lit(0)) % 32 * 32**place for place, code in enumerate(codes))
     return F.shiftright(zigzag, 1).bitwiseXOR(-(zigzag % 2))

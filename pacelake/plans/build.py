@@ -62,7 +62,7 @@ def build_models(
     models = Models.over_bronze(warehouse, as_of, calendar)
     for name in LAYERS["silver"]:
         models.publish_view(name)
-    _store_all(models, warehouse, BUILD_ORDER)
+    store_models(models, warehouse, BUILD_ORDER)
     if not models.fct_activities.where(F.col("distance_km") < 0).isEmpty():
         raise BuildTestError("fct_activities has a negative distance")
     warehouse.commit()
@@ -83,10 +83,12 @@ def build_summary(models: Models) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
-def _store_all(models: Models, warehouse: Warehouse, tables: dict[str, dict]) -> None:
+def store_models(models: Models, warehouse: Warehouse, tables: dict[str, dict]) -> None:
+    """Write a tree of models like BUILD_ORDER, each as soon as the one above it is written."""
+
     def store_with_readers(name: str) -> None:
         models.store(name, warehouse)
-        _store_all(models, warehouse, tables[name])
+        store_models(models, warehouse, tables[name])
 
     run_together(warehouse.spark, [partial(store_with_readers, name) for name in tables])
 

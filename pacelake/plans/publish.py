@@ -34,6 +34,12 @@ PAGES: dict[str, tuple[Dataset, ...]] = {
 }
 DATASETS = {f"{page}.{dataset.__name__}": dataset for page, datasets in PAGES.items() for dataset in datasets}
 
+# The models that several datasets read. Without a built warehouse, it pays to store these first.
+SHARED_MODELS = {
+    "dim_gear": {},
+    "fct_activities": {"fct_daily_training_log": {"fct_weekly_summary": {}, "training_load": {}}},
+}
+
 
 def publish_dashboard(output: Warehouse, selection: Selection) -> None:
     """Replace all datasets in one commit, so that no reader sees pages of different days side by side.

@@ -141,8 +141,9 @@ def training_load_incremental(
 
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eighteen datasets of the dashboard. One row per dataset."""
-    output = Warehouse.scratch(spark, "dashboard")
-    publish.publish_dashboard(output, Selection(Models.over_folder(spark, data_dir)))
+    output, models = Warehouse.scratch(spark, "dashboard"), Models.over_folder(spark, data_dir)
+    build.store_models(models, output, publish.SHARED_MODELS)
+    publish.publish_dashboard(output, Selection(models))
     return publish.publication_summary(output)
 
 

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pacelake import filesystem
 from pacelake.schemas import TABLES, ddl
 
+# Columns that hold whole documents, which take far longer to decode than to read.
+DOCUMENT_COLUMNS = {"body", "content"}
+# Compressed bytes of documents that are worth a task, and that make up a usual Parquet row group.
+_TASK_BYTES = 512 << 10
+_ROW_GROUP_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class InputFolder:
@@ -16,10 +22,11 @@ class InputFolder:
     path: str
 
     def __contains__(self, table: str) -> bool:
-        return filesystem.last_match(self.spark, f"{self.path}/{table}.parquet") is not None
+        return filesystem.last_match(self.spark, self._path_of(table)) is not None
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(ddl(TABLES[table])).parquet(f"{self.path}/{table}.parquet")
+        rows = self.spark.read.schema(ddl(TABLES[table])).parquet(self._path_of(table))
+        return self._spread(table, rows) if DOCUMENT_COLUMNS & TABLES[table].keys() else rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's files as they arrive, at most `files_per_batch` of them in one micro-batch."""
@@ -28,3 +35,15 @@ class InputFolder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a single file unless its path is a glob pattern; the braces make it one.
         return reader.parquet(f"{self.path}/{{{table}.parquet}}")
+
+    def _path_of(self, table: str) -> str:
+        return f"{self.path}/{table}.parquet"
+
+    def _spread(self, table: str, documents: DataFrame) -> DataFrame:
+        """A scan splits only between row groups, so a table with fewer of them than cores is dealt out first."""
+        cores, files = self.spark.sparkContext.defaultParallelism, len(documents.inputFiles())
+        if files >= cores:
+            return documents
+        size = filesystem.size_in_bytes(self.spark, self._path_of(table))
+        tasks = min(cores, size // _TASK_BYTES)
+        return documents.repartition(tasks) if tasks > max(files, size // _ROW_GROUP_BYTES) else documents
