@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.analytics.tracks import gps_fixes
-from pacelake.functions.arrays import evaluated_once
+from pacelake.functions.columns import evaluated_once
 from pacelake.functions.geo import is_on_globe, map_cell
 from pacelake.operators.components import connected_components
 from pacelake.operators.groups import join_per_key

@@ -1,6 +1,7 @@
 WITH numbers AS (
     SELECT activity_id, place,
-           list_sum([((ascii(digits[n + 1]) - 63) % 32)::BIGINT << (5 * n) FOR n IN range(len(digits))])::BIGINT AS code,
+           list_sum([((ascii(digits[n + 1]) - 63) % 32)::BIGINT << (5 * n)
+                     FOR n IN range(len(digits))])::BIGINT AS code,
            if(code % 2 = 0, code // 2, -((code + 1) // 2)) AS step
     FROM raw_activities,
          unnest(regexp_extract_all(map_polyline, '[_-~]*[?-^]')) WITH ORDINALITY AS parts (digits, place)

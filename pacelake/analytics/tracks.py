@@ -12,7 +12,8 @@ _LONGEST_NUMBER = 7
 _NUMBER = r"[_-~]{0,6}+[?-^]"
 _UNITS_PER_DEGREE = 100_000
 
-_POINT = ["latitude", "longitude", "altitude"]
+_AXES = ["latitude", "longitude"]
+_POINT = [*_AXES, "altitude"]
 
 
 def gps_fixes(raw_streams: DataFrame) -> DataFrame:
@@ -22,35 +23,20 @@ def gps_fixes(raw_streams: DataFrame) -> DataFrame:
 
 def track_summary(raw_streams: DataFrame) -> DataFrame:
     """Each track's length, climb and bounding box: summed in time blocks, plus the steps between blocks."""
-    altitude = F.col("altitude")
-    points = with_block(gps_fixes(raw_streams)).withColumn("altitude", F.when(is_reading(altitude), altitude))
-    inner_step = _step([F.lag(name).over(within_block()) for name in _POINT], [F.col(name) for name in _POINT])
-    extremes = {
-        f"{extreme.__name__}_{axis}": (extreme, axis) for axis in ("latitude", "longitude") for extreme in (F.min, F.max)
-    }
-    blocks = (
-        points.withColumns(inner_step)
-        .groupBy(*BLOCK_KEYS)
-        .agg(
-            F.count("*").alias("points"),
-            F.sum("step_km").alias("inner_km"),
-            F.sum("rise_m").alias("inner_climb_m"),
-            *(F.min_by(name, "time_offset").alias(f"first_{name}") for name in _POINT),
-            *(F.max_by(name, "time_offset").alias(f"last_{name}") for name in _POINT),
-            *(extreme(axis).alias(name) for name, (extreme, axis) in extremes.items()),
-        )
-    )
-    step_into_block = _step(
-        [F.lag(f"last_{name}").over(across_blocks()) for name in _POINT], [F.col(f"first_{name}") for name in _POINT]
-    )
+    end_of_previous = [F.lag(f"last_{name}").over(across_blocks()) for name in _POINT]
+    start_of_block = [F.col(f"first_{name}") for name in _POINT]
     return (
-        blocks.withColumns(step_into_block)
+        _track_blocks(gps_fixes(raw_streams))
+        .withColumns(_step(end_of_previous, start_of_block))
         .groupBy("activity_id")
         .agg(
             F.sum("points").alias("point_count"),
             (total("inner_km") + total("step_km")).alias("track_km"),
             (total("inner_climb_m") + total("rise_m")).alias("climb_m"),
-            *(extreme(name).alias(name) for name, (extreme, _) in extremes.items()),
+            F.min("south").alias("min_latitude"),
+            F.max("north").alias("max_latitude"),
+            F.min("west").alias("min_longitude"),
+            F.max("east").alias("max_longitude"),
         )
     )
 
@@ -63,18 +49,41 @@ def route_points(raw_activities: DataFrame) -> DataFrame:
     route = F.col("map_polyline")
     steps = [
         F.regexp_extract_all(route, F.lit(f"({_NUMBER})({_NUMBER})"), group).alias(axis)
-        for group, axis in enumerate(("latitude", "longitude"), start=1)
+        for group, axis in enumerate(_AXES, start=1)
     ]
     so_far = Window.partitionBy("activity_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     return (
         raw_activities.where(route.rlike(rf"\A(?:{_NUMBER}{_NUMBER})++\z"))
         .repartition("activity_id")
         .select("activity_id", F.posexplode(F.arrays_zip(*steps)).alias("position", "step"))
-        .withColumns({axis: _decode_number(F.col(f"step.{axis}")) for axis in ("latitude", "longitude")})
+        .withColumns({axis: _decode_number(F.col(f"step.{axis}")) for axis in _AXES})
         .select(
             "activity_id",
             (F.col("position") + 1).alias("point_no"),
-            *((F.sum(axis).over(so_far) / _UNITS_PER_DEGREE).alias(axis) for axis in ("latitude", "longitude")),
+            *((F.sum(axis).over(so_far) / _UNITS_PER_DEGREE).alias(axis) for axis in _AXES),
+        )
+    )
+
+
+def _track_blocks(fixes: DataFrame) -> DataFrame:
+    """The part of a track inside each time block, with its first and last point."""
+    altitude = F.col("altitude")
+    previous_point = [F.lag(name).over(within_block()) for name in _POINT]
+    return (
+        with_block(fixes)
+        .withColumn("altitude", F.when(is_reading(altitude), altitude))
+        .withColumns(_step(previous_point, [F.col(name) for name in _POINT]))
+        .groupBy(*BLOCK_KEYS)
+        .agg(
+            F.count("*").alias("points"),
+            F.sum("step_km").alias("inner_km"),
+            F.sum("rise_m").alias("inner_climb_m"),
+            F.min("latitude").alias("south"),
+            F.max("latitude").alias("north"),
+            F.min("longitude").alias("west"),
+            F.max("longitude").alias("east"),
+            *(F.min_by(name, "time_offset").alias(f"first_{name}") for name in _POINT),
+            *(F.max_by(name, "time_offset").alias(f"last_{name}") for name in _POINT),
         )
     )
 

@@ -19,10 +19,11 @@ from pacelake.periods import CALENDAR, Period, presets
 from pacelake.plans import archives, bronze, ingest, workflows
 from pacelake.plans.build import build_models
 from pacelake.plans.load_refresh import refresh_training_load
-from pacelake.plans.publish import publish_dashboard
+from pacelake.plans.publish import DATASETS, page_rows, publish_dashboard
 from pacelake.quality import gate
 from pacelake.ready_made import QUERIES
 from pacelake.session import build_session
+from pacelake.sources.activity_feed import NEWEST_PER_SYNC
 from pacelake.sources.archives import read_folder
 from pacelake.sources.tables import InputFolder
 from pacelake.streaming.bronze_sync import sync_activities, sync_samples
@@ -50,7 +51,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "where to write"},
     "--as-of": {"type": date.fromisoformat, "dest": "day", "help": "the last day to cover (default: today, UTC)"},
     "--calendar": {"type": Period.parse, "default": CALENDAR, "help": "the calendar's days (default: %(default)s)"},
-    "--newest": {"type": int, "default": ingest.NEWEST_PER_SYNC, "help": "activities to sync per athlete"},
+    "--newest": {"type": int, "default": NEWEST_PER_SYNC, "help": "activities to sync per athlete"},
     "--positions": {"action": "store_true", "help": "also load positions and speeds from sensor responses"},
     "--strict": {"action": "store_true", "help": "refuse a batch in which a key comes twice"},
     "--after": {"type": instant, "help": "only activities that start later than this"},
@@ -67,6 +68,8 @@ OPTIONS = {
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "the text for a :NAME marker"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "format": {"choices": list(FILE_TABLES)},
+    "dataset": {"choices": list(DATASETS), "metavar": "dataset"},
+    "owner": {"type": int, "help": "the athlete's id, or the activity's for split_analysis"},
     "stream": {"choices": STREAMS},
     "learner": {"choices": LEARNERS},
     "query": {"choices": sorted(QUERIES), "metavar": "query"},
@@ -216,6 +219,12 @@ def publish(call: Call) -> None:
     publish_dashboard(Warehouse(call.spark, call.output), selection)
 
 
+@command("dataset", "owner", "--warehouse", "--rows")
+def show(call: Call) -> None:
+    """Print one athlete's rows of a published dataset, in the order of its page."""
+    page_rows(call.warehouse(), call.dataset, call.owner).show(call.rows, truncate=False)
+
+
 @command("stream", "--input", "--warehouse", "--interval", "--files-per-batch")
 def stream(call: Call) -> None:
     """Keep a table current while files arrive in the input folder."""

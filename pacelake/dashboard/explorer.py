@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from pacelake.dashboard.selection import Selection
 from pacelake.functions.measures import tenths
 from pacelake.functions.text import fixed_text, pace_text
-from pacelake.operators.groups import with_group_values, with_running_total
+from pacelake.operators.groups import stretch_of, with_group_values, with_running_total
 
 
 def activity_list(selection: Selection) -> DataFrame:
-    """The chosen runs ready for display, numbered per athlete from the latest. Days are numbered apart."""
+    """The chosen runs ready for display, numbered per athlete from the latest.
+
+    Each day's runs are numbered on their own and then shifted, so that a club account is never sorted in one task.
+    """
     numbered = with_running_total(
         selection.models.fct_activities.where(selection.shows_run()),
         "list_no",
@@ -43,6 +46,6 @@ def split_analysis(selection: Selection) -> DataFrame:
     laps = selection.models.stg_splits.select("activity_id", "lap_index", *rounded).where(F.col("lap_distance_km") > 0)
     pace = F.col("pace_min_per_km")
     speed = F.when(pace > 0, F.try_divide(F.lit(1), pace))
-    rated = with_group_values(laps, ["activity_id"], F.shiftright("lap_index", 12), top_speed=F.max(speed))
+    rated = with_group_values(laps, ["activity_id"], stretch_of("lap_index"), top_speed=F.max(speed))
     width = F.zeroifnull(speed / F.col("top_speed") * 100)
     return rated.withColumns({"width_pct": width, "pace_text": pace_text(pace)}).drop("top_speed")

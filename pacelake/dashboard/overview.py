@@ -15,7 +15,9 @@ WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 VISIBLE_WEEKS = 16
 
 _EMPTY_CELL = {"distance_km": 0.0, "workout_types": "None", "avg_pace": None, "pace_text": "N/A"}
-_LAYOUT = "date_day date, week_label string, week_index int, month_label string, starts_month boolean, is_visible boolean"
+_LAYOUT = (
+    "date_day date, week_label string, week_index int, month_label string, starts_month boolean, is_visible boolean"
+)
 
 
 def distance_trend_daily(selection: Selection) -> DataFrame:

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 _CHUNK = 32
 
 
-def evaluated_once(costly: Column) -> Column:
-    """The same value, behind a generator so that Spark doesn't copy its expression into later filters."""
-    return F.explode(F.array(costly))
-
-
 def running_states(values: Column, initial: float, step: Callable[[Column, Column], Column]) -> Column:
     """Apply `state = step(state, value)` along an array of doubles and keep the state after each element.
 

@@ -40,12 +40,10 @@ def learn_heartrates(warehouse: Warehouse, raw_activities: DataFrame) -> DataFra
     with cached(runs):
         model = fit_linear(runs.dropna(subset="shift"), list(measures), "shift")
         estimate = clamp(F.col("baseline") + F.col("prediction"), *HEARTRATE_RANGE).alias("predicted_heartrate")
-        return publish(
-            warehouse,
-            "heartrates",
-            model,
-            predict(model, runs.where(held_out | actual.isNull())).select(*identity, estimate),
-            held_out_runs=F.count_if(held_out),
-            mean_absolute_error=F.avg(F.abs(F.col("predicted_heartrate") - actual)),
-            error_of_overall_mean=F.avg(F.abs(overall_mean - actual)),
-        )
+        output = predict(model, runs.where(held_out | actual.isNull())).select(*identity, estimate)
+        scores = {
+            "held_out_runs": F.count_if(held_out),
+            "mean_absolute_error": F.avg(F.abs(F.col("predicted_heartrate") - actual)),
+            "error_of_overall_mean": F.avg(F.abs(overall_mean - actual)),
+        }
+        return publish(warehouse, "heartrates", model, output, scores)

@@ -32,8 +32,8 @@ def learn_race_times(warehouse: Warehouse, runs: DataFrame, first_predicted_day:
             (race_pace * 60 * F.col("distance_km")).alias("predicted_seconds"),
         )
         error = F.abs(F.col("predicted_seconds") - actual) / actual
-        median_error = F.percentile_approx(error, 0.5)
-        return publish(warehouse, "race_times", model, predicted, races=F.count("*"), median_relative_error=median_error)
+        scores = {"races": F.count("*"), "median_relative_error": F.percentile_approx(error, 0.5)}
+        return publish(warehouse, "race_times", model, predicted, scores)
 
 
 def _races_with_build_up(runs: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def _races_with_build_up(runs: DataFrame) -> DataFrame:
         F.try_divide(F.sum(F.sum(name)).over(build_up), F.sum(F.count(name)).over(build_up)).alias(f"prior_{name}")
         for name in measures
     ]
-    days = counted.groupBy("athlete_id", "date_day").agg(F.sum(F.count("*")).over(build_up).alias("prior_runs"), *prior_means)
+    prior_runs = F.sum(F.count("*")).over(build_up).alias("prior_runs")
+    days = counted.groupBy("athlete_id", "date_day").agg(prior_runs, *prior_means)
     return (
         counted.where(F.col("workout_type") == "Race")
         .join(days.where(F.col("prior_runs") >= MIN_PRIOR_RUNS), ["athlete_id", "date_day"])

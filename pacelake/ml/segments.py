@@ -32,8 +32,8 @@ def learn_segments(warehouse: Warehouse, runs: DataFrame, segments: int = SEGMEN
         assigned = model.transform(points) if model else points.withColumn("segment", F.lit(0))
         centre = [F.count("*").alias("athletes"), *(F.avg(axis).alias(axis) for axis in _AXES)]
         warehouse.replace(SEGMENT_CENTRES, assigned.groupBy("segment").agg(*centre))
-        output = assigned.select(*profiles.columns, "segment")
-        return publish(warehouse, "segments", model, output, athletes=F.count("*"), segments=F.count_distinct("segment"))
+        scores = {"athletes": F.count("*"), "segments": F.count_distinct("segment")}
+        return publish(warehouse, "segments", model, assigned.select(*profiles.columns, "segment"), scores)
 
 
 def _fit_clusters(points: DataFrame, segments: int) -> PipelineModel | None:

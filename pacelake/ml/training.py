@@ -1,7 +1,7 @@
 """The steps that all training jobs share: fitting, saving and reporting."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.functions.columns import named
 from pacelake.session import run_together
 from pacelake.warehouse import Warehouse
 
@@ -22,29 +23,39 @@ def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> Pipe
     """A linear model from a single pass over the rows; None if there are none."""
     if training.isEmpty():
         return None
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, LinearRegression(labelCol=label, solver="normal", regParam=_RIDGE)]).fit(training)
+    stages = [
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        LinearRegression(labelCol=label, solver="normal", regParam=_RIDGE),
+    ]
+    return Pipeline(stages=stages).fit(training)
 
 
-def predict(model: PipelineModel | None, rows: DataFrame, column: str = "prediction", kind: str = "double") -> DataFrame:
+def predict(
+    model: PipelineModel | None, rows: DataFrame, column: str = "prediction", data_type: str = "double"
+) -> DataFrame:
     """Add a model's output column, which is null throughout if there was nothing to train on."""
-    return model.transform(rows) if model else rows.withColumn(column, F.lit(None).cast(kind))
+    return model.transform(rows) if model else rows.withColumn(column, F.lit(None).cast(data_type))
 
 
 def publish(
-    warehouse: Warehouse, name: str, model: PipelineModel | None, output: DataFrame, **scores: Column
+    warehouse: Warehouse, name: str, model: PipelineModel | None, output: DataFrame, scores: Mapping[str, Column]
 ) -> DataFrame:
-    """Commit the table `learned.<name>`, and `reports.<name>` with aggregates over it and the model's path."""
+    """Save a model, and commit its output as `learned.<name>` and a one-row report as `reports.<name>`.
+
+    The report holds the `scores`, which are aggregates over the output, and the path of the saved model.
+    """
     model_path = warehouse.new_folder(f"models.{name}") if model else None
 
     def write_tables() -> DataFrame:
         written = warehouse.replace(f"learned.{name}", output)
-        figures = written.agg(*(score.alias(column) for column, score in scores.items()))
-        report = warehouse.replace(f"reports.{name}", figures.withColumn("model_path", F.lit(model_path).cast("string")))
-        log.info("Trained %s: %s", name, report.first().asDict())
+        figures = written.agg(*named(scores), F.lit(model_path).cast("string").alias("model_path"))
+        log.info("Trained %s: %s", name, warehouse.replace(f"reports.{name}", figures).first().asDict())
         return written
 
-    saves = [lambda: model.save(model_path)] if model else []
-    written, *_ = run_together(warehouse.spark, [write_tables, *saves])
+    def save_model() -> None:
+        if model:
+            model.save(model_path)
+
+    written, _ = run_together(warehouse.spark, [write_tables, save_model])
     warehouse.commit()
     return written

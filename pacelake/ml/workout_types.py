@@ -37,14 +37,9 @@ def learn_workout_types(warehouse: Warehouse, raw_activities: DataFrame) -> Data
         model = _fit_classifier(runs.where(named_type.isNotNull() & ~held_out), list(measures))
         suggested = predict(model, runs, "predicted_type", "string")
         is_right = F.when(held_out, F.col("predicted_type") == named_type)
-        return publish(
-            warehouse,
-            "workout_types",
-            model,
-            suggested.select("activity_id", "named_type", "held_out", "predicted_type"),
-            held_out_runs=F.count(is_right),
-            accuracy=F.avg(is_right.cast("double")),
-        )
+        scores = {"held_out_runs": F.count(is_right), "accuracy": F.avg(is_right.cast("double"))}
+        output = suggested.select("activity_id", "named_type", "held_out", "predicted_type")
+        return publish(warehouse, "workout_types", model, output, scores)
 
 
 def _fit_classifier(training: DataFrame, measures: list[str]) -> PipelineModel | None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacelake.models import gold
 from pacelake.models.catalog import Models
 from pacelake.warehouse import Warehouse
 
@@ -46,6 +47,11 @@ def fct_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build_table(spark, data_dir, "fct_weekly_summary")
 
 
+def iso_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly summary by ISO year, which keeps the week around New Year whole. It isn't stored."""
+    return gold.fct_weekly_summary(Models.over_folder(spark, data_dir).fct_daily_training_log, iso_year=True)
+
+
 def fct_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's totals per month."""
     return _build_table(spark, data_dir, "fct_monthly_volume")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pacelake.functions.columns import named
 from pacelake.session import materialize
 
 # The number of tasks over which the rows of one group can be spread in a join.
@@ -39,12 +40,15 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread: Column, **ag
     only to the salts its rows have, so `spread` is best constant in small groups and varied in large ones.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
-    values = salted.groupBy(*keys).agg(
-        F.collect_set("_salt").alias("_salt"), *(value.alias(name) for name, value in aggregates.items())
-    )
+    values = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *named(aggregates))
     return salted.join(values.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
+def stretch_of(position: str) -> Column:
+    """A `spread` for rows that are numbered within their group: it changes every 4,096 positions."""
+    return F.shiftright(position, 12)
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,

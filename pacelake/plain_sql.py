@@ -27,5 +27,5 @@ def statement(name: str) -> str:
 
 
 def _steps(name: str) -> list[str]:
-    uses = _USES.search(_texts()[name])
-    return [step for used in (uses[1].split(", ") if uses else []) for step in _steps(used)] + [name]
+    uses = [used for line in _USES.findall(_texts()[name]) for used in line.split(", ")]
+    return [step for used in uses for step in _steps(used)] + [name]

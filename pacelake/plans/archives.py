@@ -76,7 +76,11 @@ def import_activity_lists(warehouse: Warehouse, export_files: DataFrame, now: da
 
 
 def load_track_files(
-    warehouse: Warehouse, export_files: DataFrame, gpx_files: DataFrame, fit_files: DataFrame, now: datetime | None = None
+    warehouse: Warehouse,
+    export_files: DataFrame,
+    gpx_files: DataFrame,
+    fit_files: DataFrame,
+    now: datetime | None = None,
 ) -> None:
     """Link track files to activities through the activity lists, and merge one file per activity as samples.
 
@@ -89,8 +93,11 @@ def load_track_files(
         cached(decode_gpx(gpx_files).withColumn("source", F.lit("gpx"))) as gpx,
         cached(decode_fit(fit_files).withColumn("source", F.lit("fit"))) as fit,
     ):
-        in_degrees = fit_points(fit, always_degrees=True).withColumnsRenamed({"record_no": "point_no", "speed": "velocity"})
-        points = in_degrees.unionByName(gpx_points(gpx), allowMissingColumns=True)
+        points = (
+            fit_points(fit, always_degrees=True)
+            .withColumnsRenamed({"record_no": "point_no", "speed": "velocity"})
+            .unionByName(gpx_points(gpx), allowMissingColumns=True)
+        )
         files = gpx.drop("records").unionByName(fit.drop("records"))
         outcomes, _ = run_together(
             warehouse.spark,

@@ -10,14 +10,12 @@ from pacelake.operators.groups import with_group_values
 from pacelake.operators.merge import patch_rows, to_patches
 from pacelake.schemas import ACTIVITY_FIELDS, BRONZE_KEYS, GEAR_FIELDS, LAP_MEASURES, TABLES, ddl
 from pacelake.sources.activity_feed import API_SOURCE, explode_laps
-from pacelake.sources.deliveries import DELIVERY_ORDER, rejected
+from pacelake.sources.deliveries import DELIVERY_ORDER
 from pacelake.sources.gear_feed import first_sightings
 from pacelake.sources.sensor_feed import PLAIN_MEASURES, explode_samples
 from pacelake.sources.tables import InputFolder
 from pacelake.warehouse import Warehouse
 
-QUARANTINE = "reports.rejected_deliveries"
-
 
 def create_tables(warehouse: Warehouse) -> None:
     """Create those bronze tables that are missing."""
@@ -74,13 +72,6 @@ def gear_patches(gear: DataFrame) -> DataFrame:
     return to_patches(first_sightings(gear), BRONZE_KEYS["raw_gear"], DELIVERY_ORDER, supplied)
 
 
-def quarantine(warehouse: Warehouse, **feeds: DataFrame) -> None:
-    """Set aside the deliveries of parsed feeds that cannot be loaded, each one once."""
-    rejects = rejected(**feeds)
-    warehouse.create(QUARANTINE, rejects.schema)
-    warehouse.insert_missing(QUARANTINE, rejects, ["feed", "delivery_id"])
-
-
 def _flagged(columns: Iterable[str]) -> dict[str, Column]:
     return {name: F.col(f"supplied.{name}") for name in columns}
 

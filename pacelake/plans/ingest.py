@@ -13,15 +13,15 @@ from pacelake.models.catalog import table_of
 from pacelake.operators.groups import join_per_key
 from pacelake.plans import bronze
 from pacelake.quality.delivery_audits import duplicate_keys
+from pacelake.quality.quarantine import quarantine
 from pacelake.session import cached, run_together
-from pacelake.sources.activity_feed import latest_activities, newest_per_athlete, parse_activities
+from pacelake.sources.activity_feed import NEWEST_PER_SYNC, latest_activities, newest_per_athlete, parse_activities
 from pacelake.sources.deliveries import accepted
 from pacelake.sources.gear_feed import parse_gear
 from pacelake.sources.sensor_feed import PLAIN_MEASURES, POSITION_MEASURES, parse_recordings
 from pacelake.sources.tables import InputFolder
 from pacelake.warehouse import Warehouse
 
-NEWEST_PER_SYNC = 5
 LAST_SYNC = "reports.last_sync"
 LAST_RANGE_FILL = "reports.last_range_fill"
 
@@ -71,7 +71,7 @@ def sync_newest(
         action = F.when(F.col("is_stored"), "update").otherwise("insert").alias("action")
         picked = warehouse.replace(LAST_SYNC, _mark_stored(newest, warehouse).select("activity_id", "gear_id", action))
         if picked.isEmpty():
-            bronze.quarantine(warehouse, **feeds._asdict())
+            quarantine(warehouse, **feeds._asdict())
         else:
             chosen = Feeds(
                 accepted(feeds.activity).join(picked, "activity_id", "semi"),
@@ -133,7 +133,7 @@ def _load(warehouse: Warehouse, delivered: Feeds, chosen: Feeds, options: LoadOp
         lambda: bronze.apply_patches(warehouse, "raw_activities", bronze.sync_run_patches(chosen.activity)),
         lambda: bronze.apply_patches(warehouse, "raw_laps", bronze.lap_patches(chosen.activity)),
         lambda: bronze.apply_patches(warehouse, "raw_gear", bronze.gear_patches(chosen.gear)),
-        lambda: bronze.quarantine(warehouse, **delivered._asdict()),
+        lambda: quarantine(warehouse, **delivered._asdict()),
     ]
     run_together(warehouse.spark, steps)
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.functions.measures import denoise
@@ -17,6 +17,7 @@ LAST_REFRESH = "reports.last_load_refresh"
 
 _SCHEMA = "athlete_id bigint, date_day date, daily_distance double, ctl double, atl double, tsb double"
 _KEYS = ["athlete_id", "date_day"]
+_QUIET_DAY = {"daily_distance": 0.0, "has_changed": False}
 
 
 def refresh_training_load(warehouse: Warehouse, runs: DataFrame, days: Period) -> DataFrame:
@@ -27,10 +28,12 @@ def refresh_training_load(warehouse: Warehouse, runs: DataFrame, days: Period) -
     """
     stored_days = _usable_days(warehouse, days)
     ingested, processed = F.unix_micros("ingested_at"), warehouse.notes(TRAINING_LOAD).get("ingested_micros")
-    has_arrived = ingested > F.lit(processed)
+    has_arrived = (ingested > F.lit(processed)).alias("has_arrived")
+    current = runs.select("athlete_id", day_within(days), "distance_km", has_arrived)
 
-    run_days = _compare_days(runs, has_arrived, days, warehouse.read(TRAINING_LOAD), stored_days)
+    run_days = _compare_days(current, warehouse.read(TRAINING_LOAD), stored_days)
     touched = warehouse.replace(LAST_REFRESH, _touched_rows(run_days, days, stored_days))
+    # With the day as the leading key, files hold neighbouring days, and those of the past are left alone.
     warehouse.upsert(TRAINING_LOAD, touched.drop("action"), ["date_day", "athlete_id"])
     warehouse.annotate(TRAINING_LOAD, days=str(days), ingested_micros=runs.agg(F.max(ingested)).first()[0])
     warehouse.commit()
@@ -47,13 +50,12 @@ def _usable_days(warehouse: Warehouse, days: Period) -> Period:
     return days.until(days.start - timedelta(days=1))
 
 
-def _compare_days(runs: DataFrame, has_arrived: Column, days: Period, stored: DataFrame, stored_days: Period) -> DataFrame:
+def _compare_days(current: DataFrame, stored: DataFrame, stored_days: Period) -> DataFrame:
     """Each athlete's running days, marked where a run has arrived or an edit has taken distance away.
 
     Of the stored table only running days are read, and the last day, which shows who is in it.
     """
     distance = F.col("daily_distance")
-    current = runs.select("athlete_id", day_within(days), "distance_km", has_arrived.alias("has_arrived"))
     earlier = stored.where((distance > 0) | (F.col("date_day") == stored_days.end)).select(*_KEYS, distance)
     difference = denoise(F.zeroifnull(F.sum("distance_km")) - F.zeroifnull(F.sum(distance)))
     return (
@@ -70,11 +72,12 @@ def _compare_days(runs: DataFrame, has_arrived: Column, days: Period, stored: Da
 def _touched_rows(run_days: DataFrame, days: Period, stored_days: Period) -> DataFrame:
     """Fill in each athlete's days only from six weeks before the first one that is changed or missing."""
     athlete, day = Window.partitionBy("athlete_id"), F.col("date_day")
-    first_missing = F.when(F.bool_or("is_stored").over(athlete), stored_days.end + timedelta(days=1)).otherwise(days.start)
+    is_known = F.bool_or("is_stored").over(athlete)
+    first_missing = F.when(is_known, stored_days.end + timedelta(days=1)).otherwise(days.start)
     first_changed = F.min(F.when(F.col("has_changed"), day)).over(athlete)
     first_needed = F.greatest(F.date_sub(F.least(first_missing, first_changed), FITNESS_DAYS - 1), F.lit(days.start))
     marked = run_days.withColumns({"first_missing": first_missing, "first_needed": first_needed})
-    filled = fill_days(marked, ["athlete_id"], F.col("first_needed"), days.end, {"daily_distance": 0.0, "has_changed": False})
+    filled = fill_days(marked, ["athlete_id"], F.col("first_needed"), days.end, _QUIET_DAY)
     follows_change = F.bool_or("has_changed").over(trailing(FITNESS_DAYS, "date_day"))
     return (
         with_load(filled)

@@ -1,9 +1,10 @@
-"""The job that writes the data of all dashboard pages."""
+"""The job that writes the data of all dashboard pages, and the way a page reads it back."""
 
 from collections.abc import Callable
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.dashboard import explorer, gear, home, kpis, load, overview, performance
@@ -11,28 +12,51 @@ from pacelake.dashboard.selection import Selection
 from pacelake.session import run_together
 from pacelake.warehouse import Warehouse
 
-Dataset = Callable[[Selection], DataFrame]
-
-PAGES: dict[str, tuple[Dataset, ...]] = {
-    "home": (home.lifetime_stats, home.latest_run),
-    "overview": (
-        kpis.kpi_period_compare,
-        overview.distance_trend_daily,
-        overview.distance_trend_weekly,
-        overview.activity_heatmap,
-        overview.workout_distribution,
-    ),
-    "performance": (
-        performance.pace_trend_by_range,
-        performance.pace_heartrate_points,
-        performance.zone_minutes,
-        performance.cadence_by_workout,
-    ),
-    "training_load": (load.ramp_rate, load.form_status, load.ramp_risk_periods),
-    "gear": (gear.gear_wear, gear.gear_weekly_usage),
-    "explorer": (explorer.activity_list, explorer.split_analysis),
+
+class Dataset(NamedTuple):
+    """A page asks for the rows of one `owner`, and shows them in the order of the column `order`."""
+
+    page: str
+    compute: Callable[[Selection], DataFrame]
+    order: str = "athlete_id"
+    descending: bool = False
+    owner: str = "athlete_id"
+
+    @property
+    def name(self) -> str:
+        return self.compute.__name__
+
+    @property
+    def table(self) -> str:
+        return f"{self.page}.{self.name}"
+
+    def display_order(self) -> Column:
+        return F.desc_nulls_first(self.order) if self.descending else F.asc_nulls_last(self.order)
+
+
+DATASETS = {
+    dataset.name: dataset
+    for dataset in (
+        Dataset("home", home.lifetime_stats),
+        Dataset("home", home.latest_run),
+        Dataset("overview", kpis.kpi_period_compare, "preset"),
+        Dataset("overview", overview.distance_trend_daily, "date_day"),
+        Dataset("overview", overview.distance_trend_weekly, "week_start_date"),
+        Dataset("overview", overview.activity_heatmap, "date_day"),
+        Dataset("overview", overview.workout_distribution, "workout_type"),
+        Dataset("performance", performance.pace_trend_by_range, "point_date"),
+        Dataset("performance", performance.pace_heartrate_points, "date_day"),
+        Dataset("performance", performance.zone_minutes, "zone", descending=True),
+        Dataset("performance", performance.cadence_by_workout, "avg_cadence", descending=True),
+        Dataset("training_load", load.ramp_rate, "date_day"),
+        Dataset("training_load", load.form_status, "preset"),
+        Dataset("training_load", load.ramp_risk_periods, "start_date"),
+        Dataset("gear", gear.gear_wear, "cumulative_distance_km", descending=True),
+        Dataset("gear", gear.gear_weekly_usage, "week_start"),
+        Dataset("explorer", explorer.activity_list, "list_no"),
+        Dataset("explorer", explorer.split_analysis, "lap_index", owner="activity_id"),
+    )
 }
-DATASETS = {f"{page}.{dataset.__name__}": dataset for page, datasets in PAGES.items() for dataset in datasets}
 
 # The models that several datasets read. Without a built warehouse, it pays to store these first.
 SHARED_MODELS = {
@@ -44,29 +68,33 @@ SHARED_MODELS = {
 def publish_dashboard(output: Warehouse, selection: Selection) -> None:
     """Replace all datasets in one commit, so that no reader sees pages of different days side by side.
 
-    The selection's models keep reading the files that they were opened on, whatever is loaded meanwhile.
+    The selection's models keep reading the files that they were opened on, whatever is loaded meanwhile. Files
+    are sorted by owner, so that a page's query skips nearly all of each.
     """
 
-    def write(table: str, dataset: Dataset) -> None:
-        output.replace(table, dataset(selection))
+    def write(dataset: Dataset) -> None:
+        output.replace(dataset.table, dataset.compute(selection).sortWithinPartitions(dataset.owner))
 
-    run_together(output.spark, [partial(write, table, dataset) for table, dataset in DATASETS.items()])
+    run_together(output.spark, [partial(write, dataset) for dataset in DATASETS.values()])
     output.commit()
 
 
+def page_rows(output: Warehouse, name: str, owner_id: int) -> DataFrame:
+    """One athlete's rows of a published dataset, or one activity's splits, in the order of the page."""
+    dataset = DATASETS[name]
+    return output.read(dataset.table).where(F.col(dataset.owner) == owner_id).orderBy(dataset.display_order())
+
+
 def publication_summary(output: Warehouse) -> DataFrame:
     """One row per written dataset with its numbers of rows and athletes."""
-    summaries = []
-    for table in DATASETS:
-        page, dataset = table.split(".")
-        rows = output.read(table)
-        athletes = F.count_distinct("athlete_id") if "athlete_id" in rows.columns else F.lit(None).cast("long")
-        summaries.append(
-            rows.agg(
-                F.lit(page).alias("page"),
-                F.lit(dataset).alias("dataset"),
-                F.count("*").alias("row_count"),
-                athletes.alias("athlete_count"),
-            )
+
+    def summary(dataset: Dataset) -> DataFrame:
+        athletes = F.count_distinct("athlete_id") if dataset.owner == "athlete_id" else F.lit(None).cast("long")
+        return output.read(dataset.table).agg(
+            F.lit(dataset.page).alias("page"),
+            F.lit(dataset.name).alias("dataset"),
+            F.count("*").alias("row_count"),
+            athletes.alias("athlete_count"),
         )
-    return reduce(DataFrame.union, summaries)
+
+    return reduce(DataFrame.union, map(summary, DATASETS.values()))

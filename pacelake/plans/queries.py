@@ -107,7 +107,7 @@ def bulk_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives' GPX and FIT files as the samples of their activities."""
     warehouse, inputs = _open(spark, data_dir, "load-tracks")
-    archives.load_track_files(warehouse, inputs.read("export_files"), inputs.read("gpx_files"), inputs.read("fit_files"))
+    archives.load_track_files(warehouse, *map(inputs.read, ("export_files", "gpx_files", "fit_files")))
     return bronze.read_table(warehouse, "raw_streams").drop("ingested_at")
 
 

@@ -1,27 +1,23 @@
--- uses: land_activities, land_laps, land_streams, land_gear, stored_activities
-WITH picked AS (
-    SELECT activity_id, gear_id
-    FROM land_activities
-    QUALIFY row_number() OVER (PARTITION BY athlete_id ORDER BY start_date DESC NULLS LAST, activity_id DESC) <= 5
-), merged AS (
+-- uses: newest_activities, land_laps, land_streams, land_gear, stored_activities
+WITH merged AS (
     SELECT activity_id, arg_max(athlete_id, turn) AS athlete_id,
            arg_max_null(COLUMNS('name|start_date|distance|gear_id'),
                         if(turn = 0 OR list_contains(supplied, alias(COLUMNS('name|start_date|distance|gear_id'))),
                            turn, NULL)),
            if(min(turn) = 0, 'update', 'insert') AS action
     FROM (
-        SELECT *, 0 AS turn FROM stored_activities SEMI JOIN picked USING (activity_id)
+        SELECT *, 0 AS turn FROM stored_activities SEMI JOIN newest_activities USING (activity_id)
         UNION ALL BY NAME
         SELECT * REPLACE (flatten(list(supplied) OVER (PARTITION BY sync_id)) AS supplied),
                row_number() OVER (ORDER BY ingested_at, delivery_id) AS turn
-        FROM delivered_activities SEMI JOIN picked USING (activity_id)
+        FROM delivered_activities SEMI JOIN newest_activities USING (activity_id)
     )
     GROUP BY activity_id
 ), gear_names AS (
     SELECT gear_id, name, 0 AS turn FROM raw_gear
     UNION ALL
     SELECT gear_id, name, row_number() OVER (ORDER BY fetched_at, delivery_id)
-    FROM land_gear SEMI JOIN picked USING (gear_id)
+    FROM land_gear SEMI JOIN newest_activities USING (gear_id)
     WHERE delivery_id IN (SELECT delivery_id FROM gear_deliveries WHERE json_exists(doc, 'name'))
 ), laps AS (
     SELECT activity_id, lap_index FROM raw_laps UNION SELECT activity_id, lap_index FROM land_laps

@@ -1,4 +1,5 @@
--- uses: stg_gps_points, stg_splits, dim_gear, fct_activities, fct_monthly_volume, training_load, pace_trend, hr_zone_distribution
+-- uses: stg_gps_points, stg_splits, dim_gear, fct_activities, fct_monthly_volume
+-- uses: training_load, pace_trend, hr_zone_distribution
 SELECT 'silver' AS layer, 'stg_activities' AS model, count(*) AS row_count, sum(distance_km) AS control_total
 FROM stg_activities
 UNION ALL SELECT 'silver', 'stg_gps_points', count(*), NULL FROM stg_gps_points

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pacelake.models.catalog import Models
 from pacelake.periods import CALENDAR, Period
 from pacelake.plans.build import build_models
-from pacelake.plans.ingest import NEWEST_PER_SYNC, LoadOptions, backfill, sync_newest
+from pacelake.plans.ingest import LoadOptions, backfill, sync_newest
 from pacelake.quality.gate import VALIDATION, Verdict, run_gate
+from pacelake.sources.activity_feed import NEWEST_PER_SYNC
 from pacelake.sources.tables import InputFolder
 from pacelake.warehouse import Warehouse
 
@@ -56,7 +57,8 @@ def athlete_digest(models: Models) -> DataFrame:
         F.count("*").alias("total_runs"), F.sum("distance_km").alias("total_distance_km")
     )
     today = models.training_load.where(F.col("date_day") == models.logged_days.end)
-    in_zones = models.hr_zone_distribution.groupBy("athlete_id").agg(F.sum("total_seconds_in_zone").alias("zone_seconds"))
+    zone_seconds = F.sum("total_seconds_in_zone").alias("zone_seconds")
+    in_zones = models.hr_zone_distribution.groupBy("athlete_id").agg(zone_seconds)
     return (
         totals.join(today.select("athlete_id", "ctl", "atl", "tsb"), "athlete_id", "left")
         .join(in_zones, "athlete_id", "left")

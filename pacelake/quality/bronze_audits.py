@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.functions.labels import first_label
-from pacelake.functions.measures import denoise, is_reading, total
+from pacelake.functions.measures import denoise, total
 from pacelake.models.catalog import Models
 from pacelake.models.silver import RUN_SPORTS, is_valid_run
-from pacelake.operators.blocks import BLOCK_KEYS, across_blocks, with_block, within_block
 from pacelake.schemas import BRONZE_KEYS
 
 # For each table with a parent: the column that refers to it, and the parent table.
@@ -85,71 +84,6 @@ def reconcile_laps(raw_activities: DataFrame, raw_laps: DataFrame) -> DataFrame:
     )
 
 
-def sensor_coverage(raw_streams: DataFrame) -> DataFrame:
-    """Per recording: its longest pause, how many samples have readings, and its heart-rate dropouts."""
-    earlier = across_blocks().rowsBetween(Window.unboundedPreceding, -1)
-    samples_before, carried = F.col("samples_before"), F.col("carried_dropout")
-    last_reading = F.zeroifnull(F.max(samples_before + F.col("last_reading_no")).over(earlier))
-    continues_dropout = (carried > 0) & (F.col("opening_dropout") > 0)
-    return (
-        _coverage_blocks(raw_streams)
-        .withColumn("samples_before", F.zeroifnull(F.sum("samples").over(earlier)))
-        .withColumns(
-            {
-                "carried_dropout": samples_before - last_reading,
-                "opening_gap": F.col("first_offset") - F.max("last_offset").over(earlier),
-            }
-        )
-        .groupBy("activity_id")
-        .agg(
-            F.sum("samples").alias("sample_count"),
-            (F.max("last_offset") - F.min("first_offset")).alias("span_seconds"),
-            F.max(F.greatest("longest_gap", "opening_gap")).alias("longest_gap_seconds"),
-            F.sum("heartrate_samples").alias("heartrate_samples"),
-            F.sum("position_samples").alias("position_samples"),
-            (F.sum("dropouts") - F.count_if(continues_dropout)).alias("dropout_count"),
-            F.max(F.greatest("longest_dropout", carried + F.col("opening_dropout"))).alias("longest_dropout_samples"),
-        )
-    )
-
-
-def _coverage_blocks(raw_streams: DataFrame) -> DataFrame:
-    """Coverage inside each time block, with what it takes to join dropouts across its edges."""
-    offset, number, has_heartrate = F.col("time_offset").cast("long"), F.col("sample_no"), F.col("has_heartrate")
-    reading_no = F.when(has_heartrate, number)
-    so_far = within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    missed = F.col("missed_in_a_row")
-    return (
-        with_block(raw_streams)
-        .withColumns(
-            {
-                "has_heartrate": is_reading(F.col("heartrate")),
-                "has_position": is_reading(F.col("latitude")) & is_reading(F.col("longitude")),
-            }
-        )
-        .withColumns(
-            {
-                "sample_no": F.row_number().over(within_block()),
-                "gap": offset - F.lag("time_offset").over(within_block()),
-            }
-        )
-        .withColumn("missed_in_a_row", number - F.zeroifnull(F.max(reading_no).over(so_far)))
-        .groupBy(*BLOCK_KEYS)
-        .agg(
-            F.count("*").alias("samples"),
-            F.min(offset).alias("first_offset"),
-            F.max(offset).alias("last_offset"),
-            F.max("gap").alias("longest_gap"),
-            F.count_if(has_heartrate).alias("heartrate_samples"),
-            F.count_if("has_position").alias("position_samples"),
-            F.count_if(missed == 1).alias("dropouts"),
-            F.max(missed).alias("longest_dropout"),
-            F.count_if(missed == number).alias("opening_dropout"),
-            F.max(reading_no).alias("last_reading_no"),
-        )
-    )
-
-
 def _finding(table: str, check: str, counts: DataFrame, is_bad: Column) -> DataFrame:
     return counts.agg(
         F.lit(table).alias("table_name"),

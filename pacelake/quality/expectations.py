@@ -10,6 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.operators.groups import join_per_key
+
 KINDS = ("not_null", "unique", "between", "not_negative")
 
 
@@ -43,6 +45,11 @@ class Expectation:
                 }
         return {}
 
+    def breaches(self) -> list[Column]:
+        """For each rule: its name and the observed value if a row breaks it, else null."""
+        observed = F.lit(None) if self.kind == "not_null" else F.col(self.column)
+        return [F.when(is_broken, _breach(rule, observed)) for rule, is_broken in self.rules().items()]
+
     def unexpected_count(self, table: DataFrame) -> Column:
         """An aggregate over `table`: the rows that break the expectation, every copy of a repeat included."""
         if self.kind == "unique":
@@ -70,17 +77,14 @@ class Suite:
 
     def failing_rows(self, table: DataFrame, identifiers: list[str]) -> DataFrame:
         """One row per row of `table` and rule that it breaks. `observed` is the value if it is out of range."""
-        breaches, repeats = [], []
+        breaches = [breach for expectation in self.expectations for breach in expectation.breaches()]
+        found = [table.select(*identifiers, F.inline(F.array_compact(F.array(*breaches))))] if breaches else []
         for expectation in self.expectations:
-            is_range = expectation.kind in ("between", "not_negative")
-            observed = (F.col(expectation.column) if is_range else F.lit(None)).cast("double").alias("observed")
-            for rule, is_broken in expectation.rules().items():
-                breaches.append(F.when(is_broken, F.struct(F.lit(rule).alias("rule"), observed)))
             if expectation.kind == "unique":
-                copies = table.join(expectation.repeated_values(table), expectation.column, "semi")
-                repeats.append(copies.select(*identifiers, F.lit(f"{expectation.column}_repeated").alias("rule"), observed))
-        singles = [table.select(*identifiers, F.inline(F.array_compact(F.array(*breaches))))] if breaches else []
-        return reduce(DataFrame.unionByName, singles + repeats).withColumn("suite", F.lit(self.name))
+                copies = join_per_key(table, expectation.repeated_values(table), [expectation.column], "semi")
+                repeated = _breach(f"{expectation.column}_repeated", F.lit(None))
+                found.append(copies.withColumn("_breach", repeated).select(*identifiers, "_breach.*"))
+        return reduce(DataFrame.unionByName, found).withColumn("suite", F.lit(self.name))
 
 
 def suite_name(definition: Traversable) -> str:
@@ -94,3 +98,7 @@ def suite_definitions(folder: Traversable | None = None) -> list[Traversable]:
     if not definitions:
         raise FileNotFoundError(f"No suite definitions in {folder}")
     return definitions
+
+
+def _breach(rule: str, observed: Column) -> Column:
+    return F.struct(F.lit(rule).alias("rule"), observed.cast("double").alias("observed"))

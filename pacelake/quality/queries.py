@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.models.catalog import Models
-from pacelake.plans.bronze import QUARANTINE, quarantine
-from pacelake.quality import bronze_audits, delivery_audits, gate
+from pacelake.quality import bronze_audits, coverage, delivery_audits, gate
+from pacelake.quality.quarantine import QUARANTINE, quarantine
 from pacelake.sources.activity_feed import parse_activities
 from pacelake.sources.deliveries import accepted
 from pacelake.sources.gear_feed import parse_gear
@@ -41,7 +41,7 @@ def lap_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps and dropouts in each recording, which distort its time in zones."""
-    return bronze_audits.sensor_coverage(InputFolder(spark, data_dir).read("raw_streams"))
+    return coverage.sensor_coverage(InputFolder(spark, data_dir).read("raw_streams"))
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

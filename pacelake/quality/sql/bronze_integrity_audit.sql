@@ -17,7 +17,8 @@ WITH judged (table_name, check_name, key_text, is_bad) AS (
     SELECT 'raw_laps', 'missing_parent', activity_id, activity_id NOT IN (SELECT activity_id FROM raw_activities)
     FROM raw_laps
     UNION ALL
-    SELECT 'raw_activities', 'missing_parent', gear_id, gear_id NOTNULL AND gear_id NOT IN (SELECT gear_id FROM raw_gear)
+    SELECT 'raw_activities', 'missing_parent', gear_id,
+           gear_id IS NOT NULL AND gear_id NOT IN (SELECT gear_id FROM raw_gear)
     FROM raw_activities
 )
 SELECT table_name, check_name, count(*) AS rows_checked, count(*) FILTER (is_bad) AS bad_rows,

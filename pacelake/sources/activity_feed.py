@@ -3,23 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.functions.columns import named
 from pacelake.functions.labels import first_label
 from pacelake.operators.groups import first_rows
 from pacelake.schemas import ACTIVITY_FIELDS, LAP_MEASURES, TABLES
-from pacelake.sources.deliveries import (
-    ENVELOPE,
-    latest_first,
-    named,
-    typed_values,
-    variant_struct,
-    verdict,
-    with_fields,
-)
+from pacelake.sources.deliveries import ENVELOPE, latest_first, typed_values, variant_struct, verdict, with_fields
 
 SUMMARY_KEYS = ["id", "activity_id", "type", "map", *ACTIVITY_FIELDS]
 SPLITS_KEY = "splits_metric"
 SPLITS_TYPE = f"array<{variant_struct(['split', 'lap_index', *LAP_MEASURES])}>"
 API_SOURCE = "api"
+NEWEST_PER_SYNC = 5
 
 
 def parse_activities(deliveries: DataFrame, with_splits: bool = False) -> DataFrame:
@@ -55,7 +49,7 @@ def latest_activities(activities: DataFrame) -> DataFrame:
     return first_rows(activities, ["activity_id"], latest_first()).select(*TABLES["raw_activities"])
 
 
-def newest_per_athlete(activities: DataFrame, count: int) -> DataFrame:
+def newest_per_athlete(activities: DataFrame, count: int = NEWEST_PER_SYNC) -> DataFrame:
     """Each athlete's `count` most recently started activities. Undated ones come last."""
     return first_rows(activities, ["athlete_id"], [F.desc_nulls_last("start_date"), F.desc("activity_id")], count)
 

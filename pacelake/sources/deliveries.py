@@ -5,12 +5,11 @@ parser keeps every delivery and gives it a `reason`, which is null if the delive
 """
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.functions.arrays import evaluated_once
+from pacelake.functions.columns import evaluated_once
 from pacelake.schemas import ddl
 
 ENVELOPE = ["delivery_id", "sync_id", "athlete_id", "fetched_at"]
@@ -47,10 +46,6 @@ def typed_values(fields: Column, types: Mapping[str, str]) -> dict[str, Column]:
     return {key: fields[key].try_cast(data_type) for key, data_type in types.items()}
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def verdict(reason: Column) -> list[Column]:
     """The `reason` column, and the body for those deliveries that have to be set aside."""
     return [reason.alias("reason"), F.when(reason.isNotNull(), F.col("body")).alias("body")]
@@ -60,13 +55,8 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("reason", "body")
 
 
-def rejected(**feeds: DataFrame) -> DataFrame:
-    """The deliveries of parsed feeds that cannot be loaded, once each, with reason and unchanged body."""
-    frames = [
-        parsed.where(F.col("reason").isNotNull()).select(F.lit(feed).alias("feed"), *ENVELOPE, "reason", "body")
-        for feed, parsed in feeds.items()
-    ]
-    return reduce(DataFrame.unionByName, frames).distinct()
+def rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select(*ENVELOPE, "reason", "body")
 
 
 def once_each(deliveries: DataFrame) -> DataFrame:

@@ -5,18 +5,26 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.dates import whole_seconds
 from pacelake.functions.geo import guess_degrees, semicircles_to_degrees
-from pacelake.operators.groups import with_group_values
+from pacelake.operators.groups import stretch_of, with_group_values
 from pacelake.schemas import SAMPLE_MEASURES
 
 FIT_SOURCE = "fit"
 
 
-def normalize_records(records: DataFrame) -> DataFrame:
-    """Each record once, under the warehouse's column names, with the seconds since its file began."""
+def normalize_records(records: DataFrame, always_degrees: bool = False) -> DataFrame:
+    """Each record once, under the warehouse's column names, with the seconds since its file began.
+
+    Positions follow `guess_degrees` unless `always_degrees` is set.
+    """
+
+    def degrees(axis: str) -> Column:
+        position, greatest = F.col(f"position_{axis}"), F.col(f"greatest_{axis}")
+        return semicircles_to_degrees(position) if always_degrees else guess_degrees(position, greatest)
+
     with_file = with_group_values(
         records.dropDuplicates(["file_id", "record_no"]),
         ["file_id"],
-        _stretch_of_file(),
+        stretch_of("record_no"),
         started_at=F.min("recorded_at"),
         greatest_lat=F.max("position_lat"),
         greatest_long=F.max("position_long"),
@@ -28,8 +36,8 @@ def normalize_records(records: DataFrame) -> DataFrame:
         whole_seconds("started_at", "recorded_at").try_cast("int").alias("time_offset"),
         F.col("heart_rate").alias("heartrate"),
         "cadence",
-        guess_degrees(F.col("position_lat"), F.col("greatest_lat")).alias("latitude"),
-        guess_degrees(F.col("position_long"), F.col("greatest_long")).alias("longitude"),
+        degrees("lat").alias("latitude"),
+        degrees("long").alias("longitude"),
         "altitude",
         "speed",
         "distance",
@@ -42,7 +50,7 @@ def record_samples(records: DataFrame) -> DataFrame:
     # Inverting the bits reverses the order of ids, so the least pair is the latest file's first instant.
     file_rank = F.bitwise_not("file_id").alias("file_rank")
     ranked = with_group_values(
-        usable, ["activity_id"], _stretch_of_file(), first=F.min(F.struct(file_rank, "recorded_at"))
+        usable, ["activity_id"], stretch_of("record_no"), first=F.min(F.struct(file_rank, "recorded_at"))
     )
     points = ranked.where(file_rank == F.col("first.file_rank")).withColumns(
         {
@@ -69,7 +77,3 @@ def points_to_samples(points: DataFrame) -> DataFrame:
         .agg(*last_values)
     )
     return samples.select("activity_id", "time_offset", *SAMPLE_MEASURES, "source")
-
-
-def _stretch_of_file() -> Column:
-    return F.shiftright("record_no", 12)

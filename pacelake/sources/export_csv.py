@@ -7,7 +7,7 @@ into records and fields by regular expressions, and its columns are looked up in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.functions.arrays import evaluated_once
+from pacelake.functions.columns import evaluated_once, named
 from pacelake.functions.labels import first_label
 from pacelake.functions.text import parse_number
 from pacelake.sources.archives import explode_records
@@ -86,7 +86,7 @@ def export_rows(decoded: DataFrame) -> DataFrame:
             "row_no",
             "athlete_id",
             "uploaded_at",
-            *(value.alias(column) for column, value in values.items()),
+            *named(values),
             F.when(has_ids, EXPORT_SOURCE).alias("source"),
             file_name.alias("file_name"),
         )

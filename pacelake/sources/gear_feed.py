@@ -3,18 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.functions.columns import named
 from pacelake.functions.labels import first_label
 from pacelake.operators.groups import first_rows
 from pacelake.schemas import GEAR_FIELDS
-from pacelake.sources.deliveries import (
-    DELIVERY_ORDER,
-    ENVELOPE,
-    named,
-    typed_values,
-    variant_struct,
-    verdict,
-    with_fields,
-)
+from pacelake.sources.deliveries import DELIVERY_ORDER, ENVELOPE, typed_values, variant_struct, verdict, with_fields
 
 GEAR_KEYS = ["id", *GEAR_FIELDS]
 

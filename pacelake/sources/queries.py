@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.schemas import LAP_MEASURES
-from pacelake.sources.activity_feed import explode_laps, latest_activities, parse_activities
+from pacelake.sources.activity_feed import explode_laps, latest_activities, newest_per_athlete, parse_activities
 from pacelake.sources.deliveries import accepted, once_each
 from pacelake.sources.device_records import normalize_records
 from pacelake.sources.gear_feed import first_sightings, parse_gear
@@ -23,6 +23,11 @@ def land_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_activities(accepted(parse_activities(deliveries)))
 
 
+def newest_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's five newest delivered activities: what a nightly sync would pick, without merging it."""
+    return newest_per_athlete(land_activities(spark, data_dir))
+
+
 def land_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kilometre splits inside every activity response."""
     deliveries = once_each(InputFolder(spark, data_dir).read("activity_payloads"))

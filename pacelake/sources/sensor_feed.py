@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.functions.arrays import evaluated_once
+from pacelake.functions.columns import evaluated_once, named
 from pacelake.functions.labels import first_label
 from pacelake.operators.groups import first_rows
 from pacelake.schemas import ddl
-from pacelake.sources.deliveries import ENVELOPE, latest_first, named, verdict, with_fields
+from pacelake.sources.deliveries import ENVELOPE, latest_first, verdict, with_fields
 
 # The series that the service is known to send, with their element types. Variants take any JSON value.
 SERIES_TYPES = {

@@ -13,6 +13,8 @@ DOCUMENT_COLUMNS = {"body", "content"}
 _TASK_BYTES = 512 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 @dataclass(frozen=True)
 class InputFolder:
@@ -29,10 +31,13 @@ class InputFolder:
         return self._spread(table, rows) if DOCUMENT_COLUMNS & TABLES[table].keys() else rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table's files as they arrive, at most `files_per_batch` of them in one micro-batch."""
+        """A table's files as they arrive. A backlog is read in micro-batches of bounded files or bytes."""
         reader = self.spark.readStream.schema(ddl(TABLES[table]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         # The file source refuses a single file unless its path is a glob pattern; the braces make it one.
         return reader.parquet(f"{self.path}/{{{table}.parquet}}")
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pacelake.models.catalog import table_of
 from pacelake.operators.merge import patch_newer, versions_schema
 from pacelake.plans import bronze
+from pacelake.quality.quarantine import quarantine
 from pacelake.schemas import BRONZE_KEYS, TABLES, ddl
 from pacelake.session import run_together
 from pacelake.sources.activity_feed import parse_activities
@@ -23,12 +24,14 @@ from pacelake.warehouse import Warehouse
 
 def sync_activities(warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Merge a stream of activity responses into the activity table, each setting the columns it supplies."""
-    return _sync(warehouse, "activity", parse_activities(deliveries), "raw_activities", bronze.activity_patches, interval)
+    parsed = parse_activities(deliveries)
+    return _sync(warehouse, "activity", parsed, "raw_activities", bronze.activity_patches, interval)
 
 
 def sync_samples(warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Merge a stream of sensor responses into the sample table, each setting the series that it has."""
-    return _sync(warehouse, "stream", parse_recordings(deliveries), "raw_streams", bronze.sample_patches, interval)
+    parsed = parse_recordings(deliveries)
+    return _sync(warehouse, "stream", parsed, "raw_streams", bronze.sample_patches, interval)
 
 
 def _sync(
@@ -46,7 +49,7 @@ def _sync(
         current.create(table, versions_schema(patches, keys))
         steps = [
             lambda: current.merge(table, patches, keys, patch_newer),
-            lambda: bronze.quarantine(current, **{feed: batch}),
+            lambda: quarantine(current, **{feed: batch}),
         ]
         run_together(current.spark, steps)
 

@@ -46,12 +46,14 @@ def _apply_batch(read_gear: Callable[[], DataFrame], warehouse: Warehouse, arriv
 
 
 def _alerts(totalled: DataFrame, raw_gear: DataFrame) -> DataFrame:
-    run = F.struct(F.col("ingested_at").alias("reached_at"), "activity_id", denoise(F.col("total_km")).alias("total_km"))
+    total_km = denoise(F.col("total_km"))
+    run = F.struct(F.col("ingested_at").alias("reached_at"), "activity_id", total_km.alias("total_km"))
+    reaching_run = ["run.activity_id", "run.reached_at", "run.total_km"]
     return (
         totalled.withColumn("mark_percent", F.explode(F.lit([WARNING_PERCENT, REPLACE_PERCENT])))
-        .where(run["total_km"] >= GEAR_LIFE_KM * F.col("mark_percent") / 100)
+        .where(total_km >= GEAR_LIFE_KM * F.col("mark_percent") / 100)
         .groupBy("gear_id", "mark_percent")
         .agg(F.min(run).alias("run"))
         .join(raw_gear.withColumnRenamed("name", "gear_name"), "gear_id")
-        .select("gear_id", "mark_percent", "athlete_id", "gear_name", "run.activity_id", "run.reached_at", "run.total_km")
+        .select("gear_id", "mark_percent", "athlete_id", "gear_name", *reaching_run)
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pacelake.functions.columns import named
 from pacelake.functions.measures import is_plausible_pace, pace
 from pacelake.models.silver import is_valid_run
 from pacelake.sources.activity_feed import parse_activities
-from pacelake.sources.deliveries import named, once_each
+from pacelake.sources.deliveries import once_each
 from pacelake.streaming.runner import start_stream
 from pacelake.warehouse import Warehouse
 
@@ -33,7 +34,8 @@ def monitor_deliveries(warehouse: Warehouse, deliveries: DataFrame, interval: st
         .agg(F.count("*").alias("deliveries"), *(F.count_if(name).alias(name) for name in findings))
         .select(F.col("window.start").alias("window_start"), "deliveries", *findings)
     )
-    return start_stream(warehouse, "delivery_quality", counts, _apply_batch, {DELIVERY_QUALITY: counts.schema}, interval)
+    tables = {DELIVERY_QUALITY: counts.schema}
+    return start_stream(warehouse, "delivery_quality", counts, _apply_batch, tables, interval)
 
 
 def _apply_batch(warehouse: Warehouse, changed_counts: DataFrame) -> None:

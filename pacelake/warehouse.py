@@ -121,12 +121,14 @@ class Warehouse:
 
     def upsert(self, table: str, rows: DataFrame, keys: list[str]) -> None:
         """Put whole rows in the place of those stored under the same keys."""
-        self.merge(table, rows, keys, lambda stored, *_: stored.join(rows, keys, "anti").unionByName(rows, True))
+        with cached(rows):
+            # Counting also tells Spark the true size, so that a few rows are merged without shuffling the table.
+            if rows.count():
+                self.merge(table, rows, keys, _replacing_with(rows))
 
     def replace_groups(self, table: str, groups: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that match `groups`. A group may end up empty."""
-        keys = groups.columns
-        self.merge(table, groups, keys, lambda stored, *_: stored.join(groups, keys, "anti").unionByName(rows))
+        self.merge(table, groups, groups.columns, _replacing_with(rows))
 
     def merge(self, table: str, changes: DataFrame, keys: list[str], combine: Combine) -> None:
         """Replace stored rows by `combine(stored, changes, keys)`, which must keep rows of other keys.
@@ -210,6 +212,13 @@ class Warehouse:
         return {unquote(row[0]) for row in matched.select("_file").distinct().collect()}
 
 
+def _replacing_with(rows: DataFrame) -> Combine:
+    def combine(stored: DataFrame, replaced: DataFrame, keys: list[str]) -> DataFrame:
+        return stored.join(replaced, keys, "anti").unionByName(rows, allowMissingColumns=True)
+
+    return combine
+
+
 def _in_range_of(keys: DataFrame) -> Column:
     """A filter on the leading key that lets a Parquet scan skip the row groups far from all `keys`."""
     leading = F.col(keys.columns[0])

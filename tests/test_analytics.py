@@ -20,7 +20,7 @@ def rough_recording(rng, activity_id):
     second, metres, has_signal = rng.randrange(-20_000, 20_000), 0.0, True
     for _ in range(rng.choice([1, 2, 150, 400])):
         second += rng.choice(gaps)
-        metres = rng.choices([metres + rng.randrange(stride * 10) / 10, metres - stride, metres + 900, 0.0], [90, 8, 1, 1])[0]
+        metres += rng.choices([rng.randrange(stride * 10) / 10, -stride, 900, -metres], [90, 8, 1, 1])[0]
         has_signal ^= rng.random() < 0.15
         yield sample(
             activity_id,
@@ -58,7 +58,7 @@ def test_duplicate_groups_follow_all_links(folder, seconds):
     rng = random.Random(seconds)
     lengths = [0.01, 0.04, 0.1, 1.9, 2.0, 9499.9, 9500.0, 10_000.0, *(rng.uniform(5000, 15_000) for _ in range(40))]
     starts = [at("2027-05-01") + timedelta(seconds=rng.randrange(0, seconds, 10)) for _ in range(900)]
-    uploads = [run(n, athlete_id=n % 9, start_date=start, distance=rng.choice(lengths)) for n, start in enumerate(starts)]
+    uploads = [run(n, athlete_id=n % 9, start_date=starts[n], distance=rng.choice(lengths)) for n in range(900)]
     assert folder.add("raw_activities", *uploads).checked("duplicate_upload_groups").count() > 100
 
 
@@ -103,7 +103,8 @@ def test_routes_survive_a_round_trip_and_damaged_ones_give_nothing(folder):
 
 
 def test_a_line_needs_five_runs_of_different_pace(folder):
-    folder.add("raw_activities", *(run(n, moving_time=3000 + 600 * n, average_heartrate=170.0 - 8 * n) for n in range(5)))
+    on_a_line = [run(n, moving_time=3000 + 600 * n, average_heartrate=170.0 - 8 * n) for n in range(5)]
+    folder.add("raw_activities", *on_a_line)
     folder.add("raw_activities", *(run(10 + n, athlete_id=2, moving_time=3000 + n * 60) for n in range(5)))
     folder.add("raw_activities", *(run(20 + n, athlete_id=3, average_heartrate=140.0 + n) for n in range(5)))
     folder.add("raw_activities", *(run(30 + n, athlete_id=4, moving_time=3000 + n * 60) for n in range(4)))

@@ -18,6 +18,8 @@ def test_from_setup_to_dashboard(folder, warehouse, call, capsys):
     assert warehouse.reopen().read("metrics.training_load").count() == 19
     assert call("publish", "--output", warehouse.location, *AS_OF, "--workout-types", "Tempo") == 0
     assert values(warehouse.reopen().read("explorer.activity_list"), "activity_id") == [1]
+    assert call("show", "activity_list", 1) == 0
+    assert "2027-05-10 - Tempo (10.0km)" in capsys.readouterr().out
     assert call("sql", "SELECT name FROM gold_fct_activities WHERE activity_id = :id", "--param", "id=2") == 0
     assert "Morning loop" in capsys.readouterr().out
 

@@ -4,6 +4,7 @@ import pytest
 
 from pacelake.plans import bronze, ingest
 from pacelake.plans.ingest import DuplicateKeyError, LoadOptions
+from pacelake.quality.quarantine import QUARANTINE
 from pacelake.schemas import BRONZE_KEYS
 from tests.builders import at, delivery, recording, run, run_body, sample, shoe
 from tests.comparing import assert_same_rows, records, values
@@ -152,7 +153,7 @@ def test_a_second_backfill_changes_nothing(folder, warehouse):
     for table, rows in first.items():
         assert rows
         assert_same_rows(warehouse.reopen().read(table), rows)
-    assert ("activity", "{oops") in values(first[bronze.QUARANTINE], "feed", "body")
+    assert ("activity", "{oops") in values(first[QUARANTINE], "feed", "body")
 
 
 def test_a_sync_takes_only_what_belongs_to_the_newest_activities(folder, warehouse):

@@ -8,12 +8,13 @@ from pacelake.dashboard.selection import Selection
 from pacelake.models import gold
 from pacelake.models.catalog import Models
 from pacelake.periods import CALENDAR, STORED_AS_OF, SYNCED_AS_OF
-from pacelake.plans import bronze, build, publish, queries, workflows
+from pacelake.plans import bronze, build, ingest, publish, queries, workflows
 from pacelake.plans.load_refresh import TRAINING_LOAD, refresh_training_load
 from pacelake.ready_made import QUERIES
+from pacelake.schemas import BRONZE_KEYS
 from pacelake.sources.tables import InputFolder
 from pacelake.warehouse import Warehouse
-from tests.builders import at, delivery, recording, run, run_body
+from tests.builders import Folder, at, delivery, recording, run, run_body, table_rows
 from tests.comparing import assert_same_rows, by_sql, records, run_sql, values
 
 FIXED_ROW_COUNTS = {
@@ -41,17 +42,57 @@ def test_the_setup_run_gives_the_weekly_summary_of_the_backfilled_activities(spa
     assert_same_rows(queries.backfill_workflow(spark, data_dir), run_sql(data_dir, expected))
 
 
+def test_the_night_run_merges_the_picked_deliveries_and_rebuilds_from_them(spark, data_dir, folder, warehouse):
+    picked = by_sql(data_dir, "newest_activities")
+    for feed, statement, key in (
+        ("activity_payloads", "activity_deliveries", "activity_id"),
+        ("stream_payloads", "sensor_deliveries", "activity_id"),
+        ("gear_payloads", "gear_deliveries", "gear_id"),
+    ):
+        wanted = set(values(picked, key))
+        counting = {row["delivery_id"] for row in by_sql(data_dir, statement) if row[key] in wanted}
+        folder.add(feed, *(row for row in table_rows(data_dir, feed) if row["delivery_id"] in counting))
+    merged = Folder.empty(spark, f"{folder.path}-merged").add("hr_zones", *table_rows(data_dir, "hr_zones"))
+    inputs = InputFolder(spark, data_dir)
+    bronze.adopt_tables(warehouse, inputs)
+    ingest.sync_newest(warehouse, inputs)
+    for name in BRONZE_KEYS:
+        expected = by_sql(folder.add(name, *table_rows(data_dir, name)).path, name.replace("raw_", "upsert_"))
+        assert_same_rows(bronze.read_table(warehouse, name), expected)
+        merged.add(name, *expected)
+
+    load = plain_sql.statement("training_load").replace(str(STORED_AS_OF), str(SYNCED_AS_OF))
+    digest = f"""
+        SELECT athlete_id, count(*) AS total_runs, sum(distance_km) AS total_distance_km, ctl, atl, tsb,
+               coalesce(sum(seconds), 0)::BIGINT AS zone_seconds,
+               (SELECT bool_and(success) FROM ({plain_sql.statement("quality_gate")})) AS gate_passed
+        FROM ({plain_sql.statement("run_facts")})
+        JOIN (FROM ({load}) WHERE date_day = '{SYNCED_AS_OF}') USING (athlete_id)
+        LEFT JOIN (
+            SELECT activity_id, sum(seconds_in_zone) AS seconds
+            FROM ({plain_sql.statement("stg_heartrate_zones")})
+            GROUP BY activity_id
+        ) USING (activity_id)
+        GROUP BY athlete_id, ctl, atl, tsb
+    """
+    assert_same_rows(queries.nightly_workflow(spark, data_dir), run_sql(merged.path, digest))
+
+
 def test_the_published_datasets_have_the_rows_of_their_statements(spark, data_dir, warehouse):
     inputs = InputFolder(spark, data_dir)
     bronze.adopt_tables(warehouse, inputs)
     build.build_models(warehouse, STORED_AS_OF, inputs.read("hr_zones"))
     publish.publish_dashboard(warehouse, Selection(Models.stored_in(warehouse.reopen(), STORED_AS_OF)))
-    summary = {f"{row['page']}.{row['dataset']}": row for row in records(queries.dashboard_publish(spark, data_dir))}
-    for table in publish.DATASETS:
-        expected = by_sql(data_dir, summary[table]["dataset"])
-        assert_same_rows(warehouse.read(table), expected)
+    summary = {row["dataset"]: row for row in records(queries.dashboard_publish(spark, data_dir))}
+    for name, dataset in publish.DATASETS.items():
+        expected = by_sql(data_dir, name)
+        assert_same_rows(warehouse.read(dataset.table), expected)
         athletes = len({row["athlete_id"] for row in expected}) if "athlete_id" in expected[0] else None
-        assert (summary[table]["row_count"], summary[table]["athlete_count"]) == (len(expected), athletes)
+        assert (summary[name]["row_count"], summary[name]["athlete_count"]) == (len(expected), athletes)
+
+    athlete_id = min(values(by_sql(data_dir, "zone_minutes"), "athlete_id"))
+    zones = [row["zone"] for row in records(publish.page_rows(warehouse, "zone_minutes", athlete_id))]
+    assert zones == sorted(zones, reverse=True) != sorted(zones)
 
 
 @pytest.mark.parametrize("commits_before_stop", [0, 1, 2])
@@ -96,7 +137,8 @@ def test_refreshing_the_load_equals_rebuilding_it(spark, folder, tmp_path, small
     )
     runs, days = folder.models().run_facts, CALENDAR.until(STORED_AS_OF)
     current = runs.where("name <> 'before the edit'")
-    refresh_training_load(warehouse, runs.where(F.col("ingested_at") == at("2027-05-01")), days.until(date(2027, 4, 30)))
+    known_early = runs.where(F.col("ingested_at") == early["ingested_at"])
+    refresh_training_load(warehouse, known_early, days.until(date(2027, 4, 30)))
     touched = refresh_training_load(warehouse.reopen(), current, days)
     assert values(touched.groupBy("athlete_id", "action").count(), "athlete_id", "action", "count") == [
         (1, "insert", 19),

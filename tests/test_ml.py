@@ -45,14 +45,13 @@ def test_heart_rates_beat_the_overall_mean_without_seeing_held_out_values(spark,
     assert error <= 0.55 * report.error_of_overall_mean
 
     shifted = F.col("average_heartrate") + F.when(F.expr(HELD_OUT), 25).otherwise(0)
-    altered = activities.withColumns({"average_heartrate": shifted, "max_heartrate": F.lit(1.0), "calories": F.lit(1.0)})
+    altered = activities.withColumn("average_heartrate", shifted).drop("max_heartrate", "calories")
     assert_same_rows(learn_heartrates(warehouse, altered).drop("actual_heartrate"), estimates.drop("actual_heartrate"))
 
 
 def test_race_times_are_close_for_later_races(spark, large_data_dir):
-    counting = [
-        each for each in by_sql(large_data_dir, "run_facts") if each["date_day"] and 2 <= each["avg_pace_min_per_km"] <= 30
-    ]
+    runs = by_sql(large_data_dir, "run_facts")
+    counting = [each for each in runs if each["date_day"] and 2 <= each["avg_pace_min_per_km"] <= 30]
     days = defaultdict(list)
     for each in counting:
         days[each["athlete_id"]].append(each["date_day"])
@@ -92,7 +91,8 @@ def test_segments_are_tight_clusters(spark, data_root, warehouse, scale):
 
 
 def test_a_single_run_is_enough_to_train_on(folder):
-    folder.add("raw_activities", run(1, name="Tempo"), run(5, athlete_id=2), run(6, athlete_id=3, average_heartrate=None))
+    folder.add("raw_activities", run(1, name="Tempo"), run(5, athlete_id=2))
+    folder.add("raw_activities", run(6, athlete_id=3, average_heartrate=None))
     assert values(folder.query("workout_type_model"), "predicted_type") == ["Tempo", "Tempo"]
     assert values(folder.query("heartrate_fill_model"), "predicted_heartrate") == [150.0, 150.0]
     assert values(folder.query("athlete_segments"), "segment") == [0, 0]

@@ -68,7 +68,8 @@ def test_the_week_around_new_year_is_split_unless_iso_years_are_asked_for(folder
 def test_the_first_means_cover_fewer_days(folder):
     load = folder.add("raw_activities", run(1, "2026-04-01", distance=84_000.0)).checked("training_load")
     by_day = [means for _, *means in values(load, "date_day", "ctl", "atl", "tsb")]
-    assert [by_day[day] for day in (0, 6, 7, 41, 42)] == [[84, 84, 0], [12, 12, 0], [10.5, 0, 10.5], [2, 0, 2], [0, 0, 0]]
+    expected = {0: [84, 84, 0], 6: [12, 12, 0], 7: [10.5, 0, 10.5], 41: [2, 0, 2], 42: [0, 0, 0]}
+    assert {day: by_day[day] for day in expected} == expected
 
 
 def test_an_idle_week_takes_a_place_in_the_rolling_pace(folder):

@@ -70,6 +70,7 @@ def test_laps_are_reconciled_within_two_percent(folder):
     laps = {1: [(1, 9800.0)], 2: [(1, 9799.0)], 3: [(1, 5000.0), (3, 5000.0)], 4: [(0, 5000.0), (2, 5000.0)], 5: []}
     for key, own in laps.items():
         folder.add("raw_activities", run(key))
-        folder.add("raw_laps", *({"activity_id": key, "lap_index": n, "distance": m, "moving_time": 3000} for n, m in own))
+        for index, metres in own:
+            folder.add("raw_laps", {"activity_id": key, "lap_index": index, "distance": metres, "moving_time": 3000})
     statuses = [status for _, status in values(folder.checked("lap_totals_reconcile"), "activity_id", "status")]
     assert statuses == ["ok", "mismatch", "index_gap", "index_gap", "no_laps"]

@@ -6,6 +6,7 @@ import pytest
 
 from pacelake.models.zones import collect_zones
 from pacelake.plans import bronze
+from pacelake.quality.quarantine import QUARANTINE
 from pacelake.streaming import bronze_sync, daily_totals, delivery_match, gear_alerts, quality_monitor, zone_seconds
 from pacelake.warehouse import Warehouse
 from tests.builders import at, delivery, run, run_body, shoe, table_rows
@@ -69,7 +70,7 @@ def test_shuffled_arrivals_with_stops(spark, data_dir, folder, tmp_path, stop_at
     assert_same_rows(result.select(*expected[0]), expected)
     if feed := {"stream_activity_sync": "activity", "stream_sample_sync": "stream"}.get(name):
         rejects = [row["delivery_id"] for row in by_sql(data_dir, "payload_quarantine") if row["feed"] == feed]
-        assert values(warehouse.reopen().read(bronze.QUARANTINE), "delivery_id") == sorted(rejects)
+        assert values(warehouse.reopen().read(QUARANTINE), "delivery_id") == sorted(rejects)
 
 
 def test_an_edit_moves_or_withdraws_a_run_but_a_late_delivery_does_not(folder, warehouse):
