@@ -8,36 +8,37 @@ from pacelake.functions.measures import tenths
 from pacelake.functions.text import fixed_text, pace_text
 from pacelake.operators.groups import stretch_of, with_group_values, with_running_total
 
+_LISTED = [
+    "date_day",
+    "name",
+    "workout_type",
+    "distance_km",
+    "moving_time_min",
+    "pace_text",
+    "elevation_m",
+    "average_heartrate",
+    "gear_name",
+    "label",
+]
 
-def activity_list(selection: Selection) -> DataFrame:
-    """The chosen runs ready for display, numbered per athlete from the latest.
 
-    Each day's runs are numbered on their own and then shifted, so that a club account is never sorted in one task.
-    """
+def activity_list(selection: Selection) -> DataFrame:
+    """The chosen runs ready for display, numbered per athlete from the latest."""
+    name, distance = F.coalesce("name", F.lit("None")), fixed_text(F.col("distance_km"), 1, "km")
+    texts = {
+        "pace_text": pace_text(F.col("avg_pace_min_per_km")),
+        "label": F.format_string("%s - %s (%s)", F.col("date_day").cast("string"), name, distance),
+    }
+    runs = selection.models.fct_activities.where(selection.shows_run()).withColumns(texts)
+    # A running count, unlike `row_number`, doesn't sort all runs of a club account in one task.
     numbered = with_running_total(
-        selection.models.fct_activities.where(selection.shows_run()),
+        runs.select("activity_id", "athlete_id", "start_date", *_LISTED),
         "list_no",
         F.lit(1),
         keys=["athlete_id"],
         order=[F.desc("start_date"), F.desc("activity_id")],
-        block=-F.unix_date("date_day"),
-    )
-    name, distance = F.coalesce("name", F.lit("None")), fixed_text(F.col("distance_km"), 1, "km")
-    return numbered.select(
-        "activity_id",
-        "athlete_id",
-        F.col("list_no").cast("int"),
-        "date_day",
-        "name",
-        "workout_type",
-        "distance_km",
-        "moving_time_min",
-        pace_text(F.col("avg_pace_min_per_km")).alias("pace_text"),
-        "elevation_m",
-        "average_heartrate",
-        "gear_name",
-        F.format_string("%s - %s (%s)", F.col("date_day").cast("string"), name, distance).alias("label"),
     )
+    return numbered.select("activity_id", "athlete_id", F.col("list_no").cast("int"), *_LISTED)
 
 
 def split_analysis(selection: Selection) -> DataFrame:

@@ -1,7 +1,9 @@
 """Clustering athletes into training profiles."""
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ SEGMENT_CENTRES = "learned.segment_centres"
 
 _MEANS = {"mean_distance_km": "distance_km", "mean_pace": "avg_pace_min_per_km", "mean_heartrate": "average_heartrate"}
 _AXES = ["log_run_count", "distance_km", "pace", "heartrate"]
+# K-means can settle in a poor local optimum, so it is started several times and the tightest result is kept.
+_STARTS = 3
 
 
 def learn_segments(warehouse: Warehouse, runs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -44,6 +48,12 @@ def _fit_clusters(points: DataFrame, segments: int) -> PipelineModel | None:
     stages = [
         VectorAssembler(inputCols=_AXES, outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=clusters, predictionCol="segment", seed=1, maxIter=50, tol=0.01),
     ]
-    return Pipeline(stages=stages).fit(points)
+    scaling = Pipeline(stages=stages).fit(points)
+
+    def fit_from(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=clusters, predictionCol="segment", seed=seed, maxIter=50, tol=0.01)
+        return kmeans.fit(scaling.transform(points))
+
+    fits = run_together(points.sparkSession, [partial(fit_from, seed) for seed in range(_STARTS)])
+    return PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])

@@ -50,35 +50,26 @@ def stretch_of(position: str) -> Column:
 
 
 def with_running_total(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column | None = None,
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Add the running sum of a non-null `value` within each group. `order` must leave no ties.
 
-    Groups are cut into blocks that are summed on their own, and each block then starts from the total of
-    those before it. `block` must never decrease along `order`. Without one, blocks are cut at sampled
-    quantiles, which balances any distribution at the price of a checkpoint.
+    All rows are cut into evenly sized ranges of key and order. Each range is summed on its own, and a group that
+    spans several then takes over the total of its earlier ranges.
     """
-    if block is None:
-        ranges = rows.repartitionByRange(*keys, *order)
-        # The cuts are sampled anew on every evaluation, so they must be frozen before being read twice.
-        blocked = materialize(ranges.withColumn("_block", F.spark_partition_id()))
-    else:
-        blocked = rows.withColumn("_block", block)
-
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # The cuts are sampled anew on every evaluation, so they must be frozen before they are read twice.
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocked.groupBy(*keys, "_block")
+        ranged.groupBy(*keys, "_range")
         .agg(F.sum(value).alias("_sum"))
-        .select(*keys, "_block", F.coalesce(F.sum("_sum").over(earlier_blocks), F.lit(0)).alias("_carried"))
+        .select(*keys, "_range", F.sum("_sum").over(earlier_ranges).alias("_carried"))
+        .dropna(subset="_carried")
     )
-    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Only a range's first group can have begun earlier, so the broadcast has at most one row per partition.
     return (
-        blocked.join(carried, [*keys, "_block"])
-        .withColumn(name, F.col("_carried") + F.sum(value).over(so_far))
-        .drop("_block", "_carried")
+        ranged.join(F.broadcast(carried), [*keys, "_range"], "left")
+        .withColumn(name, F.zeroifnull("_carried") + F.sum(value).over(so_far))
+        .drop("_range", "_carried")
     )

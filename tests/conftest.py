@@ -26,6 +26,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

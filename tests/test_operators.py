@@ -33,12 +33,15 @@ def test_first_rows_are_limited_before_the_shuffle(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
-def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, how):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(50_000, numPartitions=8).withColumn("key", F.greatest(F.lit(49_900), "id"))
+def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, configure, how):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(50_000, numPartitions=8).withColumn("key", F.greatest(F.lit(49_900), "id"))
     joined = join_per_key(rows, rows.groupBy("key").count(), ["key"], how)
     assert len(joined.collect()) == 50_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
@@ -51,11 +54,11 @@ def test_group_values_equal_a_plain_window(skewed):
     assert_same_rows(attached, expected)
 
 
-@pytest.mark.parametrize("block_size", [None, 1, 64])
-def test_running_totals_equal_a_plain_window(skewed, block_size):
-    block = F.floor(F.col("place") / block_size) if block_size else None
-    totals = with_running_total(skewed, "so_far", F.col("amount"), ["key"], ["place"], block)
-    so_far = F.sum("amount").over(Window.partitionBy("key").orderBy("place"))
+@pytest.mark.parametrize("ranges", [1, 3, 50])
+def test_running_totals_equal_a_plain_window(skewed, configure, ranges):
+    configure({"spark.sql.shuffle.partitions": ranges, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    totals = with_running_total(skewed, "so_far", F.col("amount"), ["key"], [F.desc("place")])
+    so_far = F.sum("amount").over(Window.partitionBy("key").orderBy(F.desc("place")))
     assert_same_rows(totals, skewed.withColumn("so_far", so_far))
 
 

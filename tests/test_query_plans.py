@@ -16,10 +16,8 @@ def plan_of(frame):
 
 
 @pytest.fixture(autouse=True)
-def unabridged_scans(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+def unabridged_scans(configure):
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if QUERIES[name].__module__.startswith(LAZY_PACKAGES)])
