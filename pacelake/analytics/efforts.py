@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pacelake.functions.measures import decimetres, is_reading
 from pacelake.operators.blocks import BLOCK_KEYS, with_block
 from pacelake.operators.groups import with_group_values
-from pacelake.session import materialize, portable
+from pacelake.session import cached, materialize, portable
 
 TARGETS_M = (1000, 5000, 10000)
 
@@ -26,20 +26,11 @@ def best_efforts(runs: DataFrame, raw_streams: DataFrame, targets_m: Sequence[in
     """Per run and target: the least time, where it first starts, and whether it is the athlete's record."""
     distance = F.col("distance")
     samples = with_block(raw_streams.where(is_reading(distance))).withColumn("reached", decimetres(distance))
-    blocks = samples.groupBy(*BLOCK_KEYS).agg(_in_order("time_offset", "reached").alias("samples"))
-    searches = (
-        blocks.join(_partner_lags(runs, samples, targets_m), BLOCK_KEYS)
-        .withColumn("lag", F.explode("lags"))
-        .groupBy("activity_id", "athlete_id", F.col("block") - F.col("lag"))
-        .agg(F.flatten(_in_order("block", "samples")["samples"]).alias("samples"))
-    )
-    reached = F.col("samples.reached")
-    found = _shortest_spans(F.col("samples.time_offset"), reached, reached, targets_m)
-    efforts = materialize(
-        searches.select("activity_id", "athlete_id", F.inline(found))
-        .groupBy("activity_id", "athlete_id", "target_m")
-        .agg(F.min(F.struct("span", "start")).alias("best"))
-    )
+    with cached(_partner_lags(samples, targets_m)) as partners:
+        # Once these are counted, Spark knows whether they are few enough to join without shuffling the samples.
+        partners.count()
+        fastest = _search_blocks(samples, partners, targets_m)
+        efforts = materialize(fastest.join(runs.select("activity_id", "athlete_id"), "activity_id"))
     seconds = F.col("best.span")
     return with_group_values(efforts, ["athlete_id", "target_m"], F.col("activity_id"), record=F.min(seconds)).select(
         "activity_id",
@@ -65,20 +56,34 @@ def first_reaching(highs: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return positions
 
 
-def _partner_lags(runs: DataFrame, samples: DataFrame, targets_m: Sequence[int]) -> DataFrame:
-    """For each block of a run: how many blocks back the searches lie that it has to take part in."""
-    outlines = (
+def _partner_lags(samples: DataFrame, targets_m: Sequence[int]) -> DataFrame:
+    """For each block of a recording that has several: how far back the blocks lie whose partner it is."""
+    outline = F.col("outline")
+    gaps = _shortest_spans(outline["block"], outline["low"], outline["high"], targets_m)["span"]
+    return (
         samples.groupBy(*BLOCK_KEYS)
         .agg(F.min("reached").alias("low"), F.max("reached").alias("high"))
         .groupBy("activity_id")
         .agg(_in_order("block", "low", "high").alias("outline"))
-        .join(runs.select("activity_id", "athlete_id"), "activity_id")
+        .where(F.size(outline) > 1)
+        .withColumn("gaps", gaps)
+        .withColumn("lags", F.array_union("gaps", F.transform("gaps", lambda gap: gap + 1)))
+        .select("activity_id", "lags", F.explode(outline["block"]).alias("block"))
     )
-    outline = F.col("outline")
-    gaps = _shortest_spans(outline["block"], outline["low"], outline["high"], targets_m)["span"]
-    lags = F.array_union(F.array_append("gaps", F.lit(0).cast("long")), F.transform("gaps", lambda gap: gap + 1))
-    return outlines.withColumn("gaps", gaps).select(
-        "activity_id", "athlete_id", lags.alias("lags"), F.explode(outline["block"]).alias("block")
+
+
+def _search_blocks(samples: DataFrame, partners: DataFrame, targets_m: Sequence[int]) -> DataFrame:
+    """The `best` span and start per activity and target, over the searches of each block with its partners."""
+    lags = F.array_append(F.coalesce("lags", F.array()), F.lit(0).cast("long"))
+    reached = F.col("samples.reached")
+    return (
+        samples.join(partners, BLOCK_KEYS, "left")
+        .withColumn("lag", F.explode(lags))
+        .groupBy("activity_id", F.col("block") - F.col("lag"))
+        .agg(_in_order("time_offset", "reached").alias("samples"))
+        .select("activity_id", F.inline(_shortest_spans(F.col("samples.time_offset"), reached, reached, targets_m)))
+        .groupBy("activity_id", "target_m")
+        .agg(F.min(F.struct("span", "start")).alias("best"))
     )
 
 

@@ -45,7 +45,7 @@ def exclusion_reasons(raw_activities: DataFrame) -> DataFrame:
 
 
 def integrity_audit(models: Models) -> DataFrame:
-    """The key and reference checks that a database would enforce: one row per table and check."""
+    """The primary and foreign key checks that a database would enforce: one row per table and check."""
     checks = []
     for table, keys in BRONZE_KEYS.items():
         counts = models[table].groupBy(*keys).count()
