@@ -31,6 +31,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A micro-batch runs more generated classes than the default cache holds, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

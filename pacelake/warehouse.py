@@ -222,7 +222,9 @@ def _replacing_with(rows: DataFrame) -> Combine:
 def _in_range_of(keys: DataFrame) -> Column:
     """A filter on the leading key that lets a Parquet scan skip the row groups far from all `keys`."""
     leading = F.col(keys.columns[0])
-    return leading.between(keys.agg(F.min(leading)).scalar(), keys.agg(F.max(leading)).scalar())
+    # Only literals are pushed down. Through Arrow, instants keep their time zone on the way.
+    lowest, highest = (column[0].as_py() for column in keys.agg(F.min(leading), F.max(leading)).toArrow().columns)
+    return leading.between(F.lit(lowest), F.lit(highest))
 
 
 def _new_entry(schema: StructType, paths: list[str]) -> dict:

@@ -7,6 +7,7 @@ import pytest
 from pacelake.dashboard import queries as dashboard
 from pacelake.models.catalog import Models
 from pacelake.ready_made import QUERIES
+from pacelake.warehouse import Warehouse
 
 LAZY_PACKAGES = ("pacelake.sources", "pacelake.dashboard", "pacelake.analytics", "pacelake.quality")
 
@@ -44,6 +45,14 @@ def test_dashboard_filters_reach_the_scan(spark, data_dir):
     assert "EqualTo(sport_type,Run)" in pushed
 
 
+def test_a_lookup_in_a_large_table_pushes_its_key_range_to_the_scan(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), small_table_bytes=0)
+    warehouse.replace("test.numbers", spark.range(100))
+    plan = plan_of(warehouse.lookup("test.numbers", spark.range(40, 43)))
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in plan
+    assert warehouse.lookup("test.numbers", spark.range(0)).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["land_activities", "land_laps", "land_gear"])
 def test_a_body_is_parsed_once(spark, data_dir, name):
     assert plan_of(QUERIES[name](spark, data_dir)).count("from_json(") == 1
