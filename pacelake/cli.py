@@ -14,7 +14,7 @@ from pacelake.ml.race_times import learn_race_times
 from pacelake.ml.segments import learn_segments
 from pacelake.ml.workout_types import learn_workout_types
 from pacelake.models.catalog import Models
-from pacelake.models.zones import DEFAULT_ZONES, collect_zones
+from pacelake.models.zones import DEFAULT_ZONES, collect_zones, read_zones_csv
 from pacelake.periods import CALENDAR, Period, presets
 from pacelake.plans import archives, bronze, ingest, workflows
 from pacelake.plans.build import build_models
@@ -65,6 +65,8 @@ OPTIONS = {
     "--workout-types": {"nargs": "*", "default": [], "help": "workout types to show (none means all)"},
     "--interval": {"help": "keep running, with a batch every so often, like '1 minute' (default: catch up and end)"},
     "--files-per-batch": {"type": int, "help": "the most files that one micro-batch reads"},
+    "--max-lateness": {"help": "for the quality stream: ignore deliveries later than this, like '7 days'"},
+    "--zones": {"help": "a CSV file of zone, min_hr and max_hr (default: the zones of the last build)"},
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "the text for a :NAME marker"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "format": {"choices": list(FILE_TABLES)},
@@ -188,10 +190,11 @@ def load_records(call: Call) -> None:
     archives.load_device_records(call.warehouse(), call.inputs().read("fit_records"))
 
 
-@command("--warehouse", *_DAYS)
+@command("--warehouse", *_DAYS, "--zones")
 def build(call: Call) -> None:
     """Rebuild all models from the bronze tables."""
-    build_models(call.warehouse(), call.as_of(), calendar=call.calendar)
+    zones = read_zones_csv(call.spark, call.zones) if call.zones else None
+    build_models(call.warehouse(), call.as_of(), zones, call.calendar)
 
 
 @command("--warehouse", *_DAYS)
@@ -225,7 +228,7 @@ def show(call: Call) -> None:
     page_rows(call.warehouse(), call.dataset, call.owner).show(call.rows, truncate=False)
 
 
-@command("stream", "--input", "--warehouse", "--interval", "--files-per-batch")
+@command("stream", "--input", "--warehouse", "--interval", "--files-per-batch", "--max-lateness")
 def stream(call: Call) -> None:
     """Keep a table current while files arrive in the input folder."""
     warehouse, inputs, interval = call.warehouse(), call.inputs(), call.interval
@@ -249,7 +252,7 @@ def stream(call: Call) -> None:
             feeds = arriving("activity_payloads"), arriving("stream_payloads")
             running = keep_delivery_pairs(warehouse, *feeds, interval)
         case _:
-            running = monitor_deliveries(warehouse, arriving("activity_payloads"), interval)
+            running = monitor_deliveries(warehouse, arriving("activity_payloads"), interval, call.max_lateness)
     running.awaitTermination()
 
 

@@ -7,11 +7,12 @@ the blocks in which late samples fall.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacelake.functions.labels import first_label
 from pacelake.operators.blocks import BLOCK_KEYS, across_blocks, with_block, within_block
+from pacelake.schemas import TABLES, ddl
 
 
 class Zone(NamedTuple):
@@ -33,6 +34,11 @@ DEFAULT_ZONES = [
 MAX_ZONES = 256
 
 
+def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A zone lookup from a CSV file with a header. A damaged file is an error rather than a missing zone."""
+    return spark.read.csv(path, ddl(TABLES["hr_zones"]), header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def collect_zones(hr_zones: DataFrame) -> list[Zone]:
     """Read the zone lookup, which is small enough to become an expression instead of a range join."""
     zones = [Zone(*row) for row in hr_zones.select(*Zone._fields).take(MAX_ZONES + 1)]

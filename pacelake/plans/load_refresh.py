@@ -24,7 +24,8 @@ def refresh_training_load(warehouse: Warehouse, runs: DataFrame, days: Period) -
     """Extend the table to the end of `days`, and redo the six weeks after each day whose runs have changed.
 
     `runs` are all run facts known so far. The table's notes remember its days and the latest ingestion seen,
-    and are committed together with its rows. Returns the rows written, each with its `action`.
+    and are committed together with its rows. Returns the rows written, each with its `action`. An athlete who
+    has lost every valid run stays, without load, until the next full build.
     """
     stored_days = _usable_days(warehouse, days)
     ingested, processed = F.unix_micros("ingested_at"), warehouse.notes(TRAINING_LOAD).get("ingested_micros")

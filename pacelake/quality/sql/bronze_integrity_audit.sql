@@ -1,4 +1,4 @@
-WITH judged (table_name, check_name, key_text, is_bad) AS (
+WITH checked (table_name, check_name, key_text, is_bad) AS (
     SELECT 'raw_activities', 'duplicate_key', activity_id::VARCHAR AS id, count(*) OVER (PARTITION BY id) > 1
     FROM raw_activities
     UNION ALL
@@ -23,5 +23,5 @@ WITH judged (table_name, check_name, key_text, is_bad) AS (
 )
 SELECT table_name, check_name, count(*) AS rows_checked, count(*) FILTER (is_bad) AS bad_rows,
        count(DISTINCT key_text) FILTER (is_bad) AS bad_keys, bad_rows = 0 AS success
-FROM judged
+FROM checked
 GROUP BY table_name, check_name

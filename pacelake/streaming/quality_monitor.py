@@ -8,18 +8,23 @@ from pacelake.functions.columns import named
 from pacelake.functions.measures import is_plausible_pace, pace
 from pacelake.models.silver import is_valid_run
 from pacelake.sources.activity_feed import parse_activities
-from pacelake.sources.deliveries import once_each
+from pacelake.sources.deliveries import DELIVERY_ORDER
 from pacelake.streaming.runner import start_stream
 from pacelake.warehouse import Warehouse
 
 DELIVERY_QUALITY = "live.delivery_quality"
 
 
-def monitor_deliveries(warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Spark's state store holds one id per delivery and one row per quarter hour.
+def monitor_deliveries(
+    warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None, max_lateness: str | None = None
+) -> StreamingQuery:
+    """Count each delivery once, in its own quarter hour, however late it comes.
 
-    There is no watermark, because a late delivery has to count in its own quarter hour.
+    Spark's state store holds one id per delivery and one row per quarter hour. Where deliveries are known to
+    arrive within some `max_lateness`, such as `7 days`, a watermark lets it forget the older ones.
     """
+    if max_lateness:
+        deliveries = deliveries.withWatermark("fetched_at", max_lateness)
     is_accepted = F.col("reason").isNull()
     is_implausible = ~is_plausible_pace(pace(F.col("moving_time"), F.col("distance")))
     findings = {
@@ -29,7 +34,9 @@ def monitor_deliveries(warehouse: Warehouse, deliveries: DataFrame, interval: st
         "bad_pace": is_accepted & is_valid_run() & is_implausible,
     }
     counts = (
-        once_each(parse_activities(deliveries).select("delivery_id", "fetched_at", *named(findings)))
+        parse_activities(deliveries)
+        .select(*DELIVERY_ORDER, *named(findings))
+        .dropDuplicates(DELIVERY_ORDER)
         .groupBy(F.window("fetched_at", "15 minutes"))
         .agg(F.count("*").alias("deliveries"), *(F.count_if(name).alias(name) for name in findings))
         .select(F.col("window.start").alias("window_start"), "deliveries", *findings)

@@ -113,11 +113,12 @@ class Warehouse:
 
     def insert_missing(self, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Add the rows whose keys aren't stored yet in files of their own, and return them."""
-        if len(self._entry(table)["paths"]) >= MAX_SMALL_TABLE_PARTS and self._is_small(table):
+        if not self._is_small(table):
+            with cached(rows):
+                return self._append(table, rows.join(self.lookup(table, rows.select(*keys)), keys, "anti"))
+        if len(self._entry(table)["paths"]) >= MAX_SMALL_TABLE_PARTS:
             self.compact(table, keys)
-        folder = self._write(table, rows.join(self.read(table), keys, "anti").to(self._schema(table)))
-        self._update(table, paths=[*self._entry(table)["paths"], folder])
-        return self._scan(table, [folder])
+        return self._append(table, rows.join(self.read(table), keys, "anti"))
 
     def upsert(self, table: str, rows: DataFrame, keys: list[str]) -> None:
         """Put whole rows in the place of those stored under the same keys."""
@@ -133,11 +134,13 @@ class Warehouse:
     def merge(self, table: str, changes: DataFrame, keys: list[str], combine: Combine) -> None:
         """Replace stored rows by `combine(stored, changes, keys)`, which must keep rows of other keys.
 
-        Of a large table only the files that hold a changed key are rewritten. They are written in key order,
-        so that later changes to neighbouring keys again meet in few files.
+        Of a large table only the files that hold a changed key are rewritten. From the merge that makes it large,
+        it is kept in key order, so that changes to neighbouring keys meet in few files.
         """
         if self._is_small(table):
             self._swap(table, [], combine(self.read(table), changes, keys))
+            if not self._is_small(table):
+                self.compact(table, keys)
             return
         with cached(changes):
             if changes.isEmpty():
@@ -199,6 +202,10 @@ class Warehouse:
         rows.write.parquet(folder)
         return folder
 
+    def _append(self, table: str, rows: DataFrame) -> DataFrame:
+        self._swap(table, self._entry(table)["paths"], rows)
+        return self._scan(table, self._entry(table)["paths"][-1:])
+
     def _swap(self, table: str, kept_files: list[str], rows: DataFrame) -> None:
         self._update(table, paths=[*kept_files, self._write(table, rows.to(self._schema(table)))])
 

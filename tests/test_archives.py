@@ -1,11 +1,15 @@
 """Reading and loading account archives. The damaged files in here are made up for the tests."""
 
+import csv
+import io
+import random
 import struct
 from datetime import datetime, timedelta
 
 import pytest
 
 from pacelake.plans import archives, bronze, queries
+from pacelake.sources.device_records import normalize_records
 from pacelake.sources.fit import crc16
 from tests.builders import at, run, sample, shoe, table_rows, upload
 from tests.comparing import assert_same_rows, values
@@ -109,6 +113,21 @@ def test_csv_quoting_blank_lines_and_short_rows(folder, warehouse):
     assert values(report, "file_id", "problem") == [(4, "ends_inside_quotes"), (5, "empty"), (6, "empty")]
 
 
+def test_random_fields_survive_a_round_trip_through_csv(folder):
+    rng = random.Random(7)
+    files, expected = [], []
+    for file_id in range(200):
+        rows = [["".join(rng.choices('ab ,"\r\n\\$é😀', k=rng.randrange(6))) for _ in range(3)] for _ in range(10)]
+        text = io.StringIO()
+        quoting, line_end = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), rng.choice(["\n", "\r\n"])
+        writer = csv.writer(text, quoting=quoting, lineterminator=line_end)
+        writer.writerows([["Gear", "Activity Name", "Filename"], *rows])
+        files.append(upload(file_id, text.getvalue()))
+        expected += [(file_id, number, *(field or None for field in row)) for number, row in enumerate(rows, start=1)]
+    parsed = folder.add("export_files", *files).query("export_csv_parse")
+    assert values(parsed, "file_id", "row_no", "gear_name", "name", "file_name") == expected
+
+
 def test_gpx_sensor_readings_stop_at_the_first_bad_one(folder, warehouse):
     readings = [
         "<x:deep><x:er><x:hr> 120 </x:hr></x:er></x:deep><cad>80</cad><maxhr>130</maxhr>",
@@ -225,3 +244,10 @@ def test_device_records_replace_whole_samples_and_renew_their_stamp(folder, ware
         (0, None, None, -90.0, at("2027-06-01")),
         (9, None, 81.0, None, at("2027-05-19 02:00")),
     ]
+
+
+def test_a_wholly_southern_file_is_converted_only_on_request(folder):
+    record = {"file_id": 1, "record_no": 1, "position_lat": -(2**29), "position_long": 2**29}
+    records = folder.add("fit_records", record, record).read("fit_records")
+    assert values(normalize_records(records), "latitude", "longitude") == [(-(2.0**29), 45.0)]
+    assert values(normalize_records(records, always_degrees=True), "latitude", "longitude") == [(-45.0, 45.0)]

@@ -29,7 +29,7 @@ def test_from_setup_to_dashboard(folder, warehouse, call, capsys):
     assert values(warehouse.reopen().read("reports.failed_rows"), "rule") == ["pace_too_fast"]
 
 
-def test_single_jobs(folder, warehouse, call):
+def test_single_jobs(folder, warehouse, call, tmp_path):
     folder.add("raw_activities", run(1, name="Easy"))
     folder.add("activity_payloads", *(delivery(day, run_body(day, f"2027-05-0{day}T08:00:00Z")) for day in (2, 3, 4)))
     steps = {
@@ -42,11 +42,19 @@ def test_single_jobs(folder, warehouse, call):
     for step, stored in steps.items():
         assert call(*step, "--input", folder.path) == 0
         assert values(warehouse.reopen().read("bronze.raw_activities"), "activity_id") == stored
+    (tmp_path / "zones.csv").write_text("zone,min_hr,max_hr\nAny,0,250\n")
+    assert call("build", *AS_OF, "--zones", tmp_path / "zones.csv") == 0
     for step in ("build", "refresh-load", "validate"):
         assert call(step, *AS_OF) == 0
+    assert values(warehouse.reopen().read("lookups.hr_zones"), "zone") == ["Any"]
+    assert warehouse.reopen().read("reports.last_load_refresh").isEmpty()
     for learner in cli.LEARNERS:
         assert call("train", learner, *AS_OF) == 0
     assert call("compact", "bronze.raw_activities", "activity_id") == 0
+    assert call("stale-files", "bronze.raw_activities", "--output", tmp_path / "stale") == 0
+    listed = "".join(part.read_text() for part in (tmp_path / "stale").glob("*.csv"))
+    assert "raw_activities" in listed
+    assert folder.path not in listed
 
 
 @pytest.mark.parametrize("stream", cli.STREAMS)

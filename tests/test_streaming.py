@@ -106,3 +106,13 @@ def test_a_response_matches_for_exactly_thirty_minutes(folder, warehouse):
         (50, 7, 0),
         (51, None, None),
     ]
+
+
+def test_a_bound_on_lateness_lets_the_monitor_forget(folder, warehouse):
+    for minutes in ([0, 1, 1], [600], [601]):
+        folder.add("activity_payloads", *(delivery(minute, None, minute) for minute in minutes))
+        arriving = folder.stream("activity_payloads")
+        monitor = quality_monitor.monitor_deliveries(warehouse.reopen(), arriving, max_lateness="1 hour")
+        monitor.awaitTermination()
+    assert values(warehouse.reopen().read(quality_monitor.DELIVERY_QUALITY), "rejected") == [2, 2]
+    assert sorted(state.numRowsTotal for state in monitor.lastProgress.stateOperators) == [1, 2]

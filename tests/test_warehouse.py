@@ -86,6 +86,15 @@ def test_inserting_twice_adds_nothing_and_compaction_keeps_all_rows(spark, wareh
     assert warehouse.stale_files(TABLE).count() == len(files_before)
 
 
+def test_many_inserts_do_not_splinter_a_small_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("pacelake.warehouse.MAX_SMALL_TABLE_PARTS", 3)
+    warehouse.create(TABLE, "id long, label string")
+    for key in range(6):
+        warehouse.insert_missing(TABLE, numbers(spark, key, key + 1, "new"), ["id"])
+    assert len(warehouse.files(TABLE)) <= 3
+    assert values(warehouse.read(TABLE), "id") == list(range(6))
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     assert work_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
