@@ -3,7 +3,7 @@
 Recorded distance can fall back, so an effort is any pair of samples far enough apart, and no window frame
 describes that. Nor may a whole run go to one task, as a recording can be endless. The search therefore runs
 twice. Over a run's time blocks it finds the fewest blocks, g, that an effort between different blocks spans;
-a faster one can then only end in its own block, or g or g + 1 blocks later. Then each block is searched
+the fastest one can then only end in its own block, or g or g + 1 blocks later. Then each block is searched
 sample by sample together with just those partners.
 """
 
@@ -88,6 +88,7 @@ def _search_blocks(samples: DataFrame, partners: DataFrame, targets_m: Sequence[
 
 
 def _in_order(*columns: str) -> Column:
+    """An aggregate for the two bounded groups here: an activity's blocks, and the samples of a few blocks."""
     return F.sort_array(F.collect_list(F.struct(*columns)))
 
 

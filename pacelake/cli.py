@@ -102,12 +102,15 @@ class Call(argparse.Namespace):
         return ingest.LoadOptions(self.positions, self.strict)
 
     def built_models(self) -> Models:
+        """The models as the last build stored them."""
         return Models.stored_in(self.warehouse(), self.as_of())
 
     def fresh_models(self) -> Models:
+        """The models computed from the current bronze tables."""
         return Models.over_bronze(self.warehouse(), self.as_of(), self.calendar)
 
     def files(self, file_format: str) -> DataFrame:
+        """The archive files of a format, from their table or from an unpacked folder."""
         if self.unpacked:
             return read_folder(self.spark, self.input, file_format, self.athlete)
         return self.inputs().read(FILE_TABLES[file_format])
@@ -311,6 +314,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     call = build_parser().parse_args(arguments, Call())
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("pacelake").setLevel(logging.INFO)

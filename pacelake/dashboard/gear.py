@@ -10,6 +10,13 @@ from pacelake.functions.measures import denoise
 from pacelake.functions.text import fixed_text
 from pacelake.operators.groups import join_per_key
 
+# The wear chart always shows the mark for replacement, and leaves room for a label after its longest bar.
+SHORTEST_AXIS_PERCENT = 105
+LABEL_ROOM_PERCENT = 40
+
+# Within an athlete, gear that shares a name is charted as one.
+_NAMED_GEAR = ["athlete_id", "gear_name"]
+
 
 def gear_wear(selection: Selection) -> DataFrame:
     """All gear that has been run in, with the share of its life that is used up."""
@@ -29,38 +36,34 @@ def gear_wear(selection: Selection) -> DataFrame:
     )
 
 
+def gear_chart_range(selection: Selection) -> DataFrame:
+    """Where each athlete's wear chart ends."""
+    percent_max = F.greatest(F.max("percent_used") + LABEL_ROOM_PERCENT, F.lit(SHORTEST_AXIS_PERCENT))
+    return gear_wear(selection).groupBy("athlete_id").agg(percent_max.alias("percent_max"))
+
+
 def gear_weekly_usage(selection: Selection) -> DataFrame:
     """The distance per gear name in each of the athlete's running weeks, from the name's first week on.
 
-    The week in which a name drops out carries a note. The arrays and maps here hold one entry per week of the
-    range, however many runs or shoes an athlete has.
+    The week in which a name drops out is noted as `retired` if any used gear of that name is, else as `benched`.
     """
-    gear = ["athlete_id", "gear_name"]
     runs = selection.models.fct_activities.where(
         F.col("gear_name").isNotNull() & during(F.col("start_date"), selection.date_range())
     ).withColumn("week_start", monday_of("date_day"))
     running_weeks = runs.groupBy("athlete_id").agg(F.sort_array(F.collect_set("week_start")).alias("weeks"))
-    usage = (
-        runs.groupBy(*gear, "week_start")
-        .agg(F.sum("distance_km").alias("km"))
-        .groupBy(*gear)
-        .agg(
-            F.min("week_start").alias("first_week"),
-            F.map_from_entries(F.collect_list(F.struct("week_start", "km"))).alias("km_by_week"),
-        )
-    )
     retired = _used_gear(selection).where("retired").select("athlete_id", F.col("name").alias("gear_name"), "retired")
+    usage = _distance_by_week(runs).join(retired.distinct(), _NAMED_GEAR, "left")
 
     km_by_week, position = F.col("km_by_week"), F.col("position")
     distance = F.zeroifnull(km_by_week[F.col("week_start")])
     previous = F.when(position > 0, F.zeroifnull(km_by_week[F.get("weeks", position - 1)]))
     drops_out = (distance == 0) & (previous > 0)
     return (
-        join_per_key(usage.join(retired.distinct(), gear, "left"), running_weeks, ["athlete_id"])
+        join_per_key(usage, running_weeks, ["athlete_id"])
         .withColumn("weeks", F.filter("weeks", lambda week: week >= F.col("first_week")))
         .select("*", F.posexplode_outer("weeks").alias("position", "week_start"))
         .select(
-            *gear,
+            *_NAMED_GEAR,
             "week_start",
             distance.alias("distance_km"),
             previous.alias("prev_distance_km"),
@@ -69,5 +72,14 @@ def gear_weekly_usage(selection: Selection) -> DataFrame:
     )
 
 
+def _distance_by_week(runs: DataFrame) -> DataFrame:
+    """One row per athlete and gear name, with a map that has at most one entry per week of the range."""
+    weekly = runs.groupBy(*_NAMED_GEAR, "week_start").agg(F.sum("distance_km").alias("km"))
+    return weekly.groupBy(*_NAMED_GEAR).agg(
+        F.min("week_start").alias("first_week"),
+        F.map_from_entries(F.collect_list(F.struct("week_start", "km"))).alias("km_by_week"),
+    )
+
+
 def _used_gear(selection: Selection) -> DataFrame:
     return selection.models.dim_gear.where(F.col("cumulative_distance_km") > 0)

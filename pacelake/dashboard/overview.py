@@ -57,6 +57,7 @@ def activity_week_strip(selection: Selection) -> DataFrame:
 
 def calendar_grid(selection: Selection) -> DataFrame:
     """The heat map's distances as one row per athlete and week, with a column per weekday and month marks."""
+    # One row per day of the range, so it is small enough to broadcast whatever the number of athletes.
     layout = small_frame(selection.models.spark, _week_layout(selection.date_range()), _LAYOUT)
     day = F.col("date_day")
     # A label can cover both the first and the last days of a year; the later day then takes the cell.

@@ -12,12 +12,14 @@ from pacelake.operators.series import in_periods, per_period
 from pacelake.periods import span
 
 CADENCE_BIN_WIDTH = 2
+# A range of up to this many days holds too few weeks for a line, and is drawn day by day.
+LONGEST_DAILY_RANGE = 8
 
 
 def pace_trend_by_range(selection: Selection) -> DataFrame:
-    """The pace trend per range: the weeks that start in it, or for a week or less, each day with its week."""
+    """The pace trend per range: the weeks that start in it, or for a short one, each day with its week."""
     week, point, start, end = (F.col(name) for name in ("week_start_date", "point_date", "period_start", "period_end"))
-    by_day = F.datediff(end, start) < 7
+    by_day = F.datediff(end, start) < LONGEST_DAILY_RANGE
     points = F.when(by_day, days_between(start, end)).when(week.between(start, end), F.array(week))
     # Every week offers itself to every day, so that a day whose Monday starts no week still gets a row.
     is_its_week = week == F.when(by_day, monday_of(point)).otherwise(point)

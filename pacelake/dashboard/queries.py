@@ -122,6 +122,11 @@ def gear_wear(spark: SparkSession, data_dir: str) -> DataFrame:
     return gear.gear_wear(_default_selection(spark, data_dir))
 
 
+def gear_chart_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The axis of each athlete's wear chart."""
+    return gear.gear_chart_range(_default_selection(spark, data_dir))
+
+
 def gear_weekly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last year's weekly distance per shoe."""
     return gear.gear_weekly_usage(_default_selection(spark, data_dir))

@@ -12,6 +12,7 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 

@@ -25,6 +25,7 @@ def guess_degrees(position: Column, greatest_in_file: Column) -> Column:
 
 
 def is_on_globe(latitude: Column, longitude: Column) -> Column:
+    """Whether both coordinates are in range, which NaN is not."""
     return latitude.between(-90, 90) & longitude.between(-180, 180)
 
 

@@ -17,6 +17,7 @@ def is_held_out() -> Column:
 
 
 def log_pace(minutes_per_km: Column) -> Column:
+    """Null for an implausible pace, which says nothing about the effort."""
     return F.when(is_plausible_pace(minutes_per_km), F.log(minutes_per_km))
 
 
@@ -29,6 +30,7 @@ def climb_per_km(metres: Column, km: Column) -> Column:
 
 
 def is_trail() -> Column:
+    """1 for a trail run, else 0."""
     return (F.col("sport_type") == "TrailRun").cast("double")
 
 

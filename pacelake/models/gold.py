@@ -62,7 +62,11 @@ def run_facts(stg_activities: DataFrame) -> DataFrame:
 
 
 def fct_activities(runs: DataFrame, raw_gear: DataFrame) -> DataFrame:
-    """The run facts with their gear's name. Gear grows with the athletes, so Spark picks the join by size."""
+    """The run facts with their gear's name.
+
+    Gear grows with the athletes, so there is no broadcast hint. Spark broadcasts it while its size allows, and
+    beyond that adaptive execution splits the partition of any much-used gear id.
+    """
     names = raw_gear.select("gear_id", F.col("name").alias("gear_name"))
     return runs.join(names, "gear_id", "left").select(*FACT_COLUMNS)
 

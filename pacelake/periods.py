@@ -14,6 +14,7 @@ class Period:
 
     @classmethod
     def ending(cls, end: date, days: int, name: str = "custom") -> "Period":
+        """The given number of days up to and including `end`."""
         return cls(end - timedelta(days=days - 1), end, name)
 
     @classmethod
@@ -37,9 +38,11 @@ class Period:
         return Period.ending(self.start - timedelta(days=1), self.length, self.name)
 
     def reaching_back(self, days: int) -> "Period":
+        """This period with so many days added before it."""
         return Period(self.start - timedelta(days=days), self.end, self.name)
 
     def until(self, day: date) -> "Period":
+        """The part of this period up to and including a day."""
         return Period(self.start, min(self.end, day), self.name)
 
 

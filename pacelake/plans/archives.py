@@ -25,15 +25,16 @@ TRACK_FILES = "reports.track_files"
 
 
 class Parser(NamedTuple):
+    """The two steps of reading a format: from files to one row per file, and on to one row per record."""
+
     decode: Callable[[DataFrame], DataFrame]
     flatten: Callable[[DataFrame], DataFrame]
-    dropped: tuple[str, ...]
 
 
 PARSERS = {
-    "csv": Parser(decode_exports, export_rows, ("uploaded_at",)),
-    "gpx": Parser(decode_gpx, gpx_points, ("athlete_id", "uploaded_at", "file_name")),
-    "fit": Parser(decode_fit, fit_points, ("athlete_id", "uploaded_at", "file_name")),
+    "csv": Parser(decode_exports, export_rows),
+    "gpx": Parser(decode_gpx, gpx_points),
+    "fit": Parser(decode_fit, fit_points),
 }
 
 
@@ -49,7 +50,7 @@ def parse_files(warehouse: Warehouse, file_format: str, files: DataFrame) -> Dat
         rows, _ = run_together(
             warehouse.spark,
             [
-                lambda: warehouse.replace(f"archives.{file_format}", parser.flatten(decoded).drop(*parser.dropped)),
+                lambda: warehouse.replace(f"archives.{file_format}", parser.flatten(decoded)),
                 lambda: warehouse.replace(unreadable_report(file_format), unreadable_files(decoded)),
             ],
         )

@@ -36,6 +36,7 @@ def read_table(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def apply_patches(warehouse: Warehouse, name: str, patches: DataFrame) -> None:
+    """Insert or update the rows of a bronze table, changing only the columns that the patches set."""
     warehouse.merge(table_of(name), patches, BRONZE_KEYS[name], patch_rows)
 
 

@@ -22,6 +22,7 @@ from pacelake.sources.tables import InputFolder
 from pacelake.warehouse import Warehouse
 
 _LOADED_AROUND = ["gear_name", "lap_count", "sample_count"]
+_UPLOAD_DETAILS = ["athlete_id", "uploaded_at", "file_name"]
 
 
 def api_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,19 +83,19 @@ def upsert_gear(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity lists of all archives as one typed table."""
     warehouse, inputs = _open(spark, data_dir, "parse-csv")
-    return archives.parse_files(warehouse, "csv", inputs.read("export_files"))
+    return archives.parse_files(warehouse, "csv", inputs.read("export_files")).drop("uploaded_at")
 
 
 def gpx_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track points of all GPX files, with heart rate and cadence."""
     warehouse, inputs = _open(spark, data_dir, "parse-gpx")
-    return archives.parse_files(warehouse, "gpx", inputs.read("gpx_files"))
+    return archives.parse_files(warehouse, "gpx", inputs.read("gpx_files")).drop(*_UPLOAD_DETAILS)
 
 
 def fit_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor records of all FIT files."""
     warehouse, inputs = _open(spark, data_dir, "parse-fit")
-    return archives.parse_files(warehouse, "fit", inputs.read("fit_files"))
+    return archives.parse_files(warehouse, "fit", inputs.read("fit_files")).drop(*_UPLOAD_DETAILS)
 
 
 def bulk_export_import(spark: SparkSession, data_dir: str) -> DataFrame:

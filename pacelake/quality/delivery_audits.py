@@ -35,6 +35,7 @@ def field_coverage(**feeds: DataFrame) -> DataFrame:
     """Per feed and top-level key: how many well-formed deliveries have it, and whether the load reads it."""
     shapes = reduce(DataFrame.unionByName, (_shapes(feed, deliveries) for feed, deliveries in feeds.items()))
     counts = materialize(shapes.distinct().groupBy("feed", "shape").count())
+    # One row per feed, so it is small enough to broadcast.
     totals = counts.groupBy("feed").agg(F.sum("count").alias("deliveries"))
     loaded_keys = F.map_from_arrays(F.lit(list(LOADED_KEYS)), F.lit(list(LOADED_KEYS.values())))
     return (

@@ -57,6 +57,7 @@ class Expectation:
         return F.count_if(reduce(or_, self.rules().values()))
 
     def repeated_values(self, table: DataFrame) -> DataFrame:
+        """The column's values that come more than once, with their number of `copies`."""
         counted = table.dropna(subset=self.column).groupBy(self.column).agg(F.count("*").alias("copies"))
         return counted.where(F.col("copies") > 1)
 
@@ -71,6 +72,7 @@ class Suite:
 
     @classmethod
     def read(cls, definition: Traversable) -> "Suite":
+        """Load a JSON definition. The suite is named after the file."""
         content = json.loads(definition.read_text(encoding="utf-8"))
         expectations = tuple(Expectation(**fields) for fields in content["expectations"])
         return cls(suite_name(definition), content["table"], expectations)

@@ -42,6 +42,8 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class Verdict:
+    """The outcomes of all suites."""
+
     outcomes: list[Outcome]
 
     @property
@@ -49,6 +51,7 @@ class Verdict:
         return all(outcome.success for outcome in self.outcomes)
 
     def report(self, spark: SparkSession) -> DataFrame:
+        """One row per expectation, each with the overall verdict as `gate_passed`."""
         rows = [(*outcome, outcome.success, self.passed) for outcome in self.outcomes]
         return small_frame(spark, rows, _REPORT_SCHEMA)
 

@@ -55,6 +55,7 @@ def newest_per_athlete(activities: DataFrame, count: int = NEWEST_PER_SYNC) -> D
 
 
 def lap_index_of(split: Column) -> Column:
+    """A split's `split` key if present, even as null, and else its `lap_index`."""
     return F.coalesce(split["split"], split["lap_index"]).try_cast("int")
 
 

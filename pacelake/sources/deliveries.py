@@ -52,10 +52,12 @@ def verdict(reason: Column) -> list[Column]:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The parsed deliveries that can be loaded."""
     return parsed.where(F.col("reason").isNull()).drop("reason", "body")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The parsed deliveries that cannot be loaded, with reason and unchanged body."""
     return parsed.where(F.col("reason").isNotNull()).select(*ENVELOPE, "reason", "body")
 
 

@@ -21,7 +21,10 @@ _DAY = ["date_day", "athlete_id"]
 
 
 def keep_daily_totals(warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Count each activity by its latest delivery. One that is no dated, valid run contributes to no day."""
+    """Keep one row per athlete and running day.
+
+    An activity counts as its latest delivery describes it. Unless that is a dated, valid run, it counts for no day.
+    """
     contributions = accepted(parse_activities(deliveries)).select(
         "activity_id",
         *DELIVERY_ORDER,

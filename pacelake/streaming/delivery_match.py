@@ -1,7 +1,7 @@
 """A stream that pairs each activity delivery with the sensor response that followed it.
 
 An outer join of two streams needs a watermark, which would drop late rows and hold back unmatched ones. So both
-feeds are filed under their activity and half hour, and each batch matches anew within the files it adds to.
+feeds are stored in slots of one activity and half hour, and each batch matches anew within the slots it adds to.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -30,7 +30,7 @@ def keep_delivery_pairs(
     waiting = accepted(parse_activities(activity_deliveries)).select(
         *delivery, F.lit(False).alias("is_sensor"), slot.alias("slot")
     )
-    # A response can serve activities of its own half hour and of the one before, so it is filed under both.
+    # A response can serve activities of its own half hour and of the one before, so it goes into both slots.
     answers = sensor_deliveries.select(*delivery, F.lit(True), F.explode(F.array(slot, slot - 1)))
     arrivals = waiting.union(answers)
     tables = {ARRIVALS: arrivals.schema, DELIVERY_PAIRS: _pairs(arrivals).schema}

@@ -19,7 +19,10 @@ BLOCKS = "state.zone_blocks"
 def keep_zone_seconds(
     warehouse: Warehouse, raw_streams: DataFrame, zones: list[Zone], interval: str | None = None
 ) -> StreamingQuery:
-    """A late sample splits a gap that was already credited, so every sample's time and rate are kept."""
+    """Keep one row per activity and zone, equal to the batch model over all samples so far.
+
+    A late sample splits a gap that was already credited, so every sample's time and rate are remembered.
+    """
     samples = with_block(heartrate_samples(raw_streams))
     blocks = zone_blocks(samples, zones)
     tables = {SAMPLES: samples.schema, BLOCKS: blocks.schema, ZONE_SECONDS: join_zone_blocks(blocks).schema}

@@ -87,6 +87,7 @@ class Warehouse:
         return self._tables.get(table, {}).get("notes", {})
 
     def annotate(self, table: str, **notes: str | int | None) -> None:
+        """Record notes about a table, to be committed together with its rows."""
         self._update(table, notes={**self.notes(table), **notes})
 
     def create(self, table: str, schema: StructType | str) -> None:
