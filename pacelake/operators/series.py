@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.dates import days_between
 from pacelake.periods import Period, span
+from pacelake.session import tasks_for
+
+_SPARSE_BYTES_PER_TASK = 128 << 10
 
 
 def date_spine(spark: SparkSession, period: Period) -> DataFrame:
@@ -33,7 +36,9 @@ def fill_days(
     """
     day, first_day = F.col("date_day"), F.lit(first)
     in_order = Window.partitionBy(*keys).orderBy(day.asc_nulls_first())
-    stretched = sparse.withColumns(
+    # Left to itself, Spark would size the partitions for the sparse rows and not for the days that they become.
+    by_key = sparse.repartition(tasks_for(sparse, _SPARSE_BYTES_PER_TASK), *keys)
+    stretched = by_key.withColumns(
         {
             "_from": F.greatest(first_day, F.when(F.row_number().over(in_order) > 1, day)),
             "_to": F.least(F.lit(last), F.date_sub(F.lead(day).over(in_order), 1)),

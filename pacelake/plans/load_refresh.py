@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.measures import denoise
 from pacelake.models.catalog import table_of
-from pacelake.models.metrics import FITNESS_DAYS, with_load
+from pacelake.models.gold import fct_daily_training_log
+from pacelake.models.metrics import FITNESS_DAYS, training_load, with_load
 from pacelake.operators.series import day_within, fill_days, trailing
 from pacelake.periods import Period
 from pacelake.warehouse import Warehouse
@@ -15,42 +16,37 @@ from pacelake.warehouse import Warehouse
 TRAINING_LOAD = table_of("training_load")
 LAST_REFRESH = "reports.last_load_refresh"
 
-_SCHEMA = "athlete_id bigint, date_day date, daily_distance double, ctl double, atl double, tsb double"
 _KEYS = ["athlete_id", "date_day"]
+_TOUCHED = [*_KEYS, "action", "daily_distance", "ctl", "atl", "tsb"]
 _QUIET_DAY = {"daily_distance": 0.0, "has_changed": False}
 
 
 def refresh_training_load(warehouse: Warehouse, runs: DataFrame, days: Period) -> DataFrame:
     """Extend the table to the end of `days`, and redo the six weeks after each day whose runs have changed.
 
-    `runs` are all run facts known so far. The table's notes remember its days and the latest ingestion seen,
-    and are committed together with its rows. Returns the rows written, each with its `action`. An athlete who
-    has lost every valid run stays, without load, until the next full build.
-    """
-    stored_days = _usable_days(warehouse, days)
-    ingested, processed = F.unix_micros("ingested_at"), warehouse.notes(TRAINING_LOAD).get("ingested_micros")
-    has_arrived = (ingested > F.lit(processed)).alias("has_arrived")
-    current = runs.select("athlete_id", day_within(days), "distance_km", has_arrived)
+    `runs` are all run facts known so far. The table's notes remember its days and the latest ingestion seen, and
+    are committed together with its rows. A table that is missing or covers other days is built whole. An athlete
+    who has lost every valid run stays, without load, until the next full build.
 
-    run_days = _compare_days(current, warehouse.read(TRAINING_LOAD), stored_days)
-    touched = warehouse.replace(LAST_REFRESH, _touched_rows(run_days, days, stored_days))
-    # With the day as the leading key, files hold neighbouring days, and those of the past are left alone.
-    warehouse.upsert(TRAINING_LOAD, touched.drop("action"), ["date_day", "athlete_id"])
+    Returns the rows written, each with its `action`: `insert` or `update`.
+    """
+    notes, ingested = warehouse.notes(TRAINING_LOAD), F.unix_micros("ingested_at")
+    stored_days = Period.parse(notes["days"]) if "days" in notes else None
+    if stored_days and stored_days.start == days.start and stored_days.end <= days.end:
+        has_arrived = (ingested > F.lit(notes.get("ingested_micros"))).alias("has_arrived")
+        current = runs.select("athlete_id", day_within(days), "distance_km", has_arrived)
+        run_days = _compare_days(current, warehouse.read(TRAINING_LOAD), stored_days)
+        touched = warehouse.replace(LAST_REFRESH, _touched_rows(run_days, days, stored_days))
+        # With the day as the leading key, files come to hold neighbouring days, and those of the past are left alone.
+        warehouse.upsert(TRAINING_LOAD, touched.drop("action"), ["date_day", "athlete_id"])
+    else:
+        whole = warehouse.replace(TRAINING_LOAD, training_load(fct_daily_training_log(runs, days)))
+        touched = whole.withColumn("action", F.lit("insert")).select(*_TOUCHED)
     warehouse.annotate(TRAINING_LOAD, days=str(days), ingested_micros=runs.agg(F.max(ingested)).first()[0])
     warehouse.commit()
     return touched
 
 
-def _usable_days(warehouse: Warehouse, days: Period) -> Period:
-    """The days that are stored. A table that is missing, or whose days don't begin `days`, is started afresh."""
-    if noted := warehouse.notes(TRAINING_LOAD).get("days"):
-        stored_days = Period.parse(noted)
-        if stored_days.start == days.start and stored_days.end <= days.end:
-            return stored_days
-    warehouse.reset(TRAINING_LOAD, _SCHEMA)
-    return days.until(days.start - timedelta(days=1))
-
-
 def _compare_days(current: DataFrame, stored: DataFrame, stored_days: Period) -> DataFrame:
     """Each athlete's running days, marked where a run has arrived or an edit has taken distance away.
 
@@ -84,5 +80,5 @@ def _touched_rows(run_days: DataFrame, days: Period, stored_days: Period) -> Dat
         with_load(filled)
         .withColumn("action", F.when(day >= F.col("first_missing"), "insert").when(follows_change, "update"))
         .where(F.col("action").isNotNull())
-        .select(*_KEYS, "action", "daily_distance", "ctl", "atl", "tsb")
+        .select(*_TOUCHED)
     )

@@ -88,6 +88,13 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [action.result() for action in running]
 
 
+def tasks_for(frame: DataFrame, bytes_per_task: int) -> int:
+    """A number of partitions by Spark's estimate of a frame's size, from two to the session's shuffle partitions."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    most = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(int(estimate) // bytes_per_task, 2), most)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A handful of rows as a local relation, which needs no Python workers and whose size Spark knows."""
     struct = as_struct(schema)

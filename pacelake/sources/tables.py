@@ -10,7 +10,7 @@ from pacelake.schemas import TABLES, ddl
 # Columns that hold whole documents, which take far longer to decode than to read.
 DOCUMENT_COLUMNS = {"body", "content"}
 # Compressed bytes of documents that are worth a task, and that make up a usual Parquet row group.
-_TASK_BYTES = 512 << 10
+_TASK_BYTES = 256 << 10
 _ROW_GROUP_BYTES = 128 << 20
 # The most input that a micro-batch takes on, unless a number of files is asked for.
 _BATCH_BYTES_PER_CORE = 512 << 20

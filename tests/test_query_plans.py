@@ -25,7 +25,7 @@ def unabridged_scans(configure):
 def test_no_cross_join_no_row_wise_python_and_no_window_in_one_task(spark, data_root, name):
     plan = plan_of(QUERIES[name](spark, str(data_root / "sf0.001")))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"(Sort|Window) .*\n.*Exchange SinglePartition", plan)
+    assert not re.search(r"(Sort|Window) .*\n(.*Project .*\n)?.*Exchange SinglePartition", plan)
 
 
 @pytest.mark.parametrize("model", ["fct_monthly_volume", "training_load", "pace_trend", "stg_heartrate_zones"])
