@@ -150,3 +150,15 @@ def test_refreshing_the_load_equals_rebuilding_it(spark, folder, tmp_path, small
     rebuilt = folder.models()
     rebuilt.run_facts = current
     assert_same_rows(warehouse.reopen().read(TRAINING_LOAD), rebuilt.training_load)
+
+
+@pytest.mark.parametrize("name", ["activity_list", "best_efforts", "duplicate_upload_groups", "start_place_clusters"])
+def test_results_outlive_everything_that_executors_hold(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    before = records(result)
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached_id in context.getPersistentRDDs():
+        executor.blockManager().removeRdd(cached_id)
+    assert_same_rows(result, before)
