@@ -74,9 +74,9 @@ def sync_newest(
             quarantine(warehouse, **feeds._asdict())
         else:
             chosen = Feeds(
-                accepted(feeds.activity).join(picked, "activity_id", "semi"),
-                accepted(feeds.stream).join(picked, "activity_id", "semi"),
-                join_per_key(accepted(feeds.gear), picked.select("gear_id").distinct(), ["gear_id"], "semi"),
+                _belonging_to(picked, feeds.activity, "activity_id"),
+                _belonging_to(picked, feeds.stream, "activity_id"),
+                _belonging_to(picked, feeds.gear, "gear_id"),
             )
             _load(warehouse, feeds, chosen, options)
     warehouse.commit()
@@ -138,6 +138,10 @@ def _load(warehouse: Warehouse, delivered: Feeds, chosen: Feeds, options: LoadOp
     run_together(warehouse.spark, steps)
 
 
+def _belonging_to(picked: DataFrame, feed: DataFrame, key: str) -> DataFrame:
+    return join_per_key(accepted(feed), picked.select(key).distinct(), [key], "semi")
+
+
 def _mark_stored(activities: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored = bronze.read_table(warehouse, "raw_activities").select("activity_id", F.lit(True).alias("is_stored"))
     return activities.join(stored, "activity_id", "left").fillna(False, "is_stored")

@@ -62,5 +62,5 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def once_each(deliveries: DataFrame) -> DataFrame:
-    """Drop repeated rows of the same delivery."""
+    """Drop repeated rows of the same delivery. Each map task passes on at most one copy."""
     return deliveries.dropDuplicates(["delivery_id"])

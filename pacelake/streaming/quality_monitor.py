@@ -1,4 +1,9 @@
-"""A stream that counts rejected and incomplete activity deliveries per quarter hour."""
+"""A stream that counts rejected and incomplete activity deliveries per quarter hour.
+
+A repeated row must count once, but dropping duplicates in a stream sends all copies of a row to one task.
+Instead each delivery sets its own bit in a word of 64 ids. Setting a bit again changes nothing, and Spark can
+combine such words before the shuffle.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +13,13 @@ from pacelake.functions.columns import named
 from pacelake.functions.measures import is_plausible_pace, pace
 from pacelake.models.silver import is_valid_run
 from pacelake.sources.activity_feed import parse_activities
-from pacelake.sources.deliveries import DELIVERY_ORDER
 from pacelake.streaming.runner import start_stream
 from pacelake.warehouse import Warehouse
 
 DELIVERY_QUALITY = "live.delivery_quality"
+WORD_COUNTS = "state.delivery_word_counts"
+
+_WORD = ["window_start", "word"]
 
 
 def monitor_deliveries(
@@ -20,30 +27,38 @@ def monitor_deliveries(
 ) -> StreamingQuery:
     """Count each delivery once, in its own quarter hour, however late it comes.
 
-    Spark's state store holds one id per delivery and one row per quarter hour. Where deliveries are known to
-    arrive within some `max_lateness`, such as `7 days`, a watermark lets it forget the older ones.
+    The words live in Spark's state store. Where deliveries are known to arrive within some `max_lateness`, such
+    as `7 days`, a watermark lets it forget the older ones.
     """
     if max_lateness:
         deliveries = deliveries.withWatermark("fetched_at", max_lateness)
     is_accepted = F.col("reason").isNull()
     is_implausible = ~is_plausible_pace(pace(F.col("moving_time"), F.col("distance")))
     findings = {
+        "deliveries": F.lit(True),
         "rejected": ~is_accepted,
         "null_start_date": is_accepted & F.col("start_date").isNull(),
         "null_sport_type": is_accepted & F.col("sport_type").isNull(),
         "bad_pace": is_accepted & is_valid_run() & is_implausible,
     }
-    counts = (
+    own_bit = F.expr("shiftleft(1L, int(delivery_id & 63))")
+    counts = {name: F.bit_count(F.bit_or(F.when(holds, own_bit).otherwise(0))) for name, holds in findings.items()}
+    words = (
         parse_activities(deliveries)
-        .select(*DELIVERY_ORDER, *named(findings))
-        .dropDuplicates(DELIVERY_ORDER)
-        .groupBy(F.window("fetched_at", "15 minutes"))
-        .agg(F.count("*").alias("deliveries"), *(F.count_if(name).alias(name) for name in findings))
-        .select(F.col("window.start").alias("window_start"), "deliveries", *findings)
+        .groupBy(F.window("fetched_at", "15 minutes"), F.shiftright("delivery_id", 6).alias("word"))
+        .agg(*named(counts))
+        .select(F.col("window.start").alias("window_start"), "word", *counts)
     )
-    tables = {DELIVERY_QUALITY: counts.schema}
-    return start_stream(warehouse, "delivery_quality", counts, _apply_batch, tables, interval)
+    tables = {WORD_COUNTS: words.schema, DELIVERY_QUALITY: _totals(words).schema}
+    return start_stream(warehouse, "delivery_quality", words, _apply_batch, tables, interval)
+
+
+def _apply_batch(warehouse: Warehouse, changed_words: DataFrame) -> None:
+    warehouse.upsert(WORD_COUNTS, changed_words, _WORD)
+    words_of_windows = warehouse.lookup(WORD_COUNTS, changed_words.select("window_start"))
+    warehouse.upsert(DELIVERY_QUALITY, _totals(words_of_windows), ["window_start"])
 
 
-def _apply_batch(warehouse: Warehouse, changed_counts: DataFrame) -> None:
-    warehouse.upsert(DELIVERY_QUALITY, changed_counts, ["window_start"])
+def _totals(words: DataFrame) -> DataFrame:
+    counts = [name for name in words.columns if name not in _WORD]
+    return words.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in counts))

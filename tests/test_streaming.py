@@ -108,6 +108,12 @@ def test_a_response_matches_for_exactly_thirty_minutes(folder, warehouse):
     ]
 
 
+def test_the_monitor_tells_all_delivery_ids_apart(folder, warehouse):
+    ids = [*range(-130, 130), -(2**63), 2**63 - 1]
+    folder.add("activity_payloads", *(delivery(each, {"id": each % 2}) for each in ids * 2))
+    assert values(catch_up("stream_quality_monitor", warehouse, folder), "deliveries", "rejected") == [(262, 131)]
+
+
 def test_a_bound_on_lateness_lets_the_monitor_forget(folder, warehouse):
     for minutes in ([0, 1, 1], [600], [601]):
         folder.add("activity_payloads", *(delivery(minute, None, minute) for minute in minutes))
@@ -115,4 +121,4 @@ def test_a_bound_on_lateness_lets_the_monitor_forget(folder, warehouse):
         monitor = quality_monitor.monitor_deliveries(warehouse.reopen(), arriving, max_lateness="1 hour")
         monitor.awaitTermination()
     assert values(warehouse.reopen().read(quality_monitor.DELIVERY_QUALITY), "rejected") == [2, 2]
-    assert sorted(state.numRowsTotal for state in monitor.lastProgress.stateOperators) == [1, 2]
+    assert [state.numRowsTotal for state in monitor.lastProgress.stateOperators] == [1]
