@@ -9,8 +9,8 @@ from pacelake.models.catalog import table_of
 from pacelake.operators.groups import with_group_values
 from pacelake.operators.merge import patch_rows, to_patches
 from pacelake.schemas import ACTIVITY_FIELDS, BRONZE_KEYS, GEAR_FIELDS, LAP_MEASURES, TABLES, ddl
-from pacelake.sources.activity_feed import API_SOURCE, explode_laps
-from pacelake.sources.deliveries import DELIVERY_ORDER, once_each
+from pacelake.sources.activity_feed import API_SOURCE, SPLITS_KEY, explode_laps
+from pacelake.sources.deliveries import DELIVERY_ORDER
 from pacelake.sources.gear_feed import first_sightings
 from pacelake.sources.sensor_feed import PLAIN_MEASURES, explode_samples
 from pacelake.sources.tables import InputFolder
@@ -49,7 +49,9 @@ def activity_patches(activities: DataFrame) -> DataFrame:
 def sync_run_patches(activities: DataFrame) -> DataFrame:
     """Each delivery sets the columns that any delivery of its sync run supplies, to null if it lacks them."""
     of_any = F.struct(*(F.bool_or(flag).alias(name) for name, flag in _flagged(ACTIVITY_FIELDS).items()))
-    batched = with_group_values(once_each(activities), ["sync_id"], F.col("delivery_id"), supplied_in_run=of_any)
+    # Copies of a delivery would all get the same salt, so they are dropped first.
+    deliveries = activities.drop(SPLITS_KEY).distinct()
+    batched = with_group_values(deliveries, ["sync_id"], F.col("delivery_id"), supplied_in_run=of_any)
     return activity_patches(batched.withColumn("supplied", F.col("supplied_in_run")))
 
 

@@ -22,7 +22,7 @@ def normalize_records(records: DataFrame, always_degrees: bool = False) -> DataF
         return semicircles_to_degrees(position) if always_degrees else guess_degrees(position, greatest)
 
     with_file = with_group_values(
-        records.dropDuplicates(["file_id", "record_no"]),
+        records.distinct(),
         ["file_id"],
         stretch_of("record_no"),
         started_at=F.min("recorded_at"),
