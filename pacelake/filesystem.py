@@ -36,11 +36,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that readers see whole or not at all. Raises FileExistsError if the path is taken."""
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file that readers see whole or not at all. Returns False if the path is taken."""
     system, target = _resolve(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(path)
+    return not system.exists(target) and system.rename(draft, target)

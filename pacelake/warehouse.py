@@ -5,6 +5,7 @@ folder, and a small JSON file under `_commits/` says which files make up each ta
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from itertools import accumulate
@@ -27,6 +28,9 @@ SMALL_TABLE_BYTES = 1 << 30
 # A small table that many inserts have split into this many parts is compacted before the next one.
 MAX_SMALL_TABLE_PARTS = 100
 
+# Not every file system refuses to rename onto an existing file, so commits of one process also take turns.
+_COMMITTING = threading.Lock()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job has committed a table since this job, which also changed it, opened the warehouse."""
@@ -159,16 +163,21 @@ class Warehouse:
     def commit(self) -> None:
         """Publish all changes at once. Jobs may commit in turn as long as they write different tables."""
         changed = {name: entry for name, entry in self._tables.items() if entry != self._committed.get(name)}
-        if not changed:
-            return
+        if changed:
+            with _COMMITTING:
+                self._committed = self._publish(changed)
+            self._tables = dict(self._committed)
+
+    def _publish(self, changed: dict) -> dict:
         latest = self._latest_commit()
         clashes = [name for name in changed if latest["tables"].get(name) != self._committed.get(name)]
         if clashes:
             raise ConcurrentWriteError(f"Changed by another job in the meantime: {', '.join(clashes)}")
         version, tables = latest["version"] + 1, {**latest["tables"], **changed}
         text = json.dumps({"version": version, "tables": tables})
-        filesystem.publish_text(self.spark, f"{self.location}/_commits/{version:012d}.json", text)
-        self._committed, self._tables = tables, dict(tables)
+        if not filesystem.publish_text(self.spark, f"{self.location}/_commits/{version:012d}.json", text):
+            raise ConcurrentWriteError(f"Another job has just made commit {version}")
+        return tables
 
     def _latest_commit(self) -> dict:
         path = filesystem.last_match(self.spark, f"{self.location}/_commits/*.json")

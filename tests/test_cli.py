@@ -84,6 +84,13 @@ def test_an_unpacked_archive_is_parsed_and_imported(warehouse, call, tmp_path):
     assert values(warehouse.reopen().read("bronze.raw_streams"), "activity_id", "latitude") == [(7, 1.0)]
 
 
+def test_an_archive_without_track_files_is_imported(warehouse, call, tmp_path):
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive" / "list.csv").write_text("Activity ID\n7\n")
+    assert call("import-archives", "--input", f"{tmp_path}/archive/", "--unpacked", "--athlete", 3) == 0
+    assert values(warehouse.reopen().read("bronze.raw_activities"), "activity_id") == [7]
+
+
 def test_a_query_is_written_as_parquet(spark, folder, tmp_path):
     output = str(tmp_path / "result")
     folder.add("raw_activities", run(1))

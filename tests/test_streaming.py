@@ -9,7 +9,7 @@ from pacelake.plans import bronze
 from pacelake.quality.quarantine import QUARANTINE
 from pacelake.streaming import bronze_sync, daily_totals, delivery_match, gear_alerts, quality_monitor, zone_seconds
 from pacelake.warehouse import Warehouse
-from tests.builders import at, delivery, run, run_body, shoe, table_rows
+from tests.builders import at, delivery, recording, run, run_body, shoe, table_rows
 from tests.comparing import assert_same_rows, by_sql, values
 
 # For each query: the tables that it streams, the table that it keeps, and how to start it.
@@ -73,6 +73,24 @@ def test_shuffled_arrivals_with_stops(spark, data_dir, folder, tmp_path, stop_at
         assert values(warehouse.reopen().read(QUARANTINE), "delivery_id") == sorted(rejects)
 
 
+def test_two_streams_can_share_a_warehouse_and_its_quarantine(folder, warehouse):
+    for key in range(1, 4):
+        folder.add("activity_payloads", delivery(key, run_body(key)), delivery(-key, None))
+        folder.add("stream_payloads", recording(key, key, time=[0]), recording(-key, key, heartrate=[1]))
+    running = [
+        bronze_sync.sync_activities(warehouse.reopen(), folder.stream("activity_payloads", files_per_batch=1)),
+        bronze_sync.sync_samples(warehouse.reopen(), folder.stream("stream_payloads", files_per_batch=1)),
+    ]
+    for stream in running:
+        stream.awaitTermination()
+    written = warehouse.reopen()
+    assert {table: written.read(table).count() for table in written.tables()} == {
+        "bronze.raw_activities": 3,
+        "bronze.raw_streams": 3,
+        QUARANTINE: 6,
+    }
+
+
 def test_an_edit_moves_or_withdraws_a_run_but_a_late_delivery_does_not(folder, warehouse):
     def days_after(*deliveries):
         totals = catch_up("stream_daily_totals", warehouse, folder.add("activity_payloads", *deliveries))
