@@ -11,9 +11,9 @@ from pacelake.warehouse import Warehouse
 QUARANTINE = "reports.rejected_deliveries"
 
 
-def quarantine(warehouse: Warehouse, **feeds: DataFrame) -> None:
+def quarantine(warehouse: Warehouse, table: str = QUARANTINE, **feeds: DataFrame) -> None:
     """Record each rejected delivery of the parsed feeds once, with reason and unchanged body. The caller commits."""
     labelled = [rejected(parsed).select(F.lit(feed).alias("feed"), "*") for feed, parsed in feeds.items()]
     rejects = reduce(DataFrame.unionByName, labelled).distinct()
-    warehouse.create(QUARANTINE, rejects.schema)
-    warehouse.insert_missing(QUARANTINE, rejects, ["feed", "delivery_id"])
+    warehouse.create(table, rejects.schema)
+    warehouse.insert_missing(table, rejects, ["feed", "delivery_id"])

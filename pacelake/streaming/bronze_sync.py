@@ -21,6 +21,9 @@ from pacelake.sources.sensor_feed import parse_recordings
 from pacelake.streaming.runner import start_stream
 from pacelake.warehouse import Warehouse
 
+# Each stream has its own quarantine, so that both can commit to one warehouse without clashing.
+REJECTS = {"activity": "reports.rejected_live_activities", "stream": "reports.rejected_live_recordings"}
+
 
 def sync_activities(warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Merge a stream of activity responses into the activity table, each setting the columns it supplies."""
@@ -49,7 +52,7 @@ def _sync(
         current.create(table, versions_schema(patches, keys))
         steps = [
             lambda: current.merge(table, patches, keys, patch_newer),
-            lambda: quarantine(current, **{feed: batch}),
+            lambda: quarantine(current, REJECTS[feed], **{feed: batch}),
         ]
         run_together(current.spark, steps)
 

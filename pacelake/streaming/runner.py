@@ -1,17 +1,13 @@
 """Running a stream into the warehouse."""
 
 from collections.abc import Callable, Mapping
-from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pacelake.session import cached
-from pacelake.warehouse import ConcurrentWriteError, Warehouse
-
-# How often a batch is applied anew because another job, or stream, got to one of its tables first.
-MAX_RETRIES = 10
+from pacelake.warehouse import Warehouse
 
 
 def start_stream(
@@ -31,17 +27,11 @@ def start_stream(
         warehouse.create(table, schema)
     warehouse.commit()
 
-    def attempt(batch: DataFrame) -> None:
-        current = warehouse.reopen()
-        apply_batch(current, batch)
-        current.commit()
-
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
+        current = warehouse.reopen()
         with cached(batch):
-            for _ in range(MAX_RETRIES):
-                with suppress(ConcurrentWriteError):
-                    return attempt(batch)
-            return attempt(batch)
+            apply_batch(current, batch)
+        current.commit()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

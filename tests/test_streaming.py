@@ -6,7 +6,6 @@ import pytest
 
 from pacelake.models.zones import collect_zones
 from pacelake.plans import bronze
-from pacelake.quality.quarantine import QUARANTINE
 from pacelake.streaming import bronze_sync, daily_totals, delivery_match, gear_alerts, quality_monitor, zone_seconds
 from pacelake.warehouse import Warehouse
 from tests.builders import at, delivery, recording, run, run_body, shoe, table_rows
@@ -70,10 +69,10 @@ def test_shuffled_arrivals_with_stops(spark, data_dir, folder, tmp_path, stop_at
     assert_same_rows(result.select(*expected[0]), expected)
     if feed := {"stream_activity_sync": "activity", "stream_sample_sync": "stream"}.get(name):
         rejects = [row["delivery_id"] for row in by_sql(data_dir, "payload_quarantine") if row["feed"] == feed]
-        assert values(warehouse.reopen().read(QUARANTINE), "delivery_id") == sorted(rejects)
+        assert values(warehouse.reopen().read(bronze_sync.REJECTS[feed]), "delivery_id") == sorted(rejects)
 
 
-def test_two_streams_can_share_a_warehouse_and_its_quarantine(folder, warehouse):
+def test_two_streams_can_share_a_warehouse(folder, warehouse):
     for key in range(1, 4):
         folder.add("activity_payloads", delivery(key, run_body(key)), delivery(-key, None))
         folder.add("stream_payloads", recording(key, key, time=[0]), recording(-key, key, heartrate=[1]))
@@ -84,11 +83,7 @@ def test_two_streams_can_share_a_warehouse_and_its_quarantine(folder, warehouse)
     for stream in running:
         stream.awaitTermination()
     written = warehouse.reopen()
-    assert {table: written.read(table).count() for table in written.tables()} == {
-        "bronze.raw_activities": 3,
-        "bronze.raw_streams": 3,
-        QUARANTINE: 6,
-    }
+    assert [written.read(table).count() for table in written.tables()] == [3, 3, 3, 3]
 
 
 def test_an_edit_moves_or_withdraws_a_run_but_a_late_delivery_does_not(folder, warehouse):
