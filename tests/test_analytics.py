@@ -79,6 +79,13 @@ def test_places_join_diagonally_but_not_through_quiet_cells_or_the_date_line(fol
     assert places == [(-1, -1, 6, 2), (2, 2, 3, 2), (10_000, -180_000, 6, 2), (10_000, 180_000, 3, 2)]
 
 
+def test_places_join_in_all_eight_directions_on_a_random_map(folder):
+    rng = random.Random(8)
+    starts = [f"[{rng.uniform(-0.015, 0.015):.6f}, {rng.uniform(-0.015, 0.015):.6f}]" for _ in range(1700)]
+    folder.add("raw_activities", *(run(n, athlete_id=n % 40, start_latlng=text) for n, text in enumerate(starts)))
+    assert folder.checked("start_place_clusters").count() > 20
+
+
 def encode_route(points):
     characters = []
     for start, end in pairwise([(0, 0), *points]):

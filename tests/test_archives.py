@@ -229,6 +229,14 @@ def test_every_track_file_is_accounted_for(folder, warehouse):
     assert outcomes == list(enumerate(["superseded", "loaded", "no_points", "unlinked", "malformed_xml"], 1))
 
 
+@pytest.mark.parametrize(("gpx_upload", "source"), [("2027-05-01", "fit"), ("2027-05-02", "gpx")])
+def test_a_fit_track_wins_unless_the_gpx_came_later(folder, gpx_upload, source):
+    folder.add("export_files", upload(1, "Activity ID,Filename\n7,track"))
+    folder.add("gpx_files", upload(2, gpx(timed_point("00", 90)), uploaded_at=at(gpx_upload)))
+    folder.add("fit_files", upload(1, fit_file(fit_definition(0, 20, [(253, 4)]), struct.pack("<BI", 0, 60))))
+    assert values(folder.query("track_files_load"), "source") == [source]
+
+
 def test_device_records_replace_whole_samples_and_renew_their_stamp(folder, warehouse):
     def record(file_id, record_no, second, heart_rate):
         recorded_at = None if second is None else at("2027-05-01") + timedelta(seconds=second)

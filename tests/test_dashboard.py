@@ -71,6 +71,12 @@ def test_a_range_of_ten_days_has_a_ramp_but_none_a_week_earlier(folder):
     ]
 
 
+def test_the_ramp_axis_counts_a_ramp_that_starts_on_the_first_day_of_the_range(folder):
+    models = folder.add("raw_activities", run(1, "2027-01-05", distance=420_000.0)).models(date(2027, 1, 8))
+    axes = load.load_chart_ranges(Selection(models)).where("preset IN ('7 days', 'YTD')")
+    assert values(axes, "preset", "ramp_min", "ramp_max") == [("7 days", None, None), ("YTD", 0.0, 11.0)]
+
+
 def test_days_of_a_week_that_starts_after_monday_have_no_pace(folder):
     models = folder.add("raw_activities", run(1, "2026-04-02"), run(2, "2026-04-06")).models(date(2026, 4, 7))
     days = performance.pace_trend_by_range(Selection(models)).where("preset = '7 days'")
