@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,11 +71,11 @@ OPTIONS = {
     "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "the text for a :NAME marker"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "format": {"choices": list(FILE_TABLES)},
-    "dataset": {"choices": list(DATASETS), "metavar": "dataset"},
+    "dataset": {"choices": list(DATASETS), "metavar": "dataset", "help": "one of %(choices)s"},
     "owner": {"type": int, "help": "the athlete's id, or the activity's for split_analysis"},
     "stream": {"choices": STREAMS},
     "learner": {"choices": LEARNERS},
-    "query": {"choices": sorted(QUERIES), "metavar": "query"},
+    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of those that list-queries prints"},
     "statement": {"help": "SQL over views like gold_fct_activities"},
     "table": {"help": "a table like bronze.raw_streams"},
     "keys": {"nargs": "+", "help": "the columns to order by"},
@@ -87,7 +88,9 @@ _ARCHIVE = ("--input", "--warehouse", "--unpacked", "--athlete")
 class Call(argparse.Namespace):
     """The arguments of a command, and the objects that they stand for."""
 
-    spark: SparkSession
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
 
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.location)
@@ -301,6 +304,13 @@ def query(call: Call) -> None:
     QUERIES[call.query](call.spark, call.input).write.parquet(call.output)
 
 
+@command()
+def list_queries(_call: Call) -> None:
+    """Print the name and purpose of every ready-made query."""
+    for name, function in QUERIES.items():
+        print(f"{name:28}{function.__doc__}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pacelake", description="A running-analytics warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -318,6 +328,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     call = build_parser().parse_args(arguments, Call())
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("pacelake").setLevel(logging.INFO)
-    call.spark = SparkSession.getActiveSession() or build_session()
     verdict = call.run(call)
     return 1 if verdict and not verdict.passed else 0

@@ -1,6 +1,7 @@
 import pytest
 
 from pacelake import cli
+from pacelake.ready_made import QUERIES
 from tests.builders import delivery, recording, run, run_body, sample, shoe
 from tests.comparing import values
 
@@ -91,6 +92,13 @@ def test_an_archive_without_track_files_is_imported(warehouse, call, tmp_path):
     assert values(warehouse.reopen().read("bronze.raw_activities"), "activity_id") == [7]
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert cli.main(["list-queries"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(QUERIES)
+    assert all(line.endswith(".") for line in lines)
+
+
 def test_a_query_is_written_as_parquet(spark, folder, tmp_path):
     output = str(tmp_path / "result")
     folder.add("raw_activities", run(1))
