@@ -307,8 +307,7 @@ def query(call: Call) -> None:
 @command()
 def list_queries(_call: Call) -> None:
     """Print the name and purpose of every ready-made query."""
-    for name, function in QUERIES.items():
-        print(f"{name:28}{function.__doc__}")
+    print("\n".join(f"{name:28}{function.__doc__}" for name, function in QUERIES.items()))
 
 
 def build_parser() -> argparse.ArgumentParser:
