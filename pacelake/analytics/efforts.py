@@ -1,26 +1,30 @@
 """The fastest stretch of a given length inside each run.
 
 Recorded distance can fall back, so an effort is any pair of samples far enough apart, and no window frame
-describes that. Nor may a whole run go to one task, as a recording can be endless. The search therefore runs
-twice. Over a run's time blocks it finds the fewest blocks, g, that an effort between different blocks spans;
-the fastest one can then only end in its own block, or g or g + 1 blocks later. Then each block is searched
-sample by sample together with just those partners.
+describes that. Nor may a whole run go to one task, as a recording can be endless. So the search runs twice.
+
+First it sees only the nearest and the farthest sample of each time block. If any effort leads from one block to
+another, so does one between these samples. If the best such effort lasts g whole blocks, the true best therefore
+ends in its own block, or g or g + 1 blocks later. Then each block is searched sample by sample together with just
+those partners.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.functions.measures import decimetres, is_reading
-from pacelake.operators.blocks import BLOCK_KEYS, with_block
+from pacelake.operators.blocks import BLOCK_BITS, BLOCK_KEYS, with_block
 from pacelake.operators.groups import with_group_values
 from pacelake.session import cached, materialize, portable
 
 TARGETS_M = (1000, 5000, 10000)
 
+_SPAN = pa.struct({"activity_id": pa.int64(), "target_m": pa.int32(), "span": pa.int64(), "start": pa.int32()})
+
 
 def best_efforts(runs: DataFrame, raw_streams: DataFrame, targets_m: Sequence[int] = TARGETS_M) -> DataFrame:
     """Per run and target: the least time, where it first starts, and whether it is the athlete's record."""
@@ -42,72 +46,73 @@ def best_efforts(runs: DataFrame, raw_streams: DataFrame, targets_m: Sequence[in
     )
 
 
-def first_reaching(highs: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """For each position in each row of `levels`: the next position of `highs` that reaches it, or their count.
-
-    All positions advance together in jumps of halving length, over stretches whose peak falls short.
-    """
-    peaks = [np.append(highs, np.inf)]
-    while (length := 2 ** (len(peaks) - 1)) * 2 <= len(highs):
-        peaks.append(np.maximum(peaks[-1], np.append(peaks[-1][length:], np.full(length, np.inf))))
-    positions = np.tile(np.arange(1, len(highs) + 1), (len(levels), 1))
-    for power in reversed(range(len(peaks))):
-        positions += (peaks[power][positions] < levels) * 2**power
-    return positions
-
-
 def _partner_lags(samples: DataFrame, targets_m: Sequence[int]) -> DataFrame:
-    """For each block of a recording that has several: how far back the blocks lie whose partner it is."""
-    outline = F.col("outline")
-    gaps = _shortest_spans(outline["block"], outline["low"], outline["high"], targets_m)["span"]
-    return (
+    """For each block of a recording that has several: how far back the blocks lie whose search it joins."""
+    extremes = [
+        F.struct(value_of("reached").alias("reached"), place_of("time_offset", "reached").alias("time_offset"))
+        for value_of, place_of in ((F.min, F.min_by), (F.max, F.max_by))
+    ]
+    blocks = materialize(
         samples.groupBy(*BLOCK_KEYS)
-        .agg(F.min("reached").alias("low"), F.max("reached").alias("high"))
+        .agg(F.array(*extremes).alias("extremes"))
+        .withColumn("has_others", F.count("*").over(Window.partitionBy("activity_id")) > 1)
+        .where("has_others")
+    )
+    outline = blocks.select("activity_id", F.lit(0).alias("search"), F.inline("extremes"))
+    whole_blocks = F.shiftright("span", BLOCK_BITS)
+    lags = (
+        _shortest_spans(outline, targets_m)
+        .withColumn("lag", F.explode(F.array(F.lit(0), whole_blocks, whole_blocks + 1)))
         .groupBy("activity_id")
-        .agg(_in_order("block", "low", "high").alias("outline"))
-        .where(F.size(outline) > 1)
-        .withColumn("gaps", gaps)
-        .withColumn("lags", F.array_union("gaps", F.transform("gaps", lambda gap: gap + 1)))
-        .select("activity_id", "lags", F.explode(outline["block"]).alias("block"))
+        .agg(F.collect_set("lag").alias("lags"))
     )
+    return blocks.select(*BLOCK_KEYS).join(lags, "activity_id")
 
 
 def _search_blocks(samples: DataFrame, partners: DataFrame, targets_m: Sequence[int]) -> DataFrame:
     """The `best` span and start per activity and target, over the searches of each block with its partners."""
-    lags = F.array_append(F.coalesce("lags", F.array()), F.lit(0).cast("long"))
-    reached = F.col("samples.reached")
-    return (
+    searched = (
         samples.join(partners, BLOCK_KEYS, "left")
-        .withColumn("lag", F.explode(lags))
-        .groupBy("activity_id", F.col("block") - F.col("lag"))
-        .agg(_in_order("time_offset", "reached").alias("samples"))
-        .select("activity_id", F.inline(_shortest_spans(F.col("samples.time_offset"), reached, reached, targets_m)))
-        .groupBy("activity_id", "target_m")
-        .agg(F.min(F.struct("span", "start")).alias("best"))
+        .withColumn("lag", F.explode_outer("lags"))
+        .withColumn("search", F.col("block") - F.zeroifnull("lag"))
     )
+    spans = _shortest_spans(searched, targets_m)
+    return spans.groupBy("activity_id", "target_m").agg(F.min(F.struct("span", "start")).alias("best"))
 
 
-def _in_order(*columns: str) -> Column:
-    """An aggregate for the two bounded groups here: an activity's blocks, and the samples of a few blocks."""
-    return F.sort_array(F.collect_list(F.struct(*columns)))
+def _shortest_spans(samples: DataFrame, targets_m: Sequence[int]) -> DataFrame:
+    """Per activity, `search` and target that is met: the shortest `span` of seconds, and its earliest `start`.
 
-
-def _shortest_spans(times: Column, lows: Column, highs: Column, targets_m: Sequence[int]) -> Column:
-    """Per target that is met: the shortest span of `times` from a low to a high that much greater."""
+    A search is bounded: it holds either two samples per block of one activity, or all samples of a few blocks.
+    """
     targets_dm = np.array(targets_m)[:, None] * 10
-    found_type = pa.list_(pa.struct({"target_m": pa.int32(), "span": pa.int64(), "start": pa.int32()}))
 
-    def search(times: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> list[tuple]:
-        if len(times) < 2:
-            return []
-        spans = np.append(times, np.inf)[first_reaching(highs, lows + targets_dm)] - times
+    @portable
+    def search(group: pa.Table) -> pa.Table:
+        activity_id = group["activity_id"][0].as_py()
+        in_time = np.argsort(group["time_offset"].to_numpy(), kind="stable")
+        times, reached = (group[name].to_numpy()[in_time] for name in ("time_offset", "reached"))
+        spans = np.append(times, np.inf)[_first_reaching(reached, reached + targets_dm)] - times
         best = zip(targets_m, spans.min(axis=1), times[spans.argmin(axis=1)], strict=True)
-        return [(target, int(span), int(start)) for target, span, start in best if span < np.inf]
+        met = [(activity_id, target, int(span), int(start)) for target, span, start in best if span < np.inf]
+        return pa.Table.from_struct_array(pa.array(met, _SPAN))
+
+    searches = samples.select("activity_id", "search", "time_offset", "reached").groupBy("activity_id", "search")
+    return searches.applyInArrow(search, "activity_id long, target_m int, span long, start int")
 
-    @F.arrow_udf("array<struct<target_m: int, span: bigint, start: int>>")
-    @portable
-    def search_rows(times: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
-        rows = zip(times, lows, highs, strict=True)
-        return pa.array([search(*(cell.values.to_numpy() for cell in row)) for row in rows], found_type)
 
-    return search_rows(times, lows, highs)
+def _first_reaching(reached: np.ndarray, goals: np.ndarray) -> np.ndarray:
+    """For each sample's goal in each row of `goals`: the next sample that reaches it, or the number of samples.
+
+    Where distance falls back, all samples advance together in jumps of halving length, over stretches whose peak
+    falls short of their goal.
+    """
+    if (reached[:-1] <= reached[1:]).all():
+        return np.searchsorted(reached, goals)
+    peaks = [np.append(reached, np.inf)]
+    while (length := 2 ** (len(peaks) - 1)) * 2 <= len(reached):
+        peaks.append(np.maximum(peaks[-1], np.append(peaks[-1][length:], np.full(length, np.inf))))
+    positions = np.tile(np.arange(1, len(reached) + 1), (len(goals), 1))
+    for power in reversed(range(len(peaks))):
+        positions += (peaks[power][positions] < goals) * 2**power
+    return positions
