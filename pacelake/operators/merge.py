@@ -27,6 +27,11 @@ def to_patches(
     return changes.groupBy(*keys).agg(*cells)
 
 
+def without_versions(patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Patches at a fraction of their size, for `patch_rows`, which needs only the values."""
+    return patches.withColumns({name: F.col(name).dropFields("version") for name in patches.drop(*keys).columns})
+
+
 def patch_rows(stored: DataFrame, patches: DataFrame, keys: list[str]) -> DataFrame:
     """Insert or update by key. A column that no patch sets keeps its value, or is null in a new row."""
     joined, columns = _join_patches(stored, patches, keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pacelake.models.catalog import table_of
 from pacelake.operators.groups import with_group_values
-from pacelake.operators.merge import patch_rows, to_patches
+from pacelake.operators.merge import patch_rows, to_patches, without_versions
 from pacelake.schemas import ACTIVITY_FIELDS, BRONZE_KEYS, GEAR_FIELDS, LAP_MEASURES, TABLES, ddl
 from pacelake.sources.activity_feed import API_SOURCE, SPLITS_KEY, explode_laps
 from pacelake.sources.deliveries import DELIVERY_ORDER
@@ -37,7 +37,8 @@ def read_table(warehouse: Warehouse, name: str) -> DataFrame:
 
 def apply_patches(warehouse: Warehouse, name: str, patches: DataFrame) -> None:
     """Insert or update the rows of a bronze table, changing only the columns that the patches set."""
-    warehouse.merge(table_of(name), patches, BRONZE_KEYS[name], patch_rows)
+    keys = BRONZE_KEYS[name]
+    warehouse.merge(table_of(name), without_versions(patches, keys), keys, patch_rows)
 
 
 def activity_patches(activities: DataFrame) -> DataFrame:

@@ -72,6 +72,7 @@ def test_a_burst_of_copies_and_a_long_chain_are_one_group_each(folder):
 
 def test_places_join_diagonally_but_not_through_quiet_cells_or_the_date_line(folder):
     busy = ["[-0.0005, -0.0005]", "[0.0005,0.0005]", "[0.0025, 0.0025]", "[10, 180]", "[10, -180]", "[10.001, -180]"]
+    # Damaged positions, made up for this test.
     unusable = ["[]", "[1, 2, 3]", "[91, 0]", '["1", "2"]', "[1, null]", "[1, 2", None]
     starts = (busy + unusable) * 3 + ["[0.0015, 0.0015]"] * 2
     folder.add("raw_activities", *(run(n, athlete_id=n % 2, start_latlng=text) for n, text in enumerate(starts)))

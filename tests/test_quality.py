@@ -39,6 +39,7 @@ def test_a_suite_that_cannot_run_fails_without_stopping_the_others(folder, tmp_p
     def suite(table, kind, column):
         return json.dumps({"table": table, "expectations": [{"kind": kind, "column": column}]})
 
+    # Broken definitions, made up for this test.
     definitions = {
         "cut_off": "{",
         "no_column": suite("raw_gear", "not_null", "colour"),
