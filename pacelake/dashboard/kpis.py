@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pacelake.dashboard.selection import Selection
 from pacelake.functions.labels import first_label
-from pacelake.functions.measures import denoise, hours, total
+from pacelake.functions.measures import denoise, hours, steady_total, total
 from pacelake.functions.text import fixed_text, grouped_text, half_up, pace_text
 from pacelake.operators.series import per_period
 
@@ -73,9 +73,9 @@ def _figures(counts: Column) -> dict[str, Column]:
         return F.when(counts, F.col(column))
 
     return {
-        "distance": total(counted("distance_km")),
+        "distance": steady_total(counted("distance_km")),
         "runs": F.count_if(counts).cast("double"),
         "pace": F.avg(counted("avg_pace_min_per_km")),
         "duration": hours(total(counted("moving_time"))),
-        "elevation": total(counted("elevation_m")),
+        "elevation": steady_total(counted("elevation_m")),
     }

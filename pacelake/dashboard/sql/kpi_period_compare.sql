@@ -6,7 +6,7 @@ WITH sides AS (
 ), figures AS (
     SELECT athletes.athlete_id, preset, side, count(activity_id)::DOUBLE AS runs,
            coalesce(sum(distance_km), 0) AS distance, coalesce(sum(moving_time / 3600), 0) AS duration,
-           coalesce(sum(elevation_m), 0) AS elevation, avg(avg_pace_min_per_km) AS pace
+           coalesce(sum(elevation_m::DECIMAL(38, 9))::DOUBLE, 0) AS elevation, avg(avg_pace_min_per_km) AS pace
     FROM (SELECT DISTINCT athlete_id FROM run_facts) AS athletes
     JOIN sides ON true
     LEFT JOIN run_facts AS run

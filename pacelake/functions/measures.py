@@ -57,3 +57,11 @@ def is_reading(value: Column) -> Column:
 def total(value: Column | str) -> Column:
     """An aggregate: the sum, which is 0 rather than null where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def steady_total(value: Column) -> Column:
+    """Like `total`, but without the drift that could tip the rounding of a displayed sum over very many rows.
+
+    Counted in millionths, measured values are whole numbers, and doubles add those exactly in any order.
+    """
+    return total(value * 1e6) / 1e6

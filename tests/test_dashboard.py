@@ -25,6 +25,15 @@ def test_cards_compare_with_the_period_before(folder):
     assert values(cards.where("athlete_id = 2"), "value_text") == ["0", "0 m", "0.0 hrs", "0.0 km", "0:00"]
 
 
+def test_a_tie_in_a_huge_total_rounds_up_whatever_the_order_of_addition(folder):
+    climbs = [700.1, 700.2, 700.3, 700.4]
+    for club, climb in enumerate(climbs):
+        runs = [run(club * 100_000 + n, athlete_id=club, total_elevation_gain=climb) for n in range(1, 20_001)]
+        folder.add("raw_activities", *runs, run(club * 100_000, athlete_id=club, total_elevation_gain=0.5))
+    cards = folder.query("kpi_cards").where("preset = '30 days' AND metric = 'elevation'")
+    assert values(cards, "value_text") == ["14,002,001 m", "14,004,001 m", "14,006,001 m", "14,008,001 m"]
+
+
 def test_an_empty_choice_means_all(folder):
     folder.add("raw_activities", run(1, name="Tempo"), run(2, sport_type="TrailRun"), run(3, "2027-04-01"))
     models = folder.models()
