@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import calendar_parts, utc_day
-from pacelake.functions.measures import minutes, total
+from pacelake.functions.measures import minutes, steady_total, total
 from pacelake.operators.series import date_spine, day_within, fill_days
 from pacelake.periods import Period
 
@@ -43,7 +43,7 @@ def dim_date(spark: SparkSession, calendar: Period) -> DataFrame:
 
 def dim_gear(raw_gear: DataFrame, stg_activities: DataFrame) -> DataFrame:
     """All gear with the kilometres of the valid runs done in it. The service's own counter is ignored."""
-    mileage = stg_activities.groupBy("gear_id").agg(F.sum("distance_km").alias("run_km"))
+    mileage = stg_activities.groupBy("gear_id").agg(steady_total(F.col("distance_km")).alias("run_km"))
     return raw_gear.join(mileage, "gear_id", "left").select(
         "gear_id",
         "athlete_id",
