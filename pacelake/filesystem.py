@@ -6,39 +6,52 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's objects for the file system of a path, and for the path itself."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark's file readers report it."""
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     return system.makeQualified(hadoop_path).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, hadoop_path = resolve(spark, path)
+    return system.exists(hadoop_path)
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is missing, and return its absolute path."""
+    system, hadoop_path = resolve(spark, path)
+    system.mkdirs(hadoop_path)
+    return qualified(spark, path)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
-    system, hadoop_path = _resolve(spark, pattern)
+    system, hadoop_path = resolve(spark, pattern)
     matches = system.globStatus(hadoop_path)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     return system.getContentSummary(hadoop_path).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     with closing(system.open(hadoop_path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a file that readers see whole or not at all. Returns False if the path is taken."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())

@@ -10,6 +10,9 @@ from pacelake.session import materialize
 
 # The number of tasks over which the rows of one group can be spread in a join.
 SALTS = 1024
+# A salted join spreads this many of the largest keys, so no other key holds more than one such share of the rows.
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 64
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
@@ -33,6 +36,26 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def join_salted(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size: str, spread: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to one row per key, whose column `size` tells how many rows have that key. `per_key` is read twice.
+
+    The rows of the largest keys are dealt out by `spread`, and only those keys' partners are copied. What is
+    broadcast is two numbers for each of at most `HOT_KEYS` keys.
+    """
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    crowded = per_key.where(F.col(size) > ROWS_PER_SALT).select(key_hash, size)
+    hot = crowded.orderBy(F.desc(size), "_key_hash").limit(HOT_KEYS).groupBy("_key_hash")
+    salts = F.broadcast(hot.agg(F.least(F.ceil(F.max(size) / ROWS_PER_SALT), F.lit(most_salts)).alias("_salts")))
+    left, right = (side.select("*", key_hash).join(salts, "_key_hash", "left") for side in (rows, per_key))
+    count = F.coalesce("_salts", F.lit(1))
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(spread), count)).drop("_key_hash", "_salts")
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))).drop("_key_hash", "_salts")
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], spread: Column, **aggregates: Column) -> DataFrame:
     """Attach aggregates of its group to each row, as an unordered window would. Keys must not be null.
 

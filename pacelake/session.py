@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pacelake import filesystem
 from pacelake.schemas import as_struct
 
 T = TypeVar("T")
@@ -74,6 +75,33 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the actions inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new path in the shared folder, which is removed with all that was written to it when the block ends."""
+    folder = work_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        system, path = filesystem.resolve(spark, folder)
+        system.delete(path, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached for the actions inside the block. Lost blocks are recomputed from lineage."""
