@@ -39,8 +39,8 @@ class ArcReader:
     """Iterates over the records of an uncompressed stream, and tells afterwards what it couldn't read.
 
     Lines that are no header where one is due are skipped and counted, so one wrong length spoils no more than the
-    records it overlaps. A record that the stream ends in is given as far as it goes. Concatenated files may differ in
-    version.
+    records it overlaps. A record that the stream ends in is given as far as it goes, unless its compression is broken.
+    Concatenated files may differ in version.
     """
 
     stream: BinaryIO

@@ -7,7 +7,6 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from io import BufferedReader
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +53,7 @@ def compressed_record(fields: Mapping[str, str | None], block: bytes, level: int
 def open_archive(uri: str) -> Iterator[BinaryIO]:
     """The uncompressed bytes of a plain or gzipped file."""
     with open_file(uri) as file:
-        yield BufferedReader(gzip.GzipFile(fileobj=file, mode="rb")) if file.peek(2)[:2] == b"\x1f\x8b" else file
+        yield gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2)[:2] == b"\x1f\x8b" else file
 
 
 def read_up_to(stream: BinaryIO, length: int) -> bytes:
