@@ -67,7 +67,10 @@ class Matching:
 
         breaks = prefix_sums(np.array([len(line) for line in lines]))
         paragraphs = np.stack([breaks[:-1], breaks[1:]], axis=1)[np.diff(breaks) >= self.min_words]
-        spans = np.concatenate([paragraphs, self._anchors(sums[:, 0])[:, None] + [0, self.min_words]])
+        is_anchor = self._mark_anchors(sums[:, 0])
+        # A window that is a whole paragraph would otherwise count as a repeat of itself.
+        is_anchor[breaks[:-1][np.diff(breaks) == self.min_words]] = False
+        spans = np.concatenate([paragraphs, np.flatnonzero(is_anchor)[:, None] + [0, self.min_words]])
         contents = sums[spans[:, 1] - overhang] - sums[spans[:, 0]]
         return np.hstack([spans, contents.view(np.int64)]), self._band_keys(shingles, paragraphs - [0, overhang])
 
@@ -80,15 +83,15 @@ class Matching:
         shared = len(ours & theirs)
         return shared / (len(ours) + len(theirs) - shared) >= self.threshold
 
-    def _anchors(self, sums: np.ndarray) -> np.ndarray:
-        """Where anchors start. The first and last window are added, so that a copy is covered to its ends."""
+    def _mark_anchors(self, sums: np.ndarray) -> np.ndarray:
+        """Which windows are anchors. The first and the last are added, so that a copy is covered to its ends."""
         shingles = self.min_words - self.shingle_words + 1
         windows = sums[shingles:] - sums[:-shingles]
         stretches = sliding_window_view(windows, min(self.run_words - self.min_words + 1, len(windows)))
         minima = np.sort(stretches.min(axis=1))
         is_anchor = minima[minima.searchsorted(windows) % len(minima)] == windows
         is_anchor[[0, -1]] = True
-        return np.flatnonzero(is_anchor)
+        return is_anchor
 
     def _band_keys(self, shingles: np.ndarray, spans: np.ndarray) -> np.ndarray:
         bands, rows = self.banding
