@@ -1,35 +1,39 @@
 """Byte-pair merging in O(n log n), with a heap of adjacent pairs over a doubly linked list of symbols."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 
-# What is left in the place of a symbol that has been merged into its left neighbour. No pair has it.
+# What is left in the place of a symbol that has been merged into its left neighbour.
 MERGED = -1
 
 
-def merge_pairs(symbols: list[int], ranks: Sequence[Mapping[int, int]], products: Sequence[int]) -> int:
+def merge_pairs(symbols: list[int], ranks: Sequence[dict[int, int]], products: Sequence[int]) -> int:
     """Merge the lowest-ranked adjacent pair, the leftmost of equals, until none is left, and count the merges.
 
     `ranks[left][right]` is the rank of a pair that can merge, and `products[rank]` the symbol that it becomes.
     `symbols` is changed in place.
     """
     end = len(symbols)
-    heap = [(rank, at) for at in range(end - 1) if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None]
+    # The rank of the pair that starts at each place now. Entries of the heap that differ from it are out of date.
+    current = [*map(dict.get, map(ranks.__getitem__, symbols), symbols[1:]), None]
+    heap = [rank * end + at for at, rank in enumerate(current) if rank is not None]
     heapify(heap)
     before, after, merges = list(range(-1, end)), list(range(1, end + 1)), 0
     while heap:
-        rank, at = heappop(heap)
-        right = after[at]
-        # Pairs stay in the heap when one of their symbols merges otherwise.
-        if symbols[at] == MERGED or right == end or ranks[symbols[at]].get(symbols[right]) != rank:
+        rank, at = divmod(heappop(heap), end)
+        if current[at] != rank:
             continue
         merges += 1
+        left, right = before[at], after[at]
         symbols[at] = product = products[rank]
-        symbols[right] = MERGED
-        left, right = before[at], after[right]
-        after[at], before[right] = right, at
-        if left >= 0 and (rank := ranks[symbols[left]].get(product)) is not None:
-            heappush(heap, (rank, left))
-        if right < end and (rank := ranks[product].get(symbols[right])) is not None:
-            heappush(heap, (rank, at))
+        symbols[right], current[right] = MERGED, None
+        after[at] = right = after[right]
+        before[right] = at
+        current[at] = rank = ranks[product].get(symbols[right]) if right < end else None
+        if rank is not None:
+            heappush(heap, rank * end + at)
+        if left >= 0:
+            current[left] = rank = ranks[symbols[left]].get(product)
+            if rank is not None:
+                heappush(heap, rank * end + left)
     return merges

@@ -9,7 +9,7 @@ from functools import cached_property
 
 import numpy as np
 
-MAX_LANES = 512
+MAX_LANES = 2048
 # A lane costs 8 bytes, so a short block gets only one for this many symbols.
 _SYMBOLS_PER_LANE = 256
 # Between symbols a state lies from here to below 2**64, so at most one word moves per symbol.
@@ -46,16 +46,15 @@ class FrequencyTable:
         """A block that decodes on its own: a checkpoint with the state of every lane, then the words."""
         lanes = _lanes_for(len(symbols))
         states, words = np.full(lanes, _LOWEST_STATE, np.uint64), []
-        frequencies, starts = self.frequencies[symbols], self.starts[symbols]
         # The coder is a stack, so encoding backwards lets decoding run forwards.
         for first in reversed(range(0, len(symbols), lanes)):
-            frequency = frequencies[first : first + lanes]
-            state = states[: len(frequency)]
+            symbol = symbols[first : first + lanes].astype(np.intp)
+            state, frequency = states[: len(symbol)], self.frequencies.take(symbol)
             full = np.flatnonzero(state >> (64 - self.precision) >= frequency)
             words.append(state[full].astype("<u4"))
             state[full] >>= 32
             quotient, remainder = np.divmod(state, frequency)
-            state[:] = (quotient << self.precision) + remainder + starts[first : first + lanes]
+            state[:] = (quotient << self.precision) + remainder + self.starts.take(symbol)
         return b"".join([states.astype("<u8"), *reversed(words)])
 
     def decode(self, block: bytes, length: int) -> np.ndarray:

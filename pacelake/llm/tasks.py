@@ -1,29 +1,45 @@
 """Ways of running Python over a table, a few megabytes at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pacelake.schemas import as_struct
+from pacelake.session import T
 
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_FIELD = 64
 
 
+def once_per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """Broadcast a function with all that it refers to. A worker process calls it once, for all its tasks of a job."""
+    shared = spark.sparkContext.broadcast({"make": cloudpickle.dumps(make)})
+
+    def get() -> T:
+        # Each process has its own copy of the value, and drops it when it turns to another job.
+        if "made" not in shared.value:
+            shared.value["made"] = pickle.loads(shared.value["make"])()
+        return shared.value["made"]
+
+    return get
+
+
 def with_computed(
     rows: DataFrame, name: str, kind: str, start: Callable[[], Callable[..., pa.Array]], *inputs: Column
 ) -> DataFrame:
-    """Add or replace a column. Each task calls `start` once, and what that returns on every batch of the inputs."""
+    """Add or replace a column. `start` is called `once_per_worker`, and what it returns on each batch of inputs."""
+    started = once_per_worker(rows.sparkSession, start)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = start()
         for batch in batches:
-            yield function(*batch.flatten())
+            yield started()(*batch.flatten())
 
     packed = F.struct(*(column.alias(f"input{number}") for number, column in enumerate(inputs)))
     return _in_small_batches(rows).withColumn(name, F.arrow_udf(compute, kind)(packed))

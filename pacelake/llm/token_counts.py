@@ -5,7 +5,6 @@ A pre-token starts as one symbol per byte and every merge removes one, so its co
 
 import json
 from collections.abc import Callable
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -17,30 +16,20 @@ from pacelake.llm.documents import whole_text
 from pacelake.llm.hashing import prefix_sums
 from pacelake.llm.merging import merge_pairs
 from pacelake.llm.tasks import with_computed
+from pacelake.llm.tokenizer_files import byte_characters, is_plain_byte_level, merges_of
 from pacelake.llm.words import SPLIT_PATTERN, WordMapper
 
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 
 
-def splits_by_pattern(tokenizer: dict) -> bool:
-    """Whether the content of a `tokenizer.json` cuts unchanged text at its added tokens and then by `SPLIT_PATTERN`."""
-    splitter = tokenizer.get("pre_tokenizer") or {}
-    flags = (token[flag] for token in tokenizer["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
-    uses_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return uses_pattern and not (splitter["add_prefix_space"] or tokenizer.get("normalizer") or any(flags))
-
-
 class TokenCounter:
     """The ranked merges and the added tokens of a `tokenizer.json`."""
 
     def __init__(self, tokenizer: dict):
-        model = tokenizer["model"]
-        options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-        if model["type"] != "BPE" or any(map(model.get, options)) or not splits_by_pattern(tokenizer):
+        if not is_plain_byte_level(tokenizer):
             raise ValueError("Only plain byte-level BPE tokenizers can be counted")
-        symbols = model["vocab"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._byte_symbols = [symbols[character] for character in _byte_characters()]
+        symbols, merges = tokenizer["model"]["vocab"], merges_of(tokenizer)
+        self._byte_symbols = [symbols[character] for character in byte_characters()]
         self._products = [symbols[left + right] for left, right in merges]
         self._ranks = [{} for _ in range(max(symbols.values()) + 1)]
         for rank, (left, right) in enumerate(merges):
@@ -78,9 +67,3 @@ def with_token_counts(docs: DataFrame, counter: TokenCounter) -> DataFrame:
 
 def _sums(lists: pa.ListArray) -> pa.Array:
     return pa.array(np.diff(prefix_sums(lists.values.to_numpy())[lists.offsets.to_numpy()]))
-
-
-def _byte_characters() -> list[str]:
-    """How such files spell each byte: visible Latin-1 characters as themselves, the others in turn from U+0100."""
-    spare = count(256)
-    return [chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spare)) for byte in range(256)]

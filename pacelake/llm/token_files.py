@@ -5,11 +5,9 @@ Texts are shuffled once, into ranges of ids. Each task tokenizes its range and w
 alone, so they never see a stopped job's files, and such a job is simply run again.
 """
 
-import json
-import os
 import zlib
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -17,26 +15,23 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pacelake import filesystem
 from pacelake.llm.documents import identity, whole_text
 from pacelake.llm.files import create_file, open_file
 from pacelake.llm.steps import saved
-from pacelake.llm.tasks import BATCH_BYTES, in_chunks, map_batches, with_computed
-from pacelake.llm.token_counts import splits_by_pattern
+from pacelake.llm.tasks import BATCH_BYTES, in_chunks, map_batches, once_per_worker, with_computed
 from pacelake.llm.token_shards import ShardReader, write_shard
-from pacelake.llm.words import WordMapper, joined_ids
+from pacelake.llm.tokenizer_files import batch_encoder
 from pacelake.operators.groups import with_running_total
 
 SHARD_TOKENS = 1 << 24
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 20
 READ_TOKENS = 1 << 23
 MANIFEST_SCHEMA = "file string, start long, n_tokens long, n_documents long, n_bytes long"
 
 # A document in a task's buffer takes as much memory as this many tokens, beside its own.
 _TOKENS_PER_DOCUMENT = 64
-_WORDS_AT_ONCE = 2048
 
 
 def write_tokens(
@@ -56,13 +51,13 @@ def write_tokens(
     spark = docs.sparkSession
     if filesystem.last_match(spark, f"{folder}/manifest/*.parquet"):
         raise FileExistsError(f"{folder} already holds token files")
-    folder, definition = filesystem.make_folder(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
+    folder = filesystem.make_folder(spark, folder)
+    encoder = once_per_worker(spark, partial(batch_encoder, Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
-        ids_of, end = None, np.array([end_id], np.int32)
+        end = np.array([end_id], np.int32)
         for batch in batches:
-            ids_of = ids_of or _tokenizer(definition)
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), ids_of(batch["text"]), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder()(batch["text"]), strict=True):
                 yield doc_id, np.concatenate([ids.values.to_numpy(), end])
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -125,26 +120,3 @@ def with_checksums(documents: DataFrame) -> DataFrame:
         return pa.array((zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists), pa.int64())
 
     return with_computed(documents, "ids_crc32", "long", lambda: checksums_of, F.col("token_ids"))
-
-
-def _tokenizer(definition: str) -> Callable[[pa.BinaryArray], pa.ListArray]:
-    """Texts to ids by the tokenizers library, which sees each distinct word only once where that gives the same ids."""
-    # Spark already runs a task on every core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_texts(texts: pa.BinaryArray) -> pa.ListArray:
-        ids = (tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts.to_pylist())
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def pack(words: list[bytes]) -> Iterator[bytes]:
-        for some in in_chunks(map(bytes.decode, words), lambda _: 1, _WORDS_AT_ONCE):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
-
-    if not splits_by_pattern(settings):
-        return encode_texts
-    mapper = WordMapper(pack, pa.binary(), [token["content"] for token in settings["added_tokens"]])
-    return lambda texts: joined_ids(mapper(texts))

@@ -7,7 +7,6 @@ the slot of some insult. The L1 term leaves nearly all weights at exactly zero,
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -131,18 +130,15 @@ def train(
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add or replace `score`, from 0 to 1, which depends on the whole text alone.
+    """Add or replace `score`, between 0 and 1, from the whole text alone. The weights are broadcast.
 
     A null or empty text gets the score of the intercept. Every row is scored on its own, whatever its other columns.
     """
-    features, shared = model.features, docs.sparkSession.sparkContext.broadcast((model.hashes, model.weights))
 
-    def scores_of(model: ToxicityModel, texts: pa.Array) -> pa.Array:
+    def scores_of(texts: pa.Array) -> pa.Array:
         return pa.array(map(model.score, texts.to_pylist()), pa.float64())
 
-    return with_computed(
-        docs, "score", "double", lambda: partial(scores_of, ToxicityModel(features, *shared.value)), whole_text()
-    )
+    return with_computed(docs, "score", "double", lambda: scores_of, whole_text())
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

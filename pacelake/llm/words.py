@@ -10,15 +10,13 @@ import pyarrow.compute as pc
 # How byte-level BPE vocabularies split a text into pre-tokens, inside which alone bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers this many words of up to this many bytes, which takes about 100 MB.
-_REMEMBERED_WORDS = 600_000
+# A worker remembers this many words of up to this many bytes, which takes about 110 MB.
+_REMEMBERED_WORDS = 690_000
 _REMEMBERED_WORD_BYTES = 32
 
-_BYTES = np.arange(256)
-_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
-_IS_OTHER_ASCII = (_BYTES < 128) & ~_IS_LETTER
-# The last four are the bytes with which white space beyond ASCII begins in UTF-8.
-_BEGINS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+# Translation tables from each byte to 0 or 1. White space beyond ASCII begins with one of the last four in UTF-8.
+_IS_LETTER = bytes(byte in string.ascii_letters.encode() for byte in range(256))
+_BEGINS_NO_SPACE = bytes(byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
 
 
 def cut_words(texts: pa.BinaryArray, specials: Sequence[str] = ()) -> pa.ListArray:
@@ -29,10 +27,11 @@ def cut_words(texts: pa.BinaryArray, specials: Sequence[str] = ()) -> pa.ListArr
     """
     lengths = pc.binary_length(texts).to_numpy()
     ends = lengths.cumsum()
-    data = np.frombuffer(b"".join(texts.to_numpy(zero_copy_only=False)), np.uint8)
+    joined = b"".join(texts.to_numpy(zero_copy_only=False))
+    data, is_letter = np.frombuffer(joined, np.uint8), np.frombuffer(joined.translate(_IS_LETTER), bool)
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-1] = _IS_LETTER[data[:-1]] & _IS_OTHER_ASCII[data[1:]]
-    is_start[:-2] |= (data[:-1] == ord(" ")) & _BEGINS_NO_SPACE[data[1:]]
+    is_start[1:-1] = (is_letter[:-1] > is_letter[1:]) & (data[1:] < 128)
+    is_start[:-2] |= (data[:-1] == ord(" ")) & np.frombuffer(joined.translate(_BEGINS_NO_SPACE), bool)[1:]
     for special in specials:
         for text in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
             is_start[ends[text] - lengths[text] : ends[text]] = False
@@ -53,16 +52,15 @@ class WordMapper:
         """For each text, the results for its words in order."""
         words = cut_words(texts, self._specials)
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        results = list(map(self._known.get, distinct))
-        places = [place for place, result in enumerate(results) if result is None]
-        unknown = distinct[places].tolist()
-        for place, word, result in zip(places, unknown, self._function(unknown), strict=True):
-            results[place] = result
-            # Frequent words come early, so a full memory is simply left as it is.
-            if len(self._known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
-                self._known[word] = result
-        return pa.ListArray.from_arrays(words.offsets, pa.array(results, self._kind).take(coded.indices))
+        results = pa.array(map(self._known.get, coded.dictionary.to_numpy(zero_copy_only=False)), self._kind)
+        unknown = coded.dictionary.filter(results.is_null()).to_numpy(zero_copy_only=False).tolist()
+        found = list(self._function(unknown))
+        results = pc.replace_with_mask(results, results.is_null(), pa.array(found, self._kind))
+        # Frequent words come early, so it is the latest that make room.
+        for _ in range(min(len(self._known) + len(found) - _REMEMBERED_WORDS, len(self._known))):
+            self._known.popitem()
+        self._known.update(pair for pair in zip(unknown, found, strict=True) if len(pair[0]) <= _REMEMBERED_WORD_BYTES)
+        return pa.ListArray.from_arrays(words.offsets, results.take(coded.indices))
 
 
 def joined_ids(packed: pa.ListArray) -> pa.ListArray:
