@@ -44,8 +44,8 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back where each starts, its length and its checksum."""
     folder = work_folder(spark, "tokens")
     token_files.write_tokens(read_table(spark, data_dir, "documents"), folder, _vocabulary_path(TOKENIZER_FILE), END_ID)
-    stored = token_files.with_checksums(token_files.read_tokens(spark, folder))
-    return stored.select("doc_id", "start", _token_count(), "ids_crc32")
+    stored = token_files.read_tokens(spark, folder, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def encode_and_verify(docs: DataFrame) -> DataFrame:
     vocabulary = bpe.Vocabulary.from_file(_vocabulary_path(RANKS_FILE))
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
-        _token_count(),
+        F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
@@ -105,9 +105,5 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def _token_count() -> Column:
-    return F.size("token_ids").cast("long").alias("n_tokens")
-
-
 def _vocabulary_path(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)

@@ -5,7 +5,6 @@ Texts are shuffled once, into ranges of ids. Each task tokenizes its range and w
 alone, so they never see a stopped job's files, and such a job is simply run again.
 """
 
-import zlib
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -20,7 +19,7 @@ from pacelake import filesystem
 from pacelake.llm.documents import identity, whole_text
 from pacelake.llm.files import create_file, open_file
 from pacelake.llm.steps import saved
-from pacelake.llm.tasks import BATCH_BYTES, in_chunks, map_batches, once_per_worker, with_computed
+from pacelake.llm.tasks import BATCH_BYTES, in_chunks, map_batches, once_per_worker
 from pacelake.llm.token_shards import ShardReader, write_shard
 from pacelake.llm.tokenizer_files import batch_encoder
 from pacelake.operators.groups import with_running_total
@@ -87,10 +86,16 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_tokens(
-    spark: SparkSession, folder: str, start: int = 0, stop: int | None = None, task_tokens: int = READ_TOKENS
+    spark: SparkSession,
+    folder: str,
+    start: int = 0,
+    stop: int | None = None,
+    packed: bool = False,
+    task_tokens: int = READ_TOKENS,
 ) -> DataFrame:
     """`doc_id`, `start` and `token_ids` of the documents that begin from token `start` to before `stop` of the stream.
 
+    The ids are a list, or if `packed`, the bytes of little-endian unsigned 32-bit integers, as data loaders take them.
     Each task decodes and verifies about `task_tokens` ids, from the checkpoint of its first block on.
     """
     folder = filesystem.qualified(spark, folder)
@@ -103,20 +108,13 @@ def read_tokens(
         for piece in (piece for batch in batches for piece in batch.to_pylist()):
             with open_file(f"{folder}/{piece['file']}") as file:
                 found = ShardReader(file).documents(piece["first"], min(piece["first"] + task_tokens, piece["end"]))
-                yield from ((doc_id, piece["start"] + offset, ids.view(np.int32)) for doc_id, offset, ids in found)
+                for doc_id, offset, ids in found:
+                    yield doc_id, piece["start"] + offset, ids.tobytes() if packed else ids.view(np.int32)
 
     def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for documents in in_chunks(documents_of(batches), lambda document: document[2].nbytes, BATCH_BYTES):
+        for documents in in_chunks(documents_of(batches), lambda document: len(document[2]), BATCH_BYTES):
             yield dict(zip(("doc_id", "start", "token_ids"), zip(*documents, strict=True), strict=True))
 
     spread = pieces.repartition(max(pieces.count(), 1))
-    return map_batches(spread, read_pieces, "doc_id long, start long, token_ids array<int>")
-
-
-def with_checksums(documents: DataFrame) -> DataFrame:
-    """Add `ids_crc32`: the CRC-32 of `token_ids` as little-endian 32-bit integers, to compare copies of a corpus."""
-
-    def checksums_of(lists: pa.ListArray) -> pa.Array:
-        return pa.array((zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists), pa.int64())
-
-    return with_computed(documents, "ids_crc32", "long", lambda: checksums_of, F.col("token_ids"))
+    kind = "binary" if packed else "array<int>"
+    return map_batches(spread, read_pieces, f"doc_id long, start long, token_ids {kind}")
