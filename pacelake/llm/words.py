@@ -32,6 +32,8 @@ def cut_words(texts: pa.BinaryArray, specials: Sequence[str] = ()) -> pa.ListArr
     is_start = np.zeros(len(data) + 1, bool)
     is_start[1:-1] = (is_letter[:-1] > is_letter[1:]) & (data[1:] < 128)
     is_start[:-2] |= (data[:-1] == ord(" ")) & np.frombuffer(joined.translate(_BEGINS_NO_SPACE), bool)[1:]
+    # What follows the last byte of a text belongs to the next one, and says nothing about it.
+    is_start[ends - 1] = False
     for special in specials:
         for text in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
             is_start[ends[text] - lengths[text] : ends[text]] = False
