@@ -6,7 +6,7 @@ its bytes. Both directions work row by row, without a shuffle.
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -34,10 +34,10 @@ class Vocabulary:
         self._whole = PerfectTable(ranks)
         self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
         self._ids = range(max(ranks.values()) + 1)
-        self.tokens: list[bytes | None] = [None] * len(self._ids)
+        self._tokens: list[bytes | None] = [None] * len(self._ids)
         self._pair_ranks = [{} for _ in self._ids]
         for token, rank in ranks.items():
-            self.tokens[rank] = token
+            self._tokens[rank] = token
             for cut in range(1, len(token)):
                 if token[:cut] in ranks and token[cut:] in ranks:
                     self._pair_ranks[ranks[token[:cut]]][ranks[token[cut:]]] = rank
@@ -59,21 +59,34 @@ class Vocabulary:
                 ids += [symbol for symbol in symbols if symbol != MERGED]
         return ids
 
+    def encoder(self) -> Callable[[pa.BinaryArray], pa.ListArray]:
+        """A function from UTF-8 texts to their ids, which remembers the words that it has met."""
+
+        def pack(word: bytes) -> bytes:
+            return array("i", self.ids_of(word.decode())).tobytes()
+
+        mapper = WordMapper(partial(map, pack), pa.binary())
+        return lambda texts: joined_ids(mapper(texts))
+
+    def decoder(self) -> Callable[[pa.ListArray], pa.BinaryArray]:
+        """A function from lists of ids to their bytes."""
+        tokens = pa.array(self._tokens, pa.binary())
+
+        def bytes_of(lists: pa.ListArray) -> pa.BinaryArray:
+            ids = lists.values
+            known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+            pieces = pa.ListArray.from_arrays(lists.offsets, tokens.take(known))
+            return pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
+
+        return bytes_of
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add or replace `token_ids`, the ids of the whole `text`, in which special strings are ordinary text.
 
     Null and empty texts give no ids. Every row is encoded on its own, whatever its other columns.
     """
-
-    def pack(words: list[bytes]) -> list[bytes]:
-        return [array("i", vocabulary.ids_of(word.decode())).tobytes() for word in words]
-
-    def ids_of(mapper: WordMapper, texts: pa.Array) -> pa.Array:
-        return joined_ids(mapper(texts))
-
-    text = whole_text().cast("binary")
-    return with_computed(docs, "token_ids", "array<int>", lambda: partial(ids_of, WordMapper(pack, pa.binary())), text)
+    return with_computed(docs, "token_ids", "array<int>", vocabulary.encoder, whole_text().cast("binary"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -81,12 +94,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The result is null where the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    tokens = pa.array(vocabulary.tokens, pa.binary())
+    return with_computed(rows, "decoded", "binary", vocabulary.decoder, F.col("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python process per task instead of two."""
 
-    def bytes_of(lists: pa.ListArray) -> pa.Array:
-        ids = lists.values
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        pieces = pa.ListArray.from_arrays(lists.offsets, tokens.take(known))
-        return pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
+    def start() -> Callable[[pa.BinaryArray], pa.StructArray]:
+        ids_of, bytes_of = vocabulary.encoder(), vocabulary.decoder()
+        return lambda texts: pa.StructArray.from_arrays([ids := ids_of(texts), bytes_of(ids)], ["ids", "bytes"])
 
-    return with_computed(rows, "decoded", "binary", lambda: bytes_of, F.col("token_ids"))
+    both = with_computed(docs, "decoded", "struct<ids: array<int>, bytes: binary>", start, whole_text().cast("binary"))
+    return both.withColumns({"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.bytes")})

@@ -92,7 +92,7 @@ def train_toxicity(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
 def encode_and_verify(docs: DataFrame) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the `token_ids` themselves."""
     vocabulary = bpe.Vocabulary.from_file(_vocabulary_path(RANKS_FILE))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
