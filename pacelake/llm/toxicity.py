@@ -23,22 +23,41 @@ THRESHOLD = 0.7
 
 # The feature that every text has, whose weight is the intercept.
 _BIAS = 0
+_SHORT_TEXT_WORDS = 30
 _MODEL_SCHEMA = "features struct<ngrams: int, skips: int, stems: array<int>>, hashes array<long>, weights array<double>"
 
 
+@dataclass(frozen=True)
+class Sparse:
+    """The entries of a vector that aren't zero, by ascending feature hash."""
+
+    hashes: np.ndarray
+    values: np.ndarray
+
+    def among(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in other ascending hashes at which these occur, and their values."""
+        places = hashes.searchsorted(self.hashes)
+        inside = places.searchsorted(len(hashes))
+        found = np.flatnonzero(hashes[places[:inside]] == self.hashes[:inside])
+        return places[found], self.values[found]
+
+
 @dataclass(frozen=True)
 class Features:
-    """Runs of up to `ngrams` words, pairs with up to `skips` words between, and words cut to the lengths in `stems`.
+    """Runs of up to `ngrams` words, pairs with up to `skips` words between, and the `stems` first letters of words.
 
     Stems let what is learned about one form of a word carry over to its other endings.
     """
 
     ngrams: int = 2
     skips: int = 2
-    stems: Sequence[int] = (4, 5, 6)
+    stems: Sequence[int] = (3, 4, 5, 6, 7, 8)
 
-    def of(self, text: str) -> np.ndarray:
-        """The sorted, distinct hashes of the features of a whole text."""
+    def of(self, text: str) -> Sparse:
+        """The features of a whole text, each valued by the logarithm of its count.
+
+        Counts weigh more in texts of under 270 words. Beyond that, no amount of harmless text waters an insult down.
+        """
         characters = np.frombuffer(f" {text.casefold()} ".encode("utf-32-le"), "<U1")
         is_in_word = np.strings.isalnum(characters)
         starts, ends = (np.flatnonzero(is_in_word[1:] != is_in_word[:-1]) + 1).reshape(-1, 2).T
@@ -51,10 +70,11 @@ class Features:
         found = [np.array([_BIAS], np.uint64), *(ngrams(words, length) for length in range(1, self.ngrams + 1))]
         found += [~combine(words[:-gap], words[gap:]) for gap in range(2, self.skips + 2)]
         for length in self.stems:
-            long_enough = starts[ends - starts >= length]
+            long_enough = starts[ends - starts > length]
             found.append(~(sums[long_enough + length] - sums[long_enough]))
-        hashes = np.sort(np.concatenate(found).view(np.int64))
-        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+        hashes, counts = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
+        emphasis = max(1, 10 / (1 + len(words) / _SHORT_TEXT_WORDS))
+        return Sparse(hashes, np.where(hashes == _BIAS, 1, np.log1p(counts * emphasis, dtype=np.float32)))
 
 
 @dataclass(frozen=True)
@@ -67,38 +87,34 @@ class Training:
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 8.0
+    l1: float = 12.0
     l2: float = 0.01
-    epochs: int = 8
-    max_examples: int = 24_000
+    epochs: int = 6
+    max_examples: int = 18_000
     shard_examples: int = 3_000
     max_weights: int = 500_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights that aren't zero, in the order of their features' `hashes`."""
+    """How a text becomes features, and the weights of those that matter."""
 
     features: Features
-    hashes: np.ndarray
-    weights: np.ndarray
+    weights: Sparse
 
     def score(self, text: str) -> float:
-        present = self.features.of(text)
-        places = self.hashes.searchsorted(present)
-        is_inside = places < len(self.hashes)
-        places = places[is_inside]
-        return _sigmoid(self.weights[places[self.hashes[places] == present[is_inside]]].sum())
+        places, values = self.features.of(text).among(self.weights.hashes)
+        return _sigmoid(self.weights.values[places] @ values)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a Parquet table of one row."""
-        row = {"features": [asdict(self.features)], "hashes": [self.hashes], "weights": [self.weights]}
+        row = {"features": [asdict(self.features)], "hashes": [self.weights.hashes], "weights": [self.weights.values]}
         spark.createDataFrame(pa.table(row), _MODEL_SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         features, hashes, weights = spark.read.parquet(path).first()
-        return cls(Features(**features.asDict()), np.array(hashes, np.int64), np.array(weights, np.float64))
+        return cls(Features(**features.asDict()), Sparse(np.array(hashes, np.int64), np.array(weights, np.float64)))
 
 
 def train(
@@ -118,15 +134,15 @@ def train(
     examples = first_rows(texts, ["doc_id"], ["text"]).withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
 
     def fit_shard(_: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        hashes, weights = fit([(features.of(text), toxic) for _, text, toxic in rows], training)
-        return zip(hashes.tolist(), weights.tolist(), strict=True)
+        weights = fit([(features.of(text), toxic) for _, text, toxic in rows], training)
+        return zip(weights.hashes.tolist(), weights.values.tolist(), strict=True)
 
     fitted = map_groups(examples, ["shard"], ["doc_id"], fit_shard, "hash long, weight double", tasks=4 * shards)
     # Decimals add up the same in any order, so that reruns give the same model.
     mean = F.sum(F.col("weight").cast("decimal(24, 12)")).cast("double") / shards
     averaged = fitted.groupBy("hash").agg(mean.alias("weight"))
     model = averaged.orderBy(F.abs("weight").desc(), "hash").limit(training.max_weights).toArrow().sort_by("hash")
-    return ToxicityModel(features, model["hash"].to_numpy(), model["weight"].to_numpy())
+    return ToxicityModel(features, Sparse(model["hash"].to_numpy(), model["weight"].to_numpy()))
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,32 +163,34 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def fit(examples: Sequence[tuple[np.ndarray, int]], training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """Run FTRL-proximal over `(feature hashes, label)` pairs, and return the hashes and values of non-zero weights."""
-    hashes, counts = np.unique(np.concatenate([present for present, _ in examples]), return_counts=True)
-    # A feature of a single example says nothing about others, and most features are such.
-    hashes = hashes[(counts > 1) | (hashes == _BIAS)]
-    coordinates = []
-    for present, _ in examples:
-        places = hashes.searchsorted(present).clip(max=len(hashes) - 1)
-        coordinates.append(places[hashes[places] == present])
-
+def fit(examples: Sequence[tuple[Sparse, int]], training: Training) -> Sparse:
+    """The weights that FTRL-proximal reaches on `(features, label)` pairs."""
+    hashes = _recurring([features.hashes for features, _ in examples])
+    coordinates = [features.among(hashes) for features, _ in examples]
     l1 = np.where(hashes == _BIAS, 0.0, training.l1)
     z, n = np.zeros(len(hashes)), np.zeros(len(hashes))
 
     def weights_at(at: np.ndarray | slice) -> np.ndarray:
-        shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1[at], 0)
-        return -shrunk / ((training.beta + np.sqrt(n[at])) / training.alpha + training.l2)
+        beyond_penalty = z[at] - z[at].clip(-l1[at], l1[at])
+        return -beyond_penalty / ((training.beta + np.sqrt(n[at])) / training.alpha + training.l2)
 
     for epoch in range(training.epochs):
         for example in np.random.default_rng(epoch).permutation(len(examples)):
-            at, weights = coordinates[example], weights_at(coordinates[example])
-            gradient = _sigmoid(weights.sum()) - examples[example][1]
-            squares = n[at] + gradient**2
-            z[at] += gradient - (np.sqrt(squares) - np.sqrt(n[at])) / training.alpha * weights
-            n[at] = squares
+            at, values = coordinates[example]
+            weights, before = weights_at(at), n[at]
+            gradient = (_sigmoid(weights @ values) - examples[example][1]) * values
+            n[at] = after = before + gradient**2
+            z[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
     weights = weights_at(slice(None))
-    return hashes[weights != 0], weights[weights != 0]
+    return Sparse(hashes[weights != 0], weights[weights != 0])
+
+
+def _recurring(hash_sets: list[np.ndarray]) -> np.ndarray:
+    """Most features occur in a single example, and so say nothing about others."""
+    hashes = np.concatenate(hash_sets)
+    hashes.sort()
+    is_repeat = hashes[1:] == hashes[:-1]
+    return hashes[1:][is_repeat & ~np.append(is_repeat[1:], False)]
 
 
 def _sigmoid(margin: float) -> float:
