@@ -28,10 +28,12 @@ def latest_first() -> list[Column]:
 
 def with_fields(deliveries: DataFrame, body_type: str) -> DataFrame:
     """Add `fields`: the body read as a struct or map type, or null unless it is one whole JSON object."""
-    # Spark ignores whatever follows a JSON value. Put before another key, a body must end where it should.
+    # Spark ignores whatever follows a JSON value. A damaged body may still fit before another key or inside a list,
+    # but only one whole value fits both.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
     wrapped = F.concat(F.lit('{"fields":'), F.col("body"), F.lit(',"_complete":true}'))
     parsed = F.from_json(wrapped, f"fields {body_type}, _complete boolean, _corrupt string", _STRICT_JSON)
-    opened = deliveries.withColumn("_parsed", evaluated_once(parsed))
+    opened = deliveries.withColumn("_parsed", evaluated_once(F.when(is_one_value, parsed)))
     is_whole = F.col("_parsed._complete") & F.col("_parsed._corrupt").isNull()
     return opened.withColumn("fields", F.when(is_whole, F.col("_parsed.fields"))).drop("_parsed")
 
@@ -62,5 +64,5 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def once_each(deliveries: DataFrame) -> DataFrame:
-    """Drop repeated rows of the same delivery. Each map task passes on at most one copy."""
+    """Drop repeated rows of the same delivery, best once it is parsed. Each map task passes on at most one copy."""
     return deliveries.dropDuplicates(["delivery_id"])

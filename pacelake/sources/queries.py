@@ -30,15 +30,15 @@ def newest_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kilometre splits inside every activity response."""
-    deliveries = once_each(InputFolder(spark, data_dir).read("activity_payloads"))
+    deliveries = InputFolder(spark, data_dir).read("activity_payloads")
     laps = explode_laps(accepted(parse_activities(deliveries, with_splits=True)))
-    return laps.select("delivery_id", "element_no", "activity_id", "lap_index", *LAP_MEASURES)
+    return laps.select("delivery_id", "element_no", "activity_id", "lap_index", *LAP_MEASURES).distinct()
 
 
 def land_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sample of every usable sensor response."""
-    deliveries = once_each(InputFolder(spark, data_dir).read("stream_payloads"))
-    samples = explode_samples(accepted(parse_recordings(deliveries)))
+    deliveries = InputFolder(spark, data_dir).read("stream_payloads")
+    samples = explode_samples(once_each(accepted(parse_recordings(deliveries))))
     return samples.select("delivery_id", "sample_no", "activity_id", "time_offset", *PLAIN_MEASURES)
 
 
