@@ -9,7 +9,7 @@ ends in its own block, or g or g + 1 blocks later. Then each block is searched s
 those partners.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,15 @@ from pacelake.session import cached, materialize, portable
 
 TARGETS_M = (1000, 5000, 10000)
 
-_SPAN = pa.struct({"activity_id": pa.int64(), "target_m": pa.int32(), "span": pa.int64(), "start": pa.int32()})
+_SEARCH = ["activity_id", "search"]
+_SPANS = pa.schema({"activity_id": pa.int64(), "target_m": pa.int32(), "span": pa.int64(), "start": pa.int32()})
 
 
 def best_efforts(runs: DataFrame, raw_streams: DataFrame, targets_m: Sequence[int] = TARGETS_M) -> DataFrame:
     """Per run and target: the least time, where it first starts, and whether it is the athlete's record."""
     distance = F.col("distance")
-    samples = with_block(raw_streams.where(is_reading(distance))).withColumn("reached", decimetres(distance))
+    of_runs = raw_streams.where(is_reading(distance)).join(runs, "activity_id", "semi")
+    samples = with_block(of_runs).withColumn("reached", decimetres(distance))
     with cached(_partner_lags(samples, targets_m)) as partners:
         # Once these are counted, Spark knows whether they are few enough to join without shuffling the samples.
         partners.count()
@@ -85,32 +87,49 @@ def _shortest_spans(samples: DataFrame, targets_m: Sequence[int]) -> DataFrame:
 
     A search is bounded: it holds either two samples per block of one activity, or all samples of a few blocks.
     """
-    targets_dm = np.array(targets_m)[:, None] * 10
 
     @portable
-    def search(group: pa.Table) -> pa.Table:
-        activity_id = group["activity_id"][0].as_py()
-        in_time = np.argsort(group["time_offset"].to_numpy(), kind="stable")
-        times, reached = (group[name].to_numpy()[in_time] for name in ("time_offset", "reached"))
-        spans = np.append(times, np.inf)[_first_reaching(reached, reached + targets_dm)] - times
-        best = zip(targets_m, spans.min(axis=1), times[spans.argmin(axis=1)], strict=True)
-        met = [(activity_id, target, int(span), int(start)) for target, span, start in best if span < np.inf]
-        return pa.Table.from_struct_array(pa.array(met, _SPAN))
-
-    searches = samples.select("activity_id", "search", "time_offset", "reached").groupBy("activity_id", "search")
-    return searches.applyInArrow(search, "activity_id long, target_m int, span long, start int")
-
-
-def _first_reaching(reached: np.ndarray, goals: np.ndarray) -> np.ndarray:
-    """For each sample's goal in each row of `goals`: the next sample that reaches it, or the number of samples.
-
-    Where distance falls back, all samples advance together in jumps of halving length, over stretches whose peak
-    falls short of their goal.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, starts in _whole_searches(batches):
+            times, reached = (batch[name].to_numpy() for name in ("time_offset", "reached"))
+            lengths = np.diff(starts, append=len(batch))
+            goals = reached + np.array(targets_m)[:, None] * 10
+            for target, ends in zip(targets_m, _first_reaching(reached, goals, int(lengths.max())), strict=True):
+                is_met = ends < np.repeat(starts + lengths, lengths)
+                spans = np.where(is_met, times.take(ends, mode="clip").astype(float) - times, np.inf)
+                is_shortest = is_met & (spans == np.repeat(np.minimum.reduceat(spans, starts), lengths))
+                shortest = np.flatnonzero(is_shortest)
+                best = shortest[np.unique(starts.searchsorted(shortest, "right"), return_index=True)[1]]
+                found = [batch["activity_id"].take(best), np.full(len(best), target), spans[best], times[best]]
+                yield pa.record_batch(found, _SPANS.names).cast(_SPANS)
+
+    searches = samples.select(*_SEARCH, "time_offset", "reached").repartition(*_SEARCH)
+    in_order = searches.sortWithinPartitions(*_SEARCH, "time_offset")
+    return in_order.mapInArrow(search, "activity_id long, target_m int, span long, start int")
+
+
+def _whole_searches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted batches cut anew so that no search spans two, each with the rows at which its searches start."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        activity, search = (rows[name].to_numpy() for name in _SEARCH)
+        starts = np.flatnonzero(np.append(True, (activity[1:] != activity[:-1]) | (search[1:] != search[:-1])))
+        held = [rows.slice(starts[-1])]
+        if len(starts) > 1:
+            yield rows.slice(0, starts[-1]), starts[:-1]
+    for rows in held:
+        yield rows, np.zeros(1, int)
+
+
+def _first_reaching(reached: np.ndarray, goals: np.ndarray, horizon: int) -> np.ndarray:
+    """For each sample's goal in each row of `goals`: the next sample that reaches it, if one within `horizon` does.
+
+    Otherwise the position lies beyond the horizon or the last sample. As distance can fall back, all samples advance
+    together in jumps of halving length, over stretches whose peak falls short of their goal.
     """
-    if (reached[:-1] <= reached[1:]).all():
-        return np.searchsorted(reached, goals)
     peaks = [np.append(reached, np.inf)]
-    while (length := 2 ** (len(peaks) - 1)) * 2 <= len(reached):
+    while (length := 2 ** (len(peaks) - 1)) * 2 <= horizon:
         peaks.append(np.maximum(peaks[-1], np.append(peaks[-1][length:], np.full(length, np.inf))))
     positions = np.tile(np.arange(1, len(reached) + 1), (len(goals), 1))
     for power in reversed(range(len(peaks))):

@@ -5,13 +5,15 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, timedelta
+from functools import partial
 from itertools import pairwise
 
 import pytest
 
-from pacelake.analytics import queries, sketches
+from pacelake.analytics import duplicates, places, queries, sketches
+from pacelake.operators.components import connected_components
 from tests.builders import at, run, sample, table_rows
-from tests.comparing import by_sql, records, values
+from tests.comparing import assert_same_rows, by_sql, records, values
 
 
 def rough_recording(rng, activity_id):
@@ -162,3 +164,32 @@ def test_active_athletes_are_within_five_percent(spark, large_data_dir):
         for name, days in sketches.ACTIVE_DAYS.items():
             active = {athlete for age in range(days) for athlete in runners[row["date_day"] - timedelta(days=age)]}
             assert row[name] == pytest.approx(len(active), rel=0.05)
+
+
+@pytest.mark.parametrize(
+    ("module", "name"), [(duplicates, "duplicate_upload_groups"), (places, "start_place_clusters")]
+)
+def test_groups_are_the_same_when_contraction_does_all_the_work(spark, data_dir, monkeypatch, module, name):
+    monkeypatch.setattr(module, "connected_components", partial(connected_components, task_edges=0))
+    assert_same_rows(getattr(queries, name)(spark, data_dir), by_sql(data_dir, name))
+
+
+def test_efforts_are_the_same_when_searches_span_batches(spark, data_dir, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 97})
+    assert_same_rows(queries.best_efforts(spark, data_dir), by_sql(data_dir, "best_efforts"))
+
+
+def test_a_cell_with_two_samples_in_a_thousand_is_busy_and_one_with_under_one_is_not(folder):
+    counts = {(10.005, -0.005): 4986, (-90.0, 180.0): 10, (1.0, 0.0): 4, (0.0, 0.0): 50, (91.0, 0.0): 50}
+    positions = [position for position, count in counts.items() for _ in range(count)]
+    folder.add("raw_streams", *(sample(1, n, latitude=lat, longitude=lng) for n, (lat, lng) in enumerate(positions)))
+    cells = values(folder.query("approx_busy_map_cells"), "cell_y", "cell_x", "sample_count", "total_samples")
+    assert cells == [(-9000, 18_000, 10, 5000), (1000, -1, 4986, 5000)]
+
+
+def test_exponential_load_starts_from_nothing_and_never_forgets(folder):
+    folder.add("raw_activities", run(1, "2026-03-31"), run(2, "2026-04-01", distance=42_000.0))
+    days = values(folder.query("exponential_training_load"), "date_day", "fitness", "fatigue", "form")
+    assert days[0] == (date(2026, 4, 1), 1, 6, -5)
+    assert days[1][1:3] == pytest.approx((41 / 42, 36 / 7))
+    assert days[-1][1] == pytest.approx((41 / 42) ** 413)
