@@ -1,32 +1,36 @@
 """The command line: one command per job. A command ends with status 1 if the quality gate fails."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import UTC, date, datetime
 from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacelake.dashboard.pages import read_page
 from pacelake.dashboard.selection import Selection
 from pacelake.ml.heartrate_fill import learn_heartrates
 from pacelake.ml.race_times import learn_race_times
 from pacelake.ml.segments import learn_segments
 from pacelake.ml.workout_types import learn_workout_types
-from pacelake.models.catalog import Models
+from pacelake.models.catalog import Models, StaleBuildError
+from pacelake.models.views import StatementError, attach, run_statement
 from pacelake.models.zones import DEFAULT_ZONES, collect_zones, read_zones_csv
 from pacelake.periods import CALENDAR, Period, presets
 from pacelake.plans import archives, bronze, ingest, workflows
 from pacelake.plans.build import build_models
-from pacelake.plans.load_refresh import refresh_training_load
+from pacelake.plans.load_refresh import apply_edits, refresh_training_load
 from pacelake.plans.publish import DATASETS, page_rows, publish_dashboard
 from pacelake.quality import gate
 from pacelake.ready_made import QUERIES
 from pacelake.session import build_session
 from pacelake.sources.activity_feed import NEWEST_PER_SYNC
 from pacelake.sources.archives import read_folder
-from pacelake.sources.tables import InputFolder
+from pacelake.sources.tables import InputFolder, reading_documents
 from pacelake.streaming.bronze_sync import sync_activities, sync_samples
 from pacelake.streaming.daily_totals import keep_daily_totals
 from pacelake.streaming.delivery_match import keep_delivery_pairs
@@ -46,11 +50,20 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """`NAME=VALUE`, where the value is an ISO date, or JSON such as a number or a list, or else plain text."""
+    name, value = text.split("=", 1)
+    for parse in (json.loads, date.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
+
+
 OPTIONS = {
     "--warehouse": {"required": True, "dest": "location", "help": "where the warehouse's tables are kept"},
     "--input": {"required": True, "help": "the folder that holds the input as <table>.parquet"},
     "--output": {"required": True, "help": "where to write"},
-    "--as-of": {"type": date.fromisoformat, "dest": "day", "help": "the last day to cover (default: today, UTC)"},
+    "--as-of": {"type": date.fromisoformat, "dest": "day", "help": "the last day (default: today, or the build's)"},
     "--calendar": {"type": Period.parse, "default": CALENDAR, "help": "the calendar's days (default: %(default)s)"},
     "--newest": {"type": int, "default": NEWEST_PER_SYNC, "help": "activities to sync per athlete"},
     "--positions": {"action": "store_true", "help": "also load positions and speeds from sensor responses"},
@@ -62,27 +75,28 @@ OPTIONS = {
     "--suites": {"type": Path, "help": "a folder of JSON suites to run instead of the built-in ones"},
     "--failed-rows": {"action": "store_true", "help": f"write the failing activities to {gate.FAILED_ROWS}"},
     "--range": {"choices": list(presets(CALENDAR.end)), "help": "one date preset (default: each dataset's own)"},
+    "--days": {"type": Period.parse, "help": "a first and last day instead of a preset, like 2027-01-01/2027-03-31"},
+    "--activity": {"type": int, "help": "the listed activity whose splits to show (default: the first)"},
     "--sports": {"nargs": "*", "default": ["Run"], "help": "sports to show (default: Run; none means all)"},
     "--workout-types": {"nargs": "*", "default": [], "help": "workout types to show (none means all)"},
     "--interval": {"help": "keep running, with a batch every so often, like '1 minute' (default: catch up and end)"},
     "--files-per-batch": {"type": int, "help": "the most files that one micro-batch reads"},
-    "--max-lateness": {"help": "for the quality stream: ignore deliveries later than this, like '7 days'"},
     "--zones": {"help": "a CSV file of zone, min_hr and max_hr (default: the zones of the last build)"},
-    "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "the text for a :NAME marker"},
+    "--param": {"type": parameter, "action": "append", "default": [], "help": "NAME=VALUE for a :NAME marker"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "format": {"choices": list(FILE_TABLES)},
     "dataset": {"choices": list(DATASETS), "metavar": "dataset", "help": "one of %(choices)s"},
     "owner": {"type": int, "help": "the athlete's id, or the activity's for split_analysis"},
+    "athlete_id": {"type": int},
     "stream": {"choices": STREAMS},
     "learner": {"choices": LEARNERS},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of those that list-queries prints"},
-    "statement": {"help": "SQL over views like gold_fct_activities"},
-    "table": {"help": "a table like bronze.raw_streams"},
-    "keys": {"nargs": "+", "help": "the columns to order by"},
+    "statement": {"help": "SQL over models like gold.fct_activities"},
 }
 _LOAD = ("--input", "--warehouse", "--positions", "--strict")
 _DAYS = ("--as-of", "--calendar")
 _ARCHIVE = ("--input", "--warehouse", "--unpacked", "--athlete")
+_SIDEBAR = ("--as-of", "--range", "--days", "--sports", "--workout-types")
 
 
 class Call(argparse.Namespace):
@@ -105,8 +119,12 @@ class Call(argparse.Namespace):
         return ingest.LoadOptions(self.positions, self.strict)
 
     def built_models(self) -> Models:
-        """The models as the last build stored them."""
-        return Models.stored_in(self.warehouse(), self.as_of())
+        """The models as the last build stored them, as of its day."""
+        return Models.stored_in(self.warehouse(), self.day)
+
+    def selection(self) -> Selection:
+        models = self.built_models()
+        return Selection(models, self.days or presets(models.as_of).get(self.range), self.sports, self.workout_types)
 
     def fresh_models(self) -> Models:
         """The models computed from the current bronze tables."""
@@ -118,6 +136,12 @@ class Call(argparse.Namespace):
             return read_folder(self.spark, self.input, file_format, self.athlete)
         return self.inputs().read(FILE_TABLES[file_format])
 
+    def archive(self) -> list[DataFrame]:
+        """The activity lists, GPX files and FIT files."""
+        if self.unpacked and self.athlete is None:
+            raise SystemExit("An unpacked archive needs --athlete")
+        return [self.files(file_format) for file_format in FILE_TABLES]
+
 
 Command = Callable[[Call], gate.Verdict | None]
 COMMANDS: dict[Command, tuple[str, ...]] = {}
@@ -184,10 +208,21 @@ def parse(call: Call) -> None:
 @command(*_ARCHIVE)
 def import_archives(call: Call) -> None:
     """Add the activities that only account archives know, and load their track files."""
-    if call.unpacked and call.athlete is None:
-        raise SystemExit("An unpacked archive needs --athlete")
-    archives.import_activity_lists(call.warehouse(), call.files("csv"))
-    archives.load_track_files(call.warehouse(), call.files("csv"), call.files("gpx"), call.files("fit"))
+    lists, *tracks = call.archive()
+    archives.import_activity_lists(call.warehouse(), lists)
+    archives.load_track_files(call.warehouse(), lists, *tracks)
+
+
+@command(*_ARCHIVE, *_DAYS)
+def import_and_build(call: Call) -> gate.Verdict:
+    """Import account archives, rebuild all models and validate."""
+    return workflows.run_archive_import(call.warehouse(), *call.archive(), call.as_of(), calendar=call.calendar).verdict
+
+
+@command(*_ARCHIVE)
+def report_tracks(call: Call) -> None:
+    """Write what an import would make of every GPX and FIT file, without loading any."""
+    archives.report_track_files(call.warehouse(), *call.archive())
 
 
 @command("--input", "--warehouse")
@@ -207,7 +242,13 @@ def build(call: Call) -> None:
 def refresh_load(call: Call) -> None:
     """Bring the training-load table up to date without rebuilding it."""
     models = call.fresh_models()
-    refresh_training_load(call.warehouse(), models.run_facts, models.logged_days)
+    refresh_training_load(call.warehouse(), models["raw_activities"], models.logged_days)
+
+
+@command("--input", "--warehouse", *_DAYS)
+def edit(call: Call) -> None:
+    """Put edited activities in the place of the stored ones, and bring the training load up to date."""
+    apply_edits(call.warehouse(), call.inputs().read("activity_edits"), call.calendar.until(call.as_of()))
 
 
 @command("--warehouse", "--as-of", "--suites", "--failed-rows")
@@ -221,20 +262,27 @@ def validate(call: Call) -> gate.Verdict:
     return verdict
 
 
-@command("--warehouse", "--output", "--as-of", "--range", "--sports", "--workout-types")
+@command("--warehouse", "--output", *_SIDEBAR)
 def publish(call: Call) -> None:
-    """Write the data of all dashboard pages."""
-    selection = Selection(call.built_models(), presets(call.as_of()).get(call.range), call.sports, call.workout_types)
-    publish_dashboard(Warehouse(call.spark, call.output), selection)
+    """Write the data of all dashboard pages, as of the last build."""
+    publish_dashboard(Warehouse(call.spark, call.output), call.selection())
 
 
-@command("dataset", "owner", "--warehouse", "--rows")
+@command("dataset", "owner", "--warehouse", "--range", "--rows")
 def show(call: Call) -> None:
     """Print one athlete's rows of a published dataset, in the order of its page."""
-    page_rows(call.warehouse(), call.dataset, call.owner).show(call.rows, truncate=False)
+    page_rows(call.warehouse(), call.dataset, call.owner, call.range).show(call.rows, truncate=False)
+
+
+@command("athlete_id", "--warehouse", *_SIDEBAR, "--activity", "--rows")
+def page(call: Call) -> None:
+    """Print one athlete's panels for a range, each in the shape that suits its length."""
+    for name, panel in read_page(call.selection(), call.athlete_id, call.activity).items():
+        print(name)
+        panel.show(call.rows, truncate=False)
 
 
-@command("stream", "--input", "--warehouse", "--interval", "--files-per-batch", "--max-lateness")
+@command("stream", "--input", "--warehouse", "--interval", "--files-per-batch")
 def stream(call: Call) -> None:
     """Keep a table current while files arrive in the input folder."""
     warehouse, inputs, interval = call.warehouse(), call.inputs(), call.interval
@@ -258,7 +306,7 @@ def stream(call: Call) -> None:
             feeds = arriving("activity_payloads"), arriving("stream_payloads")
             running = keep_delivery_pairs(warehouse, *feeds, interval)
         case _:
-            running = monitor_deliveries(warehouse, arriving("activity_payloads"), interval, call.max_lateness)
+            running = monitor_deliveries(warehouse, arriving("activity_payloads"), interval)
     running.awaitTermination()
 
 
@@ -277,31 +325,18 @@ def train(call: Call) -> None:
             learn_segments(warehouse, models.run_facts)
 
 
-@command("table", "keys", "--warehouse")
-def compact(call: Call) -> None:
-    """Rewrite a table into evenly sized files in key order."""
-    warehouse = call.warehouse()
-    warehouse.compact(call.table, call.keys)
-    warehouse.commit()
-
-
-@command("table", "--warehouse", "--output")
-def stale_files(call: Call) -> None:
-    """List the files that a table no longer uses, as CSV in a new folder. Nothing is deleted."""
-    call.warehouse().stale_files(call.table).write.csv(call.output, header=True)
-
-
-@command("statement", "--warehouse", "--as-of", "--param", "--rows")
+@command("statement", "--warehouse", "--param", "--rows")
 def sql(call: Call) -> None:
-    """Print the result of a SQL statement over the warehouse."""
-    parameters = dict(pair.split("=", 1) for pair in call.param)
-    call.built_models().sql(call.statement, **parameters).show(call.rows, truncate=False)
+    """Print the result of a SQL statement over the models of a built warehouse."""
+    attach(call.warehouse())
+    run_statement(call.spark, call.statement, dict(call.param)).show(call.rows, truncate=False)
 
 
 @command("query", "--input", "--output")
 def query(call: Call) -> None:
     """Run a ready-made query over an input folder, and write its rows to a new Parquet folder."""
-    QUERIES[call.query](call.spark, call.input).write.parquet(call.output)
+    with reading_documents(call.spark):
+        QUERIES[call.query](call.spark, call.input).write.parquet(call.output)
 
 
 @command()
@@ -327,5 +362,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     call = build_parser().parse_args(arguments, Call())
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("pacelake").setLevel(logging.INFO)
-    verdict = call.run(call)
+    try:
+        verdict = call.run(call)
+    except (StaleBuildError, StatementError) as error:
+        raise SystemExit(str(error)) from error
     return 1 if verdict and not verdict.passed else 0

@@ -43,8 +43,13 @@ def activity_list(selection: Selection) -> DataFrame:
 
 def split_analysis(selection: Selection) -> DataFrame:
     """Every lap of every activity at display precision, with its speed as a share of the fastest lap's."""
+    return rate_splits(selection.models.stg_splits)
+
+
+def rate_splits(splits: DataFrame) -> DataFrame:
+    """`split_analysis` for the laps of some whole activities."""
     rounded = [tenths(F.col(name)).alias(name) for name in ("lap_distance_km", "pace_min_per_km", "average_heartrate")]
-    laps = selection.models.stg_splits.select("activity_id", "lap_index", *rounded).where(F.col("lap_distance_km") > 0)
+    laps = splits.select("activity_id", "lap_index", *rounded).where(F.col("lap_distance_km") > 0)
     pace = F.col("pace_min_per_km")
     speed = F.when(pace > 0, F.try_divide(F.lit(1), pace))
     rated = with_group_values(laps, ["activity_id"], stretch_of("lap_index"), top_speed=F.max(speed))

@@ -9,6 +9,7 @@ from pacelake.functions.labels import GEAR_LIFE_KM, first_label, wear_band
 from pacelake.functions.measures import denoise
 from pacelake.functions.text import fixed_text
 from pacelake.operators.groups import join_per_key
+from pacelake.session import materialize
 
 # The wear chart always shows the mark for replacement, and leaves room for a label after its longest bar.
 SHORTEST_AXIS_PERCENT = 105
@@ -50,9 +51,10 @@ def gear_weekly_usage(selection: Selection) -> DataFrame:
     runs = selection.models.fct_activities.where(
         F.col("gear_name").isNotNull() & during(F.col("start_date"), selection.date_range())
     ).withColumn("week_start", monday_of("date_day"))
-    running_weeks = runs.groupBy("athlete_id").agg(F.sort_array(F.collect_set("week_start")).alias("weeks"))
+    weekly = materialize(runs.groupBy(*_NAMED_GEAR, "week_start").agg(F.sum("distance_km").alias("km")))
+    running_weeks = weekly.groupBy("athlete_id").agg(F.sort_array(F.collect_set("week_start")).alias("weeks"))
     retired = _used_gear(selection).where("retired").select("athlete_id", F.col("name").alias("gear_name"), "retired")
-    usage = _distance_by_week(runs).join(retired.distinct(), _NAMED_GEAR, "left")
+    usage = _distance_by_week(weekly).join(retired.distinct(), _NAMED_GEAR, "left")
 
     km_by_week, position = F.col("km_by_week"), F.col("position")
     distance = F.zeroifnull(km_by_week[F.col("week_start")])
@@ -72,9 +74,8 @@ def gear_weekly_usage(selection: Selection) -> DataFrame:
     )
 
 
-def _distance_by_week(runs: DataFrame) -> DataFrame:
+def _distance_by_week(weekly: DataFrame) -> DataFrame:
     """One row per athlete and gear name, with a map that has at most one entry per week of the range."""
-    weekly = runs.groupBy(*_NAMED_GEAR, "week_start").agg(F.sum("distance_km").alias("km"))
     return weekly.groupBy(*_NAMED_GEAR).agg(
         F.min("week_start").alias("first_week"),
         F.map_from_entries(F.collect_list(F.struct("week_start", "km"))).alias("km_by_week"),

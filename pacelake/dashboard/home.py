@@ -7,6 +7,7 @@ from pacelake.dashboard.selection import Selection
 from pacelake.functions.labels import form_band
 from pacelake.functions.measures import hours
 from pacelake.operators.groups import first_rows
+from pacelake.periods import Period
 
 
 def lifetime_stats(selection: Selection) -> DataFrame:
@@ -32,7 +33,7 @@ def latest_run(selection: Selection) -> DataFrame:
 
 
 def latest_form(selection: Selection) -> DataFrame:
-    """Each athlete's form on the last logged day, with its band."""
+    """Each athlete's form on the as-of day, with its band."""
     models = selection.models
-    last_day = models.training_load.where(F.col("date_day") == models.logged_days.end)
+    last_day = models.load_during(Period.ending(models.as_of, 1))
     return last_day.select("athlete_id", "date_day", "tsb", form_band(F.col("tsb")).alias("tsb_status"))

@@ -29,7 +29,7 @@ def ramp_rate(selection: Selection) -> DataFrame:
 def form_status(selection: Selection) -> DataFrame:
     """Per athlete and range: the latest form and ramp, their bands, and both values of a week earlier."""
     periods, days_back = selection.date_ranges(), F.col("days_back")
-    recent = _load_in(selection, span(periods)).where(days_back <= 2 * RAMP_DAYS)
+    recent = _load_in(selection, Period.ending(span(periods).end, 2 * RAMP_DAYS + 1))
     now, week_ago, fortnight_ago = (F.max(F.when(days_back == weeks * RAMP_DAYS, F.col("ctl"))) for weeks in range(3))
     form, ramp = F.max_by("tsb", "date_day"), denoise(now - week_ago)
     return (
@@ -48,7 +48,7 @@ def form_status(selection: Selection) -> DataFrame:
 
 def ramp_risk_periods(selection: Selection) -> DataFrame:
     """Stretches of consecutive days with a risky ramp. One ends on the first safe day, unless still open."""
-    last_day = _last_day(selection, selection.date_range())
+    last_day = F.lit(selection.date_range().end)
     risky_days = ramp_rate(selection).where(F.col("ramp_rate") > RISKY_RAMP)
     stretch = F.date_sub("date_day", F.row_number().over(_by_day()))
     return (
@@ -67,7 +67,7 @@ def ramp_risk_periods(selection: Selection) -> DataFrame:
 
 def ramp_weekly_samples(selection: Selection) -> DataFrame:
     """The ramp on the last day and on every seventh before it, for a sparkline."""
-    days_back = F.datediff(_last_day(selection, selection.date_range()), "date_day")
+    days_back = F.datediff(F.lit(selection.date_range().end), "date_day")
     kept = ramp_rate(selection).where(F.col("ramp_rate").isNotNull() & (days_back % RAMP_DAYS == 0))
     return kept.select("athlete_id", "date_day", F.row_number().over(_by_day()).alias("point_no"), "ramp_rate")
 
@@ -90,13 +90,8 @@ def load_chart_ranges(selection: Selection) -> DataFrame:
 
 
 def _load_in(selection: Selection, period: Period) -> DataFrame:
-    """The load of a period, with `days_back` counted from its last logged day."""
-    load = selection.models.training_load.where(F.col("date_day").between(period.start, period.end))
-    return load.withColumn("days_back", F.datediff(_last_day(selection, period), "date_day"))
-
-
-def _last_day(selection: Selection, period: Period) -> Column:
-    return F.lit(min(period.end, selection.models.logged_days.end))
+    """The load of a period, with `days_back` counted from its last day."""
+    return selection.models.load_during(period).withColumn("days_back", F.datediff(F.lit(period.end), "date_day"))
 
 
 def _by_day() -> WindowSpec:

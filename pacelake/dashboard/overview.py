@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.dashboard.selection import Selection
+from pacelake.functions.dates import monday_of
 from pacelake.functions.text import distinct_list, half_up, pace_text
 from pacelake.operators.series import fill_days, in_periods, trailing
 from pacelake.periods import Period, span
@@ -23,7 +24,7 @@ _LAYOUT = (
 def distance_trend_daily(selection: Selection) -> DataFrame:
     """Daily distance with its 7-day mean, which reaches back before the range."""
     period, day = selection.date_range("30 days"), F.col("date_day")
-    log = selection.models.fct_daily_training_log.where(day.between(period.reaching_back(6).start, period.end))
+    log = selection.models.log_during(period.reaching_back(6))
     return _with_mean(log, "date_day", 7, "rolling_7d").where(day >= period.start)
 
 
@@ -55,6 +56,12 @@ def activity_week_strip(selection: Selection) -> DataFrame:
     return cells.withColumns({name: F.date_format("date_day", pattern) for name, pattern in labels.items()})
 
 
+def calendar_cells(selection: Selection) -> DataFrame:
+    """The heat map with each cell's place in a calendar: the Monday of its column, and its row from 1 to 7."""
+    places = {"week_start": monday_of("date_day"), "day_of_week_iso": F.weekday("date_day") + 1}
+    return activity_heatmap(selection).withColumns(places)
+
+
 def calendar_grid(selection: Selection) -> DataFrame:
     """The heat map's distances as one row per athlete and week, with a column per weekday and month marks."""
     # One row per day of the range, so it is small enough to broadcast whatever the number of athletes.

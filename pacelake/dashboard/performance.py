@@ -48,8 +48,9 @@ def pace_heartrate_points(selection: Selection) -> DataFrame:
 
 def zone_minutes(selection: Selection) -> DataFrame:
     """The minutes per athlete, range and heart-rate zone, over all sports and workout types."""
+    periods = selection.date_ranges()
     return (
-        in_periods(selection.models.hr_zone_distribution, selection.date_ranges())
+        in_periods(selection.models.zone_time_during(span(periods)), periods)
         .groupBy("athlete_id", "preset", "zone")
         .agg(minutes(F.sum("total_seconds_in_zone")).alias("total_minutes"))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacelake.dashboard import explorer, gear, home, kpis, load, overview, performance
+from pacelake.dashboard import explorer, gear, home, kpis, load, overview, pages, performance
 from pacelake.dashboard.selection import Selection
 from pacelake.models.catalog import Models
 
@@ -142,5 +142,10 @@ def split_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return explorer.split_analysis(_default_selection(spark, data_dir))
 
 
+def dashboard_page_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every athlete's page for every date preset: one row per panel and item, in its shape and in page order."""
+    return pages.headlines(pages.panels(_default_selection(spark, data_dir)))
+
+
 def _default_selection(spark: SparkSession, data_dir: str) -> Selection:
     return Selection(Models.over_folder(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pacelake.functions.dates import during
-from pacelake.models.catalog import Models
+from pacelake.models.catalog import Models, StaleBuildError
 from pacelake.periods import Period, presets
 
 
@@ -20,6 +20,10 @@ class Selection:
     sports: Sequence[str] = ("Run",)
     workout_types: Sequence[str] = ()
 
+    def __post_init__(self):
+        if self.period and self.period.end > self.models.as_of:
+            raise StaleBuildError(f"The range {self.period} ends after {self.models.as_of}, the models' last day")
+
     def date_range(self, default: str = "1 year") -> Period:
         """The chosen range, or else the named preset."""
         return self.period or presets(self.models.as_of)[default]

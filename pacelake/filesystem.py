@@ -1,6 +1,8 @@
 """Small files on whatever file system Spark is set up for: local, HDFS or an object store."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -37,6 +39,24 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, hadoop_path = resolve(spark, path)
+    return system.getFileStatus(hadoop_path).isDirectory()
+
+
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    system, hadoop_path = resolve(spark, folder)
+    return {entry.getPath().getName() for entry in system.listStatus(hadoop_path)}
+
+
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many files are numbered from 1 without a gap. They are found by bisection, as there may be very many."""
+    beyond = 1
+    while exists(spark, path_of(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not exists(spark, path_of(number))) - 1
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, hadoop_path = resolve(spark, path)

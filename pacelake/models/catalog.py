@@ -7,7 +7,9 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacelake.functions.dates import during
 from pacelake.models import gold, metrics, silver, zones
+from pacelake.operators.merge import VERSIONS
 from pacelake.periods import CALENDAR, STORED_AS_OF, Period
 from pacelake.sources.tables import InputFolder
 from pacelake.warehouse import Warehouse
@@ -34,9 +36,8 @@ def table_of(name: str) -> str:
     return f"{LAYER_OF[name]}.{name}"
 
 
-def view_of(name: str) -> str:
-    """The SQL view's name for a source table or model, such as `gold_dim_gear`."""
-    return f"{LAYER_OF[name]}_{name}"
+class StaleBuildError(RuntimeError):
+    """The stored models don't all reach to the day that was asked for."""
 
 
 class Models:
@@ -51,6 +52,7 @@ class Models:
         self.as_of = as_of
         self.calendar = calendar
         self.logged_days = calendar.until(as_of)
+        self._stored: set[str] = set()
 
     @classmethod
     def over_folder(cls, spark: SparkSession, data_dir: str, as_of: date = STORED_AS_OF) -> "Models":
@@ -60,18 +62,54 @@ class Models:
     @classmethod
     def over_bronze(cls, warehouse: Warehouse, as_of: date, calendar: Period = CALENDAR) -> "Models":
         """The models computed on the fly from a warehouse's bronze tables."""
-        return cls(warehouse.spark, lambda name: warehouse.read(table_of(name)), as_of, calendar)
+        return cls(warehouse.spark, lambda name: warehouse.read(table_of(name)).drop(VERSIONS), as_of, calendar)
 
     @classmethod
-    def stored_in(cls, warehouse: Warehouse, as_of: date) -> "Models":
-        """The models as a warehouse holds them. Those that it doesn't hold are computed on the fly."""
-        built_days = warehouse.notes(table_of("fct_daily_training_log")).get("days")
-        models = cls.over_bronze(warehouse, as_of, Period.parse(built_days) if built_days else CALENDAR)
-        for name in (*LAYERS["gold"], *LAYERS["metrics"]):
-            if table_of(name) in warehouse:
-                models._use(name, warehouse.read(table_of(name)))
+    def stored_in(cls, warehouse: Warehouse, as_of: date | None = None) -> "Models":
+        """The models of a warehouse's last build, as of that build's day. Any other `as_of` is refused."""
+        stored = {name: warehouse.read(table_of(name)) for name in (*LAYERS["gold"], *LAYERS["metrics"])}
+        days, *others = {Period.parse(warehouse.notes(table_of(name))["days"]) for name in stored}
+        if others or as_of not in (None, days.end):
+            built = " and ".join(sorted(map(str, [days, *others])))
+            raise StaleBuildError(f"The stored models cover {built}. Rebuild them as of {as_of or 'one day'} first")
+        models = cls.over_bronze(warehouse, days.end, days)
+        for name, table in stored.items():
+            models._use(name, table)
         return models
 
+    def of_athlete(self, athlete_id: int) -> "Models":
+        """The same models with only this athlete's rows in every table that names one."""
+
+        def own(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("athlete_id") == athlete_id) if "athlete_id" in rows.columns else rows
+
+        def source(name: str) -> DataFrame:
+            # A run may be done in borrowed shoes, so gear stays whole.
+            return self.source(name) if name == "raw_gear" else own(self.source(name))
+
+        narrowed = Models(self.spark, source, self.as_of, self.calendar)
+        for name in self._stored:
+            narrowed._use(name, own(self[name]))
+        return narrowed
+
+    def log_during(self, period: Period) -> DataFrame:
+        """The daily log of a period. Unless it is stored, no other days are filled in."""
+        if "fct_daily_training_log" in self._stored:
+            return _on_days_of(self.fct_daily_training_log, period)
+        return gold.fct_daily_training_log(self.run_facts, self.logged_days.overlap(period))
+
+    def load_during(self, period: Period) -> DataFrame:
+        """The training load of a period. Unless it is stored, it is computed from just the days that it depends on."""
+        if "training_load" in self._stored:
+            return _on_days_of(self.training_load, period)
+        return _on_days_of(metrics.training_load(self.log_during(period.reaching_back(metrics.FITNESS_DAYS))), period)
+
+    def zone_time_during(self, period: Period) -> DataFrame:
+        """The time in zones on a period's days. Unless it is stored, only the samples of those days' runs are sorted."""
+        if "hr_zone_distribution" in self._stored:
+            return _on_days_of(self.hr_zone_distribution, period)
+        return self._zone_time_of(self.run_facts.where(during(F.col("start_date"), period)))
+
     def __getitem__(self, name: str) -> DataFrame:
         """A model or source table by name."""
         return self.source(name) if LAYER_OF.get(name) in ("bronze", "lookups") else getattr(self, name)
@@ -83,23 +121,20 @@ class Models:
         self._use(name, stored)
         return stored
 
-    def publish_view(self, name: str) -> DataFrame:
-        """Make a model available to this session's SQL."""
-        self[name].createOrReplaceTempView(view_of(name))
-        return self.spark.table(view_of(name))
-
-    def sql(self, statement: str, /, **parameters: object) -> DataFrame:
-        """Run SQL over the models' views. A `:name` marker takes a parameter, which may also be a list."""
-        for name in LAYER_OF:
-            if view_of(name) in statement.lower():
-                self.publish_view(name)
-        return self.spark.sql(statement, args={name: F.lit(value) for name, value in parameters.items()})
+    def _zone_time_of(self, runs: DataFrame) -> DataFrame:
+        samples = self.source("raw_streams").join(runs, "activity_id", "semi")
+        return metrics.hr_zone_distribution(runs, zones.stg_heartrate_zones(samples, self._zones))
 
     def _use(self, name: str, stored: DataFrame) -> None:
+        self._stored.add(name)
         setattr(self, name, stored)
         if name == "fct_activities":
             self.run_facts = stored.drop("gear_name")
 
+    @cached_property
+    def _zones(self) -> list[zones.Zone]:
+        return zones.collect_zones(self.source("hr_zones"))
+
     @cached_property
     def stg_activities(self) -> DataFrame:
         return silver.stg_activities(self.source("raw_activities"))
@@ -110,7 +145,7 @@ class Models:
 
     @cached_property
     def stg_heartrate_zones(self) -> DataFrame:
-        return zones.stg_heartrate_zones(self.source("raw_streams"), zones.collect_zones(self.source("hr_zones")))
+        return zones.stg_heartrate_zones(self.source("raw_streams"), self._zones)
 
     @cached_property
     def stg_splits(self) -> DataFrame:
@@ -154,4 +189,8 @@ class Models:
 
     @cached_property
     def hr_zone_distribution(self) -> DataFrame:
-        return metrics.hr_zone_distribution(self.run_facts, self.stg_heartrate_zones)
+        return self._zone_time_of(self.run_facts)
+
+
+def _on_days_of(rows: DataFrame, period: Period) -> DataFrame:
+    return rows.where(F.col("date_day").between(period.start, period.end))

@@ -1,69 +1,60 @@
-"""Keyed merges, including those in which a change sets only some columns of its row."""
+"""Keyed merges in which a change sets only some columns of its row, and changes may come in any order."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-# The column in which a table can remember the version of each of its values; see `patch_newer`.
+from pacelake.schemas import ddl
+
+# The column in which a table remembers the version of each of its values.
 VERSIONS = "_versions"
 
 
-def to_patches(
-    changes: DataFrame, keys: Sequence[str], order: Sequence[str], supplied: Mapping[str, Column]
-) -> DataFrame:
-    """Reduce a log of changes to one patch per key, as if they were applied one by one in `order`.
+def versions_column(columns: Iterable[str], version_type: str) -> dict[str, str]:
+    """The name and type of the column that `apply_patches` needs in a table with these other columns."""
+    return {VERSIONS: f"struct<{ddl(dict.fromkeys(columns, version_type))}>"}
 
-    `supplied` tells for each column whether a change sets it. In a patch a column is a `(version, value)`
-    pair from the last change that does, or null if none does, which keeps "set to null" apart from "leave
-    alone". The greatest pair is found map-side, so neither repeated rows nor a hot key reach the shuffle.
-    """
-    version = F.struct(*order).alias("version")
-    cells = [
-        F.max(F.when(is_set, F.struct(version, F.col(name).alias("value")))).alias(name)
-        for name, is_set in supplied.items()
-    ]
-    return changes.groupBy(*keys).agg(*cells)
 
+def as_patches(changes: DataFrame, keys: Sequence[str], version: Column, supplied: Mapping[str, Column]) -> DataFrame:
+    """Changes with distinct keys as patches. `supplied` tells for each column whether a change sets it.
 
-def without_versions(patches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Patches at a fraction of their size, for `patch_rows`, which needs only the values."""
-    return patches.withColumns({name: F.col(name).dropFields("version") for name in patches.drop(*keys).columns})
+    In a patch a column is a `(version, value)` pair or null, which keeps "set to null" apart from "leave alone".
+    """
+    version = version.alias("version")
+    return changes.select(*keys, *(_cell(name, is_set, version).alias(name) for name, is_set in supplied.items()))
 
 
-def patch_rows(stored: DataFrame, patches: DataFrame, keys: list[str]) -> DataFrame:
-    """Insert or update by key. A column that no patch sets keeps its value, or is null in a new row."""
-    joined, columns = _join_patches(stored, patches, keys)
-    values = {
-        name: F.when(F.col(f"_patch.{name}").isNull(), F.col(name)).otherwise(F.col(f"_patch.{name}.value"))
-        for name in columns
-    }
-    return joined.withColumns(values).select(*stored.columns)
+def to_patches(
+    changes: DataFrame, keys: Sequence[str], version: Column, supplied: Mapping[str, Column], *then_by: str
+) -> DataFrame:
+    """Reduce a log of changes to one patch per key, as if they were applied by version and `then_by`.
+
+    The last change of each column is found map-side, so neither repeated rows nor a hot key reach the shuffle.
+    """
+    version = version.alias("version")
+    cells = {name: F.max(_cell(name, is_set, version, *then_by)) for name, is_set in supplied.items()}
+    return changes.groupBy(*keys).agg(
+        *((cell.dropFields(*then_by) if then_by else cell).alias(name) for name, cell in cells.items())
+    )
 
 
-def patch_newer(stored: DataFrame, patches: DataFrame, keys: list[str]) -> DataFrame:
-    """Like `patch_rows`, but a value gives way only to a newer one, so patches may arrive in any order.
+def apply_patches(stored: DataFrame, patches: DataFrame, keys: list[str]) -> DataFrame:
+    """Insert or update by key. A column that no patch sets keeps its value, or is null in a new row.
 
-    The table needs the column of `versions_schema`. A value without a version is older than any patch.
+    A patch leaves alone a value of a later version. Where either has no version, the patch wins.
     """
-    joined, columns = _join_patches(stored, patches, keys)
-    values, versions = {}, []
-    for name in columns:
-        held, offered = F.col(f"{VERSIONS}.{name}"), F.col(f"_patch.{name}.version")
-        newest = F.greatest(held, offered)
-        values[name] = F.when(offered == newest, F.col(f"_patch.{name}.value")).otherwise(F.col(name))
-        versions.append(newest.alias(name))
-    return joined.withColumns({**values, VERSIONS: F.struct(*versions)}).select(*stored.columns)
-
-
-def versions_schema(patches: DataFrame, keys: list[str]) -> StructType:
-    """The extra column in which a table remembers the versions of such patches."""
-    cells = [field for field in patches.schema if field.name not in keys]
-    versions = StructType([StructField(cell.name, cell.dataType["version"].dataType) for cell in cells])
-    return StructType([StructField(VERSIONS, versions)])
-
-
-def _join_patches(stored: DataFrame, patches: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
-    columns = [name for name in patches.columns if name not in keys]
-    return stored.join(patches.select(*keys, F.struct(*columns).alias("_patch")), keys, "full"), columns
+    patched = [name for name in patches.columns if name not in keys]
+    values = {name: name for name in stored.columns}
+    versions = {name: f"{VERSIONS}.{name}" for name in stored.schema[VERSIONS].dataType.names}
+    for name in patched:
+        offer, held = f"_patch.{name}", versions[name]
+        values[name] = f"if({offer} IS NULL OR {offer}.version < {held}, {name}, {offer}.value)"
+        versions[name] = f"greatest({held}, {offer}.version)"
+    values[VERSIONS] = f"struct({', '.join(f'{version} AS {name}' for name, version in versions.items())})"
+    joined = stored.join(patches.select(*keys, F.struct(*patched).alias("_patch")), keys, "full")
+    return joined.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+
+
+def _cell(name: str, is_set: Column, *order: Column | str) -> Column:
+    return F.when(is_set, F.struct(*order, F.col(name).alias("value")))

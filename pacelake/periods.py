@@ -41,9 +41,15 @@ class Period:
         """This period with so many days added before it."""
         return Period(self.start - timedelta(days=days), self.end, self.name)
 
+    def overlap(self, other: "Period") -> "Period":
+        """The days that lie in both periods."""
+        return Period(max(self.start, other.start), min(self.end, other.end), self.name)
+
     def until(self, day: date) -> "Period":
-        """The part of this period up to and including a day."""
-        return Period(self.start, min(self.end, day), self.name)
+        """The part of this period up to and including a day, which must not lie beyond it."""
+        if day > self.end:
+            raise ValueError(f"{day} lies beyond the {self.name} period {self}")
+        return Period(self.start, day, self.name)
 
 
 # The days that the date dimension covers. Daily, weekly and monthly tables start on its first day.

@@ -1,12 +1,14 @@
 """Jobs that load account archives: their activity lists, track files and device records."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.functions.dates import whole_seconds
 from pacelake.functions.labels import first_label
 from pacelake.models.catalog import table_of
 from pacelake.operators.groups import first_rows, join_per_key
@@ -14,14 +16,19 @@ from pacelake.plans import bronze
 from pacelake.schemas import BRONZE_KEYS, TABLES
 from pacelake.session import cached, run_together
 from pacelake.sources.archives import FILE_COLUMNS, unreadable_files
-from pacelake.sources.device_records import points_to_samples, record_samples
+from pacelake.sources.device_records import is_beyond_reach, points_to_samples, record_points
 from pacelake.sources.export_csv import decode_exports, export_rows, parse_export_date
 from pacelake.sources.fit import decode_fit, fit_points
 from pacelake.sources.gpx import decode_gpx, gpx_points
+from pacelake.sources.tables import reads_documents
 from pacelake.warehouse import Warehouse
 
 ROWS_WITHOUT_ID = "reports.export_rows_without_id"
+LAST_IMPORT = "reports.last_import"
 TRACK_FILES = "reports.track_files"
+WILD_CLOCKS = "reports.device_files_with_wild_clocks"
+
+_FILE_KEY = ["source", "file_id"]
 
 
 class Parser(NamedTuple):
@@ -43,6 +50,7 @@ def unreadable_report(file_format: str) -> str:
     return f"reports.unreadable_{file_format}_files"
 
 
+@reads_documents
 def parse_files(warehouse: Warehouse, file_format: str, files: DataFrame) -> DataFrame:
     """Write the records of `csv`, `gpx` or `fit` files as one typed table, and report the unreadable files."""
     parser = PARSERS[file_format]
@@ -58,24 +66,29 @@ def parse_files(warehouse: Warehouse, file_format: str, files: DataFrame) -> Dat
     return rows
 
 
+@reads_documents
 def import_activity_lists(warehouse: Warehouse, export_files: DataFrame, now: datetime | None = None) -> DataFrame:
     """Add the activities that only the archives know, and return them. Stored activities never change."""
     bronze.create_tables(warehouse)
     has_id = F.zeroifnull("activity_id") != 0
     with cached(decode_exports(export_files)) as decoded, cached(export_rows(decoded)) as listed:
+        ids = listed.where(has_id).select("activity_id")
         activities = _as_bronze_activities(listed.where(has_id), bronze.read_table(warehouse, "raw_gear"), now)
+        missing = activities.join(bronze.read_table(warehouse, "raw_activities", ids), "activity_id", "anti")
         added, *_ = run_together(
             warehouse.spark,
             [
-                lambda: warehouse.insert_missing(table_of("raw_activities"), activities, ["activity_id"]),
+                lambda: warehouse.replace(LAST_IMPORT, missing),
                 lambda: warehouse.replace(unreadable_report("csv"), unreadable_files(decoded)),
                 lambda: warehouse.replace(ROWS_WITHOUT_ID, listed.where(~has_id)),
             ],
         )
+    warehouse.insert_missing(table_of("raw_activities"), added, ["activity_id"])
     warehouse.commit()
     return added
 
 
+@reads_documents
 def load_track_files(
     warehouse: Warehouse,
     export_files: DataFrame,
@@ -85,10 +98,52 @@ def load_track_files(
 ) -> None:
     """Link track files to activities through the activity lists, and merge one file per activity as samples.
 
-    `reports.track_files` tells what became of every file: `loaded`, `superseded` by another file of its
-    activity, `unlinked`, `no_points`, or the problem that made it unreadable.
+    A track sets the measures that it records anywhere and leaves the others as they are. Every file is accounted for
+    as by `report_track_files`.
+    """
+    bronze.create_tables(warehouse)
+    with _reported_tracks(warehouse, export_files, gpx_files, fit_files) as points:
+        with cached(_stamped(points_to_samples(points), now)) as samples:
+            bronze.apply_patches(warehouse, "raw_streams", bronze.track_patches(samples))
+    warehouse.commit()
+
+
+@reads_documents
+def report_track_files(
+    warehouse: Warehouse, export_files: DataFrame, gpx_files: DataFrame, fit_files: DataFrame
+) -> DataFrame:
+    """Write and return what a load makes of every track file, without merging any samples.
+
+    `status` is `unreadable` with a `reason`, `no_points`, `unlinked`, `superseded` by another file of its activity, or
+    `loaded`. A loaded file has the reason `wild_clock` if `lost_points` of it lie too long after its first to be stored.
+    """
+    with _reported_tracks(warehouse, export_files, gpx_files, fit_files):
+        warehouse.commit()
+    return warehouse.read(TRACK_FILES)
+
+
+def load_device_records(warehouse: Warehouse, records: DataFrame, now: datetime | None = None) -> None:
+    """Merge decoded device records into the samples, so that activities gain positions and speeds.
+
+    Files with `lost_points` that lie too long after their first to be stored are listed in a report.
     """
     bronze.create_tables(warehouse)
+    with cached(record_points(records)) as points:
+        samples = _stamped(points_to_samples(points), now)
+        lost = points.where(is_beyond_reach()).groupBy("file_id", "activity_id", "started_at")
+        steps = [
+            lambda: warehouse.upsert(table_of("raw_streams"), samples, BRONZE_KEYS["raw_streams"]),
+            lambda: warehouse.replace(WILD_CLOCKS, lost.agg(F.count_distinct("record_no").alias("lost_points"))),
+        ]
+        run_together(warehouse.spark, steps)
+    warehouse.commit()
+
+
+@contextmanager
+def _reported_tracks(
+    warehouse: Warehouse, export_files: DataFrame, gpx_files: DataFrame, fit_files: DataFrame
+) -> Iterator[DataFrame]:
+    """Decode each file once, write the reports, and give the points of the files to load."""
     with (
         cached(decode_exports(export_files)) as lists,
         cached(decode_gpx(gpx_files).withColumn("source", F.lit("gpx"))) as gpx,
@@ -100,28 +155,19 @@ def load_track_files(
             .unionByName(gpx_points(gpx), allowMissingColumns=True)
         )
         files = gpx.drop("records").unionByName(fit.drop("records"))
-        outcomes, _ = run_together(
-            warehouse.spark,
-            [
-                lambda: warehouse.replace(TRACK_FILES, _track_outcomes(files, points, export_rows(lists))),
+        with cached(_track_statuses(files, points, export_rows(lists))) as statuses:
+            chosen = statuses.where(F.col("status") == "loaded").select(*_FILE_KEY, "activity_id", "started_at")
+            loaded = points.join(chosen, _FILE_KEY)
+            steps = [
+                lambda: warehouse.replace(TRACK_FILES, _track_report(statuses, loaded)),
                 lambda: warehouse.replace(unreadable_report("csv"), unreadable_files(lists)),
-            ],
-        )
-        chosen = outcomes.where(F.col("outcome") == "loaded").select("source", "file_id", "activity_id", "started_at")
-        _merge_samples(warehouse, points_to_samples(points.join(chosen, ["source", "file_id"])), now)
-    warehouse.commit()
-
-
-def load_device_records(warehouse: Warehouse, records: DataFrame, now: datetime | None = None) -> None:
-    """Merge decoded device records into the samples, so that activities gain positions and speeds."""
-    bronze.create_tables(warehouse)
-    _merge_samples(warehouse, record_samples(records), now)
-    warehouse.commit()
+            ]
+            run_together(warehouse.spark, steps)
+            yield loaded
 
 
-def _merge_samples(warehouse: Warehouse, samples: DataFrame, now: datetime | None) -> None:
-    stamped = samples.withColumn("ingested_at", F.lit(now or datetime.now(UTC)))
-    warehouse.upsert(table_of("raw_streams"), stamped, BRONZE_KEYS["raw_streams"])
+def _stamped(samples: DataFrame, now: datetime | None) -> DataFrame:
+    return samples.withColumn("ingested_at", F.lit(now or datetime.now(UTC)))
 
 
 def _as_bronze_activities(listed: DataFrame, raw_gear: DataFrame, now: datetime | None) -> DataFrame:
@@ -141,23 +187,35 @@ def _as_bronze_activities(listed: DataFrame, raw_gear: DataFrame, now: datetime
     return with_gear.withColumns(converted).select(*TABLES["raw_activities"])
 
 
-def _track_outcomes(files: DataFrame, points: DataFrame, listed: DataFrame) -> DataFrame:
+def _track_statuses(files: DataFrame, points: DataFrame, listed: DataFrame) -> DataFrame:
     """Of an activity's usable files the latest upload is loaded, FIT before GPX, then the greatest id."""
-    file_key = ["source", "file_id"]
     links = listed.groupBy("athlete_id", "file_name").agg(F.min("activity_id").alias("activity_id"))
-    starts = points.groupBy(*file_key).agg(F.min("recorded_at").alias("started_at"))
-    described = join_per_key(files, links, ["athlete_id", "file_name"], "left").join(starts, file_key, "left")
+    contents = points.groupBy(*_FILE_KEY).agg(F.min("recorded_at").alias("started_at"), F.count("*").alias("point_count"))
+    described = join_per_key(files, links, ["athlete_id", "file_name"], "left").join(contents, _FILE_KEY, "left")
     preference = [F.desc("uploaded_at"), (F.col("source") == "fit").desc(), F.desc("file_id")]
     winners = first_rows(described.dropna(subset=["activity_id", "started_at"]), ["activity_id"], preference)
-    outcomes = [
+    statuses = [
+        (F.col("problem").isNotNull(), "unreadable"),
         (F.col("started_at").isNull(), "no_points"),
         (F.col("activity_id").isNull(), "unlinked"),
         (F.col("is_winner"), "loaded"),
     ]
-    return described.join(winners.select(*file_key, F.lit(True).alias("is_winner")), file_key, "left").select(
-        "source",
-        *FILE_COLUMNS,
-        "activity_id",
-        "started_at",
-        F.coalesce("problem", first_label(outcomes, "superseded")).alias("outcome"),
+    marked = described.join(winners.select(*_FILE_KEY, F.lit(True).alias("is_winner")), _FILE_KEY, "left")
+    return marked.withColumn("status", first_label(statuses, "superseded"))
+
+
+def _track_report(statuses: DataFrame, loaded_points: DataFrame) -> DataFrame:
+    offset = F.when(~is_beyond_reach(), whole_seconds("started_at", "recorded_at"))
+    yields = loaded_points.groupBy(*_FILE_KEY).agg(
+        F.count_distinct(offset).alias("sample_count"), F.count_if(is_beyond_reach()).alias("lost_points")
     )
+    problem = F.col("problem")
+    reasons = [
+        *((problem == name, name) for name in ("empty", "not_fit", "cut_off")),
+        (problem == "malformed_xml", "bad_xml"),
+        (problem.isNotNull(), "corrupt"),
+        (F.col("lost_points") > 0, "wild_clock"),
+    ]
+    counts = [F.zeroifnull(name).alias(name) for name in ("point_count", "sample_count", "lost_points")]
+    outcome = ["activity_id", "started_at", "status", first_label(reasons).alias("reason"), *counts]
+    return statuses.join(yields, _FILE_KEY, "left").select("source", *FILE_COLUMNS, *outcome)

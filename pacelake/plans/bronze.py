@@ -1,4 +1,8 @@
-"""The bronze tables, and the steps that merge accepted deliveries into them. The calling job commits."""
+"""The bronze tables, and the steps that merge accepted deliveries into them. The calling job commits.
+
+Each value is stored with the delivery that set it. So a late delivery only fills what no newer one has, whether it
+comes by a batch job or by a stream.
+"""
 
 from collections.abc import Iterable
 
@@ -6,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.models.catalog import table_of
-from pacelake.operators.groups import with_group_values
-from pacelake.operators.merge import patch_rows, to_patches, without_versions
-from pacelake.schemas import ACTIVITY_FIELDS, BRONZE_KEYS, GEAR_FIELDS, LAP_MEASURES, TABLES, ddl
+from pacelake.operators import merge
+from pacelake.operators.groups import join_per_key, stretch_of, with_group_values
+from pacelake.partitioning import BY_ACTIVITY, BY_GEAR
+from pacelake.schemas import ACTIVITY_FIELDS, BRONZE_KEYS, GEAR_FIELDS, LAP_MEASURES, SAMPLE_MEASURES, TABLES, ddl
 from pacelake.sources.activity_feed import API_SOURCE, SPLITS_KEY, explode_laps
 from pacelake.sources.deliveries import DELIVERY_ORDER
 from pacelake.sources.gear_feed import first_sightings
@@ -16,35 +21,37 @@ from pacelake.sources.sensor_feed import PLAIN_MEASURES, explode_samples
 from pacelake.sources.tables import InputFolder
 from pacelake.warehouse import Warehouse
 
+_VERSION_TYPE = "struct<fetched_at: timestamp, delivery_id: bigint>"
+_SAMPLE_KEYS = BRONZE_KEYS["raw_streams"]
+
 
-def create_tables(warehouse: Warehouse) -> None:
+def create_tables(warehouse: Warehouse, names: Iterable[str] = BRONZE_KEYS) -> None:
     """Create those bronze tables that are missing."""
-    for name in BRONZE_KEYS:
-        warehouse.create(table_of(name), ddl(TABLES[name]))
+    for name in names:
+        _create(warehouse, name)
 
 
 def adopt_tables(warehouse: Warehouse, inputs: InputFolder, names: Iterable[str] = BRONZE_KEYS) -> None:
-    """Start missing tables as copies of an input folder's. A copy shares files until they are rewritten."""
+    """Start missing tables as copies of an input folder's, which are read in place and must stay as they are."""
     for name in names:
-        if table_of(name) not in warehouse:
-            warehouse.adopt(table_of(name), inputs.read(name))
+        _create(warehouse, name, inputs.path_of(name))
 
 
-def read_table(warehouse: Warehouse, name: str) -> DataFrame:
-    """A bronze table with just its declared columns."""
-    return warehouse.read(table_of(name)).select(*TABLES[name])
+def read_table(warehouse: Warehouse, name: str, keys: DataFrame | None = None) -> DataFrame:
+    """A bronze table with just its declared columns: whole, or only the rows that match `keys`."""
+    rows = warehouse.read(table_of(name)) if keys is None else warehouse.lookup(table_of(name), keys)
+    return rows.drop(merge.VERSIONS)
 
 
 def apply_patches(warehouse: Warehouse, name: str, patches: DataFrame) -> None:
     """Insert or update the rows of a bronze table, changing only the columns that the patches set."""
-    keys = BRONZE_KEYS[name]
-    warehouse.merge(table_of(name), without_versions(patches, keys), keys, patch_rows)
+    warehouse.merge(table_of(name), patches, BRONZE_KEYS[name], merge.apply_patches)
 
 
 def activity_patches(activities: DataFrame) -> DataFrame:
     """Each delivery sets the columns that it flags as supplied."""
     supplied = _flagged(ACTIVITY_FIELDS) | _always("athlete_id", "ingested_at")
-    return to_patches(activities, BRONZE_KEYS["raw_activities"], DELIVERY_ORDER, supplied)
+    return merge.to_patches(activities, BRONZE_KEYS["raw_activities"], _delivery(), supplied)
 
 
 def sync_run_patches(activities: DataFrame) -> DataFrame:
@@ -58,22 +65,50 @@ def sync_run_patches(activities: DataFrame) -> DataFrame:
 
 def lap_patches(activities: DataFrame) -> DataFrame:
     """Each split sets the measures that its delivery mentions."""
-    order = [*DELIVERY_ORDER, "element_no"]
-    return to_patches(explode_laps(activities), BRONZE_KEYS["raw_laps"], order, _flagged(LAP_MEASURES))
+    laps = explode_laps(activities)
+    return merge.to_patches(laps, BRONZE_KEYS["raw_laps"], _delivery(), _flagged(LAP_MEASURES), "element_no")
 
 
 def sample_patches(recordings: DataFrame, measures: dict[str, str] = PLAIN_MEASURES) -> DataFrame:
-    """Each sample sets the measures whose series its delivery has."""
+    """Each sample sets the measures whose series its delivery has. `recordings` is read several times.
+
+    Samples can only meet in an activity that was delivered twice or repeats a time, so no others are aggregated.
+    """
     stamps = {"source": F.lit(API_SOURCE), "ingested_at": F.col("fetched_at")}
-    samples = explode_samples(recordings, measures).withColumns(stamps)
-    order = [*DELIVERY_ORDER, "sample_no"]
-    return to_patches(samples, BRONZE_KEYS["raw_streams"], order, _flagged(measures) | _always(*stamps))
+    supplied = _flagged(measures) | _always(*stamps)
+    repeats_a_time = F.size(F.array_distinct("time")) < F.size("time")
+    activities = recordings.groupBy("activity_id").agg(((F.count("*") > 1) | F.bool_or(repeats_a_time)).alias("meet"))
+    contested = activities.where("meet").drop("meet")
+    sole, rivals = (
+        explode_samples(join_per_key(recordings, contested, ["activity_id"], how), measures).withColumns(stamps)
+        for how in ("anti", "semi")
+    )
+    settled = merge.to_patches(rivals, _SAMPLE_KEYS, _delivery(), supplied, "sample_no")
+    return merge.as_patches(sole, _SAMPLE_KEYS, _delivery(), supplied).union(settled)
+
+
+def track_patches(samples: DataFrame) -> DataFrame:
+    """Each sample of a track sets the measures that occur anywhere in that track, whatever delivery set them before."""
+    occurs = F.struct(*((F.count(name) > 0).alias(name) for name in SAMPLE_MEASURES))
+    flagged = with_group_values(samples, ["activity_id"], stretch_of("time_offset"), supplied=occurs)
+    supplied = _flagged(SAMPLE_MEASURES) | _always("source", "ingested_at")
+    return merge.as_patches(flagged, _SAMPLE_KEYS, F.lit(None).cast(_VERSION_TYPE), supplied)
 
 
 def gear_patches(gear: DataFrame) -> DataFrame:
     """The first sighting in each sync run sets the details that it mentions."""
     supplied = _flagged(GEAR_FIELDS) | _always("athlete_id")
-    return to_patches(first_sightings(gear), BRONZE_KEYS["raw_gear"], DELIVERY_ORDER, supplied)
+    return merge.to_patches(first_sightings(gear), BRONZE_KEYS["raw_gear"], _delivery(), supplied)
+
+
+def _create(warehouse: Warehouse, name: str, folder: str | None = None) -> None:
+    values = [column for column in TABLES[name] if column not in BRONZE_KEYS[name]]
+    schema = ddl(TABLES[name] | merge.versions_column(values, _VERSION_TYPE))
+    warehouse.create(table_of(name), schema, BY_GEAR if name == "raw_gear" else BY_ACTIVITY, folder)
+
+
+def _delivery() -> Column:
+    return F.struct(*DELIVERY_ORDER)
 
 
 def _flagged(columns: Iterable[str]) -> dict[str, Column]:

@@ -6,7 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.models.catalog import LAYER_OF, LAYERS, Models, table_of
+from pacelake.models.catalog import LAYER_OF, Models, table_of
+from pacelake.models.views import attach
 from pacelake.models.zones import DEFAULT_ZONES
 from pacelake.periods import CALENDAR, Period
 from pacelake.plans import bronze
@@ -53,19 +54,18 @@ class BuildTestError(RuntimeError):
 def build_models(
     warehouse: Warehouse, as_of: date, hr_zones: DataFrame | None = None, calendar: Period = CALENDAR
 ) -> Models:
-    """Publish the silver views and replace all gold and metrics tables, in one commit.
+    """Replace all gold and metrics tables in one commit, and then move the models' SQL names to this build.
 
     Without `hr_zones`, the zones of the last build are kept, or the default ones are loaded.
     """
     bronze.create_tables(warehouse)
     _load_zones(warehouse, hr_zones)
     models = Models.over_bronze(warehouse, as_of, calendar)
-    for name in LAYERS["silver"]:
-        models.publish_view(name)
     store_models(models, warehouse, BUILD_ORDER)
     if not models.fct_activities.where(F.col("distance_km") < 0).isEmpty():
         raise BuildTestError("fct_activities has a negative distance")
     warehouse.commit()
+    attach(warehouse)
     return models
 
 

@@ -19,7 +19,7 @@ from pacelake.sources.activity_feed import NEWEST_PER_SYNC, latest_activities, n
 from pacelake.sources.deliveries import accepted
 from pacelake.sources.gear_feed import parse_gear
 from pacelake.sources.sensor_feed import PLAIN_MEASURES, POSITION_MEASURES, parse_recordings
-from pacelake.sources.tables import InputFolder
+from pacelake.sources.tables import InputFolder, reads_documents
 from pacelake.warehouse import Warehouse
 
 LAST_SYNC = "reports.last_sync"
@@ -50,6 +50,7 @@ class Feeds(NamedTuple):
     gear: DataFrame
 
 
+@reads_documents
 def backfill(warehouse: Warehouse, inputs: InputFolder, options: LoadOptions = LoadOptions()) -> None:
     """Merge every delivery into the bronze tables. A bad delivery is set aside and costs only its own rows."""
     bronze.create_tables(warehouse)
@@ -58,6 +59,7 @@ def backfill(warehouse: Warehouse, inputs: InputFolder, options: LoadOptions = L
     warehouse.commit()
 
 
+@reads_documents
 def sync_newest(
     warehouse: Warehouse, inputs: InputFolder, count: int = NEWEST_PER_SYNC, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
@@ -69,7 +71,8 @@ def sync_newest(
     with _parsed_feeds(inputs, options) as feeds:
         newest = newest_per_athlete(latest_activities(accepted(feeds.activity)), count)
         action = F.when(F.col("is_stored"), "update").otherwise("insert").alias("action")
-        picked = warehouse.replace(LAST_SYNC, _mark_stored(newest, warehouse).select("activity_id", "gear_id", action))
+        with cached(newest.select("activity_id", "gear_id")) as ids:
+            picked = warehouse.replace(LAST_SYNC, _mark_stored(ids, warehouse).select(*ids.columns, action))
         if picked.isEmpty():
             quarantine(warehouse, **feeds._asdict())
         else:
@@ -83,6 +86,21 @@ def sync_newest(
     return picked.drop("gear_id")
 
 
+@reads_documents
+def merge_recordings(warehouse: Warehouse, inputs: InputFolder, options: LoadOptions = LoadOptions()) -> None:
+    """Merge just the sensor responses into the samples, and set aside those that cannot be loaded."""
+    bronze.create_tables(warehouse, ["raw_streams"])
+    with cached(parse_recordings(inputs.read("stream_payloads"), options.measures)) as parsed:
+        patches = bronze.sample_patches(accepted(parsed), options.measures)
+        steps = [
+            lambda: bronze.apply_patches(warehouse, "raw_streams", patches),
+            lambda: quarantine(warehouse, stream=parsed),
+        ]
+        run_together(warehouse.spark, steps)
+    warehouse.commit()
+
+
+@reads_documents
 def fill_date_range(
     warehouse: Warehouse, inputs: InputFolder, after: datetime | None = None, before: datetime | None = None
 ) -> DataFrame:
@@ -104,12 +122,18 @@ def fill_date_range(
     return report
 
 
-def loaded_activities(warehouse: Warehouse) -> DataFrame:
-    """The stored activities with what was loaded around them: `gear_name`, `lap_count` and `sample_count`."""
+def loaded_activities(warehouse: Warehouse, picked: DataFrame | None = None) -> DataFrame:
+    """The stored activities with what was loaded around them: `gear_name`, `lap_count` and `sample_count`.
+
+    Given `picked` activity ids, only those are looked up, in just their partitions of the three tables.
+    """
+    activities = bronze.read_table(warehouse, "raw_activities", picked)
+    # Many activities have no gear. They pass the join by, where they would all meet in one task.
     gear = bronze.read_table(warehouse, "raw_gear").select("gear_id", F.col("name").alias("gear_name"))
-    activities = bronze.read_table(warehouse, "raw_activities").join(gear, "gear_id", "left")
+    equipped, bare = (activities.where(test("gear_id")) for test in (F.isnotnull, F.isnull))
+    activities = equipped.join(gear, "gear_id", "left").unionByName(bare, allowMissingColumns=True)
     for name, column in (("raw_laps", "lap_count"), ("raw_streams", "sample_count")):
-        counts = bronze.read_table(warehouse, name).groupBy("activity_id").agg(F.count("*").alias(column))
+        counts = bronze.read_table(warehouse, name, picked).groupBy("activity_id").agg(F.count("*").alias(column))
         activities = activities.join(counts, "activity_id", "left").fillna(0, column)
     return activities
 
@@ -143,5 +167,6 @@ def _belonging_to(picked: DataFrame, feed: DataFrame, key: str) -> DataFrame:
 
 
 def _mark_stored(activities: DataFrame, warehouse: Warehouse) -> DataFrame:
-    stored = bronze.read_table(warehouse, "raw_activities").select("activity_id", F.lit(True).alias("is_stored"))
-    return activities.join(stored, "activity_id", "left").fillna(False, "is_stored")
+    stored = bronze.read_table(warehouse, "raw_activities", activities.select("activity_id"))
+    marks = stored.select("activity_id", F.lit(True).alias("is_stored"))
+    return activities.join(marks, "activity_id", "left").fillna(False, "is_stored")

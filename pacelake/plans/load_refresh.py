@@ -1,67 +1,135 @@
-"""The job that brings the training-load table up to date without rebuilding it."""
+"""Jobs that bring the training-load table up to date without rebuilding it.
+
+Beside the table lies what each valid run has contributed to it. Comparing that with an activity's new row tells which
+days of which athletes have changed, also where a run has moved, changed hands or become invalid.
+"""
 
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacelake.functions.measures import denoise
 from pacelake.models.catalog import table_of
-from pacelake.models.gold import fct_daily_training_log
+from pacelake.models.gold import fct_daily_training_log, run_facts
 from pacelake.models.metrics import FITNESS_DAYS, training_load, with_load
+from pacelake.models.silver import stg_activities
+from pacelake.operators.groups import first_rows, join_per_key
 from pacelake.operators.series import day_within, fill_days, trailing
+from pacelake.partitioning import BY_ACTIVITY, BY_DAY
 from pacelake.periods import Period
+from pacelake.plans import bronze
+from pacelake.session import cached, run_together
 from pacelake.warehouse import Warehouse
 
 TRAINING_LOAD = table_of("training_load")
 LAST_REFRESH = "reports.last_load_refresh"
+COUNTED_RUNS = "state.load_contributions"
+LATEST_EDITS = "state.latest_edits"
 
 _KEYS = ["athlete_id", "date_day"]
-_TOUCHED = [*_KEYS, "action", "daily_distance", "ctl", "atl", "tsb"]
+_MEASURES = ["daily_distance", "ctl", "atl", "tsb"]
 _QUIET_DAY = {"daily_distance": 0.0, "has_changed": False}
 
 
-def refresh_training_load(warehouse: Warehouse, runs: DataFrame, days: Period) -> DataFrame:
+def refresh_training_load(
+    warehouse: Warehouse, raw_activities: DataFrame, days: Period, edited: DataFrame | None = None
+) -> DataFrame:
     """Extend the table to the end of `days`, and redo the six weeks after each day whose runs have changed.
 
-    `runs` are all run facts known so far. The table's notes remember its days and the latest ingestion seen, and
-    are committed together with its rows. A table that is missing or covers other days is built whole. An athlete
-    who has lost every valid run stays, without load, until the next full build.
+    Of `raw_activities` only those ingested since the last refresh are read; `edited` has the new rows of any others
+    that have changed. The table's notes remember its days and the latest ingestion seen, and are committed together
+    with its rows. A table that is missing, covers other days or was written by a full build is built whole.
 
-    Returns the rows written, each with its `action`: `insert` or `update`.
+    Returns the rows touched, each with its `action`: `insert`, `update`, or `delete` for an athlete without valid runs.
     """
-    notes, ingested = warehouse.notes(TRAINING_LOAD), F.unix_micros("ingested_at")
-    stored_days = Period.parse(notes["days"]) if "days" in notes else None
-    if stored_days and stored_days.start == days.start and stored_days.end <= days.end:
-        has_arrived = (ingested > F.lit(notes.get("ingested_micros"))).alias("has_arrived")
-        current = runs.select("athlete_id", day_within(days), "distance_km", has_arrived)
-        run_days = _compare_days(current, warehouse.read(TRAINING_LOAD), stored_days)
-        touched = warehouse.replace(LAST_REFRESH, _touched_rows(run_days, days, stored_days))
-        # With the day as the leading key, files come to hold neighbouring days, and those of the past are left alone.
-        warehouse.upsert(TRAINING_LOAD, touched.drop("action"), ["date_day", "athlete_id"])
+    notes = warehouse.notes(TRAINING_LOAD)
+    seen = F.timestamp_micros(F.lit(notes.get("ingested_micros")).cast("long"))
+    stored_days = Period.parse(notes["days"]) if notes.get("ingested_micros") is not None else None
+    if stored_days and stored_days.length and stored_days.start == days.start and stored_days.end <= days.end:
+        unseen = raw_activities.where(F.col("ingested_at") > seen)
+        with cached(unseen if edited is None else unseen.unionByName(edited)) as arrived:
+            touched = _catch_up(warehouse, arrived, days, stored_days)
     else:
-        whole = warehouse.replace(TRAINING_LOAD, training_load(fct_daily_training_log(runs, days)))
-        touched = whole.withColumn("action", F.lit("insert")).select(*_TOUCHED)
-    warehouse.annotate(TRAINING_LOAD, days=str(days), ingested_micros=runs.agg(F.max(ingested)).first()[0])
+        unseen, seen = raw_activities, F.lit(None)
+        touched = _build(warehouse, raw_activities, days)
+    latest = unseen.agg(F.unix_micros(F.greatest(F.max("ingested_at"), seen))).first()[0]
+    warehouse.annotate(TRAINING_LOAD, days=str(days), ingested_micros=latest)
     warehouse.commit()
     return touched
 
 
-def _compare_days(current: DataFrame, stored: DataFrame, stored_days: Period) -> DataFrame:
-    """Each athlete's running days, marked where a run has arrived or an edit has taken distance away.
+def apply_edits(warehouse: Warehouse, edits: DataFrame, days: Period) -> DataFrame:
+    """Put each activity's latest edit in the place of its bronze row, and refresh the load, in one commit.
 
-    Of the stored table only running days are read, and the last day, which shows who is in it.
+    Edits may come in any order and over several calls, since the latest of each activity is remembered.
     """
-    distance = F.col("daily_distance")
-    earlier = stored.where((distance > 0) | (F.col("date_day") == stored_days.end)).select(*_KEYS, distance)
-    difference = denoise(F.zeroifnull(F.sum("distance_km")) - F.zeroifnull(F.sum(distance)))
+
+    def keep_latest(stored: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
+        return first_rows(stored.unionByName(arrived), keys, [F.desc("ingested_at"), F.desc("edit_id")])
+
+    bronze.create_tables(warehouse)
+    warehouse.create(LATEST_EDITS, edits.schema, BY_ACTIVITY)
+    warehouse.merge(LATEST_EDITS, edits, ["activity_id"], keep_latest)
+    edited = warehouse.lookup(LATEST_EDITS, edits.select("activity_id", "edit_id")).drop("edit_id")
+    warehouse.upsert(table_of("raw_activities"), edited, ["activity_id"])
+    return refresh_training_load(warehouse, bronze.read_table(warehouse, "raw_activities"), days, edited)
+
+
+def load_with_actions(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
+    """The stored table with what a refresh did to each row (`keep` if nothing), and the rows that it deleted."""
+    stored = warehouse.read(TRAINING_LOAD).join(touched.select(*_KEYS, "action"), _KEYS, "full")
+    return stored.fillna("keep", "action").select(*_KEYS, "action", *_MEASURES)
+
+
+def _contributions(raw_activities: DataFrame, days: Period) -> DataFrame:
+    """One row per valid run. One that is undated or too early adds no distance, but keeps its athlete in the table."""
+    counts = F.col("date_day") >= days.start
+    counted = [F.when(counts, F.col(name)).alias(name) for name in ("date_day", "distance_km")]
+    return run_facts(stg_activities(raw_activities)).select("activity_id", "athlete_id", *counted)
+
+
+def _build(warehouse: Warehouse, raw_activities: DataFrame, days: Period) -> DataFrame:
+    log = fct_daily_training_log(run_facts(stg_activities(raw_activities)), days)
+    steps = [
+        lambda: warehouse.replace(TRAINING_LOAD, training_load(log), BY_DAY),
+        lambda: warehouse.replace(COUNTED_RUNS, _contributions(raw_activities, days), BY_ACTIVITY),
+    ]
+    whole, _ = run_together(warehouse.spark, steps)
+    return whole.select(*_KEYS, F.lit("insert").alias("action"), *_MEASURES)
+
+
+def _catch_up(warehouse: Warehouse, arrived: DataFrame, days: Period, stored_days: Period) -> DataFrame:
+    activities = arrived.select("activity_id")
+    before, after = warehouse.lookup(COUNTED_RUNS, activities), _contributions(arrived, days).distinct()
+    changed_days = before.unionByName(after).groupBy(*after.columns).count().where("count = 1").select(*_KEYS)
+    warehouse.replace_groups(COUNTED_RUNS, activities, after)
+    with cached(changed_days):
+        run_days = _run_days(warehouse, changed_days, days, stored_days)
+        touched = warehouse.replace(LAST_REFRESH, _touched_rows(run_days, days, stored_days))
+    warehouse.replace_groups(TRAINING_LOAD, touched.select(*_KEYS), touched.where("action != 'delete'"))
+    return touched
+
+
+def _run_days(warehouse: Warehouse, changed_days: DataFrame, days: Period, stored_days: Period) -> DataFrame:
+    """All running days of athletes with a change, and everyone's last six weeks, which the new days build on."""
+    runs, day = warehouse.read(COUNTED_RUNS), F.col("date_day")
+    is_recent = day > stored_days.end - timedelta(days=FITNESS_DAYS)
+    affected = changed_days.select("athlete_id").distinct()
+    parts = [
+        runs.where(is_recent),
+        join_per_key(runs.where(~is_recent | day.isNull()), affected, ["athlete_id"], "semi"),
+        changed_days.withColumn("has_changed", F.lit(True)),
+        warehouse.read(TRAINING_LOAD).where(day == stored_days.end).select(*_KEYS, F.lit(True).alias("is_stored")),
+    ]
     return (
-        current.unionByName(earlier, allowMissingColumns=True)
-        .groupBy(*_KEYS)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("athlete_id", day_within(days))
         .agg(
             F.sum("distance_km").alias("daily_distance"),
-            ((F.count_if("has_arrived") > 0) | (difference != 0)).alias("has_changed"),
-            (F.count(distance) > 0).alias("is_stored"),
+            (F.count("activity_id") > 0).alias("has_run"),
+            (F.count("has_changed") > 0).alias("has_changed"),
+            (F.count("is_stored") > 0).alias("is_stored"),
         )
     )
 
@@ -69,16 +137,16 @@ def _compare_days(current: DataFrame, stored: DataFrame, stored_days: Period) ->
 def _touched_rows(run_days: DataFrame, days: Period, stored_days: Period) -> DataFrame:
     """Fill in each athlete's days only from six weeks before the first one that is changed or missing."""
     athlete, day = Window.partitionBy("athlete_id"), F.col("date_day")
-    is_known = F.bool_or("is_stored").over(athlete)
+    is_known, is_affected, has_runs = (F.bool_or(flag).over(athlete) for flag in ("is_stored", "has_changed", "has_run"))
+    is_lost = is_affected & ~has_runs
     first_missing = F.when(is_known, stored_days.end + timedelta(days=1)).otherwise(days.start)
-    first_changed = F.min(F.when(F.col("has_changed"), day)).over(athlete)
+    first_changed = F.when(is_lost, days.start).otherwise(F.min(F.when(F.col("has_changed"), day)).over(athlete))
     first_needed = F.greatest(F.date_sub(F.least(first_missing, first_changed), FITNESS_DAYS - 1), F.lit(days.start))
-    marked = run_days.withColumns({"first_missing": first_missing, "first_needed": first_needed})
+    marked = run_days.withColumns({"is_lost": is_lost, "first_missing": first_missing, "first_needed": first_needed})
     filled = fill_days(marked, ["athlete_id"], F.col("first_needed"), days.end, _QUIET_DAY)
+
+    is_lost, is_missing = F.col("is_lost"), day >= F.col("first_missing")
     follows_change = F.bool_or("has_changed").over(trailing(FITNESS_DAYS, "date_day"))
-    return (
-        with_load(filled)
-        .withColumn("action", F.when(day >= F.col("first_missing"), "insert").when(follows_change, "update"))
-        .where(F.col("action").isNotNull())
-        .select(*_TOUCHED)
-    )
+    action = F.when(is_lost, F.when(~is_missing, "delete")).when(is_missing, "insert").when(follows_change, "update")
+    measures = [F.when(~is_lost, F.col(name)).alias(name) for name in _MEASURES]
+    return with_load(filled).select(*_KEYS, action.alias("action"), *measures).dropna(subset="action")

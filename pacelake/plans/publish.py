@@ -79,10 +79,16 @@ def publish_dashboard(output: Warehouse, selection: Selection) -> None:
     output.commit()
 
 
-def page_rows(output: Warehouse, name: str, owner_id: int) -> DataFrame:
-    """One athlete's rows of a published dataset, or one activity's splits, in the order of the page."""
+def page_rows(output: Warehouse, name: str, owner_id: int, preset: str | None = None) -> DataFrame:
+    """One athlete's rows of a published dataset, or one activity's splits, in the order of the page.
+
+    Of a dataset with rows for each date preset, `preset` picks one; otherwise they follow one another.
+    """
     dataset = DATASETS[name]
-    return output.read(dataset.table).where(F.col(dataset.owner) == owner_id).orderBy(dataset.display_order())
+    rows = output.read(dataset.table).where(F.col(dataset.owner) == owner_id)
+    if "preset" not in rows.columns:
+        return rows.orderBy(dataset.display_order())
+    return (rows.where(F.col("preset") == preset) if preset else rows).orderBy("preset", dataset.display_order())
 
 
 def publication_summary(output: Warehouse) -> DataFrame:

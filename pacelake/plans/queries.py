@@ -9,20 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.dashboard.selection import Selection
-from pacelake.models.catalog import Models, table_of
-from pacelake.periods import CALENDAR, STORED_AS_OF, SYNCED_AS_OF
+from pacelake.models.catalog import Models
+from pacelake.models.views import run_statement
+from pacelake.periods import CALENDAR, STORED_AS_OF, SYNCED_AS_OF, presets
 from pacelake.plans import archives, bronze, build, ingest, publish, workflows
-from pacelake.plans.load_refresh import refresh_training_load
+from pacelake.plans.load_refresh import apply_edits, load_with_actions, refresh_training_load
 from pacelake.schemas import BRONZE_KEYS
 from pacelake.sources.activity_feed import parse_activities
 from pacelake.sources.deliveries import accepted
 from pacelake.sources.gear_feed import parse_gear
-from pacelake.sources.sensor_feed import parse_recordings
-from pacelake.sources.tables import InputFolder
+from pacelake.sources.tables import InputFolder, reading_documents
 from pacelake.warehouse import Warehouse
 
 _LOADED_AROUND = ["gear_name", "lap_count", "sample_count"]
 _UPLOAD_DETAILS = ["athlete_id", "uploaded_at", "file_name"]
+_ARCHIVE_TABLES = ("export_files", "gpx_files", "fit_files")
+
+# Each athlete's latest form, and their runs and laps that match a range of days and two lists.
+MATCHING_RUNS = """
+    WITH form AS (
+        SELECT athlete_id, count(*) AS load_days, max_by(tsb, date_day) AS tsb
+        FROM metrics.training_load
+        GROUP BY athlete_id
+    ), runs AS (
+        SELECT activity_id, athlete_id, distance_km, avg_pace_min_per_km, count(lap_index) AS laps
+        FROM gold.fct_activities LEFT JOIN silver.stg_splits USING (activity_id)
+        WHERE date_day BETWEEN :first_day AND :last_day
+          AND array_contains(:sports, sport_type) AND array_contains(:workout_types, workout_type)
+        GROUP BY ALL
+    ), totals AS (
+        SELECT athlete_id, count(*) AS runs, sum(distance_km) AS km, sum(laps) AS laps,
+               avg(avg_pace_min_per_km) AS avg_pace
+        FROM runs
+        GROUP BY athlete_id
+    )
+    SELECT :last_day AS as_of, athlete_id, load_days, tsb, zeroifnull(runs) AS run_count,
+           zeroifnull(km) AS distance_km, zeroifnull(laps) AS lap_count, avg_pace
+    FROM form LEFT JOIN totals USING (athlete_id)
+"""
 
 
 def api_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +61,7 @@ def daily_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each athlete's five newest activities into the stored tables. One row per picked activity."""
     warehouse, inputs = _open(spark, data_dir, "sync", *BRONZE_KEYS)
     picked = ingest.sync_newest(warehouse, inputs)
-    synced = ingest.loaded_activities(warehouse).join(picked, "activity_id")
+    synced = ingest.loaded_activities(warehouse, picked.select("activity_id")).join(picked, "activity_id")
     details = ["name", "start_date", "distance", "gear_id"]
     return synced.select("activity_id", "athlete_id", *details, "action", *_LOADED_AROUND)
 
@@ -64,8 +88,16 @@ def upsert_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample table after merging all deliveries, each overwriting the series that it has."""
-    recordings = accepted(parse_recordings(InputFolder(spark, data_dir).read("stream_payloads")))
-    return _patched_table(spark, data_dir, "raw_streams", bronze.sample_patches(recordings))
+    warehouse, inputs = _open(spark, data_dir, "upsert", "raw_streams")
+    ingest.merge_recordings(warehouse, inputs)
+    return bronze.read_table(warehouse, "raw_streams")
+
+
+def upsert_stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample table after merging all deliveries with their positions and speeds."""
+    warehouse, inputs = _open(spark, data_dir, "upsert", "raw_streams")
+    ingest.merge_recordings(warehouse, inputs, ingest.LoadOptions(positions=True))
+    return bronze.read_table(warehouse, "raw_streams")
 
 
 def upsert_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,17 +140,23 @@ def bulk_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives' GPX and FIT files as the samples of their activities."""
     warehouse, inputs = _open(spark, data_dir, "load-tracks")
-    archives.load_track_files(warehouse, *map(inputs.read, ("export_files", "gpx_files", "fit_files")))
+    archives.load_track_files(warehouse, *map(inputs.read, _ARCHIVE_TABLES))
     return bronze.read_table(warehouse, "raw_streams").drop("ingested_at")
 
 
+def track_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every GPX and FIT file in a load, with its numbers of points, samples and lost points."""
+    warehouse, inputs = _open(spark, data_dir, "report-tracks")
+    return archives.report_track_files(warehouse, *map(inputs.read, _ARCHIVE_TABLES)).drop("uploaded_at", "started_at")
+
+
 def fit_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge device records into the stored samples. Returns all samples of the activities that got some."""
     warehouse, inputs = _open(spark, data_dir, "load-records", "raw_streams")
     records = inputs.read("fit_records")
     archives.load_device_records(warehouse, records)
     recorded = records.dropna(subset="recorded_at").select("activity_id")
-    return warehouse.lookup(table_of("raw_streams"), recorded).drop("ingested_at")
+    return bronze.read_table(warehouse, "raw_streams", recorded).drop("ingested_at")
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +165,20 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_summary(build.build_models(warehouse, STORED_AS_OF, inputs.read("hr_zones")))
 
 
+def warehouse_sql_read(spark: SparkSession, data_dir: str, earlier_as_of: date = date(2027, 5, 12)) -> DataFrame:
+    """Build twice in one place, and ask the models by name for each athlete's hard runs after either build."""
+    warehouse, inputs = _open(spark, data_dir, "sql-read", *BRONZE_KEYS)
+
+    def answer_after_build(as_of: date) -> DataFrame:
+        build.build_models(warehouse, as_of, inputs.read("hr_zones"))
+        days = {"first_day": presets(as_of)["30 days"].start, "last_day": as_of}
+        lists = {"sports": ["Run"], "workout_types": ["Tempo", "Intervals", "Race"]}
+        return run_statement(spark, MATCHING_RUNS, days | lists)
+
+    # A statement keeps reading the build that its names meant when it was given.
+    return answer_after_build(earlier_as_of).union(answer_after_build(STORED_AS_OF))
+
+
 def training_load_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -134,10 +186,19 @@ def training_load_incremental(
     earlier_run_at: datetime = datetime(2027, 5, 13, 12, tzinfo=UTC),
 ) -> DataFrame:
     """Store the training load as it stood at an earlier run, then catch up. One row per row touched."""
-    warehouse, models = Warehouse.scratch(spark, "refresh-load"), Models.over_folder(spark, data_dir)
-    known_earlier = models.run_facts.where(F.col("ingested_at") < earlier_run_at)
+    warehouse, inputs = _open(spark, data_dir, "refresh-load")
+    activities = inputs.read("raw_activities")
+    known_earlier = activities.where(F.col("ingested_at") < earlier_run_at)
     refresh_training_load(warehouse, known_earlier, CALENDAR.until(earlier_as_of))
-    return refresh_training_load(warehouse, models.run_facts, models.logged_days)
+    return refresh_training_load(warehouse, activities, CALENDAR.until(STORED_AS_OF))
+
+
+def training_load_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training load, then apply the edits. The whole table and its deleted rows, each with its action."""
+    warehouse, inputs = _open(spark, data_dir, "edit-load", "raw_activities")
+    days = CALENDAR.until(STORED_AS_OF)
+    refresh_training_load(warehouse, inputs.read("raw_activities"), days)
+    return load_with_actions(warehouse, apply_edits(warehouse, inputs.read("activity_edits"), days))
 
 
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +221,15 @@ def nightly_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflows.athlete_digest(models).withColumn("gate_passed", F.lit(verdict.passed))
 
 
+def archive_import_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the account archives, rebuild and validate. One row per athlete, with the gate's verdict."""
+    warehouse, inputs = _open(spark, data_dir, "import", *BRONZE_KEYS)
+    files = map(inputs.read, _ARCHIVE_TABLES)
+    models, verdict = workflows.run_archive_import(warehouse, *files, SYNCED_AS_OF, inputs.read("hr_zones"))
+    digest = workflows.import_digest(models, inputs.read("raw_activities"))
+    return digest.withColumn("gate_passed", F.lit(verdict.passed))
+
+
 def _open(spark: SparkSession, data_dir: str, job: str, *stored_tables: str) -> tuple[Warehouse, InputFolder]:
     """A new warehouse that starts from the named tables of the data folder."""
     warehouse, inputs = Warehouse.scratch(spark, job), InputFolder(spark, data_dir)
@@ -170,6 +240,7 @@ def _open(spark: SparkSession, data_dir: str, job: str, *stored_tables: str) ->
 
 def _patched_table(spark: SparkSession, data_dir: str, name: str, patches: DataFrame) -> DataFrame:
     warehouse, _ = _open(spark, data_dir, "upsert", name)
-    bronze.apply_patches(warehouse, name, patches)
+    with reading_documents(spark):
+        bronze.apply_patches(warehouse, name, patches)
     warehouse.commit()
     return bronze.read_table(warehouse, name)

@@ -1,14 +1,16 @@
 """Whole runs: load, build, validate. Each stage commits and can be repeated, so a stopped run is just rerun."""
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.functions.measures import total
 from pacelake.models.catalog import Models
 from pacelake.periods import CALENDAR, Period
+from pacelake.plans.archives import import_activity_lists, load_track_files
 from pacelake.plans.build import build_models
 from pacelake.plans.ingest import LoadOptions, backfill, sync_newest
 from pacelake.quality.gate import VALIDATION, Verdict, run_gate
@@ -35,7 +37,7 @@ def run_setup(
 ) -> RunResult:
     """The first run of a warehouse, which loads every delivery."""
     backfill(warehouse, inputs, options)
-    return _build_and_validate(warehouse, inputs, as_of, calendar)
+    return _build_and_validate(warehouse, _zones_in(inputs), as_of, calendar)
 
 
 def run_nightly(
@@ -48,7 +50,44 @@ def run_nightly(
 ) -> RunResult:
     """The scheduled run, which loads each athlete's newest activities."""
     sync_newest(warehouse, inputs, count, options)
-    return _build_and_validate(warehouse, inputs, as_of, calendar)
+    return _build_and_validate(warehouse, _zones_in(inputs), as_of, calendar)
+
+
+def run_archive_import(
+    warehouse: Warehouse,
+    export_files: DataFrame,
+    gpx_files: DataFrame,
+    fit_files: DataFrame,
+    as_of: date,
+    hr_zones: DataFrame | None = None,
+    calendar: Period = CALENDAR,
+) -> RunResult:
+    """The run for account archives, which adds their activities and merges their tracks into the stored samples."""
+    now = datetime.now(UTC)
+    import_activity_lists(warehouse, export_files, now)
+    load_track_files(warehouse, export_files, gpx_files, fit_files, now)
+    return _build_and_validate(warehouse, hr_zones, as_of, calendar)
+
+
+def import_digest(models: Models, earlier_activities: DataFrame) -> DataFrame:
+    """What each athlete has after an import: runs, how many of them are new, their recordings, and peak fitness."""
+    per_run = [
+        earlier_activities.select("activity_id", F.lit(True).alias("was_stored")),
+        models.stg_gps_points.groupBy("activity_id").agg(F.count("*").alias("points")),
+        models.stg_heartrate_zones.groupBy("activity_id").agg(F.sum("seconds_in_zone").alias("seconds")),
+    ]
+    runs = models.run_facts
+    for details in per_run:
+        runs = runs.join(details, "activity_id", "left")
+    totals = runs.groupBy("athlete_id").agg(
+        F.count("*").alias("total_runs"),
+        F.count_if(F.isnull("was_stored")).alias("imported_runs"),
+        total("distance_km").alias("total_distance_km"),
+        total("points").alias("gps_points"),
+        total("seconds").alias("zone_seconds"),
+    )
+    peaks = models.training_load.groupBy("athlete_id").agg(F.max("ctl").alias("peak_ctl"))
+    return totals.join(peaks, "athlete_id", "left")
 
 
 def athlete_digest(models: Models) -> DataFrame:
@@ -66,8 +105,12 @@ def athlete_digest(models: Models) -> DataFrame:
     )
 
 
-def _build_and_validate(warehouse: Warehouse, inputs: InputFolder, as_of: date, calendar: Period) -> RunResult:
-    models = build_models(warehouse, as_of, inputs.read("hr_zones") if "hr_zones" in inputs else None, calendar)
+def _zones_in(inputs: InputFolder) -> DataFrame | None:
+    return inputs.read("hr_zones") if "hr_zones" in inputs else None
+
+
+def _build_and_validate(warehouse: Warehouse, hr_zones: DataFrame | None, as_of: date, calendar: Period) -> RunResult:
+    models = build_models(warehouse, as_of, hr_zones, calendar)
     verdict = run_gate(models)
     warehouse.replace(VALIDATION, verdict.report(warehouse.spark).withColumn("as_of", F.lit(as_of)))
     warehouse.commit()

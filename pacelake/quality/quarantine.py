@@ -5,15 +5,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.partitioning import BY_DELIVERY
 from pacelake.sources.deliveries import rejected
+from pacelake.sources.tables import reads_documents
 from pacelake.warehouse import Warehouse
 
 QUARANTINE = "reports.rejected_deliveries"
 
 
+@reads_documents
 def quarantine(warehouse: Warehouse, table: str = QUARANTINE, **feeds: DataFrame) -> None:
     """Record each rejected delivery of the parsed feeds once, with reason and unchanged body. The caller commits."""
     labelled = [rejected(parsed).select(F.lit(feed).alias("feed"), "*") for feed, parsed in feeds.items()]
     rejects = reduce(DataFrame.unionByName, labelled).distinct()
-    warehouse.create(table, rejects.schema)
+    warehouse.create(table, rejects.schema, BY_DELIVERY)
     warehouse.insert_missing(table, rejects, ["feed", "delivery_id"])

@@ -91,6 +91,7 @@ TABLES = {
         "distance": "double",
     },
 }
+TABLES["activity_edits"] = {"edit_id": "bigint", **TABLES["raw_activities"]}
 
 BRONZE_KEYS = {
     "raw_activities": ["activity_id"],

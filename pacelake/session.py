@@ -27,8 +27,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A row can hold a whole track file, and the default of 4,096 such rows at a time exhausts the heap.
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
     # Java serialization keeps a hundred cached batches on the heap for each task that reads them from disk.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "1g",

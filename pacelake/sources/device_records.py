@@ -9,12 +9,14 @@ from pacelake.operators.groups import stretch_of, with_group_values
 from pacelake.schemas import SAMPLE_MEASURES
 
 FIT_SOURCE = "fit"
+MAX_OFFSET = 2**31 - 1
 
 
 def normalize_records(records: DataFrame, always_degrees: bool = False) -> DataFrame:
     """Each record once, under the warehouse's column names, with the seconds since its file began.
 
-    Positions follow `guess_degrees` unless `always_degrees` is set.
+    Positions follow `guess_degrees` unless `always_degrees` is set. A record without a time, or one that
+    `is_beyond_reach`, stays with a null offset.
     """
 
     def degrees(axis: str) -> Column:
@@ -44,15 +46,15 @@ def normalize_records(records: DataFrame, always_degrees: bool = False) -> DataF
     )
 
 
-def record_samples(records: DataFrame) -> DataFrame:
-    """The timed records of each activity's latest file, the one with the greatest id, as samples."""
+def record_points(records: DataFrame) -> DataFrame:
+    """The timed records of each activity's latest file, the one with the greatest id, for `points_to_samples`."""
     usable = records.where(F.col("activity_id").isNotNull() & F.col("recorded_at").isNotNull())
     # Inverting the bits reverses the order of ids, so the least pair is the latest file's first instant.
     file_rank = F.bitwise_not("file_id").alias("file_rank")
     ranked = with_group_values(
         usable, ["activity_id"], stretch_of("record_no"), first=F.min(F.struct(file_rank, "recorded_at"))
     )
-    points = ranked.where(file_rank == F.col("first.file_rank")).withColumns(
+    return ranked.where(file_rank == F.col("first.file_rank")).withColumns(
         {
             "started_at": F.col("first.recorded_at"),
             "point_no": F.col("record_no"),
@@ -63,11 +65,18 @@ def record_samples(records: DataFrame) -> DataFrame:
             "source": F.lit(FIT_SOURCE),
         }
     )
-    return points_to_samples(points)
+
+
+def is_beyond_reach() -> Column:
+    """Whether a point lies over 68 years after `started_at`, which no offset can hold. Some clock was wrong then."""
+    return whole_seconds("started_at", "recorded_at") > MAX_OFFSET
 
 
 def points_to_samples(points: DataFrame) -> DataFrame:
-    """One sample per activity and whole second since `started_at`. The greatest `point_no` wins a second."""
+    """One sample per activity and whole second since `started_at`. The greatest `point_no` wins a second.
+
+    Points that are untimed or `is_beyond_reach` give none; jobs report the latter.
+    """
     offset = whole_seconds("started_at", "recorded_at").try_cast("int")
     last_values = [F.max_by(name, "point_no").cast("double").alias(name) for name in SAMPLE_MEASURES]
     samples = (

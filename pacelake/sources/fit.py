@@ -2,7 +2,6 @@
 
 import struct
 from collections.abc import Iterator
-from functools import reduce
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +28,6 @@ NO_VALUE = {"B": 2**8 - 1, "H": 2**16 - 1, "i": 2**31 - 1, "I": 2**32 - 1}
 FIT_EPOCH = 631_065_600
 
 _COMPRESSED_TIME, _DEFINITION, _DEVELOPER_FIELDS = 0x80, 0x40, 0x20
-_CRC_TABLE = [reduce(lambda crc, _: crc >> 1 ^ 0xA001 * (crc & 1), range(8), byte) for byte in range(256)]
 
 
 def decode_fit(files: DataFrame) -> DataFrame:
@@ -64,21 +62,31 @@ def fit_points(decoded: DataFrame, always_degrees: bool = False) -> DataFrame:
     return records.withColumns(typed).drop("record", *greatest)
 
 
-def crc16(data: bytes) -> int:
-    """The CRC-16/ARC checksum."""
-    crc = 0
-    for byte in data:
-        crc = crc >> 8 ^ _CRC_TABLE[(crc ^ byte) & 0xFF]
-    return crc
+def ends_in_its_checksum(data: bytes) -> bool:
+    """Whether the last two bytes are the CRC-16/ARC of those before, so that the CRC's polynomial divides them all.
+
+    Lowest bit first, its factors are 1 + x, which asks for an even number of ones, and 1 + x^14 + x^15. Squaring the
+    latter only spreads its terms out, so dividing takes a few shifts of one long integer instead of a step per byte.
+    """
+    rest, bits = int.from_bytes(data, "little"), 8 * len(data)
+    is_even = rest.bit_count() % 2 == 0
+    while bits > 15:
+        spread = 2 ** (((bits - 1) // 15).bit_length() - 1)
+        cleared = min(14 * spread, bits - 15 * spread)
+        low = rest & ((1 << cleared) - 1)
+        rest, bits = (rest ^ (low << 14 * spread) ^ (low << 15 * spread)) >> cleared, bits - cleared
+    return is_even and rest == 0
 
 
 def _stored_records(content: bytes) -> list[tuple]:
-    if content[8:12] != b".FIT" or content[0] < 12:
+    if content[8:12] != b".FIT":
         raise ValueError("not_fit")
     end = content[0] + int.from_bytes(content[4:8], "little")
     if len(content) < end + 2:
         raise ValueError("cut_off")
-    if crc16(content[:end]) != int.from_bytes(content[end : end + 2], "little"):
+    if content[0] < 12:
+        raise ValueError("malformed_header")
+    if not ends_in_its_checksum(content[: end + 2]):
         raise ValueError("bad_checksum")
     try:
         return [values for message, values in _messages(content[content[0] : end]) if message == RECORD_MESSAGE]

@@ -1,11 +1,15 @@
 """The input folder, which holds each table as a Parquet file or folder named `<table>.parquet`."""
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake import filesystem
 from pacelake.schemas import TABLES, ddl
+from pacelake.session import T, configured
 
 # Columns that hold whole documents, which take far longer to decode than to read.
 DOCUMENT_COLUMNS = {"body", "content"}
@@ -16,6 +20,22 @@ _ROW_GROUP_BYTES = 128 << 20
 _BATCH_BYTES_PER_CORE = 512 << 20
 
 
+def reading_documents(spark: SparkSession) -> AbstractContextManager[None]:
+    """For actions on tables in which a row can hold a whole file: the usual 4,096 rows at a time exhaust the heap."""
+    return configured(spark, {"spark.sql.parquet.columnarReaderBatchSize": "128"})
+
+
+def reads_documents(job: Callable[..., T]) -> Callable[..., T]:
+    """Run a job that takes a warehouse first under `reading_documents`. A stream that it starts keeps the setting."""
+
+    @wraps(job)
+    def run(warehouse, *arguments, **options) -> T:
+        with reading_documents(warehouse.spark):
+            return job(warehouse, *arguments, **options)
+
+    return run
+
+
 @dataclass(frozen=True)
 class InputFolder:
     """Reads input tables with their declared schemas, which spares Spark a job to infer them."""
@@ -24,10 +44,11 @@ class InputFolder:
     path: str
 
     def __contains__(self, table: str) -> bool:
-        return filesystem.last_match(self.spark, self._path_of(table)) is not None
+        return filesystem.exists(self.spark, self.path_of(table))
 
     def read(self, table: str) -> DataFrame:
-        rows = self.spark.read.schema(ddl(TABLES[table])).parquet(self._path_of(table))
+        """A table with its declared columns in their order, however its folder is partitioned."""
+        rows = self.spark.read.schema(ddl(TABLES[table])).parquet(self.path_of(table)).selectExpr(*TABLES[table])
         return self._spread(table, rows) if DOCUMENT_COLUMNS & TABLES[table].keys() else rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,9 +60,11 @@ class InputFolder:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         # The file source refuses a single file unless its path is a glob pattern; the braces make it one.
-        return reader.parquet(f"{self.path}/{{{table}.parquet}}")
+        is_folder = filesystem.is_folder(self.spark, self.path_of(table))
+        rows = reader.parquet(self.path_of(table) if is_folder else f"{self.path}/{{{table}.parquet}}")
+        return rows.selectExpr(*TABLES[table])
 
-    def _path_of(self, table: str) -> str:
+    def path_of(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
 
     def _spread(self, table: str, documents: DataFrame) -> DataFrame:
@@ -49,6 +72,6 @@ class InputFolder:
         cores, files = self.spark.sparkContext.defaultParallelism, len(documents.inputFiles())
         if files >= cores:
             return documents
-        size = filesystem.size_in_bytes(self.spark, self._path_of(table))
+        size = filesystem.size_in_bytes(self.spark, self.path_of(table))
         tasks = min(cores, size // _TASK_BYTES)
         return documents.repartition(tasks) if tasks > max(files, size // _ROW_GROUP_BYTES) else documents

@@ -9,15 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pacelake.models.catalog import table_of
-from pacelake.operators.merge import patch_newer, versions_schema
 from pacelake.plans import bronze
 from pacelake.quality.quarantine import quarantine
-from pacelake.schemas import BRONZE_KEYS, TABLES, ddl
 from pacelake.session import run_together
 from pacelake.sources.activity_feed import parse_activities
 from pacelake.sources.deliveries import accepted
 from pacelake.sources.sensor_feed import parse_recordings
+from pacelake.sources.tables import reads_documents
 from pacelake.streaming.runner import start_stream
 from pacelake.warehouse import Warehouse
 
@@ -37,6 +35,7 @@ def sync_samples(warehouse: Warehouse, deliveries: DataFrame, interval: str | No
     return _sync(warehouse, "stream", parsed, "raw_streams", bronze.sample_patches, interval)
 
 
+@reads_documents
 def _sync(
     warehouse: Warehouse,
     feed: str,
@@ -45,15 +44,12 @@ def _sync(
     patches_of: Callable[[DataFrame], DataFrame],
     interval: str | None,
 ) -> StreamingQuery:
-    table, keys = table_of(name), BRONZE_KEYS[name]
-
     def apply_batch(current: Warehouse, batch: DataFrame) -> None:
-        patches = patches_of(accepted(batch))
-        current.create(table, versions_schema(patches, keys))
         steps = [
-            lambda: current.merge(table, patches, keys, patch_newer),
+            lambda: bronze.apply_patches(current, name, patches_of(accepted(batch))),
             lambda: quarantine(current, REJECTS[feed], **{feed: batch}),
         ]
         run_together(current.spark, steps)
 
-    return start_stream(warehouse, name, parsed, apply_batch, {table: ddl(TABLES[name])}, interval)
+    bronze.create_tables(warehouse, [name])
+    return start_stream(warehouse, name, parsed, apply_batch, {}, interval)

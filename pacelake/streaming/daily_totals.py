@@ -9,17 +9,23 @@ from pacelake.functions.measures import kilometres, minutes
 from pacelake.models.gold import run_totals
 from pacelake.models.silver import is_valid_run
 from pacelake.operators.groups import first_rows
+from pacelake.partitioning import BY_ACTIVITY, BY_DAY
+from pacelake.session import cached
 from pacelake.sources.activity_feed import parse_activities
 from pacelake.sources.deliveries import DELIVERY_ORDER, accepted, latest_first
+from pacelake.sources.tables import reads_documents
 from pacelake.streaming.runner import start_stream
 from pacelake.warehouse import Warehouse
 
 DAILY_TOTALS = "live.daily_totals"
-CONTRIBUTIONS = "state.daily_contributions"
+# What each activity contributes is kept twice, as it is looked up both by activity and by day.
+CONTRIBUTIONS = "state.contributions_by_activity"
+DAY_CONTRIBUTIONS = "state.contributions_by_day"
 
 _DAY = ["date_day", "athlete_id"]
 
 
+@reads_documents
 def keep_daily_totals(warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep one row per athlete and running day.
 
@@ -34,16 +40,24 @@ def keep_daily_totals(warehouse: Warehouse, deliveries: DataFrame, interval: str
         minutes(F.col("moving_time")).alias("moving_time_min"),
         F.col("total_elevation_gain").alias("elevation_m"),
     )
-    tables = {CONTRIBUTIONS: contributions.schema, DAILY_TOTALS: _totals(contributions).schema}
+    tables = {
+        CONTRIBUTIONS: (contributions.schema, BY_ACTIVITY),
+        DAY_CONTRIBUTIONS: (contributions.schema, BY_DAY),
+        DAILY_TOTALS: (_totals(contributions).schema, BY_DAY),
+    }
     return start_stream(warehouse, "daily_totals", contributions, _apply_batch, tables, interval)
 
 
 def _apply_batch(warehouse: Warehouse, arrived: DataFrame) -> None:
     """Sum up anew the days that the batch's activities leave or enter; subtracting would let errors pile up."""
-    earlier = warehouse.lookup(CONTRIBUTIONS, arrived.select("activity_id"))
-    days = earlier.unionByName(arrived).select(*_DAY).dropna().distinct()
+    activities = arrived.select("activity_id")
+    earlier = warehouse.lookup(CONTRIBUTIONS, activities)
     warehouse.merge(CONTRIBUTIONS, arrived, ["activity_id"], _keep_latest)
-    warehouse.replace_groups(DAILY_TOTALS, days, _totals(warehouse.lookup(CONTRIBUTIONS, days)))
+    current = warehouse.lookup(CONTRIBUTIONS, activities).dropna(subset="date_day")
+    with cached(earlier.unionByName(current).select(*_DAY, "activity_id").dropna()) as places:
+        warehouse.replace_groups(DAY_CONTRIBUTIONS, places, current)
+        days = places.select(*_DAY).distinct()
+        warehouse.replace_groups(DAILY_TOTALS, days, _totals(warehouse.lookup(DAY_CONTRIBUTIONS, days)))
 
 
 def _keep_latest(stored: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:

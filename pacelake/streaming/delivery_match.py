@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pacelake.functions.dates import MICROS_PER_SECOND, whole_seconds
+from pacelake.partitioning import Ranges, by_instant
 from pacelake.sources.activity_feed import parse_activities
 from pacelake.sources.deliveries import DELIVERY_ORDER, accepted
+from pacelake.sources.tables import reads_documents
 from pacelake.streaming.runner import start_stream
 from pacelake.warehouse import Warehouse
 
@@ -21,6 +23,7 @@ MAX_WAIT_SECONDS = 30 * 60
 _SLOT = ["slot", "activity_id"]
 
 
+@reads_documents
 def keep_delivery_pairs(
     warehouse: Warehouse, activity_deliveries: DataFrame, sensor_deliveries: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -33,7 +36,10 @@ def keep_delivery_pairs(
     # A response can serve activities of its own half hour and of the one before, so it goes into both slots.
     answers = sensor_deliveries.select(*delivery, F.lit(True), F.explode(F.array(slot, slot - 1)))
     arrivals = waiting.union(answers)
-    tables = {ARRIVALS: arrivals.schema, DELIVERY_PAIRS: _pairs(arrivals).schema}
+    tables = {
+        ARRIVALS: (arrivals.schema, Ranges("slot", least_bits=7)),
+        DELIVERY_PAIRS: (_pairs(arrivals).schema, by_instant("fetched_at")),
+    }
     return start_stream(warehouse, "delivery_pairs", arrivals, _apply_batch, tables, interval)
 
 

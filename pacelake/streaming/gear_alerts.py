@@ -11,12 +11,16 @@ from pacelake.functions.labels import GEAR_LIFE_KM, REPLACE_PERCENT, WARNING_PER
 from pacelake.functions.measures import denoise
 from pacelake.models.silver import stg_activities
 from pacelake.operators.groups import first_rows, with_running_total
+from pacelake.partitioning import BY_GEAR
+from pacelake.session import cached
 from pacelake.streaming.runner import start_stream
 from pacelake.warehouse import Warehouse
 
 GEAR_ALERTS = "live.gear_alerts"
 EARLY_RUNS = "state.early_gear_runs"
+WAITING_MARKS = "state.marks_without_gear"
 
+_MARK = ["gear_id", "mark_percent"]
 _RUN_ORDER = ["ingested_at", "activity_id"]
 # A run that begins beyond this total can never be the one to reach a mark. The kilometre allows for rounding.
 _KEPT_KM = GEAR_LIFE_KM * REPLACE_PERCENT / 100 + 1
@@ -27,12 +31,16 @@ def keep_gear_alerts(
 ) -> StreamingQuery:
     """Keep one row per gear and mark, naming the run that reached it in order of ingestion.
 
-    A late run can only move a mark earlier, so just the runs up to the last mark are remembered. The gear
-    table is read anew for each batch, so that a running stream learns of new shoes.
+    A late run can only move a mark earlier, so just the runs up to the last mark are remembered. A mark of gear that
+    isn't known yet waits, and is held against the gear table anew at every start and after every batch.
     """
     runs = stg_activities(raw_activities).select("gear_id", *_RUN_ORDER, "distance_km")
     totalled = runs.withColumn("total_km", F.col("distance_km"))
-    tables = {EARLY_RUNS: totalled.schema, GEAR_ALERTS: _alerts(totalled, read_gear()).schema}
+    marks = _marks(totalled)
+    frames = {EARLY_RUNS: totalled, WAITING_MARKS: marks, GEAR_ALERTS: _alerts(marks, read_gear())}
+    if WAITING_MARKS in warehouse:
+        _release_waiting(warehouse, read_gear())
+    tables = {table: (frame.schema, BY_GEAR) for table, frame in frames.items()}
     return start_stream(warehouse, "gear_alerts", runs, partial(_apply_batch, read_gear), tables, interval)
 
 
@@ -42,18 +50,30 @@ def _apply_batch(read_gear: Callable[[], DataFrame], warehouse: Warehouse, arriv
     runs = first_rows(seen, ["gear_id", "activity_id"], ["ingested_at"])
     totalled = with_running_total(runs, "total_km", F.col("distance_km"), ["gear_id"], _RUN_ORDER)
     warehouse.replace_groups(EARLY_RUNS, gear, totalled.where(F.col("total_km") - F.col("distance_km") < _KEPT_KM))
-    warehouse.replace_groups(GEAR_ALERTS, gear, _alerts(warehouse.lookup(EARLY_RUNS, gear), read_gear()))
+    warehouse.upsert(WAITING_MARKS, _marks(warehouse.lookup(EARLY_RUNS, gear)), _MARK)
+    _release_waiting(warehouse, read_gear())
 
 
-def _alerts(totalled: DataFrame, raw_gear: DataFrame) -> DataFrame:
+def _release_waiting(warehouse: Warehouse, raw_gear: DataFrame) -> None:
+    """Turn the waiting marks of known gear into alerts."""
+    waiting = warehouse.read(WAITING_MARKS)
+    with cached(_alerts(waiting, raw_gear)) as alerts:
+        warehouse.upsert(GEAR_ALERTS, alerts, _MARK)
+        warehouse.replace_groups(WAITING_MARKS, alerts.select(*_MARK), waiting.limit(0))
+
+
+def _marks(totalled: DataFrame) -> DataFrame:
     total_km = denoise(F.col("total_km"))
     run = F.struct(F.col("ingested_at").alias("reached_at"), "activity_id", total_km.alias("total_km"))
-    reaching_run = ["run.activity_id", "run.reached_at", "run.total_km"]
     return (
         totalled.withColumn("mark_percent", F.explode(F.lit([WARNING_PERCENT, REPLACE_PERCENT])))
         .where(total_km >= GEAR_LIFE_KM * F.col("mark_percent") / 100)
-        .groupBy("gear_id", "mark_percent")
+        .groupBy(*_MARK)
         .agg(F.min(run).alias("run"))
-        .join(raw_gear.withColumnRenamed("name", "gear_name"), "gear_id")
-        .select("gear_id", "mark_percent", "athlete_id", "gear_name", *reaching_run)
+        .select(*_MARK, "run.*")
     )
+
+
+def _alerts(marks: DataFrame, raw_gear: DataFrame) -> DataFrame:
+    named = marks.join(raw_gear.withColumnRenamed("name", "gear_name"), "gear_id")
+    return named.select(*_MARK, "athlete_id", "gear_name", "activity_id", "reached_at", "total_km")

@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pacelake.functions.columns import named
 from pacelake.functions.measures import is_plausible_pace, pace
 from pacelake.models.silver import is_valid_run
+from pacelake.partitioning import by_instant
 from pacelake.sources.activity_feed import parse_activities
+from pacelake.sources.tables import reads_documents
 from pacelake.streaming.runner import start_stream
 from pacelake.warehouse import Warehouse
 
@@ -22,16 +24,12 @@ WORD_COUNTS = "state.delivery_word_counts"
 _WORD = ["window_start", "word"]
 
 
-def monitor_deliveries(
-    warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
+@reads_documents
+def monitor_deliveries(warehouse: Warehouse, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Count each delivery once, in its own quarter hour, however late it comes.
 
-    The words live in Spark's state store. Where deliveries are known to arrive within some `max_lateness`, such
-    as `7 days`, a watermark lets it forget the older ones.
+    The words live in Spark's state store. There is no watermark, since it would drop late rows without a trace.
     """
-    if max_lateness:
-        deliveries = deliveries.withWatermark("fetched_at", max_lateness)
     is_accepted = F.col("reason").isNull()
     is_implausible = ~is_plausible_pace(pace(F.col("moving_time"), F.col("distance")))
     findings = {
@@ -49,7 +47,8 @@ def monitor_deliveries(
         .agg(*named(counts))
         .select(F.col("window.start").alias("window_start"), "word", *counts)
     )
-    tables = {WORD_COUNTS: words.schema, DELIVERY_QUALITY: _totals(words).schema}
+    by_window = by_instant("window_start")
+    tables = {WORD_COUNTS: (words.schema, by_window), DELIVERY_QUALITY: (_totals(words).schema, by_window)}
     return start_stream(warehouse, "delivery_quality", words, _apply_batch, tables, interval)
 
 

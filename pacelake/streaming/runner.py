@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pacelake.partitioning import Ranges
 from pacelake.session import cached
 from pacelake.warehouse import Warehouse
 
@@ -15,16 +16,17 @@ def start_stream(
     name: str,
     rows: DataFrame,
     apply_batch: Callable[[Warehouse, DataFrame], None],
-    tables: Mapping[str, StructType | str],
+    tables: Mapping[str, tuple[StructType, Ranges]],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Create `tables` if they are missing, then commit each micro-batch's changes to them as a whole.
 
+    Each table is partitioned by the key that it is read by, so a batch touches only the partitions of its own keys.
     After a stop, Spark replays the last batch from the checkpoint kept in the warehouse. Every `apply_batch`
     writes by key, so a replay changes nothing. Without an `interval`, the stream ends once it has caught up.
     """
-    for table, schema in tables.items():
-        warehouse.create(table, schema)
+    for table, (schema, ranges) in tables.items():
+        warehouse.create(table, schema, ranges)
     warehouse.commit()
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:

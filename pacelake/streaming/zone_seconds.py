@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pacelake.models.zones import Zone, heartrate_samples, join_zone_blocks, zone_blocks
 from pacelake.operators.blocks import BLOCK_KEYS, with_block
+from pacelake.partitioning import BY_ACTIVITY, Ranges
 from pacelake.schemas import BRONZE_KEYS
 from pacelake.streaming.runner import start_stream
 from pacelake.warehouse import Warehouse
@@ -15,6 +16,10 @@ ZONE_SECONDS = "live.zone_seconds"
 SAMPLES = "state.heartrate_samples"
 BLOCKS = "state.zone_blocks"
 
+# Samples are filed by activity. A recording that never ends moves on to another partition every 256 blocks (seven
+# weeks), so that its new samples don't bring its whole past into every batch.
+_BY_BLOCK = Ranges(f"if(block < 256, activity_id, (block div 256) * {2**BY_ACTIVITY.least_bits})")
+
 
 def keep_zone_seconds(
     warehouse: Warehouse, raw_streams: DataFrame, zones: list[Zone], interval: str | None = None
@@ -25,7 +30,11 @@ def keep_zone_seconds(
     """
     samples = with_block(heartrate_samples(raw_streams))
     blocks = zone_blocks(samples, zones)
-    tables = {SAMPLES: samples.schema, BLOCKS: blocks.schema, ZONE_SECONDS: join_zone_blocks(blocks).schema}
+    tables = {
+        SAMPLES: (samples.schema, _BY_BLOCK),
+        BLOCKS: (blocks.schema, BY_ACTIVITY),
+        ZONE_SECONDS: (join_zone_blocks(blocks).schema, BY_ACTIVITY),
+    }
     return start_stream(warehouse, "zone_seconds", samples, partial(_apply_batch, zones), tables, interval)
 
 

@@ -1,33 +1,27 @@
 """Parquet tables under one location, whose changes become visible together or not at all.
 
-Overwriting Parquet in place leaves a broken table when a job stops half-way. So every write goes to a new
-folder, and a small JSON file under `_commits/` says which files make up each table. Nothing is ever deleted.
+Overwriting Parquet in place leaves a broken table when a job stops half-way. So Spark writes every new version of a
+table, or of some of its partitions, to a new folder, and one small file under `_commits/` switches readers over.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Callable, Sequence
-from itertools import accumulate
-from posixpath import basename
-from urllib.parse import unquote
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacelake import filesystem
 from pacelake.operators.groups import join_per_key
+from pacelake.partitioning import Ranges
 from pacelake.schemas import as_struct
 from pacelake.session import cached, small_frame, work_folder
 
 Combine = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
-# Up to this size, rewriting a table is cheaper than searching it for the files that a merge touches.
-SMALL_TABLE_BYTES = 1 << 30
-# A small table that many inserts have split into this many parts is compacted before the next one.
-MAX_SMALL_TABLE_PARTS = 100
-
+_PARTITION = "range_start"
 # Not every file system refuses to rename onto an existing file, so commits of one process also take turns.
 _COMMITTING = threading.Lock()
 
@@ -43,11 +37,10 @@ class Warehouse:
     it can simply be run again.
     """
 
-    def __init__(self, spark: SparkSession, location: str, small_table_bytes: int = SMALL_TABLE_BYTES):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = filesystem.qualified(spark, location)
-        self._small_table_bytes = small_table_bytes
-        self._committed = self._latest_commit()["tables"]
+        _, self._committed = self._latest_commit()
         self._tables = dict(self._committed)
 
     @classmethod
@@ -57,7 +50,7 @@ class Warehouse:
 
     def reopen(self) -> "Warehouse":
         """The same location at its latest commit."""
-        return Warehouse(self.spark, self.location, self._small_table_bytes)
+        return Warehouse(self.spark, self.location)
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -65,26 +58,34 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, table: str) -> DataFrame:
-        return self._scan(table, self._entry(table)["paths"])
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._entry(table)["schema"])
+
+    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """All rows of a table, or those of some partitions."""
+        schema, rows = self.schema(table), None
+        for condition, folders in self.folders(table, partitions):
+            scan = self.spark.read.schema(schema).parquet(*folders).where(condition).selectExpr(*schema.names)
+            rows = scan if rows is None else rows.union(scan)
+        return small_frame(self.spark, [], schema) if rows is None else rows
 
     def lookup(self, table: str, keys: DataFrame) -> DataFrame:
-        """The rows of a table that match a row of `keys` in all its columns."""
-        stored = self.read(table)
-        if not self._is_small(table):
-            stored = stored.where(_in_range_of(keys))
-        return join_per_key(stored, keys.distinct(), keys.columns, "semi").select(*stored.columns)
-
-    def files(self, table: str) -> list[str]:
-        """The files that make up a table now."""
-        return _input_files(self.read(table))
-
-    def stale_files(self, table: str) -> DataFrame:
-        """The data files in a table's folder that it doesn't use, for a retention policy to remove when old."""
-        found = self.spark.read.load(self._folder_of(table), "binaryFile", recursiveFileLookup=True)
-        in_use = small_frame(self.spark, [(basename(path),) for path in self.files(table)], "name string")
-        stale = found.join(in_use, F.substring_index("path", "/", -1) == F.col("name"), "anti")
-        return stale.select("path", F.col("length").alias("bytes"), F.col("modificationTime").alias("written_at"))
+        """The rows that match a row of `keys` in all its columns. Only the partitions of those keys are read."""
+        stored = self.read(table, self._partitions_of(table, keys))
+        return join_per_key(stored, keys.distinct(), keys.columns, "semi").selectExpr(*stored.columns)
+
+    def folders(self, table: str, partitions: Collection[int] | None = None) -> list[tuple[str, list[str]]]:
+        """Where rows lie, as a SQL condition with the folders it applies to: the first version, and later partitions."""
+        entry, condition = self._entry(table), "true"
+        rewritten = {int(start): folder for start, folder in entry["partitions"].items()}
+        if partitions is not None:
+            condition = self._ranges(table).among(set(partitions) - set(rewritten))
+            rewritten = {start: rewritten.get(start) for start in partitions}
+        elif rewritten:
+            condition = f"NOT ({self._ranges(table).among(rewritten)})"
+        later = [f"{self._home(table)}/{folder}/{_PARTITION}={start}" for start, folder in rewritten.items() if folder]
+        first = [entry["folder"]] if entry["folder"] and condition != "false" else []
+        return [part for part in ((condition, first), ("true", later)) if part[1]]
 
     def notes(self, table: str) -> dict:
         """What was recorded about a table's rows, such as how far its input has been processed."""
@@ -92,157 +93,87 @@ class Warehouse:
 
     def annotate(self, table: str, **notes: str | int | None) -> None:
         """Record notes about a table, to be committed together with its rows."""
-        self._update(table, notes={**self.notes(table), **notes})
+        self._tables[table] = self._entry(table) | {"notes": self.notes(table) | notes}
 
-    def create(self, table: str, schema: StructType | str) -> None:
-        """Create an empty table if it is missing. An existing one gains the columns it lacks, as nulls."""
+    def create(self, table: str, schema: StructType | str, ranges: Ranges, folder: str | None = None) -> None:
+        """Create a table if it is missing: empty, or with the rows of a Parquet folder, which is never changed."""
         if table not in self:
-            self._tables[table] = _new_entry(as_struct(schema), [])
-            return
-        stored = self._schema(table)
-        added = [field for field in as_struct(schema).toNullable() if field.name not in stored.names]
-        self._update(table, schema=StructType([*stored, *added]).jsonValue())
+            self._start(table, as_struct(schema), ranges, folder and filesystem.qualified(self.spark, folder))
 
-    def adopt(self, table: str, scan: DataFrame) -> None:
-        """Start a table from the files behind a plain Parquet scan, without copying or ever changing them."""
-        self._tables[table] = _new_entry(scan.schema, _input_files(scan))
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as read from the written files."""
-        self._tables[table] = _new_entry(rows.schema, [self._write(table, rows)])
+    def replace(self, table: str, rows: DataFrame, ranges: Ranges | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as read from the written files. Merges need `ranges`."""
+        rows.write.parquet(folder := self.new_folder(table))
+        self._start(table, rows.schema, ranges, folder)
         return self.read(table)
 
-    def insert_missing(self, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Add the rows whose keys aren't stored yet in files of their own, and return them."""
-        if not self._is_small(table):
-            with cached(rows):
-                return self._append(table, rows.join(self.lookup(table, rows.select(*keys)), keys, "anti"))
-        if len(self._entry(table)["paths"]) >= MAX_SMALL_TABLE_PARTS:
-            self.compact(table, keys)
-        return self._append(table, rows.join(self.read(table), keys, "anti"))
+    def merge(self, table: str, changes: DataFrame, keys: list[str], combine: Combine) -> None:
+        """Rewrite the partitions that `changes` fall in as `combine(stored, changes, keys)`, and read no others."""
+        with cached(changes):
+            if not (touched := self._partitions_of(table, changes)):
+                return
+            merged = combine(self.read(table, touched), changes, keys).to(self.schema(table))
+            placed = merged.withColumn(_PARTITION, F.expr(self._ranges(table).start)).hint("rebalance", _PARTITION)
+            folder = self.new_folder(table)
+            placed.sortWithinPartitions(_PARTITION, *keys).write.partitionBy(_PARTITION).parquet(folder)
+        written, name = filesystem.names_in(self.spark, folder), folder.rpartition("/")[2]
+        moved = {str(start): name if f"{_PARTITION}={start}" in written else None for start in touched}
+        self._tables[table] = self._entry(table) | {"partitions": self._entry(table)["partitions"] | moved}
 
     def upsert(self, table: str, rows: DataFrame, keys: list[str]) -> None:
         """Put whole rows in the place of those stored under the same keys."""
-        with cached(rows):
-            # Counting also tells Spark the true size, so that a few rows are merged without shuffling the table.
-            if rows.count():
-                self.merge(table, rows, keys, _replacing_with(rows))
+        self.merge(table, rows, keys, lambda stored, *_: _with_rows(stored.join(rows, keys, "anti"), rows))
+
+    def insert_missing(self, table: str, rows: DataFrame, keys: list[str]) -> None:
+        """Add the rows whose keys aren't stored yet."""
+        self.merge(table, rows, keys, lambda stored, *_: _with_rows(stored, rows.join(stored, keys, "anti")))
 
     def replace_groups(self, table: str, groups: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that match `groups`. A group may end up empty."""
-        self.merge(table, groups, groups.columns, _replacing_with(rows))
-
-    def merge(self, table: str, changes: DataFrame, keys: list[str], combine: Combine) -> None:
-        """Replace stored rows by `combine(stored, changes, keys)`, which must keep rows of other keys.
-
-        Of a large table only the files that hold a changed key are rewritten. From the merge that makes it large,
-        it is kept in key order, so that changes to neighbouring keys meet in few files.
-        """
-        if self._is_small(table):
-            self._swap(table, [], combine(self.read(table), changes, keys))
-            if not self._is_small(table):
-                self.compact(table, keys)
-            return
-        with cached(changes):
-            if changes.isEmpty():
-                return
-            names = self._file_names_holding(table, changes.select(*keys))
-            files = self.files(table)
-            touched = [path for path in files if basename(path) in names]
-            untouched = [path for path in files if basename(path) not in names]
-            self._swap(table, untouched, combine(self._scan(table, touched), changes, keys).orderBy(*keys))
-
-    def compact(self, table: str, keys: Sequence[str]) -> None:
-        """Rewrite a table into evenly sized files in key order, which keeps later merges local."""
-        self._swap(table, [], self.read(table).orderBy(*keys))
+        keys = groups.columns
+        self.merge(table, groups, keys, lambda stored, *_: _with_rows(stored.join(groups, keys, "anti"), rows))
 
     def new_folder(self, table: str) -> str:
-        """An unused path beside a table's other files."""
-        return f"{self._folder_of(table)}/{uuid.uuid4().hex}"
+        """An unused path beside a table's other versions."""
+        return f"{self._home(table)}/{uuid.uuid4().hex}"
 
     def commit(self) -> None:
         """Publish all changes at once. Jobs may commit in turn as long as they write different tables."""
         changed = {name: entry for name, entry in self._tables.items() if entry != self._committed.get(name)}
-        if changed:
-            with _COMMITTING:
-                self._committed = self._publish(changed)
-            self._tables = dict(self._committed)
-
-    def _publish(self, changed: dict) -> dict:
-        latest = self._latest_commit()
-        clashes = [name for name in changed if latest["tables"].get(name) != self._committed.get(name)]
-        if clashes:
-            raise ConcurrentWriteError(f"Changed by another job in the meantime: {', '.join(clashes)}")
-        version, tables = latest["version"] + 1, {**latest["tables"], **changed}
-        text = json.dumps({"version": version, "tables": tables})
-        if not filesystem.publish_text(self.spark, f"{self.location}/_commits/{version:012d}.json", text):
-            raise ConcurrentWriteError(f"Another job has just made commit {version}")
-        return tables
-
-    def _latest_commit(self) -> dict:
-        path = filesystem.last_match(self.spark, f"{self.location}/_commits/*.json")
-        return json.loads(filesystem.read_text(self.spark, path)) if path else {"version": 0, "tables": {}}
-
-    def _folder_of(self, table: str) -> str:
+        if not changed:
+            return
+        with _COMMITTING:
+            number, latest = self._latest_commit()
+            is_overtaken = any(latest.get(name) != self._committed.get(name) for name in changed)
+            text = json.dumps(latest | changed)
+            if is_overtaken or not filesystem.publish_text(self.spark, self._commit_path(number + 1), text):
+                raise ConcurrentWriteError(f"Another job committed while this one changed {', '.join(changed)}")
+        self._committed, self._tables = json.loads(text), json.loads(text)
+
+    def _latest_commit(self) -> tuple[int, dict]:
+        number = filesystem.last_number(self.spark, self._commit_path)
+        return number, json.loads(filesystem.read_text(self.spark, self._commit_path(number))) if number else {}
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.location}/_commits/{number:012d}.json"
+
+    def _home(self, table: str) -> str:
         return f"{self.location}/{table.replace('.', '/')}"
 
     def _entry(self, table: str) -> dict:
-        if table not in self._tables:
+        if table not in self:
             raise LookupError(f"No table {table} in {self.location}")
         return self._tables[table]
 
-    def _update(self, table: str, **fields) -> None:
-        self._tables[table] = {**self._entry(table), **fields}
-
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._entry(table)["schema"])
-
-    def _scan(self, table: str, paths: list[str]) -> DataFrame:
-        schema = self._schema(table)
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, table: str, rows: DataFrame) -> str:
-        folder = self.new_folder(table)
-        rows.write.parquet(folder)
-        return folder
-
-    def _append(self, table: str, rows: DataFrame) -> DataFrame:
-        self._swap(table, self._entry(table)["paths"], rows)
-        return self._scan(table, self._entry(table)["paths"][-1:])
-
-    def _swap(self, table: str, kept_files: list[str], rows: DataFrame) -> None:
-        self._update(table, paths=[*kept_files, self._write(table, rows.to(self._schema(table)))])
-
-    def _is_small(self, table: str) -> bool:
-        sizes = (filesystem.size_in_bytes(self.spark, path) for path in self._entry(table)["paths"])
-        return all(total <= self._small_table_bytes for total in accumulate(sizes))
-
-    def _file_names_holding(self, table: str, keys: DataFrame) -> set[str]:
-        stored = self.read(table).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
-        matched = stored.where(_in_range_of(keys)).join(keys.distinct(), keys.columns, "semi")
-        return {unquote(row[0]) for row in matched.select("_file").distinct().collect()}
-
-
-def _replacing_with(rows: DataFrame) -> Combine:
-    def combine(stored: DataFrame, replaced: DataFrame, keys: list[str]) -> DataFrame:
-        return stored.join(replaced, keys, "anti").unionByName(rows, allowMissingColumns=True)
-
-    return combine
-
-
-def _in_range_of(keys: DataFrame) -> Column:
-    """A filter on the leading key that lets a Parquet scan skip the row groups far from all `keys`."""
-    leading = F.col(keys.columns[0])
-    # Only literals are pushed down. Through Arrow, instants keep their time zone on the way.
-    lowest, highest = (column[0].as_py() for column in keys.agg(F.min(leading), F.max(leading)).toArrow().columns)
-    return leading.between(F.lit(lowest), F.lit(highest))
+    def _start(self, table: str, schema: StructType, ranges: Ranges | None, folder: str | None) -> None:
+        described = {"schema": schema.toNullable().jsonValue(), "ranges": ranges}
+        self._tables[table] = described | {"folder": folder, "partitions": {}}
 
+    def _ranges(self, table: str) -> Ranges:
+        return Ranges(*self._entry(table)["ranges"])
 
-def _new_entry(schema: StructType, paths: list[str]) -> dict:
-    return {"schema": schema.toNullable().jsonValue(), "paths": paths}
+    def _partitions_of(self, table: str, rows: DataFrame) -> list[int]:
+        return [start for (start,) in rows.selectExpr(self._ranges(table).start).distinct().collect()]
 
 
-def _input_files(scan: DataFrame) -> list[str]:
-    return sorted(unquote(uri) for uri in scan.inputFiles())
+def _with_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return stored.unionByName(rows, allowMissingColumns=True)

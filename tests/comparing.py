@@ -22,6 +22,10 @@ def values(result, *columns):
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         for table in TABLES:

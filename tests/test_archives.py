@@ -8,12 +8,24 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from pacelake.plans import archives, bronze, queries
+from pacelake.periods import SYNCED_AS_OF
+from pacelake.plans import archives, bronze, queries, workflows
 from pacelake.sources.device_records import normalize_records
-from pacelake.sources.fit import crc16
+from pacelake.sources.fit import ends_in_its_checksum
 from tests.builders import at, run, sample, shoe, table_rows, upload
 from tests.comparing import assert_same_rows, values
-from tests.plain_archives import FIT_START, attempt, fit_definition, fit_file, read_export, read_fit, read_gpx
+from tests.plain_archives import (
+    FIT_START,
+    attempt,
+    bitwise_crc,
+    fit_definition,
+    fit_file,
+    read_export,
+    read_fit,
+    read_gpx,
+)
+
+REPORTED = "activity_id", "status", "reason", "point_count", "sample_count", "lost_points"
 
 
 def gpx(*points):
@@ -150,7 +162,16 @@ def test_gpx_sensor_readings_stop_at_the_first_bad_one(folder, warehouse):
 
 
 def test_the_checksum_has_its_published_check_value():
-    assert crc16(b"123456789") == 0xBB3D
+    assert ends_in_its_checksum(b"123456789" + struct.pack("<H", 0xBB3D))
+
+
+def test_only_the_right_checksum_is_accepted():
+    rng = random.Random(5)
+    for length in (*range(70), 1000, 7777):
+        data = rng.randbytes(length)
+        checksums = range(2**16) if length == 3 else {bitwise_crc(data), *rng.sample(range(2**16), 20)}
+        accepted = [each for each in checksums if ends_in_its_checksum(data + struct.pack("<H", each))]
+        assert accepted == [bitwise_crc(data)]
 
 
 def test_fit_definitions_may_change_and_bad_files_are_reported(folder, warehouse):
@@ -225,8 +246,64 @@ def test_every_track_file_is_accounted_for(folder, warehouse):
         archives.load_track_files(warehouse, *map(folder.read, ("export_files", "gpx_files", "fit_files")))
     samples = bronze.read_table(warehouse, "raw_streams")
     assert values(samples, "activity_id", "time_offset", "heartrate") == [(7, 0, 102.0), (7, 1, 103.0)]
-    outcomes = values(warehouse.read(archives.TRACK_FILES), "file_id", "outcome")
-    assert outcomes == list(enumerate(["superseded", "loaded", "no_points", "unlinked", "malformed_xml"], 1))
+    assert values(warehouse.read(archives.TRACK_FILES), "file_id", *REPORTED) == [
+        (1, 7, "superseded", None, 1, 0, 0),
+        (2, 7, "loaded", None, 4, 2, 0),
+        (3, 7, "no_points", None, 1, 0, 0),
+        (4, None, "unlinked", None, 1, 0, 0),
+        (5, 7, "unreadable", "bad_xml", 0, 0, 0),
+    ]
+
+
+def test_a_wild_clock_and_each_kind_of_damage_are_reported(folder):
+    folder.add("export_files", upload(1, "Activity ID,Filename\n7,track"))
+    early = [point(f"<time>{time}Z</time>") for time in ("1900-01-01T00:00:00", "1968-01-20T03:14:07")]
+    folder.add("gpx_files", upload(0, gpx(*early, *(timed_point(f"0{second}", 90) for second in range(5)))))
+    whole = fit_file(fit_definition(0, 20, [(253, 4)]))
+    damaged = [b"", b"no device wrote this", whole[:-1], whole[:-1] + b"?", b"\x05" + whole[1:]]
+    folder.add("fit_files", *(upload(number, content, "other") for number, content in enumerate(damaged, 1)))
+    reasons = ["empty", "not_fit", "cut_off", "corrupt", "corrupt"]
+    assert values(folder.query("track_file_report"), "file_id", *REPORTED) == [
+        (0, 7, "loaded", "wild_clock", 7, 2, 5),
+        *((number, None, "unreadable", reason, 0, 0, 0) for number, reason in enumerate(reasons, 1)),
+    ]
+
+
+def test_the_report_counts_what_the_parsers_and_the_load_give(spark, data_dir):
+    report = queries.track_file_report(spark, data_dir)
+    parsed = [
+        (source, file["file_id"], len(read(file)))
+        for source, read in (("fit", read_fit), ("gpx", read_gpx))
+        for file in table_rows(data_dir, f"{source}_files")
+    ]
+    assert values(report, "source", "file_id", "point_count") == sorted(parsed)
+    loaded = queries.track_files_load(spark, data_dir).groupBy("activity_id", "source").count()
+    claimed = values(report.where("status = 'loaded'"), "activity_id", "source", "sample_count")
+    assert claimed == values(loaded, "activity_id", "source", "count")
+
+
+def test_an_import_run_merges_tracks_by_measure_and_finishes_after_a_stop(folder, warehouse, stop_at_commit):
+    header = "Activity ID,Filename,Activity Date,Activity Type,Distance,Moving Time,Gear"
+    header += ",Average Heart Rate,Average Cadence"
+    listed = f'{header}\n1,track\n2,,"Apr 1, 2026, 6:10:00 AM",Run,5,1500,Racer,150,85'
+    folder.add("export_files", upload(1, listed)).add("raw_gear", shoe("g1", "Racer")).add_zones()
+    folder.add("gpx_files", upload(1, gpx(timed_point("00", 90), point("<time>2027-05-01T00:00:05Z</time>"))))
+    folder.add("raw_activities", run(1))
+    folder.add("raw_streams", *(sample(1, second, heartrate=120.0, velocity=3.0, source="api") for second in (5, 9)))
+    bronze.adopt_tables(warehouse, folder)
+    warehouse.commit()
+    files = [folder.read(table) for table in ("export_files", "gpx_files", "fit_files")]
+    with stop_at_commit(1):
+        workflows.run_archive_import(warehouse.reopen(), *files, SYNCED_AS_OF)
+    models, verdict = workflows.run_archive_import(warehouse.reopen(), *files, SYNCED_AS_OF)
+    assert values(models["raw_streams"], "time_offset", "heartrate", "velocity", "latitude", "source") == [
+        (0, 90, None, 1, "gpx"),
+        (5, None, 3, 1, "gpx"),
+        (9, 120, 3, None, "api"),
+    ]
+    digest = workflows.import_digest(models, folder.read("raw_activities"))
+    assert values(digest, *digest.columns) == [(1, 2, 1, 15, 2, 9, 5)]
+    assert verdict.passed
 
 
 @pytest.mark.parametrize(("gpx_upload", "source"), [("2027-05-01", "fit"), ("2027-05-02", "gpx")])
@@ -245,6 +322,7 @@ def test_device_records_replace_whole_samples_and_renew_their_stamp(folder, ware
 
     folder.add("raw_streams", sample(1, 0, cadence=80.0), sample(1, 9, cadence=81.0))
     folder.add("fit_records", record(1, 1, 0, 90), record(2, 1, 5, 91), record(2, 2, 5.5, None), record(3, 1, None, 93))
+    folder.add("fit_records", *[record(2, 3, 5 + 2**31, 94)] * 2)
     bronze.adopt_tables(warehouse, folder)
     archives.load_device_records(warehouse, folder.read("fit_records"), now=at("2027-06-01"))
     samples = bronze.read_table(warehouse, "raw_streams")
@@ -252,6 +330,7 @@ def test_device_records_replace_whole_samples_and_renew_their_stamp(folder, ware
         (0, None, None, -90.0, at("2027-06-01")),
         (9, None, 81.0, None, at("2027-05-19 02:00")),
     ]
+    assert values(warehouse.read(archives.WILD_CLOCKS), "file_id", "lost_points") == [(2, 1)]
 
 
 def test_a_wholly_southern_file_is_converted_only_on_request(folder):

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from pacelake import cli
@@ -21,8 +23,14 @@ def test_from_setup_to_dashboard(folder, warehouse, call, capsys):
     assert values(warehouse.reopen().read("explorer.activity_list"), "activity_id") == [1]
     assert call("show", "activity_list", 1) == 0
     assert "2027-05-10 - Tempo (10.0km)" in capsys.readouterr().out
-    assert call("sql", "SELECT name FROM gold_fct_activities WHERE activity_id = :id", "--param", "id=2") == 0
+    assert call("sql", "SELECT name FROM gold.fct_activities WHERE activity_id = :id", "--param", "id=2") == 0
     assert "Morning loop" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="PARSE_SYNTAX_ERROR"):
+        call("sql", "SELECT FROM WHERE (")
+    assert call("page", 1, "--days", "2027-05-09/2027-05-11") == 0
+    assert "Mon, May 10" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="Rebuild"):
+        call("publish", "--output", warehouse.location, "--as-of", "2027-05-26")
 
     folder.add("activity_payloads", delivery(3, run_body(3, moving_time=1)))
     assert call("nightly", "--input", folder.path, *AS_OF) == 1
@@ -31,7 +39,7 @@ def test_from_setup_to_dashboard(folder, warehouse, call, capsys):
 
 
 def test_single_jobs(folder, warehouse, call, tmp_path):
-    folder.add("raw_activities", run(1, name="Easy"))
+    folder.add("raw_activities", run(1, name="Easy")).add("activity_edits", {"edit_id": 1, **run(5)})
     folder.add("activity_payloads", *(delivery(day, run_body(day, f"2027-05-0{day}T08:00:00Z")) for day in (2, 3, 4)))
     steps = {
         ("adopt",): [1],
@@ -39,23 +47,25 @@ def test_single_jobs(folder, warehouse, call, tmp_path):
         ("fill-range", "--before", "2027-05-03"): [1, 2, 4],
         ("backfill", "--strict"): [1, 2, 3, 4],
         ("load-records",): [1, 2, 3, 4],
+        ("edit", *AS_OF): [1, 2, 3, 4, 5],
     }
     for step, stored in steps.items():
         assert call(*step, "--input", folder.path) == 0
         assert values(warehouse.reopen().read("bronze.raw_activities"), "activity_id") == stored
     (tmp_path / "zones.csv").write_text("zone,min_hr,max_hr\nAny,0,250\n")
     assert call("build", *AS_OF, "--zones", tmp_path / "zones.csv") == 0
-    for step in ("build", "refresh-load", "validate"):
+    for step in ("build", "refresh-load", "refresh-load", "validate"):
         assert call(step, *AS_OF) == 0
     assert values(warehouse.reopen().read("lookups.hr_zones"), "zone") == ["Any"]
     assert warehouse.reopen().read("reports.last_load_refresh").isEmpty()
     for learner in cli.LEARNERS:
         assert call("train", learner, *AS_OF) == 0
-    assert call("compact", "bronze.raw_activities", "activity_id") == 0
-    assert call("stale-files", "bronze.raw_activities", "--output", tmp_path / "stale") == 0
-    listed = "".join(part.read_text() for part in (tmp_path / "stale").glob("*.csv"))
-    assert "raw_activities" in listed
-    assert folder.path not in listed
+
+
+def test_parameters_are_dates_numbers_lists_or_text():
+    texts = ["a=2027-05-19", "b=20270519", 'c=["Run", "Race"]', "d=x=y", 'e="7"']
+    parsed = [value for _, value in map(cli.parameter, texts)]
+    assert parsed == [date(2027, 5, 19), 20270519, ["Run", "Race"], "x=y", "7"]
 
 
 @pytest.mark.parametrize("stream", cli.STREAMS)
@@ -80,7 +90,10 @@ def test_an_unpacked_archive_is_parsed_and_imported(warehouse, call, tmp_path):
     assert call("parse", "fit", *unpacked) == 0
     report = warehouse.reopen().read("reports.unreadable_fit_files")
     assert values(report, "file_name", "problem") == [("tracks/broken.fit", "not_fit")]
-    assert call("import-archives", *unpacked) == 0
+    assert call("report-tracks", *unpacked) == 0
+    assert values(warehouse.reopen().read("reports.track_files"), "status") == ["loaded", "unreadable"]
+    # The list has neither a date nor a sport, so validation fails.
+    assert call("import-and-build", *unpacked, *AS_OF) == 1
     assert values(warehouse.reopen().read("bronze.raw_activities"), "activity_id", "athlete_id") == [(7, 3)]
     assert values(warehouse.reopen().read("bronze.raw_streams"), "activity_id", "latitude") == [(7, 1.0)]
 

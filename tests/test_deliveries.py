@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows, records, values
 NO_OBJECTS = [None, "", " ", "null", "7", '""', "[]", '[{"id": 1}]', "<html></html>", '{"id": 1', "{'id': 1}"]
 NO_OBJECTS += ['{"id": 1} and more', '{"id": 1}{"id": 2}', '{"id": 1}}', '{"id": 1,}', '{"id": 1, "x": NaN}']
 NO_OBJECTS += ['{"id": 1, "map": {"summary_polyline": "a"}', '{"time": {"data": [1]}']
+NO_OBJECTS += ['{"id":1},"x":{"a":2}', '{"id":2},"_complete":true} <html>', 'null,"fields":{"id":3}', '{"id":4}] x']
 
 
 def test_bodies_that_are_no_whole_object_are_set_aside_in_every_feed(folder):
@@ -177,9 +178,9 @@ def test_a_sync_takes_only_what_belongs_to_the_newest_activities(folder, warehou
 
 def test_a_sync_without_deliveries_rewrites_nothing(folder, warehouse):
     bronze.adopt_tables(warehouse, folder.add("raw_activities", run(1)))
-    before = [warehouse.files(f"bronze.{name}") for name in BRONZE_KEYS]
+    before = [warehouse.folders(f"bronze.{name}") for name in BRONZE_KEYS]
     assert ingest.sync_newest(warehouse, folder).isEmpty()
-    assert [warehouse.reopen().files(f"bronze.{name}") for name in BRONZE_KEYS] == before
+    assert [warehouse.reopen().folders(f"bronze.{name}") for name in BRONZE_KEYS] == before
 
 
 def test_filling_a_range_excludes_its_bounds_and_keeps_stored_rows(folder, warehouse):

@@ -1,5 +1,3 @@
-from datetime import date
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,14 +5,12 @@ from pacelake import plain_sql
 from pacelake.dashboard.selection import Selection
 from pacelake.models import gold
 from pacelake.models.catalog import Models
-from pacelake.periods import CALENDAR, STORED_AS_OF, SYNCED_AS_OF
+from pacelake.periods import STORED_AS_OF, SYNCED_AS_OF
 from pacelake.plans import bronze, build, ingest, publish, queries, workflows
-from pacelake.plans.load_refresh import TRAINING_LOAD, refresh_training_load
 from pacelake.ready_made import QUERIES
 from pacelake.schemas import BRONZE_KEYS
 from pacelake.sources.tables import InputFolder
-from pacelake.warehouse import Warehouse
-from tests.builders import Folder, at, delivery, recording, run, run_body, table_rows
+from tests.builders import Folder, delivery, recording, run, run_body, table_rows
 from tests.comparing import assert_same_rows, by_sql, records, run_sql, values
 
 FIXED_ROW_COUNTS = {
@@ -91,8 +87,8 @@ def test_the_published_datasets_have_the_rows_of_their_statements(spark, data_di
         assert (summary[name]["row_count"], summary[name]["athlete_count"]) == (len(expected), athletes)
 
     athlete_id = min(values(by_sql(data_dir, "zone_minutes"), "athlete_id"))
-    zones = [row["zone"] for row in records(publish.page_rows(warehouse, "zone_minutes", athlete_id))]
-    assert zones == sorted(zones, reverse=True) != sorted(zones)
+    zones = [row["zone"] for row in records(publish.page_rows(warehouse, "zone_minutes", athlete_id, "1 year"))]
+    assert zones == sorted(set(zones), reverse=True) != sorted(zones)
 
 
 @pytest.mark.parametrize("commits_before_stop", [0, 1, 2])
@@ -121,37 +117,6 @@ def test_a_build_that_fails_its_test_leaves_the_earlier_one(folder, warehouse, m
     assert_same_rows(build.build_summary(Models.stored_in(warehouse.reopen(), STORED_AS_OF)), first)
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 1 << 30])
-def test_refreshing_the_load_equals_rebuilding_it(spark, folder, tmp_path, small_table_bytes):
-    warehouse = Warehouse(spark, str(tmp_path / "load"), small_table_bytes)
-    early, late = {"ingested_at": at("2027-05-01")}, {"ingested_at": at("2027-05-02")}
-    folder.add(
-        "raw_activities",
-        run(1, "2026-06-01", name="before the edit", **early),
-        run(1, "2026-09-01", **late),
-        run(2, "2026-05-20", **early),
-        run(3, "2027-04-20", athlete_id=2, **early),
-        run(4, "2027-05-10", athlete_id=2, **early),
-        run(5, None, athlete_id=3, **late),
-        run(6, "2026-03-30", athlete_id=2, **late),
-    )
-    runs, days = folder.models().run_facts, CALENDAR.until(STORED_AS_OF)
-    current = runs.where("name <> 'before the edit'")
-    known_early = runs.where(F.col("ingested_at") == early["ingested_at"])
-    refresh_training_load(warehouse, known_early, days.until(date(2027, 4, 30)))
-    touched = refresh_training_load(warehouse.reopen(), current, days)
-    assert values(touched.groupBy("athlete_id", "action").count(), "athlete_id", "action", "count") == [
-        (1, "insert", 19),
-        (1, "update", 84),
-        (2, "insert", 19),
-        (3, "insert", 414),
-    ]
-    assert refresh_training_load(warehouse.reopen(), current, days).isEmpty()
-    rebuilt = folder.models()
-    rebuilt.run_facts = current
-    assert_same_rows(warehouse.reopen().read(TRAINING_LOAD), rebuilt.training_load)
-
-
 @pytest.mark.parametrize("name", ["activity_list", "best_efforts", "duplicate_upload_groups", "start_place_clusters"])
 def test_results_outlive_everything_that_executors_hold(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)

@@ -54,7 +54,9 @@ def test_runs_outside_the_calendar_give_an_athlete_only_rest_days(folder):
     folder.add("raw_activities", run(1, "2026-03-31 23:59"), run(2, "2027-05-20 00:00"), run(3, None))
     assert values(folder.checked("fct_daily_training_log"), "is_rest_day") == [True] * 414
     assert folder.models(date(2026, 3, 1)).training_load.isEmpty()
-    assert folder.models(date(2040, 1, 1)).fct_daily_training_log.count() == CALENDAR.length
+    assert folder.models(CALENDAR.end).fct_daily_training_log.count() == CALENDAR.length
+    with pytest.raises(ValueError, match="beyond the calendar"):
+        folder.models(date(2031, 1, 1))
 
 
 def test_the_week_around_new_year_is_split_unless_iso_years_are_asked_for(folder):
@@ -78,8 +80,16 @@ def test_an_idle_week_takes_a_place_in_the_rolling_pace(folder):
     assert paces[:7] == [5.0, 5.0, 5.5, 5.5, 6.0, 6.0, None]
 
 
-def test_sql_over_the_models_takes_parameters(folder):
-    folder.add("raw_activities", run(1, name="Tempo"), run(2, name="Race"), run(3, "2026-05-01", name="Race"))
-    statement = "SELECT * FROM gold_fct_activities WHERE array_contains(:types, workout_type) AND date_day >= :since"
-    found = folder.models().sql(statement, types=["Race", "Easy"], since=date(2027, 1, 1))
-    assert values(found, "activity_id") == [2]
+def test_a_gps_point_needs_both_coordinates_but_no_plausible_ones(folder):
+    places = [(1.0, None), (None, 1.0), (0.0, 0.0), (95.0, 200.0), (math.nan, 1.0)]
+    samples = (sample(1, n, latitude=lat, longitude=lng, distance=n * 10.0) for n, (lat, lng) in enumerate(places))
+    points = folder.add("raw_streams", *samples).query("stg_gps_points")
+    assert values(points, "time_offset", "cumulative_distance_m") == [(2, 20), (3, 30), (4, 40)]
+
+
+def test_months_are_cut_at_utc_midnight_and_at_the_as_of_day(folder):
+    starts = ["2027-04-30 23:59", "2027-05-01 00:00", "2027-05-19 23:59", "2027-05-20 00:00"]
+    volume = folder.add("raw_activities", *map(run, range(4), starts)).query("fct_monthly_volume")
+    months = values(volume, "month_start_date", "total_runs", "total_distance_km", "total_moving_time_min")
+    assert len(months) == 14
+    assert months[-3:] == [(date(2027, 3, 1), 0, 0, 0), (date(2027, 4, 1), 1, 10, 50), (date(2027, 5, 1), 2, 20, 100)]

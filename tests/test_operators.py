@@ -7,10 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pacelake.operators.components import connected_components
-from pacelake.operators.groups import first_rows, join_per_key, with_group_values, with_running_total
+from pacelake.operators.groups import first_rows, join_per_key, join_salted, with_group_values, with_running_total
 from pacelake.operators.histogram import histogram
-from pacelake.operators.merge import patch_newer, patch_rows, to_patches, versions_schema
+from pacelake.operators.merge import apply_patches, to_patches, versions_column
 from pacelake.operators.series import fill_days
+from pacelake.schemas import ddl
 from pacelake.session import small_frame
 from tests.comparing import assert_same_rows, values
 
@@ -47,6 +48,15 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, configure, how):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    sizes = skewed.groupBy("key").count().where("key != 7")
+    joined = join_salted(skewed, sizes, ["key"], "count", "place", "left")
+    assert_same_rows(joined, skewed.join(sizes, "key", "left"))
+    tasks = values(joined.select("key", F.spark_partition_id().alias("task"), "count"), "key", "task")
+    assert len({task for key, task in tasks if key == 0}) > 4
+
+
 def test_group_values_equal_a_plain_window(skewed):
     attached = with_group_values(skewed, ["key"], F.col("place"), most=F.max("amount"), size=F.count("*"))
     group = Window.partitionBy("key")
@@ -105,9 +115,14 @@ class TestPatches:
             for sets in [rng.choices([True, False], k=2)]
         ]
 
+    @pytest.fixture
+    def stored(self, spark):
+        columns = {"key": "int", "text": "string", "number": "int"} | versions_column(["text", "number"], "int")
+        return small_frame(spark, [(*row, None) for row in self.STORED], ddl(columns))
+
     def patches(self, spark, changes):
         log = small_frame(spark, changes, "key int, turn int, text string, number int, a boolean, b boolean")
-        return to_patches(log, ["key"], ["turn"], {"text": F.col("a"), "number": F.col("b")})
+        return to_patches(log, ["key"], F.col("turn"), {"text": F.col("a"), "number": F.col("b")})
 
     def replayed(self, changes):
         table = {key: [text, number] for key, text, number in self.STORED}
@@ -116,18 +131,14 @@ class TestPatches:
             table[key] = [text if sets_text else row[0], number if sets_number else row[1]]
         return sorted((key, *row) for key, row in table.items())
 
-    def test_one_merge_equals_applying_the_changes_in_turn(self, spark, changes):
-        stored = small_frame(spark, self.STORED, "key int, text string, number int")
+    def test_one_merge_equals_applying_the_changes_in_turn(self, spark, stored, changes):
         patches = self.patches(spark, changes * 2)
-        once = patch_rows(stored, patches, ["key"])
+        once = apply_patches(stored, patches, ["key"])
         assert values(once, "key", "text", "number") == self.replayed(changes)
-        assert_same_rows(patch_rows(once, patches, ["key"]), once)
+        assert_same_rows(apply_patches(once, patches, ["key"]), once)
 
-    def test_versioned_merges_may_come_in_any_order(self, spark, warehouse, changes):
-        warehouse.replace("test.rows", small_frame(spark, self.STORED, "key int, text string, number int"))
+    def test_merges_may_come_in_any_order(self, spark, stored, changes):
         shuffled = random.Random(4).sample(changes * 2, 2 * len(changes))
         for part in range(3):
-            patches = self.patches(spark, shuffled[part::3])
-            warehouse.create("test.rows", versions_schema(patches, ["key"]))
-            warehouse.merge("test.rows", patches, ["key"], patch_newer)
-        assert values(warehouse.read("test.rows"), "key", "text", "number") == self.replayed(changes)
+            stored = apply_patches(stored, self.patches(spark, shuffled[part::3]), ["key"])
+        assert values(stored, "key", "text", "number") == self.replayed(changes)

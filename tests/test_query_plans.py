@@ -6,16 +6,15 @@ import pytest
 
 from pacelake.dashboard import queries as dashboard
 from pacelake.models.catalog import Models
+from pacelake.partitioning import Ranges
+from pacelake.plans import archives
 from pacelake.ready_made import QUERIES
-from pacelake.warehouse import Warehouse
+from tests.builders import delivery, run, run_body, sample
+from tests.comparing import plan_of
 
 LAZY_PACKAGES = ("pacelake.sources", "pacelake.dashboard", "pacelake.analytics", "pacelake.quality")
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(autouse=True)
 def unabridged_scans(configure):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
@@ -45,14 +44,35 @@ def test_dashboard_filters_reach_the_scan(spark, data_dir):
     assert "EqualTo(sport_type,Run)" in pushed
 
 
-def test_a_lookup_in_a_large_table_pushes_its_key_range_to_the_scan(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), small_table_bytes=0)
-    warehouse.replace("test.numbers", spark.range(100))
-    plan = plan_of(warehouse.lookup("test.numbers", spark.range(40, 43)))
-    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in plan
+def test_a_lookup_pushes_its_partitions_to_the_scan(spark, warehouse):
+    warehouse.replace("test.numbers", spark.range(100), Ranges("id", least_bits=2))
+    plan = plan_of(warehouse.lookup("test.numbers", spark.range(41, 90, 40)))
+    ranges = (f"And(GreaterThanOrEqual(id,{low}),LessThanOrEqual(id,{low + 3}))" for low in (40, 80))
+    assert f"Or({','.join(ranges)})" in plan
     assert warehouse.lookup("test.numbers", spark.range(0)).isEmpty()
 
 
+def test_the_report_of_a_sync_scans_no_samples_or_laps_beyond_the_picked_partitions(folder):
+    folder.add("raw_activities", run(1)).add("raw_streams", sample(1, 0), sample(1 << 30, 0))
+    folder.add("activity_payloads", delivery(1, run_body(1 << 30)))
+    scans = re.findall(r"FileScan .*raw_(?:streams|laps).*", plan_of(folder.checked("daily_sync")))
+    assert scans
+    assert all(f"GreaterThanOrEqual(activity_id,{1 << 30})" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["zone_minutes", "hr_zone_distribution"])
+def test_only_the_samples_of_valid_runs_are_sorted(spark, data_dir, name):
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    assert plan.index("lag(time_offset") < plan.index("LeftSemi") < plan.index("raw_streams")
+
+
+def test_jobs_read_documents_in_small_batches_on_any_session(spark, folder, warehouse, monkeypatch):
+    setting, seen = "spark.sql.parquet.columnarReaderBatchSize", []
+    monkeypatch.setattr(warehouse, "commit", lambda: seen.append(spark.conf.get(setting)))
+    archives.parse_files(warehouse, "gpx", folder.read("gpx_files"))
+    assert [*seen, spark.conf.get(setting)] == ["128", "4096"]
+
+
 @pytest.mark.parametrize("name", ["land_activities", "land_laps", "land_gear"])
 def test_a_body_is_parsed_once(spark, data_dir, name):
     assert plan_of(QUERIES[name](spark, data_dir)).count("from_json(") == 1

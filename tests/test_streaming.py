@@ -1,14 +1,14 @@
 """Streams must reach the same tables however their input is cut up, reordered, repeated and interrupted."""
 
 import random
+from datetime import date
 
 import pytest
 
 from pacelake.models.zones import collect_zones
-from pacelake.plans import bronze
+from pacelake.plans import bronze, ingest
 from pacelake.streaming import bronze_sync, daily_totals, delivery_match, gear_alerts, quality_monitor, zone_seconds
-from pacelake.warehouse import Warehouse
-from tests.builders import at, delivery, recording, run, run_body, shoe, table_rows
+from tests.builders import at, delivery, recording, run, run_body, sample, shoe, table_rows
 from tests.comparing import assert_same_rows, by_sql, values
 
 # For each query: the tables that it streams, the table that it keeps, and how to start it.
@@ -43,11 +43,9 @@ def catch_up(name, warehouse, folder):
     return warehouse.reopen().read(table)
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 1 << 30])
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrivals_with_stops(spark, data_dir, folder, tmp_path, stop_at_commit, name, small_table_bytes):
-    warehouse = Warehouse(spark, str(tmp_path / "live"), small_table_bytes)
-    rng = random.Random(small_table_bytes)
+def test_shuffled_arrivals_with_stops(data_dir, folder, warehouse, stop_at_commit, name):
+    rng = random.Random(0)
     arriving = {table: table_rows(data_dir, table) for table in STREAMS[name][0]}
     for table in {"raw_activities", "raw_gear", "hr_zones"} - set(arriving):
         folder.add(table, *table_rows(data_dir, table))
@@ -127,11 +125,43 @@ def test_the_monitor_tells_all_delivery_ids_apart(folder, warehouse):
     assert values(catch_up("stream_quality_monitor", warehouse, folder), "deliveries", "rejected") == [(262, 131)]
 
 
-def test_a_bound_on_lateness_lets_the_monitor_forget(folder, warehouse):
-    for minutes in ([0, 1, 1], [600], [601]):
+def test_the_monitor_counts_a_delivery_that_is_a_year_late(folder, warehouse):
+    for minutes in ([0], [600_000], [600_001], [1, 1]):
         folder.add("activity_payloads", *(delivery(minute, None, minute) for minute in minutes))
-        arriving = folder.stream("activity_payloads")
-        monitor = quality_monitor.monitor_deliveries(warehouse.reopen(), arriving, max_lateness="1 hour")
-        monitor.awaitTermination()
-    assert values(warehouse.reopen().read(quality_monitor.DELIVERY_QUALITY), "rejected") == [2, 2]
-    assert [state.numRowsTotal for state in monitor.lastProgress.stateOperators] == [1]
+        counts = catch_up("stream_quality_monitor", warehouse, folder)
+    assert values(counts, "rejected") == [2, 2]
+
+
+def test_a_late_delivery_does_not_undo_a_backfill(folder, warehouse):
+    folder.add("activity_payloads", delivery(1, {"id": 1, "name": "Renamed"}, minute=30))
+    folder.add("stream_payloads", recording(1, 1, minute=30, time=[0], heartrate=[150]))
+    ingest.backfill(warehouse, folder)
+    late = folder.empty(folder.spark, f"{folder.path}-late")
+    late.add("activity_payloads", delivery(2, {"id": 1, "name": "First name", "calories": 500}))
+    late.add("stream_payloads", recording(2, 1, time=[0], heartrate=[99], cadence=[80]))
+    assert values(catch_up("stream_activity_sync", warehouse, late), "name", "calories") == [("Renamed", 500)]
+    assert values(catch_up("stream_sample_sync", warehouse, late), "heartrate", "cadence") == [(150, 80)]
+
+
+def test_gear_that_arrives_after_its_runs_gets_its_alerts(folder, warehouse):
+    assert catch_up("stream_gear_alerts", warehouse, folder.add("raw_activities", run(1, distance=7e5))).isEmpty()
+    alerts = catch_up("stream_gear_alerts", warehouse, folder.add("raw_gear", shoe("g1", "Trainer")))
+    assert values(alerts, "mark_percent", "gear_name") == [(70, "Trainer"), (100, "Trainer")]
+
+
+def test_a_batch_reads_and_writes_only_the_partitions_of_its_keys(folder, warehouse, tmp_path):
+    old, new, relay_second = 1 << 30, 1 << 31, 30_000_000
+    folder.add("activity_payloads", delivery(1, run_body(old, "2026-05-10T08:00:00Z"))).add_zones()
+    folder.add("raw_streams", *(sample(old, second, heartrate=99.0) for second in (0, 5)), sample(7, 0, heartrate=99.0))
+    for name in ("stream_daily_totals", "stream_zone_seconds"):
+        catch_up(name, warehouse, folder)
+    # The damage is made up for the test: a batch that opened any of these files would fail.
+    for table in (daily_totals.CONTRIBUTIONS, daily_totals.DAY_CONTRIBUTIONS, zone_seconds.SAMPLES):
+        for file in tmp_path.joinpath("warehouse", *table.split(".")).rglob("*.parquet"):
+            file.write_bytes(b"unreadable")
+
+    folder.add("activity_payloads", delivery(2, run_body(new)))
+    folder.add("raw_streams", sample(old, relay_second, heartrate=99.0))
+    totals = catch_up("stream_daily_totals", warehouse, folder)
+    assert values(totals, "date_day", "total_runs") == [(date(2026, 5, 10), 1), (date(2027, 5, 10), 1)]
+    assert values(catch_up("stream_zone_seconds", warehouse, folder), "seconds_in_zone") == [relay_second]

@@ -3,11 +3,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from pacelake.session import shared_folder, work_folder
+from pacelake.partitioning import Ranges
+from pacelake.session import shared_folder, small_frame, work_folder
 from pacelake.warehouse import ConcurrentWriteError, Warehouse
 from tests.comparing import values
 
 TABLE = "test.numbers"
+BY_EIGHTS = Ranges("id", least_bits=3)
 
 
 def numbers(spark, start, end, label, files=1):
@@ -16,7 +18,7 @@ def numbers(spark, start, end, label, files=1):
 
 def test_changes_become_visible_together_on_commit(spark, warehouse):
     warehouse.replace(TABLE, numbers(spark, 0, 3, "old"))
-    warehouse.create("test.empty", "id long")
+    warehouse.create("test.empty", "id long", BY_EIGHTS)
     assert warehouse.reopen().tables() == []
     warehouse.commit()
     assert warehouse.reopen().tables() == ["test.empty", TABLE]
@@ -46,7 +48,7 @@ def test_a_reader_keeps_the_state_that_it_opened(spark, warehouse):
 def test_jobs_may_overlap_only_on_different_tables(spark, warehouse):
     other, rival = warehouse.reopen(), warehouse.reopen()
     warehouse.replace(TABLE, numbers(spark, 0, 1, "first"))
-    other.create("test.other", "id long")
+    other.create("test.other", "id long", BY_EIGHTS)
     rival.replace(TABLE, numbers(spark, 0, 1, "rival"))
     warehouse.commit()
     other.commit()
@@ -55,44 +57,57 @@ def test_jobs_may_overlap_only_on_different_tables(spark, warehouse):
     assert values(other.read(TABLE), "label") == ["first"]
 
 
-def test_a_merge_into_a_large_table_rewrites_only_the_files_it_touches(spark, tmp_path):
+def test_a_merge_reads_and_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     source = tmp_path / "given 100% as is"
     numbers(spark, 0, 40, "old", files=4).write.parquet(str(source))
     before = {path: path.read_bytes() for path in source.iterdir()}
-    warehouse = Warehouse(spark, str(tmp_path / "large tables"), small_table_bytes=0)
-    warehouse.adopt(TABLE, spark.read.parquet(str(source)))
-    adopted = warehouse.files(TABLE)
-
-    warehouse.upsert(TABLE, numbers(spark, 0, 0, "new"), ["id"])
-    assert warehouse.files(TABLE) == adopted
-    warehouse.upsert(TABLE, numbers(spark, 38, 42, "new"), ["id"])
-    warehouse.commit()
-
-    assert set(adopted) & set(warehouse.files(TABLE)) == set(adopted[:3])
+    warehouse = Warehouse(spark, str(tmp_path / "large tables"))
+    warehouse.create(TABLE, "id long, label string", BY_EIGHTS, str(source))
+    adopted, seen = warehouse.folders(TABLE), []
+
+    def replace_rows(stored, changes, keys):
+        seen.append(values(stored, "id"))
+        return stored.join(changes, keys, "anti").union(changes)
+
+    warehouse.merge(TABLE, numbers(spark, 0, 0, "new"), ["id"], replace_rows)
+    assert warehouse.folders(TABLE) == adopted
+    for changed in ("2, 41", "41, 42"):
+        warehouse.merge(TABLE, numbers(spark, 0, 50, "new").where(f"id IN ({changed})"), ["id"], replace_rows)
+        warehouse.commit()
+
+    assert seen == [list(range(8)), [41]]
+    written = sorted(path.name for path in (tmp_path / "large tables").glob("test/numbers/*/range*"))
+    assert written == ["range_start=0", "range_start=40", "range_start=40"]
     merged = values(warehouse.reopen().read(TABLE), "id", "label")
-    assert merged == [(key, "old" if key < 38 else "new") for key in range(42)]
-    assert values(warehouse.lookup(TABLE, spark.range(37, 39)), "label") == ["new", "old"]
+    assert merged == [(key, "new" if key in (2, 41, 42) else "old") for key in (*range(40), 41, 42)]
+    assert values(warehouse.lookup(TABLE, spark.range(39, 42)), "label") == ["new", "old"]
+    assert len(warehouse.lookup(TABLE, spark.range(41, 42)).inputFiles()) == 1
     assert {path: path.read_bytes() for path in source.iterdir()} == before
 
 
-def test_inserting_twice_adds_nothing_and_compaction_keeps_all_rows(spark, warehouse):
-    warehouse.replace(TABLE, numbers(spark, 0, 4, "old", files=4))
-    assert values(warehouse.insert_missing(TABLE, numbers(spark, 3, 6, "new"), ["id"]), "id") == [4, 5]
-    assert warehouse.insert_missing(TABLE, numbers(spark, 3, 6, "new"), ["id"]).isEmpty()
-    files_before = warehouse.files(TABLE)
-    warehouse.compact(TABLE, ["id"])
-    assert len(warehouse.files(TABLE)) == 1
-    assert values(warehouse.read(TABLE), "label") == ["new"] * 2 + ["old"] * 4
-    assert warehouse.stale_files(TABLE).count() == len(files_before)
-
-
-def test_many_inserts_do_not_splinter_a_small_table(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("pacelake.warehouse.MAX_SMALL_TABLE_PARTS", 3)
-    warehouse.create(TABLE, "id long, label string")
-    for key in range(6):
-        warehouse.insert_missing(TABLE, numbers(spark, key, key + 1, "new"), ["id"])
-    assert len(warehouse.files(TABLE)) <= 3
-    assert values(warehouse.read(TABLE), "id") == list(range(6))
+def test_inserting_twice_adds_nothing_and_a_partition_may_end_up_empty(spark, warehouse):
+    warehouse.replace(TABLE, numbers(spark, 6, 10, "old"), BY_EIGHTS)
+    for label in ("new", "newer"):
+        warehouse.insert_missing(TABLE, numbers(spark, 9, 12, label), ["id"])
+    warehouse.replace_groups(TABLE, spark.range(8), numbers(spark, 0, 0, "none"))
+    assert values(warehouse.read(TABLE), "id", "label") == [(8, "old"), (9, "old"), (10, "new"), (11, "new")]
+
+
+@pytest.mark.parametrize("step", [1, 9])
+def test_keys_of_any_size_and_spread_stay_in_one_place(spark, warehouse, step):
+    keys = sorted({sign * 2**power - shift for power in range(0, 63, step) for sign in (1, -1) for shift in (0, 1)})
+    keys = [-(2**63), *keys, 2**63 - 1]
+    rows = small_frame(spark, [(key, "old") for key in keys], "id long, label string")
+    warehouse.replace(TABLE, rows, BY_EIGHTS)
+    warehouse.upsert(TABLE, rows.where("id % 3 != 0").withColumn("label", F.lit("new")), ["id"])
+    assert values(warehouse.read(TABLE), "id", "label") == [(key, "new" if key % 3 else "old") for key in keys]
+
+
+def test_the_latest_of_many_commits_is_found(warehouse):
+    for number in range(1, 10):
+        warehouse.create(f"test.table{number}", "id long", BY_EIGHTS)
+        warehouse.commit()
+        assert len(warehouse.reopen().tables()) == number
 
 
 def test_scratch_data_goes_to_the_configured_folder(spark):
