@@ -13,7 +13,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.llm.documents import whole_text
@@ -32,7 +32,7 @@ RESULT_SCHEMA = (
 
 # The halves of the 128-bit hash by which equal passages are recognised. The first also names a paragraph in links.
 _CONTENT = ["node", "check"]
-_PASSAGE_SCHEMA = "document long, doc_id long, start int, end int, node long, check long, bands array<long>"
+_PASSAGE_SCHEMA = "doc_id long, variant long, start int, end int, node long, check long, bands array<long>"
 
 
 def remove_repeated_passages(
@@ -48,18 +48,23 @@ def remove_repeated_passages(
     share an id, such as repeated rows, each keep what that id keeps. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select(
-        F.xxhash64("doc_id", "text").alias("document"),
         F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("variant"),
         F.when(F.isnotnull("text"), whole_text()).cast("binary").alias("text"),
     )
     with saved_as_table(map_batches(texts, partial(_passages_of, matching), _PASSAGE_SCHEMA)) as passages:
         buckets = _shared_buckets(passages, block_size)
         components = _components(buckets, _fetch(buckets, passages, texts), matching, block_size)
         repeats = saved(_repeats(passages, components))
-    marked = texts.join(repeats, "document", "left").select("doc_id", "text", "repeats")
+    marked = texts.select("*", _document()).join(repeats, "document", "left").select("doc_id", "text", "repeats")
     return map_rows(marked, lambda rows: (_cut(*row) for row in rows), RESULT_SCHEMA)
 
 
+def _document() -> Column:
+    """The key from a passage back to its text. Inside a struct, a null id joins like any other."""
+    return F.struct("doc_id", "variant").alias("document")
+
+
 def _passages_of(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         found = [matching.passages(text or b"") for text in batch["text"].to_pylist()]
@@ -68,7 +73,7 @@ def _passages_of(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Itera
         is_paragraph = np.concatenate([np.arange(len(own_spans)) < len(own_keys) for own_spans, own_keys in found])
         bands = pa.ListArray.from_arrays(np.append(0, is_paragraph.cumsum() * keys.shape[1]), keys.ravel())
         columns = dict(zip(["start", "end", *_CONTENT], spans.T, strict=True))
-        yield {name: batch[name].take(owners) for name in ("document", "doc_id")} | columns | {"bands": bands}
+        yield {name: batch[name].take(owners) for name in ("doc_id", "variant")} | columns | {"bands": bands}
 
 
 def _shared_buckets(passages: DataFrame, block_size: int) -> DataFrame:
@@ -87,7 +92,7 @@ def _shared_buckets(passages: DataFrame, block_size: int) -> DataFrame:
 def _fetch(buckets: DataFrame, passages: DataFrame, texts: DataFrame) -> DataFrame:
     """`(node, words)` for each paragraph in a bucket, from one of the documents that hold it."""
     occurrences = passages.where(F.size("bands") > 0).join(buckets, "node", "semi")
-    chosen = occurrences.groupBy("node").agg(F.min(F.struct("document", "start", "end")).alias("at"))
+    chosen = occurrences.groupBy("node").agg(F.min(F.struct(_document(), "start", "end")).alias("at"))
     wanted = chosen.groupBy("at.document").agg(F.collect_list(F.array("node", "at.start", "at.end")).alias("spans"))
 
     def cut_out(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -95,8 +100,8 @@ def _fetch(buckets: DataFrame, passages: DataFrame, texts: DataFrame) -> DataFra
             words = text.split()
             yield from ((node, b" ".join(words[start:end])) for node, start, end in spans)
 
-    fetched = map_rows(texts.join(wanted, "document").select("text", "spans"), cut_out, "node long, words binary")
-    return saved(fetched.distinct())
+    holders = texts.select(_document(), "text").join(wanted, "document").select("text", "spans")
+    return saved(map_rows(holders, cut_out, "node long, words binary").distinct())
 
 
 def _components(buckets: DataFrame, paragraphs: DataFrame, matching: Matching, block_size: int) -> DataFrame:
@@ -163,9 +168,9 @@ def _repeats(passages: DataFrame, components: DataFrame) -> DataFrame:
     alone = repeated.where(F.isnull("component")).withColumn("component", F.col("node"))
     clusters = saved(clustered.unionByName(alone))
 
-    occurrences = join_salted(passages, clusters, _CONTENT, "size", F.struct("document", "start"))
+    occurrences = join_salted(passages, clusters, _CONTENT, "size", F.struct("doc_id", "variant", "start"))
     repeat = F.array("start", "end", "component", "first_id")
-    return occurrences.groupBy("document").agg(F.collect_set(repeat).alias("repeats"))
+    return occurrences.groupBy(_document()).agg(F.collect_set(repeat).alias("repeats"))
 
 
 def _cut(doc_id: int | None, text: bytes | None, repeats: list[list[int]] | None) -> tuple:

@@ -68,8 +68,8 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the `.warc` and `.warc.gz` files below a folder, which tasks stream a record at a time.
 
-    Beside `path` and the main header fields come `http_headers` (null outside HTTP), `payload`, and `is_intact`: whether
-    the block has its declared length and SHA-1. A file whose framing is broken raises an error that names it.
+    Beside `path` and the main header fields come `http_headers` (null outside HTTP), `payload`, and `is_intact`:
+    whether the block has its declared length and SHA-1. A file whose framing is broken raises an error that names it.
     """
 
     def rows_of(paths: Iterator[tuple[str]]) -> Iterator[tuple]:
@@ -80,8 +80,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 except (*BROKEN_STREAM, KeyError, ValueError) as error:
                     raise ValueError(f"{path} is no well-formed WARC file") from error
 
-    columns = "".join(f"{name} string, " for name in ("path", *_COLUMNS, "http_headers"))
-    rows = map_rows(list_files(spark, folder, "*.{warc,warc.gz}"), rows_of, columns + "payload binary, is_intact boolean")
+    texts = ", ".join(f"{name} string" for name in ("path", *_COLUMNS, "http_headers"))
+    files = list_files(spark, folder, "*.{warc,warc.gz}")
+    rows = map_rows(files, rows_of, f"{texts}, payload binary, is_intact boolean")
     return rows.withColumn("captured_at", F.col("captured_at").try_cast("timestamp"))
 
 

@@ -14,7 +14,8 @@ COLUMNS = "vec_id", "n_links", "component_id", "kept"
 
 
 def table(spark, rows, element="float"):
-    return small_frame(spark, [(*row, 1, 2) for row in rows], f"vec_id long, embedding array<{element}>, node int, size int")
+    schema = f"vec_id long, embedding array<{element}>, node int, size int"
+    return small_frame(spark, [(*row, 1, 2) for row in rows], schema)
 
 
 def plain_groups(vectors, threshold):

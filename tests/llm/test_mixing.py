@@ -48,7 +48,8 @@ def test_the_query_meets_every_target(spark, data_dir):
 def test_a_deep_tree_over_odd_rows_gives_the_same_plan_in_any_order(spark):
     rng, sources = random.Random(1), ["web"] * 9 + ["", "Z", "a", "é", "￿", "😀", None]
     rows = [(number, "w " * rng.randrange(60), rng.choice(sources)) for number in range(900)]
-    rows += [(None, text, "a") for text in ODD_TEXTS] + [rows[0]] * 80 + [(-1, None, "wordless"), (-2, "w " * 9000, "Z")]
+    rows += [(None, text, "a") for text in ODD_TEXTS] + [rows[0]] * 80
+    rows += [(-1, None, "wordless"), (-2, "w " * 9000, "Z")]
     recipe = replace(queries.RECIPE, fan_in=8)
     plan = records(mixing.plan_mix(documents(spark, rows), recipe))
     assert_follows_the_recipe(plan, rows)

@@ -28,7 +28,8 @@ def test_the_query_catches_every_long_repeat_and_leaves_other_documents_alone(sp
     for doc_id, text in texts:
         row, runs = result[doc_id], runs_of(text, 50)
         removed = {place for span in row["removed_spans"] for place in range(span["start"], span["end"])}
-        assert row["text"].encode().split() == [word for at, word in enumerate(text.encode().split()) if at not in removed]
+        kept = [word for at, word in enumerate(text.encode().split()) if at not in removed]
+        assert row["text"].encode().split() == kept
         assert row["removed_words"] == len(removed)
         assert all(len(removed.intersection(range(at, at + 50))) >= 30 for at, run in enumerate(runs) if run in seen)
         if all(short_runs[run] == 1 for run in runs_of(text, 15)):

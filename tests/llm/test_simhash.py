@@ -100,7 +100,8 @@ def test_a_spanning_forest_keeps_what_is_connected(batches):
 
 
 def test_one_row_of_each_group_stays(spark):
-    docs = documents(spark, [(5, "a b"), (5, "a b"), (7, "A  B"), (None, "a b"), (None, "c"), (5, "d"), (8, None), (9, "")])
+    rows = [(5, "a b"), (5, "a b"), (7, "A  B"), (None, "a b"), (None, "c"), (5, "d"), (8, None), (9, "")]
+    docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert values(kept, "doc_id", "text") == [(None, "c"), (5, "a b"), (5, "d"), (8, None)]

@@ -115,7 +115,8 @@ def test_the_queries_match_the_libraries(spark, data_dir, tokenizer):
     ]
 
 
-def test_no_rows(spark):
-    docs, vocabulary = documents(spark, []), bpe.Vocabulary.from_file(tokenizer_path(queries.RANKS_FILE))
-    assert bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect() == []
-    assert with_token_counts(docs, TokenCounter.from_file(tokenizer_path(queries.TOKENIZER_FILE))).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+def test_no_rows_or_no_words(spark, rows):
+    docs, counter = documents(spark, rows), TokenCounter.from_file(tokenizer_path(queries.TOKENIZER_FILE))
+    assert values(queries.encode_and_verify(docs), "token_ids", "decoded_sha256") == [([], sha256(""))] * len(rows)
+    assert values(with_token_counts(docs, counter), "n_tokens") == [0] * len(rows)
