@@ -5,10 +5,12 @@ return rows of documents with their columns unchanged. What a stage does with nu
 is stated by the operator that it calls; an empty table stays empty, and other columns pass through under any name.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.llm import exact_dedup, mixing, queries, simhash, toxicity
-from pacelake.session import work_folder
+from pacelake.session import build_session, work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
