@@ -105,7 +105,7 @@ class Models:
         return _on_days_of(metrics.training_load(self.log_during(period.reaching_back(metrics.FITNESS_DAYS))), period)
 
     def zone_time_during(self, period: Period) -> DataFrame:
-        """The time in zones on a period's days. Unless it is stored, only the samples of those days' runs are sorted."""
+        """The time in zones on a period's days. Unless it is stored, only the samples of their runs are sorted."""
         if "hr_zone_distribution" in self._stored:
             return _on_days_of(self.hr_zone_distribution, period)
         return self._zone_time_of(self.run_facts.where(during(F.col("start_date"), period)))

@@ -9,22 +9,22 @@ from pacelake.warehouse import Warehouse
 
 def stg_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid runs with workout type, kilometres, pace and steps per minute."""
-    return Models.over_folder(spark, data_dir).publish_view("stg_activities")
+    return _publish_view(spark, data_dir, "stg_activities")
 
 
 def stg_gps_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor samples that have a position."""
-    return Models.over_folder(spark, data_dir).publish_view("stg_gps_points")
+    return _publish_view(spark, data_dir, "stg_gps_points")
 
 
 def stg_heartrate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds that each activity spent in each heart-rate zone."""
-    return Models.over_folder(spark, data_dir).publish_view("stg_heartrate_zones")
+    return _publish_view(spark, data_dir, "stg_heartrate_zones")
 
 
 def stg_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap with its kilometres and pace."""
-    return Models.over_folder(spark, data_dir).publish_view("stg_splits")
+    return _publish_view(spark, data_dir, "stg_splits")
 
 
 def dim_gear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,12 @@ def hr_zone_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build_table(spark, data_dir, "hr_zone_distribution")
 
 
+def _publish_view(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    """A temporary view, which leaves the names of an attached warehouse alone."""
+    Models.over_folder(spark, data_dir)[model].createOrReplaceTempView(f"silver_{model}")
+    return spark.table(f"silver_{model}")
+
+
 def _build_table(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, model)
     table = Models.over_folder(spark, data_dir).store(model, warehouse)

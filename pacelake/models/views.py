@@ -1,7 +1,7 @@
 """The warehouse in Spark's catalog, so that plain SQL finds each model under a name like `gold.fct_activities`.
 
-Every name is a view: of the folders that hold a table now, or for a silver model, of the bronze tables. Replacing a view
-is one step and old folders stay, so a name is readable at all times. With a metastore the names outlast the session.
+Every name is a view: of the folders that hold a table now, or for a silver model, of the bronze tables. Replacing a
+view is one step and old folders stay, so a name is always readable. With a metastore the names outlast the session.
 """
 
 from collections.abc import Mapping
@@ -21,7 +21,9 @@ from pacelake.session import run_together
 from pacelake.warehouse import Warehouse
 
 _PACE = "CASE WHEN distance > 0 THEN try_divide(moving_time / 60D, distance / 1000D) END"
-_WORKOUT_RULES = " ".join(f"WHEN name RLIKE '(?i){'|'.join(words)}' THEN '{kind}'" for kind, words in WORKOUT_WORDS.items())
+_WORKOUT_RULES = " ".join(
+    f"WHEN name RLIKE '(?i){'|'.join(words)}' THEN '{kind}'" for kind, words in WORKOUT_WORDS.items()
+)
 
 # A catalog keeps a view as SQL text, so these restate `silver` and `zones`. A test holds both forms to the same rows.
 SILVER_VIEWS = {

@@ -104,7 +104,7 @@ def load_track_files(
     bronze.create_tables(warehouse)
     with _reported_tracks(warehouse, export_files, gpx_files, fit_files) as points:
         with cached(_stamped(points_to_samples(points), now)) as samples:
-            bronze.apply_patches(warehouse, "raw_streams", bronze.track_patches(samples))
+            bronze.apply_patches(warehouse, "raw_streams", samples, bronze.track_patches)
     warehouse.commit()
 
 
@@ -115,7 +115,7 @@ def report_track_files(
     """Write and return what a load makes of every track file, without merging any samples.
 
     `status` is `unreadable` with a `reason`, `no_points`, `unlinked`, `superseded` by another file of its activity, or
-    `loaded`. A loaded file has the reason `wild_clock` if `lost_points` of it lie too long after its first to be stored.
+    `loaded`. A loaded file has the reason `wild_clock` if `lost_points` lie too long after its first to be stored.
     """
     with _reported_tracks(warehouse, export_files, gpx_files, fit_files):
         warehouse.commit()
@@ -190,7 +190,9 @@ def _as_bronze_activities(listed: DataFrame, raw_gear: DataFrame, now: datetime
 def _track_statuses(files: DataFrame, points: DataFrame, listed: DataFrame) -> DataFrame:
     """Of an activity's usable files the latest upload is loaded, FIT before GPX, then the greatest id."""
     links = listed.groupBy("athlete_id", "file_name").agg(F.min("activity_id").alias("activity_id"))
-    contents = points.groupBy(*_FILE_KEY).agg(F.min("recorded_at").alias("started_at"), F.count("*").alias("point_count"))
+    contents = points.groupBy(*_FILE_KEY).agg(
+        F.min("recorded_at").alias("started_at"), F.count("*").alias("point_count")
+    )
     described = join_per_key(files, links, ["athlete_id", "file_name"], "left").join(contents, _FILE_KEY, "left")
     preference = [F.desc("uploaded_at"), (F.col("source") == "fit").desc(), F.desc("file_id")]
     winners = first_rows(described.dropna(subset=["activity_id", "started_at"]), ["activity_id"], preference)

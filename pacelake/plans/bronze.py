@@ -4,7 +4,7 @@ Each value is stored with the delivery that set it. So a late delivery only fill
 comes by a batch job or by a stream.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +43,15 @@ def read_table(warehouse: Warehouse, name: str, keys: DataFrame | None = None) -
     return rows.drop(merge.VERSIONS)
 
 
-def apply_patches(warehouse: Warehouse, name: str, patches: DataFrame) -> None:
-    """Insert or update the rows of a bronze table, changing only the columns that the patches set."""
-    warehouse.merge(table_of(name), patches, BRONZE_KEYS[name], merge.apply_patches)
+def apply_patches(
+    warehouse: Warehouse, name: str, source: DataFrame, patches_of: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Insert or update the rows of a bronze table, changing only the columns that the patches of `source` set.
+
+    The source tells which partitions are touched before its far larger patches are made, so it is best cached.
+    """
+    keys = BRONZE_KEYS[name]
+    warehouse.merge(table_of(name), source, keys, lambda stored: merge.apply_patches(stored, patches_of(source), keys))
 
 
 def activity_patches(activities: DataFrame) -> DataFrame:

@@ -41,6 +41,9 @@ class LoadOptions:
     def measures(self) -> dict[str, str]:
         return PLAIN_MEASURES | POSITION_MEASURES if self.positions else PLAIN_MEASURES
 
+    def sample_patches(self, recordings: DataFrame) -> DataFrame:
+        return bronze.sample_patches(recordings, self.measures)
+
 
 class Feeds(NamedTuple):
     """The parsed deliveries of the three feeds."""
@@ -91,9 +94,8 @@ def merge_recordings(warehouse: Warehouse, inputs: InputFolder, options: LoadOpt
     """Merge just the sensor responses into the samples, and set aside those that cannot be loaded."""
     bronze.create_tables(warehouse, ["raw_streams"])
     with cached(parse_recordings(inputs.read("stream_payloads"), options.measures)) as parsed:
-        patches = bronze.sample_patches(accepted(parsed), options.measures)
         steps = [
-            lambda: bronze.apply_patches(warehouse, "raw_streams", patches),
+            lambda: bronze.apply_patches(warehouse, "raw_streams", accepted(parsed), options.sample_patches),
             lambda: quarantine(warehouse, stream=parsed),
         ]
         run_together(warehouse.spark, steps)
@@ -153,10 +155,10 @@ def _load(warehouse: Warehouse, delivered: Feeds, chosen: Feeds, options: LoadOp
     if options.strict and (repeat := duplicate_keys(chosen.activity, chosen.stream).first()):
         raise DuplicateKeyError(f"A key comes more than once in its batch, for example {repeat.asDict()}")
     steps = [
-        lambda: bronze.apply_patches(warehouse, "raw_streams", bronze.sample_patches(chosen.stream, options.measures)),
-        lambda: bronze.apply_patches(warehouse, "raw_activities", bronze.sync_run_patches(chosen.activity)),
-        lambda: bronze.apply_patches(warehouse, "raw_laps", bronze.lap_patches(chosen.activity)),
-        lambda: bronze.apply_patches(warehouse, "raw_gear", bronze.gear_patches(chosen.gear)),
+        lambda: bronze.apply_patches(warehouse, "raw_streams", chosen.stream, options.sample_patches),
+        lambda: bronze.apply_patches(warehouse, "raw_activities", chosen.activity, bronze.sync_run_patches),
+        lambda: bronze.apply_patches(warehouse, "raw_laps", chosen.activity, bronze.lap_patches),
+        lambda: bronze.apply_patches(warehouse, "raw_gear", chosen.gear, bronze.gear_patches),
         lambda: quarantine(warehouse, **delivered._asdict()),
     ]
     run_together(warehouse.spark, steps)

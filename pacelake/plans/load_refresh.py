@@ -65,8 +65,8 @@ def apply_edits(warehouse: Warehouse, edits: DataFrame, days: Period) -> DataFra
     Edits may come in any order and over several calls, since the latest of each activity is remembered.
     """
 
-    def keep_latest(stored: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
-        return first_rows(stored.unionByName(arrived), keys, [F.desc("ingested_at"), F.desc("edit_id")])
+    def keep_latest(stored: DataFrame) -> DataFrame:
+        return first_rows(stored.unionByName(edits), ["activity_id"], [F.desc("ingested_at"), F.desc("edit_id")])
 
     bronze.create_tables(warehouse)
     warehouse.create(LATEST_EDITS, edits.schema, BY_ACTIVITY)
@@ -137,8 +137,8 @@ def _run_days(warehouse: Warehouse, changed_days: DataFrame, days: Period, store
 def _touched_rows(run_days: DataFrame, days: Period, stored_days: Period) -> DataFrame:
     """Fill in each athlete's days only from six weeks before the first one that is changed or missing."""
     athlete, day = Window.partitionBy("athlete_id"), F.col("date_day")
-    is_known, is_affected, has_runs = (F.bool_or(flag).over(athlete) for flag in ("is_stored", "has_changed", "has_run"))
-    is_lost = is_affected & ~has_runs
+    is_known = F.bool_or("is_stored").over(athlete)
+    is_lost = F.bool_or("has_changed").over(athlete) & ~F.bool_or("has_run").over(athlete)
     first_missing = F.when(is_known, stored_days.end + timedelta(days=1)).otherwise(days.start)
     first_changed = F.when(is_lost, days.start).otherwise(F.min(F.when(F.col("has_changed"), day)).over(athlete))
     first_needed = F.greatest(F.date_sub(F.least(first_missing, first_changed), FITNESS_DAYS - 1), F.lit(days.start))

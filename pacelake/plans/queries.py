@@ -3,6 +3,7 @@
 Each writes to a new warehouse in the session's shared folder; the data folder is only read.
 """
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pacelake.periods import CALENDAR, STORED_AS_OF, SYNCED_AS_OF, presets
 from pacelake.plans import archives, bronze, build, ingest, publish, workflows
 from pacelake.plans.load_refresh import apply_edits, load_with_actions, refresh_training_load
 from pacelake.schemas import BRONZE_KEYS
+from pacelake.session import cached
 from pacelake.sources.activity_feed import parse_activities
 from pacelake.sources.deliveries import accepted
 from pacelake.sources.gear_feed import parse_gear
@@ -83,7 +85,7 @@ def backfill_date_range(
 def upsert_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table after merging all deliveries, each sync run overwriting the columns it supplies."""
     activities = accepted(parse_activities(InputFolder(spark, data_dir).read("activity_payloads")))
-    return _patched_table(spark, data_dir, "raw_activities", bronze.sync_run_patches(activities))
+    return _patched_table(spark, data_dir, "raw_activities", activities, bronze.sync_run_patches)
 
 
 def upsert_streams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,13 +105,13 @@ def upsert_stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap table after merging all delivered splits, each delivery overwriting the measures that it has."""
     activities = accepted(parse_activities(InputFolder(spark, data_dir).read("activity_payloads"), with_splits=True))
-    return _patched_table(spark, data_dir, "raw_laps", bronze.lap_patches(activities))
+    return _patched_table(spark, data_dir, "raw_laps", activities, bronze.lap_patches)
 
 
 def upsert_gear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gear table after merging all deliveries, each overwriting the details that it has."""
     gear = accepted(parse_gear(InputFolder(spark, data_dir).read("gear_payloads")))
-    return _patched_table(spark, data_dir, "raw_gear", bronze.gear_patches(gear))
+    return _patched_table(spark, data_dir, "raw_gear", gear, bronze.gear_patches)
 
 
 def export_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,9 +240,11 @@ def _open(spark: SparkSession, data_dir: str, job: str, *stored_tables: str) ->
     return warehouse, inputs
 
 
-def _patched_table(spark: SparkSession, data_dir: str, name: str, patches: DataFrame) -> DataFrame:
+def _patched_table(
+    spark: SparkSession, data_dir: str, name: str, deliveries: DataFrame, patches_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     warehouse, _ = _open(spark, data_dir, "upsert", name)
-    with reading_documents(spark):
-        bronze.apply_patches(warehouse, name, patches)
+    with reading_documents(spark), cached(deliveries):
+        bronze.apply_patches(warehouse, name, deliveries, patches_of)
     warehouse.commit()
     return bronze.read_table(warehouse, name)

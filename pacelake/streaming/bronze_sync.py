@@ -46,7 +46,7 @@ def _sync(
 ) -> StreamingQuery:
     def apply_batch(current: Warehouse, batch: DataFrame) -> None:
         steps = [
-            lambda: bronze.apply_patches(current, name, patches_of(accepted(batch))),
+            lambda: bronze.apply_patches(current, name, accepted(batch), patches_of),
             lambda: quarantine(current, REJECTS[feed], **{feed: batch}),
         ]
         run_together(current.spark, steps)

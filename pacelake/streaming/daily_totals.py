@@ -52,7 +52,7 @@ def _apply_batch(warehouse: Warehouse, arrived: DataFrame) -> None:
     """Sum up anew the days that the batch's activities leave or enter; subtracting would let errors pile up."""
     activities = arrived.select("activity_id")
     earlier = warehouse.lookup(CONTRIBUTIONS, activities)
-    warehouse.merge(CONTRIBUTIONS, arrived, ["activity_id"], _keep_latest)
+    warehouse.merge(CONTRIBUTIONS, arrived, ["activity_id"], lambda stored: _latest(stored.unionByName(arrived)))
     current = warehouse.lookup(CONTRIBUTIONS, activities).dropna(subset="date_day")
     with cached(earlier.unionByName(current).select(*_DAY, "activity_id").dropna()) as places:
         warehouse.replace_groups(DAY_CONTRIBUTIONS, places, current)
@@ -60,8 +60,8 @@ def _apply_batch(warehouse: Warehouse, arrived: DataFrame) -> None:
         warehouse.replace_groups(DAILY_TOTALS, days, _totals(warehouse.lookup(DAY_CONTRIBUTIONS, days)))
 
 
-def _keep_latest(stored: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
-    return first_rows(stored.unionByName(arrived), keys, latest_first())
+def _latest(contributions: DataFrame) -> DataFrame:
+    return first_rows(contributions, ["activity_id"], latest_first())
 
 
 def _totals(contributions: DataFrame) -> DataFrame:

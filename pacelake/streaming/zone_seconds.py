@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pacelake.models.zones import Zone, heartrate_samples, join_zone_blocks, zone_blocks
 from pacelake.operators.blocks import BLOCK_KEYS, with_block
 from pacelake.partitioning import BY_ACTIVITY, Ranges
-from pacelake.schemas import BRONZE_KEYS
 from pacelake.streaming.runner import start_stream
 from pacelake.warehouse import Warehouse
 
@@ -41,6 +40,6 @@ def keep_zone_seconds(
 def _apply_batch(zones: list[Zone], warehouse: Warehouse, arrived: DataFrame) -> None:
     """Redo only the time blocks that gained samples; the rest of a long recording is read as summaries."""
     blocks, activities = arrived.select(*BLOCK_KEYS).distinct(), arrived.select("activity_id").distinct()
-    warehouse.upsert(SAMPLES, arrived, BRONZE_KEYS["raw_streams"])
+    warehouse.upsert(SAMPLES, arrived, [*BLOCK_KEYS, "time_offset"])
     warehouse.replace_groups(BLOCKS, blocks, zone_blocks(warehouse.lookup(SAMPLES, blocks), zones))
     warehouse.replace_groups(ZONE_SECONDS, activities, join_zone_blocks(warehouse.lookup(BLOCKS, activities)))

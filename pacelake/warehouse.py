@@ -19,8 +19,6 @@ from pacelake.partitioning import Ranges
 from pacelake.schemas import as_struct
 from pacelake.session import cached, small_frame, work_folder
 
-Combine = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
-
 _PARTITION = "range_start"
 # Not every file system refuses to rename onto an existing file, so commits of one process also take turns.
 _COMMITTING = threading.Lock()
@@ -75,7 +73,7 @@ class Warehouse:
         return join_per_key(stored, keys.distinct(), keys.columns, "semi").selectExpr(*stored.columns)
 
     def folders(self, table: str, partitions: Collection[int] | None = None) -> list[tuple[str, list[str]]]:
-        """Where rows lie, as a SQL condition with the folders it applies to: the first version, and later partitions."""
+        """Where rows lie, as SQL conditions with the folders they apply to: the first version, and later ones."""
         entry, condition = self._entry(table), "true"
         rewritten = {int(start): folder for start, folder in entry["partitions"].items()}
         if partitions is not None:
@@ -106,31 +104,31 @@ class Warehouse:
         self._start(table, rows.schema, ranges, folder)
         return self.read(table)
 
-    def merge(self, table: str, changes: DataFrame, keys: list[str], combine: Combine) -> None:
-        """Rewrite the partitions that `changes` fall in as `combine(stored, changes, keys)`, and read no others."""
-        with cached(changes):
-            if not (touched := self._partitions_of(table, changes)):
-                return
-            merged = combine(self.read(table, touched), changes, keys).to(self.schema(table))
-            placed = merged.withColumn(_PARTITION, F.expr(self._ranges(table).start)).hint("rebalance", _PARTITION)
-            folder = self.new_folder(table)
-            placed.sortWithinPartitions(_PARTITION, *keys).write.partitionBy(_PARTITION).parquet(folder)
+    def merge(self, table: str, changed: DataFrame, keys: list[str], update: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that `changed` falls in as `update(their rows)`, in key order, and read no others."""
+        if not (touched := self._partitions_of(table, changed)):
+            return
+        merged, folder = update(self.read(table, touched)).to(self.schema(table)), self.new_folder(table)
+        placed = merged.withColumn(_PARTITION, F.expr(self._ranges(table).start)).hint("rebalance", _PARTITION)
+        placed.sortWithinPartitions(_PARTITION, *keys).write.partitionBy(_PARTITION).parquet(folder)
         written, name = filesystem.names_in(self.spark, folder), folder.rpartition("/")[2]
         moved = {str(start): name if f"{_PARTITION}={start}" in written else None for start in touched}
         self._tables[table] = self._entry(table) | {"partitions": self._entry(table)["partitions"] | moved}
 
     def upsert(self, table: str, rows: DataFrame, keys: list[str]) -> None:
         """Put whole rows in the place of those stored under the same keys."""
-        self.merge(table, rows, keys, lambda stored, *_: _with_rows(stored.join(rows, keys, "anti"), rows))
+        with cached(rows):
+            self.replace_groups(table, rows.select(*keys), rows)
 
     def insert_missing(self, table: str, rows: DataFrame, keys: list[str]) -> None:
         """Add the rows whose keys aren't stored yet."""
-        self.merge(table, rows, keys, lambda stored, *_: _with_rows(stored, rows.join(stored, keys, "anti")))
+        with cached(rows):
+            self.merge(table, rows, keys, lambda stored: _with_rows(stored, rows.join(stored, keys, "anti")))
 
     def replace_groups(self, table: str, groups: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that match `groups`. A group may end up empty."""
         keys = groups.columns
-        self.merge(table, groups, keys, lambda stored, *_: _with_rows(stored.join(groups, keys, "anti"), rows))
+        self.merge(table, groups, keys, lambda stored: _with_rows(stored.join(groups, keys, "anti"), rows))
 
     def new_folder(self, table: str) -> str:
         """An unused path beside a table's other versions."""

@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from pacelake import plain_sql
-from pacelake.schemas import TABLES
 
 
 def records(result):
@@ -28,9 +27,9 @@ def plan_of(frame):
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 

@@ -9,11 +9,12 @@ from datetime import datetime, timedelta
 import pytest
 
 from pacelake.periods import SYNCED_AS_OF
+from pacelake.plain_sql import statement
 from pacelake.plans import archives, bronze, queries, workflows
 from pacelake.sources.device_records import normalize_records
 from pacelake.sources.fit import ends_in_its_checksum
 from tests.builders import at, run, sample, shoe, table_rows, upload
-from tests.comparing import assert_same_rows, values
+from tests.comparing import assert_same_rows, records, run_sql, values
 from tests.plain_archives import (
     FIT_START,
     attempt,
@@ -272,7 +273,7 @@ def test_a_wild_clock_and_each_kind_of_damage_are_reported(folder):
 def test_the_report_counts_what_the_parsers_and_the_load_give(spark, data_dir):
     report = queries.track_file_report(spark, data_dir)
     parsed = [
-        (source, file["file_id"], len(read(file)))
+        (source, file["file_id"], len(list(read(file))))
         for source, read in (("fit", read_fit), ("gpx", read_gpx))
         for file in table_rows(data_dir, f"{source}_files")
     ]
@@ -282,6 +283,33 @@ def test_the_report_counts_what_the_parsers_and_the_load_give(spark, data_dir):
     assert claimed == values(loaded, "activity_id", "source", "count")
 
 
+def test_the_import_run_agrees_with_a_plain_merge_of_its_two_loads(spark, data_dir, folder):
+    added, tracked = (records(load(spark, data_dir)) for load in (queries.bulk_export_import, queries.track_files_load))
+    recorded = {(row["activity_id"], name) for row in tracked for name in row if row[name] is not None}
+    samples = {(row["activity_id"], row["time_offset"]): row for row in table_rows(data_dir, "raw_streams")}
+    for row in tracked:
+        merged = samples.setdefault((row["activity_id"], row["time_offset"]), {})
+        merged.update((name, row[name]) for name in row if (row["activity_id"], name) in recorded)
+    folder.add("raw_activities", *table_rows(data_dir, "raw_activities"), *added).add("raw_streams", *samples.values())
+    folder.add("hr_zones", *table_rows(data_dir, "hr_zones"))
+    digest = f"""
+        SELECT athlete_id, count(*) AS total_runs, count(*) - count(ingested_at) AS imported_runs,
+               sum(distance_km) AS total_distance_km, coalesce(sum(points), 0)::BIGINT AS gps_points,
+               coalesce(sum(seconds), 0)::BIGINT AS zone_seconds, peak_ctl,
+               (SELECT bool_and(success) FROM ({statement("quality_gate")})) AS gate_passed
+        FROM ({statement("run_facts")})
+        JOIN (SELECT athlete_id, max(ctl) AS peak_ctl FROM ({statement("training_load")}) GROUP BY 1) USING (athlete_id)
+        LEFT JOIN (
+            SELECT activity_id, count(*) AS points FROM ({statement("stg_gps_points")}) GROUP BY 1
+        ) USING (activity_id)
+        LEFT JOIN (
+            SELECT activity_id, sum(seconds_in_zone) AS seconds FROM ({statement("stg_heartrate_zones")}) GROUP BY 1
+        ) USING (activity_id)
+        GROUP BY athlete_id, peak_ctl
+    """
+    assert_same_rows(queries.archive_import_workflow(spark, data_dir), run_sql(folder.path, digest))
+
+
 def test_an_import_run_merges_tracks_by_measure_and_finishes_after_a_stop(folder, warehouse, stop_at_commit):
     header = "Activity ID,Filename,Activity Date,Activity Type,Distance,Moving Time,Gear"
     header += ",Average Heart Rate,Average Cadence"

@@ -60,10 +60,10 @@ def test_the_report_of_a_sync_scans_no_samples_or_laps_beyond_the_picked_partiti
     assert all(f"GreaterThanOrEqual(activity_id,{1 << 30})" in scan for scan in scans)
 
 
-@pytest.mark.parametrize("name", ["zone_minutes", "hr_zone_distribution"])
-def test_only_the_samples_of_valid_runs_are_sorted(spark, data_dir, name):
-    plan = plan_of(QUERIES[name](spark, data_dir))
-    assert plan.index("lag(time_offset") < plan.index("LeftSemi") < plan.index("raw_streams")
+def test_only_the_samples_of_valid_runs_are_sorted(spark, data_dir):
+    for result in (dashboard.zone_minutes(spark, data_dir), Models.over_folder(spark, data_dir).hr_zone_distribution):
+        plan = plan_of(result)
+        assert plan.index("lag(time_offset") < plan.index("LeftSemi") < plan.index("raw_streams")
 
 
 def test_jobs_read_documents_in_small_batches_on_any_session(spark, folder, warehouse, monkeypatch):

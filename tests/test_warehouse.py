@@ -65,16 +65,21 @@ def test_a_merge_reads_and_rewrites_only_the_partitions_it_touches(spark, tmp_pa
     warehouse.create(TABLE, "id long, label string", BY_EIGHTS, str(source))
     adopted, seen = warehouse.folders(TABLE), []
 
-    def replace_rows(stored, changes, keys):
-        seen.append(values(stored, "id"))
-        return stored.join(changes, keys, "anti").union(changes)
+    def renew(condition):
+        changes = numbers(spark, 0, 50, "new").where(condition)
 
-    warehouse.merge(TABLE, numbers(spark, 0, 0, "new"), ["id"], replace_rows)
-    assert warehouse.folders(TABLE) == adopted
-    for changed in ("2, 41", "41, 42"):
-        warehouse.merge(TABLE, numbers(spark, 0, 50, "new").where(f"id IN ({changed})"), ["id"], replace_rows)
+        def update(stored):
+            seen.append(values(stored, "id"))
+            return stored.join(changes, "id", "anti").union(changes)
+
+        warehouse.merge(TABLE, changes, ["id"], update)
         warehouse.commit()
 
+    renew("false")
+    assert warehouse.folders(TABLE) == adopted
+    renew("id IN (2, 41)")
+    renew("id IN (41, 42)")
+
     assert seen == [list(range(8)), [41]]
     written = sorted(path.name for path in (tmp_path / "large tables").glob("test/numbers/*/range*"))
     assert written == ["range_start=0", "range_start=40", "range_start=40"]
