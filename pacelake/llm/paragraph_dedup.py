@@ -3,7 +3,7 @@
 1. Every text is reduced to its passages (see `passages`), and equal paragraphs to one of each.
 2. Paragraphs that collide in a band are fetched from their documents and verified by exact Jaccard similarity.
 3. Verified links are joined into components; equal passages belong together anyway.
-4. Each such cluster keeps its first occurrence, and the others are cut out.
+4. Each cluster that several documents share keeps its first occurrence, and the others are cut out.
 """
 
 from collections.abc import Iterator
@@ -38,11 +38,12 @@ _PASSAGE_SCHEMA = "doc_id long, variant long, start int, end int, node long, che
 def remove_repeated_passages(
     docs: DataFrame, matching: Matching = Matching(), block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """For each row: `doc_id`, its `text` without later occurrences of repeated passages, and what was removed.
+    """For each row: `doc_id`, its `text` without later occurrences of shared passages, and what was removed.
 
     `has_repeats` also marks documents that keep the first occurrence, which is that with the smallest id and then the
     earliest place. `removed_spans` count words from 0, the end excluded. Of a pasted run, up to `run_words - min_words`
-    words at either end may stay. A-Z count as lower case. `block_size` bounds a task's work, not the result.
+    words at either end may stay. What repeats only within one document is left alone, and A-Z count as lower case.
+    `block_size` bounds a task's work, not the result.
 
     Null, empty and short texts come back as they are, and long ones are read whole. Null ids come last, and rows that
     share an id, such as repeated rows, each keep what that id keeps. Other columns are ignored; no rows give no rows.
@@ -152,21 +153,25 @@ def _verify(matching: Matching, _: tuple, members: Iterator[tuple]) -> Iterator[
 
 
 def _repeats(passages: DataFrame, components: DataFrame) -> DataFrame:
-    """Per `document`, its passages whose cluster occurs more than once, with the `first_id` that has the cluster."""
+    """Per `document`, its passages whose cluster occurs under several ids, each with the first of those."""
+    is_shared, is_linked = F.col("first_id") < F.col("last_id"), F.isnotnull("component")
     contents = passages.groupBy(*_CONTENT).agg(
         F.min("doc_id").alias("first_id"),
+        F.max(F.coalesce("doc_id", F.lit(2**63 - 1))).alias("last_id"),
         F.count("*").alias("size"),
         F.bool_or(F.size("bands") > 0).alias("is_paragraph"),
     )
     # Most passages are anchors that occur once, and these need not be looked up.
-    labelled = contents.where("size > 1 OR is_paragraph").join(components, "node", "left")
-    repeated = saved(labelled.where("size > 1 OR component IS NOT NULL").drop("is_paragraph"))
-
-    linked = repeated.dropna(subset="component")
-    firsts = linked.groupBy("component").agg(F.min("first_id").alias("first_id"), F.count("*").alias("members"))
-    clustered = join_salted(linked.drop("first_id"), firsts, ["component"], "members", "node").drop("members")
-    alone = repeated.where(F.isnull("component")).withColumn("component", F.col("node"))
-    clusters = saved(clustered.unionByName(alone))
+    labelled = contents.where(is_shared | F.col("is_paragraph")).join(components, "node", "left")
+    repeated = saved(labelled.where(is_shared | is_linked).drop("is_paragraph"))
+
+    linked = repeated.where(is_linked)
+    extents = linked.groupBy("component").agg(
+        F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"), F.count("*").alias("members")
+    )
+    clustered = join_salted(linked.drop("first_id", "last_id"), extents, ["component"], "members", "node")
+    alone = repeated.where(~is_linked).withColumn("component", F.col("node"))
+    clusters = saved(clustered.where(is_shared).drop("members").unionByName(alone))
 
     occurrences = join_salted(passages, clusters, _CONTENT, "size", F.struct("doc_id", "variant", "start"))
     repeat = F.array("start", "end", "component", "first_id")

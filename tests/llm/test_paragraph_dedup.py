@@ -24,7 +24,7 @@ def edited(original, places, seed):
 def test_the_query_catches_every_long_repeat_and_leaves_other_documents_alone(spark, data_dir):
     texts = values(table_rows(data_dir, "documents"), "doc_id", "text")
     result = {row["doc_id"]: row for row in records(queries.repeated_passages(spark, data_dir))}
-    short_runs, seen = Counter(run for _, text in texts for run in runs_of(text, 15)), set()
+    short_runs, seen = Counter(run for _, text in texts for run in set(runs_of(text, 15))), set()
     for doc_id, text in texts:
         row, runs = result[doc_id], runs_of(text, 50)
         removed = {place for span in row["removed_spans"] for place in range(span["start"], span["end"])}
@@ -64,6 +64,7 @@ def test_odd_rows(spark):
         (21, pasted),
         (22, long),
         (23, long),
+        (24, refrain := f"{prose(5, 60)}\n" * 3),
         (None, f"Title\n\n{passage}\nEnd"),
         *((100 + number, passage) for number in range(200)),
     ]
@@ -76,6 +77,7 @@ def test_odd_rows(spark):
         *[(20, f"{passage}\nbetween", True)] * 2,
         (22, long, True),
         (23, "", True),
+        (24, refrain, False),
         *((100 + number, "", True) for number in range(200)),
     ]
 
