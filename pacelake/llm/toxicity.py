@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pacelake.llm.documents import whole_text
 from pacelake.llm.hashing import combine, ngrams, prefix_sums, scramble
 from pacelake.llm.steps import saved
-from pacelake.llm.tasks import map_groups, with_computed
+from pacelake.llm.tasks import map_rows, with_computed
 from pacelake.operators.groups import first_rows
 
 THRESHOLD = 0.7
@@ -131,13 +131,14 @@ def train(
     shards = max(math.ceil(sample.count() / training.shard_examples), 1)
 
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    examples = first_rows(texts, ["doc_id"], ["text"]).withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+    examples = first_rows(texts, ["doc_id"], ["text"]).repartitionById(shards, F.pmod(F.hash("doc_id"), F.lit(shards)))
 
-    def fit_shard(_: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        weights = fit([(features.of(text), toxic) for _, text, toxic in rows], training)
-        return zip(weights.hashes.tolist(), weights.values.tolist(), strict=True)
+    def fit_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
+        if shard := [(features.of(text), toxic) for _, text, toxic in rows]:
+            weights = fit(shard, training)
+            yield from zip(weights.hashes.tolist(), weights.values.tolist(), strict=True)
 
-    fitted = map_groups(examples, ["shard"], ["doc_id"], fit_shard, "hash long, weight double", tasks=4 * shards)
+    fitted = map_rows(examples.sortWithinPartitions("doc_id"), fit_shard, "hash long, weight double")
     # Decimals add up the same in any order, so that reruns give the same model.
     mean = F.sum(F.col("weight").cast("decimal(24, 12)")).cast("double") / shards
     averaged = fitted.groupBy("hash").agg(mean.alias("weight"))
