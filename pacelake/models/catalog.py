@@ -37,7 +37,7 @@ def table_of(name: str) -> str:
 
 
 class StaleBuildError(RuntimeError):
-    """The stored models don't all reach to the day that was asked for."""
+    """The stored models are missing, or don't all end on the day that was asked for."""
 
 
 class Models:
@@ -67,6 +67,8 @@ class Models:
     @classmethod
     def stored_in(cls, warehouse: Warehouse, as_of: date | None = None) -> "Models":
         """The models of a warehouse's last build, as of that build's day. Any other `as_of` is refused."""
+        if table_of("fct_activities") not in warehouse:
+            raise StaleBuildError(f"No models have been built in {warehouse.location} yet")
         stored = {name: warehouse.read(table_of(name)) for name in (*LAYERS["gold"], *LAYERS["metrics"])}
         days, *others = {Period.parse(warehouse.notes(table_of(name))["days"]) for name in stored}
         if others or as_of not in (None, days.end):

@@ -111,3 +111,12 @@ def upload(file_id, content, file_name="track", **columns):
 
 def table_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def lose_executor_data(spark):
+    """Drop all shuffle outputs and cached blocks, as the loss of every executor would."""
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached_id in context.getPersistentRDDs():
+        executor.blockManager().removeRdd(cached_id)

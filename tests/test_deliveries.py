@@ -192,3 +192,24 @@ def test_filling_a_range_excludes_its_bounds_and_keeps_stored_rows(folder, wareh
     assert values(ingest.fill_date_range(warehouse, folder, *bounds), "inserted") == [False, False]
     assert values(bronze.read_table(warehouse, "raw_activities"), "name") == ["Morning loop", "New"]
     assert ingest.fill_date_range(warehouse, folder).where("inserted").count() == 3
+
+
+def test_one_old_and_one_new_activity_touch_only_their_two_partitions(folder, warehouse, tmp_path):
+    old, *between, new = (30_000_000_000 + step * 10_000_000 for step in range(5))
+    folder.add("stream_payloads", *(recording(key, key, time=[0], heartrate=[100]) for key in (old, *between)))
+    ingest.merge_recordings(warehouse, folder)
+    samples = tmp_path / "warehouse" / "bronze" / "raw_streams"
+    _, *untouched = sorted(samples.glob("*/range*/*.parquet"))
+    contents = {file: file.read_bytes() for file in untouched}
+    # A merge that opened any of these files would fail.
+    for file in untouched:
+        file.write_bytes(b"unreadable")
+
+    night = folder.empty(folder.spark, f"{folder.path}-night")
+    night.add("stream_payloads", *(recording(-key, key, 1, time=[0], heartrate=[150]) for key in (old, new)))
+    ingest.merge_recordings(warehouse, night)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert len(list(samples.glob("*/range*"))) == 4 + 2
+    merged = values(bronze.read_table(warehouse, "raw_streams"), "activity_id", "heartrate")
+    assert merged == [(old, 150), *((key, 100) for key in between), (new, 150)]

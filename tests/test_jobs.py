@@ -10,7 +10,7 @@ from pacelake.plans import bronze, build, ingest, publish, queries, workflows
 from pacelake.ready_made import QUERIES
 from pacelake.schemas import BRONZE_KEYS
 from pacelake.sources.tables import InputFolder
-from tests.builders import Folder, delivery, recording, run, run_body, table_rows
+from tests.builders import Folder, delivery, lose_executor_data, recording, run, run_body, table_rows
 from tests.comparing import assert_same_rows, by_sql, records, run_sql, values
 
 FIXED_ROW_COUNTS = {
@@ -121,9 +121,5 @@ def test_a_build_that_fails_its_test_leaves_the_earlier_one(folder, warehouse, m
 def test_results_outlive_everything_that_executors_hold(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     before = records(result)
-    context = spark.sparkContext._jsc
-    executor = context.sc().env()
-    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-    for cached_id in context.getPersistentRDDs():
-        executor.blockManager().removeRdd(cached_id)
+    lose_executor_data(spark)
     assert_same_rows(result, before)
