@@ -51,7 +51,13 @@ def apply_patches(
     The source tells which partitions are touched before its far larger patches are made, so it is best cached.
     """
     keys = BRONZE_KEYS[name]
-    warehouse.merge(table_of(name), source, keys, lambda stored: merge.apply_patches(stored, patches_of(source), keys))
+
+    def update(stored: DataFrame) -> DataFrame:
+        # Most of a partition belongs to other activities or gear, and is spared the outer join with its shuffle.
+        touched, others = (stored.join(source.select(keys[0]), keys[0], how) for how in ("semi", "anti"))
+        return others.unionByName(merge.apply_patches(touched, patches_of(source), keys))
+
+    warehouse.merge(table_of(name), source, keys, update)
 
 
 def activity_patches(activities: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pacelake.schemas import as_struct
 from pacelake.session import cached, small_frame, work_folder
 
 _PARTITION = "range_start"
+_WRITERS = 8
 # Not every file system refuses to rename onto an existing file, so commits of one process also take turns.
 _COMMITTING = threading.Lock()
 
@@ -108,9 +109,14 @@ class Warehouse:
         """Rewrite the partitions that `changed` falls in as `update(their rows)`, in key order, and read no others."""
         if not (touched := self._partitions_of(table, changed)):
             return
-        merged, folder = update(self.read(table, touched)).to(self.schema(table)), self.new_folder(table)
-        placed = merged.withColumn(_PARTITION, F.expr(self._ranges(table).start)).hint("rebalance", _PARTITION)
-        placed.sortWithinPartitions(_PARTITION, *keys).write.partitionBy(_PARTITION).parquet(folder)
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in self.schema(table)]
+        merged = update(self.read(table, touched)).selectExpr(*typed, f"{self._ranges(table).start} AS {_PARTITION}")
+        # Spark sizes the files. Where there are fewer partitions than cores, a few tasks may share each.
+        is_few = len(touched) < self.spark.sparkContext.defaultParallelism
+        writer = F.pmod(F.hash(keys[0]), F.lit(_WRITERS if is_few else 1))
+        dealt = merged.withColumn("_writer", writer).hint("rebalance", _PARTITION, "_writer")
+        folder = self.new_folder(table)
+        dealt.drop("_writer").sortWithinPartitions(_PARTITION, *keys).write.partitionBy(_PARTITION).parquet(folder)
         written, name = filesystem.names_in(self.spark, folder), folder.rpartition("/")[2]
         moved = {str(start): name if f"{_PARTITION}={start}" in written else None for start in touched}
         self._tables[table] = self._entry(table) | {"partitions": self._entry(table)["partitions"] | moved}
