@@ -83,12 +83,14 @@ class Training:
 
     At most `max_examples` labelled documents are used, drawn by a hash of their id. They are dealt into shards of about
     `shard_examples`, which are trained side by side and averaged. The `max_weights` largest weights make the model.
+    Toxic examples are rare, so each counts `toxic_weight` times.
     """
 
     alpha: float = 2.0
     beta: float = 1.0
     l1: float = 12.0
     l2: float = 0.01
+    toxic_weight: float = 4.0
     epochs: int = 6
     max_examples: int = 18_000
     shard_examples: int = 3_000
@@ -177,9 +179,9 @@ def fit(examples: Sequence[tuple[Sparse, int]], training: Training) -> Sparse:
 
     for epoch in range(training.epochs):
         for example in np.random.default_rng(epoch).permutation(len(examples)):
-            at, values = coordinates[example]
+            (at, values), (_, label) = coordinates[example], examples[example]
             weights, before = weights_at(at), n[at]
-            gradient = (_sigmoid(weights @ values) - examples[example][1]) * values
+            gradient = (_sigmoid(weights @ values) - label) * (training.toxic_weight if label else 1) * values
             n[at] = after = before + gradient**2
             z[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
     weights = weights_at(slice(None))

@@ -77,7 +77,7 @@ def test_the_updates_follow_the_published_algorithm():
         for x, label in (rows[at] for at in np.random.default_rng(epoch).permutation(80)):
             error = 1 / (1 + math.exp(-sum(weight(i) * x[i] for i in x))) - label
             for i in x:
-                gradient = error * x[i]
+                gradient = error * (1, training.toxic_weight)[label] * x[i]
                 z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / 0.5 * weight(i)
                 n[i] += gradient**2
     expected = {i: pytest.approx(weight(i)) for i in z if weight(i)}
