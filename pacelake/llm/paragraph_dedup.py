@@ -4,11 +4,12 @@
 2. Paragraphs that collide in a band are fetched from their documents and verified by exact Jaccard similarity.
 3. Verified links are joined into components; equal passages belong together anyway.
 4. Each cluster that several documents share keeps its first occurrence, and the others are cut out.
+5. Around the anchors at the ends of a cut, all runs of words are compared too, so that a pasted run goes whole.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, product
+from itertools import groupby, islice, product
 from operator import itemgetter
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pacelake.llm.documents import whole_text
 from pacelake.llm.links import LINK_SCHEMA
-from pacelake.llm.passages import Matching, without_spans
+from pacelake.llm.passages import Matching, Repeat, merged, without_spans
 from pacelake.llm.steps import saved, saved_as_table
 from pacelake.llm.tasks import map_batches, map_groups, map_rows
 from pacelake.operators.components import connected_components
@@ -32,7 +33,11 @@ RESULT_SCHEMA = (
 
 # The halves of the 128-bit hash by which equal passages are recognised. The first also names a paragraph in links.
 _CONTENT = ["node", "check"]
-_PASSAGE_SCHEMA = "doc_id long, variant long, start int, end int, node long, check long, bands array<long>"
+_SPAN_SCHEMA = "doc_id long, variant long, start int, end int, node long, check long"
+_PASSAGE_SCHEMA = f"{_SPAN_SCHEMA}, is_paragraph boolean, n_words int, bands array<long>"
+_PLAN_SCHEMA = (
+    "document struct<doc_id: long, variant: long>, spans array<array<int>>, has_repeats boolean, loose array<long>"
+)
 
 
 def remove_repeated_passages(
@@ -41,9 +46,9 @@ def remove_repeated_passages(
     """For each row: `doc_id`, its `text` without later occurrences of shared passages, and what was removed.
 
     `has_repeats` also marks documents that keep the first occurrence, which is that with the smallest id and then the
-    earliest place. `removed_spans` count words from 0, the end excluded. Of a pasted run, up to `run_words - min_words`
-    words at either end may stay. What repeats only within one document is left alone, and A-Z count as lower case.
-    `block_size` bounds a task's work, not the result.
+    earliest place. `removed_spans` count words from 0, the end excluded. A pasted run of at least `run_words` goes
+    whole, and a shorter one that stands alone stays unless it is a paragraph. What repeats only within one document is
+    left alone, and A-Z count as lower case. `block_size` bounds a task's work, not the result.
 
     Null, empty and short texts come back as they are, and long ones are read whole. Null ids come last, and rows that
     share an id, such as repeated rows, each keep what that id keeps. Other columns are ignored; no rows give no rows.
@@ -56,8 +61,16 @@ def remove_repeated_passages(
     with saved_as_table(map_batches(texts, partial(_passages_of, matching), _PASSAGE_SCHEMA)) as passages:
         buckets = _shared_buckets(passages, block_size)
         components = _components(buckets, _fetch(buckets, passages, texts), matching, block_size)
-        repeats = saved(_repeats(passages, components))
-    marked = texts.select("*", _document()).join(repeats, "document", "left").select("doc_id", "text", "repeats")
+        clusters = _clusters(passages, components)
+        repeats = saved(_repeats(passages, clusters))
+    rough = saved(map_batches(repeats, partial(_plan_cuts, matching), _PLAN_SCHEMA))
+    loose = saved(clusters.join(rough.select(F.explode("loose").alias("node")).distinct(), "node", "semi"))
+    with saved_as_table(_runs_around(loose, repeats, texts, matching)) as runs:
+        shared = saved(_contents(runs).where(_is_shared()).withColumn("component", F.col("node")))
+        fine = map_batches(_repeats(runs, shared), partial(_plan_cuts, matching), _PLAN_SCHEMA)
+        plans = rough.unionByName(fine).where("has_repeats").groupBy("document")
+        cuts = saved(plans.agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    marked = texts.select("*", _document()).join(cuts, "document", "left").select("doc_id", "text", "spans")
     return map_rows(marked, lambda rows: (_cut(*row) for row in rows), RESULT_SCHEMA)
 
 
@@ -73,13 +86,15 @@ def _passages_of(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Itera
         owners = np.arange(len(found)).repeat([len(own_spans) for own_spans, _ in found])
         is_paragraph = np.concatenate([np.arange(len(own_spans)) < len(own_keys) for own_spans, own_keys in found])
         bands = pa.ListArray.from_arrays(np.append(0, is_paragraph.cumsum() * keys.shape[1]), keys.ravel())
+        n_words = np.array([own_spans[:, 1].max(initial=0) for own_spans, _ in found])
         columns = dict(zip(["start", "end", *_CONTENT], spans.T, strict=True))
-        yield {name: batch[name].take(owners) for name in ("doc_id", "variant")} | columns | {"bands": bands}
+        columns |= {"is_paragraph": is_paragraph, "n_words": n_words[owners], "bands": bands}
+        yield {name: batch[name].take(owners) for name in ("doc_id", "variant")} | columns
 
 
 def _shared_buckets(passages: DataFrame, block_size: int) -> DataFrame:
     """`(band, node, block, blocks)` for the band keys that several distinct paragraphs have, dealt into even blocks."""
-    paragraphs = passages.where(F.size("bands") > 0).select("node", "bands").distinct()
+    paragraphs = passages.where("is_paragraph").select("node", "bands").distinct()
     with saved_as_table(paragraphs) as distinct:
         entries = distinct.select(F.explode("bands").alias("band"), "node")
         shared = saved(entries.groupBy("band").count().where("count > 1"))
@@ -92,7 +107,7 @@ def _shared_buckets(passages: DataFrame, block_size: int) -> DataFrame:
 
 def _fetch(buckets: DataFrame, passages: DataFrame, texts: DataFrame) -> DataFrame:
     """`(node, words)` for each paragraph in a bucket, from one of the documents that hold it."""
-    occurrences = passages.where(F.size("bands") > 0).join(buckets, "node", "semi")
+    occurrences = passages.where("is_paragraph").join(buckets, "node", "semi")
     chosen = occurrences.groupBy("node").agg(F.min(F.struct(_document(), "start", "end")).alias("at"))
     wanted = chosen.groupBy("at.document").agg(F.collect_list(F.array("node", "at.start", "at.end")).alias("spans"))
 
@@ -152,18 +167,26 @@ def _verify(matching: Matching, _: tuple, members: Iterator[tuple]) -> Iterator[
         clusters[component] = [member for other in linked for member in clusters.pop(other)] + newcomers
 
 
-def _repeats(passages: DataFrame, components: DataFrame) -> DataFrame:
-    """Per `document`, its passages whose cluster occurs under several ids, each with the first of those."""
-    is_shared, is_linked = F.col("first_id") < F.col("last_id"), F.isnotnull("component")
-    contents = passages.groupBy(*_CONTENT).agg(
+def _contents(passages: DataFrame) -> DataFrame:
+    """One row for equal passages, with their number and the range of their documents' ids."""
+    return passages.groupBy(*_CONTENT).agg(
         F.min("doc_id").alias("first_id"),
         F.max(F.coalesce("doc_id", F.lit(2**63 - 1))).alias("last_id"),
         F.count("*").alias("size"),
-        F.bool_or(F.size("bands") > 0).alias("is_paragraph"),
+        F.bool_or("is_paragraph").alias("is_paragraph"),
     )
+
+
+def _is_shared() -> Column:
+    return F.col("first_id") < F.col("last_id")
+
+
+def _clusters(passages: DataFrame, components: DataFrame) -> DataFrame:
+    """The contents whose `component` occurs under several ids, each with the first of those."""
+    is_linked = F.isnotnull("component")
     # Most passages are anchors that occur once, and these need not be looked up.
-    labelled = contents.where(is_shared | F.col("is_paragraph")).join(components, "node", "left")
-    repeated = saved(labelled.where(is_shared | is_linked).drop("is_paragraph"))
+    labelled = _contents(passages).where(_is_shared() | F.col("is_paragraph")).join(components, "node", "left")
+    repeated = saved(labelled.where(_is_shared() | is_linked))
 
     linked = repeated.where(is_linked)
     extents = linked.groupBy("component").agg(
@@ -171,21 +194,54 @@ def _repeats(passages: DataFrame, components: DataFrame) -> DataFrame:
     )
     clustered = join_salted(linked.drop("first_id", "last_id"), extents, ["component"], "members", "node")
     alone = repeated.where(~is_linked).withColumn("component", F.col("node"))
-    clusters = saved(clustered.where(is_shared).drop("members").unionByName(alone))
-
-    occurrences = join_salted(passages, clusters, _CONTENT, "size", F.struct("doc_id", "variant", "start"))
-    repeat = F.array("start", "end", "component", "first_id")
-    return occurrences.groupBy(_document()).agg(F.collect_set(repeat).alias("repeats"))
-
-
-def _cut(doc_id: int | None, text: bytes | None, repeats: list[list[int]] | None) -> tuple:
-    seen, spans = set(), []
-    for start, end, component, first_id in sorted(repeats or (), key=itemgetter(0, 1, 2)):
-        if doc_id == first_id and component not in seen:
-            seen.add(component)
-        elif spans and start <= spans[-1][1]:
-            spans[-1] = spans[-1][0], max(end, spans[-1][1])
-        else:
-            spans.append((start, end))
+    return saved(clustered.where(_is_shared()).drop("members").unionByName(alone))
+
+
+def _repeats(passages: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per `document`, its passages that belong to the clusters."""
+    spread = F.struct("doc_id", "variant", "start")
+    occurrences = join_salted(passages, clusters.drop("is_paragraph"), _CONTENT, "size", spread)
+    marked = occurrences.withColumn("is_first", F.col("doc_id").eqNullSafe(F.col("first_id")))
+    return marked.groupBy(_document(), "n_words").agg(F.collect_set(F.struct(*Repeat._fields)).alias("repeats"))
+
+
+def _plan_cuts(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Per `document` of `_repeats`: the `spans` that surely go, and the `loose` anchors that need a closer look."""
+
+    def plan(repeats: Iterator[Repeat], n_words: int) -> tuple:
+        kept, later = {}, []
+        for repeat in sorted(repeats):
+            if not repeat.is_first or kept.setdefault(repeat.component, repeat) is not repeat:
+                later.append(repeat)
+        spans, loose = matching.settle(later, n_words)
+        kept_spans, kept_loose = matching.settle(list(kept.values()), n_words)
+        has_repeats = bool(spans or kept_spans)
+        return spans, has_repeats, list(loose if has_repeats else loose | kept_loose)
+
+    for batch in batches:
+        fields = (field.to_numpy(zero_copy_only=False).tolist() for field in batch["repeats"].flatten().flatten())
+        repeats = map(Repeat, *fields)
+        per_document = (islice(repeats, count) for count in batch["repeats"].value_lengths().to_pylist())
+        spans, has_repeats, loose = zip(*map(plan, per_document, batch["n_words"].to_pylist()), strict=True)
+        yield {"document": batch["document"], "spans": spans, "has_repeats": has_repeats, "loose": loose}
+
+
+def _runs_around(anchors: DataFrame, repeats: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """As passages, all runs that hold one of the `(node, size)` anchors, in every document that has it."""
+    occurrences = repeats.select("document", F.inline("repeats"))
+    asked = join_salted(occurrences, anchors, ["node"], "size", F.struct("document", "start"), "semi")
+    wanted = asked.groupBy("document").agg(F.collect_list("start").alias("starts"))
+
+    def runs_of(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, variant, text, starts in rows:
+            yield from ((doc_id, variant, *run) for run in matching.runs_around(text, starts))
+
+    holders = texts.select("*", _document()).join(wanted, "document").drop("document")
+    runs = map_rows(holders, runs_of, _SPAN_SCHEMA)
+    return runs.withColumns({"is_paragraph": F.lit(False), "n_words": F.lit(0)})
+
+
+def _cut(doc_id: int | None, text: bytes | None, cuts: list[list[int]] | None) -> tuple:
+    spans = merged(cuts or ())
     removed_words = sum(end - start for start, end in spans)
-    return doc_id, without_spans(text, spans) if spans else text, bool(repeats), removed_words, spans
+    return doc_id, without_spans(text, spans) if spans else text, cuts is not None, removed_words, spans

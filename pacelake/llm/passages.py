@@ -4,24 +4,41 @@ There are two kinds. A *paragraph* is a line that is long enough to be more than
 band. But text is also pasted into the middle of paragraphs and across their ends, where it hardly changes their
 similarity. So each stretch of words also contributes its *anchor*: the window of a paragraph's least length that has
 the minimum hash in it. Equal stretches pick the same anchor wherever they stand, and neighbouring ones mostly do too.
+Shared anchors show roughly where a run was copied, and the stretches around them show exactly where it ends.
 """
 
 import math
 import re
-from collections.abc import Iterable
+import struct
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from pacelake.llm.hashing import ngrams, prefix_sums, scramble
 
 _WORD = re.compile(rb"(\S+)")
 _PRODUCTS_AT_ONCE = 1 << 20
 
+Span = tuple[int, int]
+
+
+class Repeat(NamedTuple):
+    """A passage whose `component` other documents hold too. `is_first` tells that none of those comes earlier."""
+
+    start: int
+    end: int
+    component: int
+    node: int
+    is_first: bool
+    is_paragraph: bool
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -59,7 +76,7 @@ class Matching:
     def passages(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Rows `(first word, end word, two halves of a content hash)`, paragraphs first, and their band keys."""
         lines = [line.split() for line in text.lower().split(b"\n")]
-        words = np.array([xxh3_64_intdigest(word) for line in lines for word in line], np.uint64)
+        words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64)
         if len(words) < self.min_words:
             return np.empty((0, 4), np.int64), np.empty((0, self.banding[0]), np.int64)
         shingles, overhang = scramble(ngrams(words, self.shingle_words)), self.shingle_words - 1
@@ -74,6 +91,29 @@ class Matching:
         contents = sums[spans[:, 1] - overhang] - sums[spans[:, 0]]
         return np.hstack([spans, contents.view(np.int64)]), self._band_keys(shingles, paragraphs - [0, overhang])
 
+    def settle(self, repeats: Sequence[Repeat], n_words: int) -> tuple[list[Span], set[int]]:
+        """The spans of a text that are surely repeated, and the anchors from which a shared run may reach beyond them.
+
+        Paragraphs count as they are, and other passages where together they cover a run's length without a gap.
+        """
+        covered = [(start, end) for start, end in merged(repeats) if end - start >= self.run_words]
+        spans = merged(covered + [repeat for repeat in repeats if repeat.is_paragraph])
+        starts, ends = [start for start, _ in spans], [0] + [end for _, end in spans]
+        margin = self.run_words - self.min_words
+        return spans, {
+            anchor.node
+            for anchor in repeats
+            if anchor.end - anchor.start == self.min_words
+            and ends[bisect_right(starts, max(anchor.start - margin, 0))] < min(anchor.end + margin, n_words)
+        }
+
+    def runs_around(self, text: bytes, anchors: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
+        """Rows as in `passages` for the runs of `run_words` that hold an anchor starting at one of the given words."""
+        words, margin = text.lower().split(), self.run_words - self.min_words
+        for start in set(chain.from_iterable(range(max(anchor - margin, 0), anchor + 1) for anchor in anchors)):
+            if (end := start + self.run_words) <= len(words):
+                yield start, end, *struct.unpack("<qq", xxh3_128_digest(b" ".join(words[start:end])))
+
     def shingle_set(self, paragraph: bytes) -> frozenset[bytes]:
         words = paragraph.lower().split()
         shifted = (islice(words, skipped, None) for skipped in range(self.shingle_words))
@@ -108,7 +148,18 @@ class Matching:
         return scramble(np.arange(math.prod(self.banding), dtype=np.uint64))
 
 
-def without_spans(text: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
+def merged(spans: Iterable[Sequence[int]]) -> list[Span]:
+    """The separate, ascending spans that cover the same words as some rows that begin with a start and an end."""
+    joined = []
+    for start, end in sorted(span[:2] for span in spans):
+        if not joined or start > joined[-1][1]:
+            joined.append((start, end))
+        elif end > joined[-1][1]:
+            joined[-1] = joined[-1][0], end
+    return joined
+
+
+def without_spans(text: bytes, spans: Iterable[Span]) -> bytes:
     """A text less some separate, ascending spans of words. Of the gaps around each, that with more lines stays."""
     pieces, kept, position = _WORD.split(text), [], 0
     for start, end in spans:

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -31,7 +31,7 @@ def test_the_query_catches_every_long_repeat_and_leaves_other_documents_alone(sp
         kept = [word for at, word in enumerate(text.encode().split()) if at not in removed]
         assert row["text"].encode().split() == kept
         assert row["removed_words"] == len(removed)
-        assert all(len(removed.intersection(range(at, at + 50))) >= 30 for at, run in enumerate(runs) if run in seen)
+        assert all(removed.issuperset(range(at, at + 50)) for at, run in enumerate(runs) if run in seen)
         if all(short_runs[run] == 1 for run in runs_of(text, 15)):
             assert (row["text"], row["has_repeats"]) == (text, False)
         seen.update(runs)
@@ -55,6 +55,40 @@ def test_clusters_of_similar_paragraphs_match_brute_force(spark, block_size):
     ]
 
 
+def test_pasted_runs_are_cut_to_the_word_as_by_brute_force(spark):
+    rng, sources, rows = random.Random(2), [words(seed, 160) for seed in range(12)], []
+    for number in range(150):
+        text = words(1000 + number, rng.randint(60, 90))
+        for source in rng.sample(sources, rng.randint(1, 2)):
+            start = rng.randrange(100)
+            text += source[start : start + rng.choice([30, 40, 49, 50, 51, 70])] + words(rng.random(), 40)
+        rows.append((number, " ".join(text)))
+    holders = defaultdict(set)
+    for number, text in rows:
+        for run in runs_of(text, 50):
+            holders[run].add(number)
+    result = {row["doc_id"]: row for row in records(remove_repeated_passages(documents(spark, rows)))}
+    pasted = {word for source in sources for word in source}
+    for number, text in rows:
+        shared = {at: min(holders[run]) for at, run in enumerate(runs_of(text, 50)) if len(holders[run]) > 1}
+        removed = {place for span in result[number]["removed_spans"] for place in range(span["start"], span["end"])}
+        assert removed >= {place for at, first in shared.items() if first < number for place in range(at, at + 50)}
+        assert pasted.issuperset(text.split()[place] for place in removed)
+        assert all(span["end"] - span["start"] >= 50 for span in result[number]["removed_spans"])
+        assert result[number]["has_repeats"] or not shared
+
+
+def test_a_run_counts_from_fifty_words_even_if_its_anchors_first_occur_elsewhere(spark):
+    rows, expected = [], []
+    for seed in range(20):
+        for place, length in enumerate([49, 50, 50, 49]):
+            number = 4 * seed + place
+            before, after = prose(100 + number, 70), prose(200 + number, 70)
+            rows.append((number, text := f"{before} {prose(seed, length)} {after}"))
+            expected.append((number, f"{before} {after}" if place == 2 else text, length == 50))
+    assert values(remove_repeated_passages(documents(spark, rows)), "doc_id", "text", "has_repeats") == expected
+
+
 def test_odd_rows(spark):
     passage, long = prose(1, 60), prose(2, 100_000)
     pasted = f"{prose(3, 80)} {passage.upper().replace(' ', chr(10), 20)} {prose(4, 80)}"
@@ -70,11 +104,10 @@ def test_odd_rows(spark):
     ]
     found = values(remove_repeated_passages(documents(spark, rows)), "doc_id", "text", "has_repeats")
     assert found.pop(0) == (None, "Title\n\nEnd", True)
-    _, shortened, _ = found.pop(len(ODD_TEXTS) + 2)
-    assert shortened.startswith(prose(3, 80)) and shortened.endswith(prose(4, 80)) and len(shortened.split()) <= 190
     assert found == [
         *((number, text, False) for number, text in enumerate(ODD_TEXTS)),
         *[(20, f"{passage}\nbetween", True)] * 2,
+        (21, f"{prose(3, 80)} {prose(4, 80)}", True),
         (22, long, True),
         (23, "", True),
         (24, refrain, False),
