@@ -9,7 +9,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, islice, product
+from itertools import chain, groupby, islice, product
 from operator import itemgetter
 
 import numpy as np
@@ -21,7 +21,7 @@ from pacelake.llm.documents import whole_text
 from pacelake.llm.links import LINK_SCHEMA
 from pacelake.llm.passages import Matching, Repeat, merged, without_spans
 from pacelake.llm.steps import saved, saved_as_table
-from pacelake.llm.tasks import map_batches, map_groups, map_rows
+from pacelake.llm.tasks import in_chunks, map_batches, map_groups, map_rows
 from pacelake.operators.components import connected_components
 from pacelake.operators.groups import join_salted
 
@@ -33,11 +33,17 @@ RESULT_SCHEMA = (
 
 # The halves of the 128-bit hash by which equal passages are recognised. The first also names a paragraph in links.
 _CONTENT = ["node", "check"]
-_SPAN_SCHEMA = "doc_id long, variant long, start int, end int, node long, check long"
-_PASSAGE_SCHEMA = f"{_SPAN_SCHEMA}, is_paragraph boolean, n_words int, bands array<long>"
+_PASSAGE_SCHEMA = (
+    "doc_id long, variant long, n_words int, start int, end int, node long, check long, "
+    "is_paragraph boolean, bands array<long>"
+)
 _PLAN_SCHEMA = (
-    "document struct<doc_id: long, variant: long>, spans array<array<int>>, has_repeats boolean, loose array<long>"
+    "document struct<doc_id: long, variant: long>, spans array<array<int>>, has_repeats boolean, "
+    "loose array<struct<node: long, least: int, most: int>>"
 )
+_RUN_SCHEMA = "doc_id long, variant long, start int, node long, check long, is_again boolean"
+# Texts are hashed in lots whose arrays stay in a processor's cache.
+_LOT_BYTES = 1 << 17
 
 
 def remove_repeated_passages(
@@ -64,12 +70,9 @@ def remove_repeated_passages(
         clusters = _clusters(passages, components)
         repeats = saved(_repeats(passages, clusters))
     rough = saved(map_batches(repeats, partial(_plan_cuts, matching), _PLAN_SCHEMA))
-    loose = saved(clusters.join(rough.select(F.explode("loose").alias("node")).distinct(), "node", "semi"))
-    with saved_as_table(_runs_around(loose, repeats, texts, matching)) as runs:
-        shared = saved(_contents(runs).where(_is_shared()).withColumn("component", F.col("node")))
-        fine = map_batches(_repeats(runs, shared), partial(_plan_cuts, matching), _PLAN_SCHEMA)
-        plans = rough.unionByName(fine).where("has_repeats").groupBy("document")
-        cuts = saved(plans.agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    with saved_as_table(_runs_at_edges(rough, clusters, repeats, texts, matching)) as runs:
+        plans = rough.where("has_repeats").select("document", "spans").unionByName(_shared_runs(runs, matching))
+        cuts = saved(plans.groupBy("document").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     marked = texts.select("*", _document()).join(cuts, "document", "left").select("doc_id", "text", "spans")
     return map_rows(marked, lambda rows: (_cut(*row) for row in rows), RESULT_SCHEMA)
 
@@ -79,17 +82,20 @@ def _document() -> Column:
     return F.struct("doc_id", "variant").alias("document")
 
 
+def _owned(batch: pa.RecordBatch, owners: np.ndarray) -> dict:
+    return {name: batch[name].take(owners) for name in ("doc_id", "variant")}
+
+
 def _passages_of(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        found = [matching.passages(text or b"") for text in batch["text"].to_pylist()]
-        spans, keys = map(np.concatenate, zip(*found, strict=True))
-        owners = np.arange(len(found)).repeat([len(own_spans) for own_spans, _ in found])
-        is_paragraph = np.concatenate([np.arange(len(own_spans)) < len(own_keys) for own_spans, own_keys in found])
-        bands = pa.ListArray.from_arrays(np.append(0, is_paragraph.cumsum() * keys.shape[1]), keys.ravel())
-        n_words = np.array([own_spans[:, 1].max(initial=0) for own_spans, _ in found])
-        columns = dict(zip(["start", "end", *_CONTENT], spans.T, strict=True))
-        columns |= {"is_paragraph": is_paragraph, "n_words": n_words[owners], "bands": bands}
-        yield {name: batch[name].take(owners) for name in ("doc_id", "variant")} | columns
+        done = 0
+        for texts in in_chunks((text or b"" for text in batch["text"].to_pylist()), len, _LOT_BYTES):
+            rows, keys = matching.passages(texts)
+            is_paragraph = np.arange(len(rows)) < len(keys)
+            bands = pa.ListArray.from_arrays(np.append(0, is_paragraph.cumsum() * keys.shape[1]), keys.ravel())
+            columns = dict(zip(["n_words", "start", "end", *_CONTENT], rows.T[1:], strict=True))
+            yield _owned(batch, done + rows[:, 0]) | columns | {"is_paragraph": is_paragraph, "bands": bands}
+            done += len(texts)
 
 
 def _shared_buckets(passages: DataFrame, block_size: int) -> DataFrame:
@@ -167,13 +173,13 @@ def _verify(matching: Matching, _: tuple, members: Iterator[tuple]) -> Iterator[
         clusters[component] = [member for other in linked for member in clusters.pop(other)] + newcomers
 
 
-def _contents(passages: DataFrame) -> DataFrame:
+def _contents(passages: DataFrame, *more: Column) -> DataFrame:
     """One row for equal passages, with their number and the range of their documents' ids."""
     return passages.groupBy(*_CONTENT).agg(
         F.min("doc_id").alias("first_id"),
         F.max(F.coalesce("doc_id", F.lit(2**63 - 1))).alias("last_id"),
         F.count("*").alias("size"),
-        F.bool_or("is_paragraph").alias("is_paragraph"),
+        *more,
     )
 
 
@@ -184,8 +190,9 @@ def _is_shared() -> Column:
 def _clusters(passages: DataFrame, components: DataFrame) -> DataFrame:
     """The contents whose `component` occurs under several ids, each with the first of those."""
     is_linked = F.isnotnull("component")
+    contents = _contents(passages, F.bool_or("is_paragraph").alias("can_link"))
     # Most passages are anchors that occur once, and these need not be looked up.
-    labelled = _contents(passages).where(_is_shared() | F.col("is_paragraph")).join(components, "node", "left")
+    labelled = contents.where(_is_shared() | F.col("can_link")).drop("can_link").join(components, "node", "left")
     repeated = saved(labelled.where(_is_shared() | is_linked))
 
     linked = repeated.where(is_linked)
@@ -197,12 +204,18 @@ def _clusters(passages: DataFrame, components: DataFrame) -> DataFrame:
     return saved(clustered.where(_is_shared()).drop("members").unionByName(alone))
 
 
+def _occurrences(passages: DataFrame, contents: DataFrame) -> DataFrame:
+    """The passages that have one of the contents, and whether their document `is_first` to hold it."""
+    found = join_salted(passages, contents, _CONTENT, "size", F.struct("doc_id", "variant", "start"))
+    return found.withColumn("is_first", F.col("doc_id").eqNullSafe(F.col("first_id")))
+
+
 def _repeats(passages: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per `document`, its passages that belong to the clusters."""
-    spread = F.struct("doc_id", "variant", "start")
-    occurrences = join_salted(passages, clusters.drop("is_paragraph"), _CONTENT, "size", spread)
-    marked = occurrences.withColumn("is_first", F.col("doc_id").eqNullSafe(F.col("first_id")))
-    return marked.groupBy(_document(), "n_words").agg(F.collect_set(F.struct(*Repeat._fields)).alias("repeats"))
+    repeats = F.collect_set(F.struct(*Repeat._fields)).alias("repeats")
+    return _occurrences(passages, clusters).groupBy("doc_id", "variant", "n_words").agg(repeats).select(
+        _document(), "n_words", "repeats"
+    )
 
 
 def _plan_cuts(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -226,19 +239,39 @@ def _plan_cuts(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield {"document": batch["document"], "spans": spans, "has_repeats": has_repeats, "loose": loose}
 
 
-def _runs_around(anchors: DataFrame, repeats: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """As passages, all runs that hold one of the `(node, size)` anchors, in every document that has it."""
-    occurrences = repeats.select("document", F.inline("repeats"))
-    asked = join_salted(occurrences, anchors, ["node"], "size", F.struct("document", "start"), "semi")
-    wanted = asked.groupBy("document").agg(F.collect_list("start").alias("starts"))
-
-    def runs_of(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, variant, text, starts in rows:
-            yield from ((doc_id, variant, *run) for run in matching.runs_around(text, starts))
-
-    holders = texts.select("*", _document()).join(wanted, "document").drop("document")
-    runs = map_rows(holders, runs_of, _SPAN_SCHEMA)
-    return runs.withColumns({"is_paragraph": F.lit(False), "n_words": F.lit(0)})
+def _runs_at_edges(
+    plans: DataFrame, clusters: DataFrame, repeats: DataFrame, texts: DataFrame, matching: Matching
+) -> DataFrame:
+    """The runs that reach out of a planned cut, and their counterparts in all documents with the same anchor."""
+    reach = F.min("least").alias("least"), F.max("most").alias("most")
+    sizes = clusters.select("node", "size")
+    loose = saved(plans.select(F.inline("loose")).groupBy("node").agg(*reach).join(sizes, "node"))
+    occurrences = repeats.select("document.*", F.inline("repeats"))
+    asked = join_salted(occurrences, loose, ["node"], "size", F.struct("doc_id", "variant", "start"))
+    starts = F.array(F.col("start") - F.col("most"), F.col("start") - F.col("least") + 1)
+    wanted = asked.groupBy("doc_id", "variant").agg(F.collect_list(starts).alias("starts"))
+
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            found = list(map(matching.runs, batch["text"].to_pylist(), batch["starts"].to_pylist()))
+            if any(found):
+                start, digests, is_again = zip(*chain.from_iterable(found), strict=True)
+                node, check = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+                owners = np.arange(len(found)).repeat([len(runs) for runs in found])
+                yield _owned(batch, owners) | {"start": start, "node": node, "check": check, "is_again": is_again}
+
+    holders = texts.select("*", _document()).join(wanted.select(_document(), "starts"), "document")
+    return map_batches(holders.drop("document"), runs_of, _RUN_SCHEMA)
+
+
+def _shared_runs(runs: DataFrame, matching: Matching) -> DataFrame:
+    """`(document, spans)` for the runs that occur under several ids. The spans are null where the runs stay."""
+    found = _occurrences(runs, saved(_contents(runs).where(_is_shared())))
+    start = F.when(F.col("is_again") | ~F.col("is_first"), F.col("start"))
+    # Runs that start less than their length apart overlap, so the first and the last stand for all between.
+    overlapping = found.groupBy("doc_id", "variant", F.floor(F.col("start") / matching.run_words))
+    span = F.array(F.min(start), F.max(start) + matching.run_words)
+    return overlapping.agg(F.when(F.count(start) > 0, F.array(span)).alias("spans")).select(_document(), "spans")
 
 
 def _cut(doc_id: int | None, text: bytes | None, cuts: list[list[int]] | None) -> tuple:

@@ -9,22 +9,19 @@ Shared anchors show roughly where a run was copied, and the stretches around the
 
 import math
 import re
-import struct
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from pacelake.llm.hashing import ngrams, prefix_sums, scramble
 
 _WORD = re.compile(rb"(\S+)")
-_PRODUCTS_AT_ONCE = 1 << 20
 
 Span = tuple[int, int]
 
@@ -73,46 +70,55 @@ class Matching:
             rows += 1
         return bands_for(rows), rows
 
-    def passages(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Rows `(first word, end word, two halves of a content hash)`, paragraphs first, and their band keys."""
-        lines = [line.split() for line in text.lower().split(b"\n")]
+    def passages(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The passages of some texts, paragraphs first, and the band keys of those.
+
+        A row holds the number of its text, that text's words, the first and the end word, and a hash in two halves.
+        """
+        lines = [line.split() for line in b"\n".join(texts).lower().split(b"\n")]
         words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64)
         if len(words) < self.min_words:
-            return np.empty((0, 4), np.int64), np.empty((0, self.banding[0]), np.int64)
+            return np.empty((0, 6), np.int64), np.empty((0, self.banding[0]), np.int64)
         shingles, overhang = scramble(ngrams(words, self.shingle_words)), self.shingle_words - 1
-        sums = np.stack([prefix_sums(shingles), prefix_sums(scramble(shingles))], axis=1)
+        sums = prefix_sums(shingles), prefix_sums(scramble(shingles))
 
-        breaks = prefix_sums(np.array([len(line) for line in lines]))
+        breaks = prefix_sums(np.fromiter(map(len, lines), np.int64))
+        borders = breaks[prefix_sums(np.array([text.count(b"\n") + 1 for text in texts]))]
         paragraphs = np.stack([breaks[:-1], breaks[1:]], axis=1)[np.diff(breaks) >= self.min_words]
-        is_anchor = self._mark_anchors(sums[:, 0])
+        is_anchor = self._mark_anchors(sums[0], borders)
         # A window that is a whole paragraph would otherwise count as a repeat of itself.
         is_anchor[breaks[:-1][np.diff(breaks) == self.min_words]] = False
-        spans = np.concatenate([paragraphs, np.flatnonzero(is_anchor)[:, None] + [0, self.min_words]])
-        contents = sums[spans[:, 1] - overhang] - sums[spans[:, 0]]
-        return np.hstack([spans, contents.view(np.int64)]), self._band_keys(shingles, paragraphs - [0, overhang])
+        starts, ends = np.concatenate([paragraphs, np.flatnonzero(is_anchor)[:, None] + [0, self.min_words]]).T
+        owners = borders.searchsorted(starts, "right") - 1
+        halves = [(half[ends - overhang] - half[starts]).view(np.int64) for half in sums]
+        rows = [owners, np.diff(borders)[owners], starts - borders[owners], ends - borders[owners], *halves]
+        return np.array(rows).T, self._band_keys(shingles, paragraphs - [0, overhang])
 
-    def settle(self, repeats: Sequence[Repeat], n_words: int) -> tuple[list[Span], set[int]]:
+    def settle(self, repeats: Sequence[Repeat], n_words: int) -> tuple[list[Span], set[tuple[int, int, int]]]:
         """The spans of a text that are surely repeated, and the anchors from which a shared run may reach beyond them.
 
         Paragraphs count as they are, and other passages where together they cover a run's length without a gap.
+        An anchor comes with the least and the most words by which such a run starts before it.
         """
         covered = [(start, end) for start, end in merged(repeats) if end - start >= self.run_words]
         spans = merged(covered + [repeat for repeat in repeats if repeat.is_paragraph])
-        starts, ends = [start for start, _ in spans], [0] + [end for _, end in spans]
-        margin = self.run_words - self.min_words
-        return spans, {
-            anchor.node
-            for anchor in repeats
-            if anchor.end - anchor.start == self.min_words
-            and ends[bisect_right(starts, max(anchor.start - margin, 0))] < min(anchor.end + margin, n_words)
-        }
-
-    def runs_around(self, text: bytes, anchors: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
-        """Rows as in `passages` for the runs of `run_words` that hold an anchor starting at one of the given words."""
-        words, margin = text.lower().split(), self.run_words - self.min_words
-        for start in set(chain.from_iterable(range(max(anchor - margin, 0), anchor + 1) for anchor in anchors)):
-            if (end := start + self.run_words) <= len(words):
-                yield start, end, *struct.unpack("<qq", xxh3_128_digest(b" ".join(words[start:end])))
+        firsts, margin, loose = [first for first, _ in spans], self.run_words - self.min_words, set()
+        for start, end, _, node, _, _ in repeats:
+            first, last = spans[place - 1] if (place := bisect_right(firsts, start)) else (0, 0)
+            is_open_before, is_open_after = max(start - margin, 0) < first, min(end + margin, n_words) > last
+            if (is_open_before or is_open_after) and end - start == self.min_words:
+                least = 0 if is_open_after else start - first + 1
+                loose.add((node, least, margin if is_open_before else min(end + margin - last - 1, margin)))
+        return spans, loose
+
+    def runs(self, text: bytes, ranges: Iterable[Span]) -> list[tuple[int, bytes, bool]]:
+        """Each run of `run_words` that starts in one of the ranges: its start, its hash, and whether it came before."""
+        words, firsts, found = text.lower().split(), {}, []
+        for first, end in merged(ranges):
+            for start in range(max(first, 0), min(end, len(words) - self.run_words + 1)):
+                digest = xxh3_128_digest(b" ".join(words[start : start + self.run_words]))
+                found.append((start, digest, firsts.setdefault(digest, start) < start))
+        return found
 
     def shingle_set(self, paragraph: bytes) -> frozenset[bytes]:
         words = paragraph.lower().split()
@@ -123,15 +129,15 @@ class Matching:
         shared = len(ours & theirs)
         return shared / (len(ours) + len(theirs) - shared) >= self.threshold
 
-    def _mark_anchors(self, sums: np.ndarray) -> np.ndarray:
-        """Which windows are anchors. The first and the last are added, so that a copy is covered to its ends."""
-        shingles = self.min_words - self.shingle_words + 1
+    def _mark_anchors(self, sums: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Which windows are anchors. Each text's first and last are added, so that a copy is covered to its ends."""
+        shingles, margin = self.min_words - self.shingle_words + 1, self.run_words - self.min_words
         windows = sums[shingles:] - sums[:-shingles]
-        stretches = sliding_window_view(windows, min(self.run_words - self.min_words + 1, len(windows)))
-        minima = np.sort(stretches.min(axis=1))
-        is_anchor = minima[minima.searchsorted(windows) % len(minima)] == windows
-        is_anchor[[0, -1]] = True
-        return is_anchor
+        words_left = (borders[1:].repeat(np.diff(borders)) - np.arange(borders[-1]))[: len(windows)]
+        minima = _sliding(np.minimum, np.pad(windows, (0, margin)), margin + 1) * (words_left >= self.run_words)
+        is_anchor = _sliding(np.maximum, np.pad(minima, (margin, 0)), margin + 1) == windows
+        is_anchor[borders[borders < len(windows)]] = True
+        return (is_anchor & (words_left > self.min_words)) | (words_left == self.min_words)
 
     def _band_keys(self, shingles: np.ndarray, spans: np.ndarray) -> np.ndarray:
         bands, rows = self.banding
@@ -139,8 +145,8 @@ class Matching:
             return np.empty((0, bands), np.int64)
         # Multiplying by an odd number permutes the hashes. One more hash lets the last span end inside the array.
         hashes = np.append(shingles, shingles[:1]).astype(np.uint32)
-        groups = np.array_split(self._seeds.astype(np.uint32) | 1, len(hashes) * bands * rows // _PRODUCTS_AT_ONCE + 1)
-        minima = np.vstack([np.minimum.reduceat(np.outer(group, hashes), spans.ravel(), axis=1) for group in groups])
+        factors = self._seeds.astype(np.uint32) | 1
+        minima = np.array([np.minimum.reduceat(hashes * factor, spans.ravel()) for factor in factors])
         return scramble(minima.T[::2] ^ self._seeds).reshape(-1, bands, rows).sum(axis=2).view(np.int64)
 
     @cached_property
@@ -148,6 +154,15 @@ class Matching:
         return scramble(np.arange(math.prod(self.banding), dtype=np.uint64))
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every `width` consecutive values, by doubling the reach."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = pick(values[:-step], values[step:]), reach + step
+    return values
+
+
 def merged(spans: Iterable[Sequence[int]]) -> list[Span]:
     """The separate, ascending spans that cover the same words as some rows that begin with a start and an end."""
     joined = []

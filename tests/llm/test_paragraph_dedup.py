@@ -115,6 +115,15 @@ def test_odd_rows(spark):
     ]
 
 
+def test_passages_do_not_depend_on_the_texts_hashed_beside_them():
+    texts = [(text or "").encode() for text in ODD_TEXTS]
+    texts += [f"{prose(count, count)}\n{prose(-count, 3)}".encode() for count in (200, 26, 27, 30, 46, 47, 48, 90)]
+    together = Matching().passages(texts)[0].tolist()
+    alone = [[number, *row[1:]] for number, text in enumerate(texts) for row in Matching().passages([text])[0].tolist()]
+    assert sorted(together) == sorted(alone)
+    assert all(0 <= start < end <= n_words for _, n_words, start, end, *_ in together)
+
+
 def test_bands_are_tuned_to_find_pairs_at_the_threshold():
     matching = Matching()
     bands, rows = matching.banding
@@ -122,7 +131,7 @@ def test_bands_are_tuned_to_find_pairs_at_the_threshold():
 
     def collide(seed, places):
         texts = (" ".join(text).encode() for text in (words(seed, 49), edited(words(seed, 49), places, seed)))
-        ours, theirs = (matching.passages(text)[1] for text in texts)
+        ours, theirs = (matching.passages([text])[1] for text in texts)
         return (ours == theirs).any()
 
     # One edit in 49 words leaves 40 of 50 shingles shared, and six leave 15 of 75.
