@@ -16,6 +16,8 @@ from pacelake import filesystem
 from pacelake.session import portable
 
 FILE_COLUMNS = ["file_id", "athlete_id", "uploaded_at", "file_name"]
+# As Python objects, records take many times the room of their files. They are handed on once there are this many.
+_RECORDS_PER_LOT = 10_000
 
 
 def read_folder(spark: SparkSession, folder: str, extension: str, athlete_id: int | None = None) -> DataFrame:
@@ -47,11 +49,25 @@ def decode_files(files: DataFrame, decode: Callable[..., list[tuple]], record_sc
         except ValueError as problem:
             return [], str(problem)
 
+    def first_lot(batch: pa.RecordBatch) -> pa.RecordBatch:
+        records, problems, held = [], [], 0
+        for content in batch["content"]:
+            found, problem = attempt(content.as_py())
+            records.append(found)
+            problems.append(problem)
+            held += len(found)
+            if held >= _RECORDS_PER_LOT:
+                break
+        lot = batch[: len(records)].drop_columns("content").append_column("records", pa.array(records, arrow_type))
+        return lot.append_column("problem", pa.array(problems, pa.string()))
+
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            records, problems = zip(*(attempt(content.as_py()) for content in batch["content"]), strict=True)
-            decoded = batch.drop_columns("content").append_column("records", pa.array(records, arrow_type))
-            yield decoded.append_column("problem", pa.array(problems, pa.string()))
+        for batch in batches:
+            done = 0
+            while done < len(batch):
+                lot = first_lot(batch[done:])
+                done += len(lot)
+                yield lot
 
     added = [StructField("records", records_type), StructField("problem", StringType())]
     return files.mapInArrow(decode_batches, StructType([*files.drop("content").schema, *added]))

@@ -18,11 +18,16 @@ _TASK_BYTES = 256 << 10
 _ROW_GROUP_BYTES = 128 << 20
 # The most input that a micro-batch takes on, unless a number of files is asked for.
 _BATCH_BYTES_PER_CORE = 512 << 20
+# Spark's usual batches of 4,096 scanned rows exhaust the heap, and a Python worker holds several of the usual 64 MB.
+_DOCUMENT_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def reading_documents(spark: SparkSession) -> AbstractContextManager[None]:
-    """For actions on tables in which a row can hold a whole file: the usual 4,096 rows at a time exhaust the heap."""
-    return configured(spark, {"spark.sql.parquet.columnarReaderBatchSize": "128"})
+    """For actions on tables in which a row can hold a whole file: scans and Python workers take few at a time."""
+    return configured(spark, _DOCUMENT_BATCHES)
 
 
 def reads_documents(job: Callable[..., T]) -> Callable[..., T]:
