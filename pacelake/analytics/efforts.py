@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.functions.measures import decimetres, is_reading
-from pacelake.operators.blocks import BLOCK_BITS, BLOCK_KEYS, with_block
+from pacelake.operators.blocks import BLOCK_BITS, BLOCK_KEYS, samples_of, with_block
 from pacelake.operators.groups import with_group_values
 from pacelake.session import cached, materialize, portable
 
@@ -30,7 +30,7 @@ _SPANS = pa.schema({"activity_id": pa.int64(), "target_m": pa.int32(), "span": p
 def best_efforts(runs: DataFrame, raw_streams: DataFrame, targets_m: Sequence[int] = TARGETS_M) -> DataFrame:
     """Per run and target: the least time, where it first starts, and whether it is the athlete's record."""
     distance = F.col("distance")
-    of_runs = raw_streams.where(is_reading(distance)).join(runs, "activity_id", "semi")
+    of_runs = samples_of(raw_streams.where(is_reading(distance)), runs)
     samples = with_block(of_runs).withColumn("reached", decimetres(distance))
     with cached(_partner_lags(samples, targets_m)) as partners:
         # Once these are counted, Spark knows whether they are few enough to join without shuffling the samples.

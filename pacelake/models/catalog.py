@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.dates import during
 from pacelake.models import gold, metrics, silver, zones
+from pacelake.operators.blocks import samples_of
 from pacelake.operators.merge import VERSIONS
 from pacelake.periods import CALENDAR, STORED_AS_OF, Period
 from pacelake.sources.tables import InputFolder
@@ -124,7 +125,7 @@ class Models:
         return stored
 
     def _zone_time_of(self, runs: DataFrame) -> DataFrame:
-        samples = self.source("raw_streams").join(runs, "activity_id", "semi")
+        samples = samples_of(self.source("raw_streams"), runs)
         return metrics.hr_zone_distribution(runs, zones.stg_heartrate_zones(samples, self._zones))
 
     def _use(self, name: str, stored: DataFrame) -> None:

@@ -6,7 +6,7 @@ sample per second and offsets are 32-bit, so a block has at most 16,384 samples
 262,144 blocks.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK_BITS = 14
@@ -15,7 +15,20 @@ BLOCK_KEYS = ["activity_id", "block"]
 
 def with_block(samples: DataFrame) -> DataFrame:
     """Add `block`, the number of the stretch of about four and a half hours that a sample lies in."""
-    return samples.withColumn("block", F.shiftright("time_offset", BLOCK_BITS))
+    return samples.withColumn("block", _block())
+
+
+def samples_of(samples: DataFrame, activities: DataFrame) -> DataFrame:
+    """The timed samples of some activities, dealt out by block. `samples` is read twice.
+
+    A join on the activity alone brings a whole recording to one task, where Spark would also run the windows that
+    follow. So the activities only choose among the blocks, and samples are looked up in those without being sorted.
+    """
+    blocks = with_block(samples).select(*BLOCK_KEYS).distinct()
+    chosen = blocks.join(activities, "activity_id", "semi").toDF("_activity_id", "_block")
+    # Joining on the block's expression rather than on a column lets a later `with_block` reuse this shuffle.
+    is_chosen = (F.col("activity_id") == F.col("_activity_id")) & (_block() == F.col("_block"))
+    return samples.join(chosen.hint("shuffle_hash"), is_chosen, "semi")
 
 
 def within_block() -> WindowSpec:
@@ -26,3 +39,7 @@ def within_block() -> WindowSpec:
 def across_blocks() -> WindowSpec:
     """The block summaries of one activity in time order."""
     return Window.partitionBy("activity_id").orderBy("block")
+
+
+def _block() -> Column:
+    return F.shiftright("time_offset", BLOCK_BITS)

@@ -10,7 +10,7 @@ from pacelake.partitioning import Ranges
 from pacelake.plans import archives
 from pacelake.ready_made import QUERIES
 from tests.builders import delivery, run, run_body, sample
-from tests.comparing import plan_of
+from tests.comparing import plan_of, values
 
 LAZY_PACKAGES = ("pacelake.sources", "pacelake.dashboard", "pacelake.analytics", "pacelake.quality")
 
@@ -66,6 +66,20 @@ def test_only_the_samples_of_valid_runs_are_sorted(spark, data_dir):
         assert plan.index("lag(time_offset") < plan.index("LeftSemi") < plan.index("raw_streams")
 
 
+def test_a_long_run_is_shuffled_once_and_by_block_when_runs_are_too_many_to_broadcast(folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    folder.add_zones().add("raw_activities", run(1), run(2, sport_type="Ride"))
+    for activity_id in (1, 2, 3):
+        folder.add("raw_streams", *(sample(activity_id, 5000 * step, heartrate=150.0) for step in range(101)))
+    result = folder.models().hr_zone_distribution
+    plan = plan_of(result)
+    below_window = plan[plan.index("lag(time_offset") : plan.index("raw_streams")]
+    (shuffle,) = re.findall("Exchange .*", below_window)
+    assert re.search(r"hashpartitioning\(activity_id#\w+, (block|shiftright\(time_offset)", shuffle)
+    assert below_window.count("Sort [") == 1
+    assert values(result, "zone", "total_seconds_in_zone") == [("Z2", 500_000)]
+
+
 def test_jobs_read_documents_in_small_batches_on_any_session(spark, folder, warehouse, monkeypatch):
     setting, seen = "spark.sql.parquet.columnarReaderBatchSize", []
     monkeypatch.setattr(warehouse, "commit", lambda: seen.append(spark.conf.get(setting)))
